@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,7 +76,8 @@ def _file_entries(entries: DataFrame, entry_count: int, cell_count: int) -> tupl
     context = entries.sparkSession.sparkContext
     sample = _hash_sample(entries, TRAINING_ROWS_PER_CELL * cell_count, entry_count)
     sample = sample.repartition(max(2, cell_count // 32), "id").sortWithinPartitions("id")
-    model = KMeans(featuresCol="vector", k=cell_count, initMode="random", maxIter=5, seed=42).fit(sample)
+    k_means = KMeans(k=cell_count, initMode="random", maxIter=5, seed=42)
+    model = k_means.fit(sample.select(array_to_vector("vector").alias("features")))
     # Cutting off the last digits hides the order in which partial sums were added, so reruns get the same cells.
     centres = np.array(model.clusterCenters())
     centres = np.round(centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12), 6)

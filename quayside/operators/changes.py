@@ -60,10 +60,7 @@ def update_rows(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Change
     key = spec.key.name
     stored = table.select(key, F.lit(True).alias("live"))
     judged = _with_outcome(salted_lookup(changes, stored, [key], salt_by="seq"), key)
-    latest = _last_change_per_key(changes.where("fault IS NULL"), spec)
-    unchanged = F.struct(*spec.value_columns, F.lit(None).cast("bigint").alias("last_seq"))
-    rows = table.join(latest, key, "left").select(key, F.coalesce("written", unchanged).alias("row"))
-    return Changed(rows.select(key, "row.*"), judged.select("seq", key, "outcome", "reason"))
+    return Changed(_surviving_rows(table, _last_changes(changes, spec), spec), judged.select("seq", key, "outcome", "reason"))
 
 
 def delete_rows(table: DataFrame, changes: DataFrame, key: str) -> Changed:
@@ -87,15 +84,29 @@ def judge_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Data
     return _with_outcome(judged.withColumnRenamed("state_before", "live"), key)
 
 
-def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Changed:
-    """Merge an ordered log of all three kinds of change. ``last_seq`` names the change that last wrote a row."""
+def merge_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The table after an ordered log of all three kinds of change. ``last_seq`` names the change that wrote a row.
+
+    Three changes decide a key's fate: its last delete, the first valid insert after that, and its last valid update.
+    All three are map-side aggregates, so a key with a long history costs no more than any other.
+    """
     key = spec.key.name
-    judged = materialize(judge_changes(table, changes, spec))
-    latest = _last_change_per_key(_effective(judged), spec)
-    untouched = table.select(*spec.columns).join(latest, key, "left_anti")
-    written = latest.where("written IS NOT NULL").select(key, "written.*")
-    rows = untouched.unionByName(written, allowMissingColumns=True)
-    return Changed(rows, judged.select("seq", "op", key, "outcome", "reason"))
+    latest = _last_changes(changes, spec)
+    surviving = _surviving_rows(table, latest, spec)
+    inserts = changes.where("op = 'insert' AND fault IS NULL")
+    births = (
+        salted_lookup(inserts, latest, [key], salt_by="seq", how="inner")
+        .where("last_delete IS NULL OR seq > last_delete")
+        .withColumn("row", F.when(F.expr("last_update.last_seq > seq"), F.col("last_update")).otherwise(_written(spec)))
+    )
+    born = births.groupBy(key).agg(F.min_by("row", "seq").alias("row")).select(key, "row.*")
+    return surviving.unionByName(born.join(surviving, key, "left_anti"))
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Changed:
+    """:func:`merge_changes` together with the outcomes of :func:`judge_changes`."""
+    outcomes = judge_changes(table, changes, spec).select("seq", "op", spec.key.name, "outcome", "reason")
+    return Changed(merge_changes(table, changes, spec), outcomes)
 
 
 def read_as_of(table: DataFrame, changes: DataFrame, reads: DataFrame, spec: TableSpec) -> DataFrame:
@@ -108,7 +119,7 @@ def read_as_of(table: DataFrame, changes: DataFrame, reads: DataFrame, spec: Tab
     def version(seq: Column, row: Column) -> Column:
         return F.struct(seq.cast("bigint").alias("seq"), row.alias("row")).alias("state")
 
-    versions = _effective(judge_changes(table, changes, spec))
+    versions = judge_changes(table, changes, spec).where("outcome IN ('created', 'updated', 'deleted')")
     versions = versions.select("seq", key, version(F.col("seq"), F.when(F.col("op") != "delete", values)))
     events = materialize(versions.unionByName(reads.select("seq", key), allowMissingColumns=True))
     seen = _with_state_before(events, table.select(key, version(F.lit(None), values)), key, range_slices(events, "seq"))
@@ -146,11 +157,20 @@ def _with_outcome(changes: DataFrame, key: str) -> DataFrame:
     return changes.withColumn("reason", F.expr(reason)).withColumn("outcome", F.expr(outcome))
 
 
-def _effective(judged: DataFrame) -> DataFrame:
-    return judged.where("outcome IN ('created', 'updated', 'deleted')")
+def _written(spec: TableSpec) -> Column:
+    return F.struct(*spec.value_columns, F.col("seq").alias("last_seq"))
+
 
+def _last_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per key with a valid change, the ``seq`` of its ``last_delete`` and the values of its ``last_update``."""
+    last_update = F.max_by(_written(spec), F.expr("if(op = 'update', seq, NULL)")).alias("last_update")
+    last_delete = F.expr("max(if(op = 'delete', seq, NULL)) AS last_delete")
+    return changes.where("fault IS NULL").groupBy(spec.key.name).agg(last_delete, last_update)
 
-def _last_change_per_key(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """Per key, the values ``written`` by its last change, which are null for a delete."""
-    written = F.when(F.col("op") != "delete", F.struct(*spec.value_columns, F.col("seq").alias("last_seq")))
-    return changes.groupBy(spec.key.name).agg(F.max_by(written, "seq").alias("written"))
+
+def _surviving_rows(table: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows that are never deleted, as their last update left them."""
+    key = spec.key.name
+    stored = F.struct(*spec.value_columns, F.lit(None).cast("bigint").alias("last_seq"))
+    rows = table.join(latest, key, "left").where("last_delete IS NULL")
+    return rows.select(key, F.coalesce("last_update", stored).alias("row")).select(key, "row.*")

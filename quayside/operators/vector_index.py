@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,16 +51,20 @@ class VectorIndex:
     def quarantine(self) -> DataFrame:
         return self.store.read("quarantine")
 
-    def append(self, rows: DataFrame, dimension: int, **notes: Any) -> Commit:
+    def append(self, rows: DataFrame, dimension: int) -> None:
         """Add the usable ``rows`` whose id is not indexed yet, creating the index if need be; quarantine the unusable."""
+        with self.store.commit(append=True) as commit:
+            self.add(commit, rows, dimension)
+
+    def add(self, commit: Commit, rows: DataFrame, dimension: int) -> None:
+        """:meth:`append` within a commit that the caller has begun."""
         self._check_dimension(dimension)
         indexed, quarantined = self.store.find("entries"), self.store.find("quarantine")
-        usable, unusable = split_usable(unseen(spread(rows, "doc_id"), indexed, "doc_id"), "doc_id", dimension)
+        usable, unusable = split_usable(unseen(rows, indexed, "doc_id"), "doc_id", dimension)
         if quarantined is not None:
             unusable = unusable.join(quarantined, unusable.columns, "left_anti")
-        with self.store.commit(append=True, dimension=dimension, **notes) as commit:
-            commit.write_all(entries=usable.withColumn("embedding", unit("embedding")), quarantine=unusable)
-        return commit
+        commit.notes["dimension"] = dimension
+        commit.write_all(entries=usable.withColumn("embedding", unit("embedding")), quarantine=unusable)
 
     def build_from_files(self, source: DataFrame | str, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> Commit:
         """Replace the index by the questions of ``*.json`` files, from a folder or a table of file bytes.

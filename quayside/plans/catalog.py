@@ -7,9 +7,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quayside.plans import evaluation, features, manifests, passengers, questions, survival
+from quayside.plans import (
+    books,
+    chats,
+    evaluation,
+    features,
+    feeds,
+    generation,
+    manifests,
+    passengers,
+    questions,
+    streams,
+    survival,
+)
 
-MODULES = (manifests, passengers, features, survival, evaluation, questions)
+MODULES = (manifests, passengers, features, survival, evaluation, questions, chats, generation, feeds, books, streams)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -47,7 +47,7 @@ def export_passengers_json(spark: SparkSession, data_dir: str, out_dir: str | No
     """Export the table as JSON records with explicit nulls, and read it back with each record's number of fields."""
     records = read_passengers(spark, data_dir).toDF(*[field.external for field in PASSENGERS.fields])
     with Store(spark, out_dir).commit() as commit:
-        commit.write_json("records", records)
+        commit.write("records", records, "json")
     parsed = spark.read.text(commit.folder("records")).select(
         F.from_json("value", records.schema).alias("record"), F.size(F.json_object_keys("value")).alias("field_count")
     )

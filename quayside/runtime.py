@@ -57,15 +57,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into Parquet in the shared folder, and continue from there.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once, into Parquet in the shared folder, and continue from there (in ``spark``, if given).
 
     The copy survives the loss of executors. Later steps read only the columns they need, and Catalyst sees its true
     size when it decides whether a join may broadcast it.
     """
-    path = fresh_path(df.sparkSession, "scratch")
+    spark = spark or df.sparkSession
+    path = fresh_path(spark, "scratch")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

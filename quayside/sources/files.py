@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+from collections.abc import Iterator
+
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.runtime import materialize, small_table
@@ -35,3 +39,29 @@ def as_files(spark: SparkSession, source: DataFrame | str, pattern: str) -> Data
         return read_files(spark, source, pattern)
     like = pattern.translate(str.maketrans({"*": "%", "?": "_", "%": r"\%", "_": r"\_", "\\": "\\\\"}))
     return source.where(F.col("file_name").like(like)).select("file_id", "file_name", "content")
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` to a file called ``file_name`` in ``folder``, from the executors."""
+
+    def write_partition(rows: Iterator[Row]) -> None:
+        target = Folder(folder)
+        for row in rows:
+            target.write(row.file_name, row.content)
+
+    files.select("file_name", "content").foreachPartition(write_partition)
+
+
+class Folder:
+    """A shared folder, given as a path or URI, as tasks write to it. A retried task just writes its files again."""
+
+    def __init__(self, location: str) -> None:
+        self._system, self._path = fs.FileSystem.from_uri(location if ":" in location else os.path.abspath(location))
+
+    def write(self, name: str, content: bytes, subfolder: str = "") -> None:
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"{name!r} is not a plain file name.")
+        folder = f"{self._path}/{subfolder}".rstrip("/")
+        self._system.create_dir(folder)
+        with self._system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
+            stream.write(content)
