@@ -13,6 +13,7 @@ from quayside.operators.constraints import require_columns
 from quayside.operators.evaluation import predicted_class
 from quayside.operators.features import Preparation
 from quayside.schema import Task
+from quayside.sources.store import Commit
 
 MAX_COMBINATIONS = 60
 
@@ -28,8 +29,8 @@ class Model(Protocol):
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
         """``rows`` with the probability of class 1 in the column ``name``."""
 
-    def save(self, folder: str) -> dict[str, Any]:
-        """Write any bulky parts into ``folder`` and return the rest as JSON values."""
+    def save(self, run: Commit) -> dict[str, Any]:
+        """Write any bulky parts into the run's folder and return the rest as JSON values."""
 
 
 class Learner(Protocol):

@@ -21,6 +21,7 @@ from quayside.models.base import Params, expand_grid
 from quayside.operators.features import Preparation
 from quayside.runtime import cached, spread
 from quayside.schema import Task
+from quayside.sources.store import Commit
 
 CLASS_WEIGHTS = ("none", "balanced")
 MAX_STEPS = 100
@@ -43,11 +44,11 @@ class LogisticModel:
         z = sum((number * self.coefficients[feature] for number, feature in terms), F.lit(self.intercept))
         return rows.withColumn(name, 1 / (1 + F.exp(-z)))
 
-    def save(self, folder: str) -> dict[str, Any]:
+    def save(self, run: Commit) -> dict[str, Any]:
         return {"intercept": self.intercept, "coefficients": self.coefficients}
 
     @classmethod
-    def load(cls, folder: str, preparation: Preparation, saved: dict[str, Any]) -> LogisticModel:
+    def load(cls, run: Commit, preparation: Preparation, saved: dict[str, Any]) -> LogisticModel:
         return cls(preparation, **saved)
 
 

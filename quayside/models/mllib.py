@@ -1,4 +1,4 @@
-"""Learners backed by MLlib: any probabilistic classifier, and the random forest in particular."""
+"""Any probabilistic classifier of MLlib as a learner."""
 
 from __future__ import annotations
 
@@ -10,19 +10,17 @@ from functools import partial
 from typing import Any, ClassVar
 
 from pyspark.ml import classification
-from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier, RandomForestClassifier
+from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.models.base import Params, expand_grid
 from quayside.operators.evaluation import predicted_class
-from quayside.operators.features import BINS, Preparation
+from quayside.operators.features import Preparation
 from quayside.runtime import cached, concurrently, materialize
 from quayside.schema import Task
-
-# MLlib's deepest tree, which stands for "unlimited".
-MAX_DEPTH = 30
+from quayside.sources.store import Commit
 
 # Declaring two classes saves MLlib a scan, and keeps both probabilities when the training rows have one class only.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -30,28 +28,39 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class MLlibModel:
-    """A fitted MLlib classifier. If ``binned``, it takes continuous features as bin numbers."""
+    """The weighted average of fitted MLlib classifiers. If ``binned``, they take continuous features as bin numbers."""
 
     kind: ClassVar[str] = "mllib"
     preparation: Preparation
-    classifier: ProbabilisticClassificationModel
+    classifiers: list[ProbabilisticClassificationModel]
+    weights: list[int]
     binned: bool
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
-        featured = rows.withColumn("_features", array_to_vector(self.preparation.vector(self.binned)))
-        return _with_probability(self.classifier, featured, name)
+        return self.apply(rows.withColumn("_features", array_to_vector(self.preparation.vector(self.binned))), name)
+
+    def apply(self, featured: DataFrame, name: str) -> DataFrame:
+        """Replace the prepared vector ``_features`` by the probability."""
+        votes = featured.withColumn(name, F.lit(0.0))
+        for classifier, weight in zip(self.classifiers, self.weights):
+            vote = weight * F.get(vector_to_array("_probabilities"), 1)
+            votes = classifier.transform(votes).withColumn(name, F.col(name) + vote).drop("_probabilities")
+        return votes.withColumn(name, F.col(name) / sum(self.weights)).drop("_features")
 
-    def save(self, folder: str) -> dict[str, Any]:
-        self.classifier.save(f"{folder}/classifier")
-        return {"class": type(self.classifier).__name__, "binned": self.binned}
+    def save(self, run: Commit) -> dict[str, Any]:
+        saves = [partial(each.save, run.folder(f"classifier-{place}")) for place, each in enumerate(self.classifiers)]
+        concurrently(run.spark, saves)
+        return {"class": type(self.classifiers[0]).__name__, "weights": self.weights, "binned": self.binned}
 
     @classmethod
-    def load(cls, folder: str, preparation: Preparation, saved: dict[str, Any]) -> MLlibModel:
-        return cls(preparation, getattr(classification, saved["class"]).load(f"{folder}/classifier"), saved["binned"])
+    def load(cls, run: Commit, preparation: Preparation, saved: dict[str, Any]) -> MLlibModel:
+        load = getattr(classification, saved["class"]).load
+        loads = [partial(load, run.folder(f"classifier-{place}")) for place in range(len(saved["weights"]))]
+        return cls(preparation, concurrently(run.spark, loads), saved["weights"], saved["binned"])
 
 
 class MLlibLearner:
-    """Any ``pyspark.ml`` probabilistic classifier, with a grid over its own parameter names."""
+    """A ``pyspark.ml`` classifier with a grid over its own parameter names."""
 
     binned = False
 
@@ -63,17 +72,17 @@ class MLlibLearner:
     def fit(self, rows: DataFrame, task: Task, preparation: Preparation, params: Params) -> MLlibModel:
         examples = self._examples(rows.withColumn("fold", F.lit(-1)), task, [preparation])
         with cached(_arranged(examples)) as training:
-            return MLlibModel(preparation, self._fit(training, params, preparation.rows), self.binned)
+            return self._fit(training, preparation, params)
 
     def cross_validate(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> list[list[float]]:
         examples = self._examples(rows, task, preparations)
         folds = range(len(preparations))
 
         def accuracy(params: Params, fold: int) -> float:
-            classifier = self._fit(training[fold], params, preparations[fold].rows)
-            held_out = examples.where(f"subset = {fold} AND held_out").withColumn("_features", array_to_vector("numbers"))
+            model = self._fit(training[fold], preparations[fold], params)
+            scored = model.apply(_featured(examples.where(f"subset = {fold} AND held_out")), "probability")
             hits = F.sum(F.when(predicted_class() == F.col("label"), F.col("weight")).otherwise(0))
-            return _with_probability(classifier, held_out, "probability").agg(hits / F.sum("weight")).first()[0]
+            return scored.agg(hits / F.sum("weight")).first()[0]
 
         with ExitStack() as stack:
             subsets = [partial(_arranged, examples.where(f"subset = {fold} AND NOT held_out")) for fold in folds]
@@ -82,9 +91,9 @@ class MLlibLearner:
             scores = concurrently(rows.sparkSession, trials)
         return [scores[start : start + len(folds)] for start in range(0, len(scores), len(folds))]
 
-    def settings(self, params: Params, training_rows: int) -> Params:
-        """The estimator's parameter values for one setting of the grid."""
-        return params
+    def members(self, params: Params, training_rows: int) -> list[tuple[Params, int]]:
+        """The estimator's parameter values, and a weight, for each classifier that one setting of the grid averages."""
+        return [(params, 1)]
 
     def weigh(self, examples: DataFrame) -> DataFrame:
         """Add to each example the ``weight``: the number of rows that it stands for."""
@@ -92,77 +101,30 @@ class MLlibLearner:
 
     def _examples(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> DataFrame:
         """Every row as prepared for each ``subset``, which holds out the fold of the same number."""
-        vectors = F.array(*[preparation.vector(self.binned) for preparation in preparations])
-        prepared = rows.select("fold", F.col(task.label).alias("label"), F.posexplode(vectors).alias("subset", "numbers"))
+        vectors = F.posexplode(F.array(*[preparation.vector(self.binned) for preparation in preparations]))
+        prepared = rows.select("fold", F.col(task.label).alias("label"), vectors.alias("subset", "numbers"))
         return materialize(self.weigh(prepared.selectExpr("subset", "fold = subset AS held_out", "label", "numbers")))
 
-    def _fit(self, training: DataFrame, params: Params, training_rows: int) -> ProbabilisticClassificationModel:
-        columns = {"featuresCol": "_features", "labelCol": "label", "probabilityCol": "_probabilities"}
-        settings = self.settings(params, training_rows) | columns
-        fitted = self.estimator.fit(training, {self.estimator.getParam(name): value for name, value in settings.items()})
-        return fitted.setRawPredictionCol("").setPredictionCol("")
-
+    def _fit(self, training: DataFrame, preparation: Preparation, params: Params) -> MLlibModel:
+        def fit(settings: Params) -> ProbabilisticClassificationModel:
+            values = settings | {"featuresCol": "_features", "labelCol": "label", "probabilityCol": "_probabilities"}
+            fitted = self.estimator.fit(training, {self.estimator.getParam(name): values[name] for name in values})
+            return fitted.setRawPredictionCol("").setPredictionCol("")
 
-class Forest(MLlibLearner):
-    """A random forest. A ``max_depth`` of None is unlimited; ``min_split`` is the fewest rows a node needs to be split.
+        members = self.members(params, preparation.rows)
+        classifiers = concurrently(training.sparkSession, [partial(fit, settings) for settings, _ in members])
+        return MLlibModel(preparation, classifiers, [weight for _, weight in members], self.binned)
 
-    MLlib bounds a split's children rather than its parent, so each child must have half of ``min_split``.
-    """
-
-    binned = True
-
-    # Beyond this many examples for one combination of bins and label, the bootstrap gains nothing from more.
-    MAX_PARTS = 32
-
-    def __init__(
-        self,
-        trees: Sequence[int] = (100, 200, 300),
-        max_depth: Sequence[int | None] = (None, 5, 10),
-        min_split: Sequence[int] = (2, 5, 10),
-        seed: int = 42,
-    ) -> None:
-        _check_range("trees", trees, 1)
-        _check_range("max_depth", [depth for depth in max_depth if depth is not None], 1)
-        _check_range("min_split", min_split, 2)
-        estimator = RandomForestClassifier(
-            seed=seed, featureSubsetStrategy="sqrt", maxBins=BINS, weightCol="weight", cacheNodeIds=True, checkpointInterval=15
-        )
-        super().__init__("forest", estimator, {"trees": trees, "max_depth": max_depth, "min_split": min_split})
-
-    def settings(self, params: Params, training_rows: int) -> Params:
-        child_share = (math.ceil(params["min_split"] / 2) - 0.5) / max(training_rows, 1)
-        if child_share >= 0.5:
-            return {"numTrees": params["trees"], "maxDepth": 0}
-        depth = min(params["max_depth"] or MAX_DEPTH, MAX_DEPTH)
-        return {"numTrees": params["trees"], "maxDepth": depth, "minWeightFractionPerNode": child_share}
 
-    def weigh(self, examples: DataFrame) -> DataFrame:
-        """Merge the rows that trees cannot tell apart, so that a large table is read once and not once per tree level.
-
-        The bootstrap draws whole examples. To keep one draw from deciding a leaf, ``n`` equal rows become about
-        ``sqrt(n)`` examples whose weights add up to ``n``.
-        """
-        counts = examples.groupBy(*examples.columns).agg(F.count("*").alias("rows"))
-        parts = counts.withColumn("parts", F.expr(f"least(floor(sqrt(rows)), {self.MAX_PARTS})"))
-        weights = F.expr("explode(transform(sequence(0, parts - 1), part -> (rows + part) div parts))")
-        return parts.select(*examples.columns, weights.alias("weight"))
+def _featured(examples: DataFrame) -> DataFrame:
+    featured = examples.select(array_to_vector("numbers").alias("_features"), "label", "weight")
+    return featured.withMetadata("label", _BINARY_LABEL)
 
 
 def _arranged(examples: DataFrame) -> DataFrame:
     """Lay examples out by their contents alone. MLlib's sampling follows the layout, so this makes fits repeatable.
 
-    Every partition sends statistics for every tree node, so the number of partitions grows slower than the data.
+    Every partition sends statistics for every part of a model, so the number of partitions grows slower than the data.
     """
-    partitions = max(2, math.isqrt(examples.count() // 1500))
-    arranged = examples.repartition(partitions, "numbers").sortWithinPartitions("numbers", "label", "weight")
-    return arranged.select(array_to_vector("numbers").alias("_features"), "label", "weight").withMetadata("label", _BINARY_LABEL)
-
-
-def _with_probability(classifier: ProbabilisticClassificationModel, featured: DataFrame, name: str) -> DataFrame:
-    scored = classifier.transform(featured).withColumn(name, F.get(vector_to_array("_probabilities"), 1))
-    return scored.drop("_features", "_probabilities")
-
-
-def _check_range(name: str, values: Sequence[int], least: int) -> None:
-    if not all(isinstance(value, int) and value >= least for value in values):
-        raise ValueError(f"{name} takes whole numbers from {least} on, not {list(values)}.")
+    partitions = max(2, math.isqrt(examples.count() // 2500))
+    return _featured(examples.repartition(partitions, "numbers").sortWithinPartitions("numbers", "label", "weight"))

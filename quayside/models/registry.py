@@ -50,7 +50,7 @@ class Registry:
             run.notes.update(status="done", finished_at=_now())
 
     def save_model(self, run: Commit, model: Model) -> None:
-        saved = {"kind": model.kind, "preparation": model.preparation.to_dict(), "model": model.save(run.path)}
+        saved = {"kind": model.kind, "preparation": model.preparation.to_dict(), "model": model.save(run)}
         self.store.files.create_json(run.folder("model.json"), saved)
 
     def has_model(self) -> bool:
@@ -62,7 +62,7 @@ class Registry:
         if run is None:
             raise NoModelError(f"No model has been saved to {self.store.path}; train one first.")
         saved = self.store.files.read_json(run.folder("model.json"))
-        model = MODEL_KINDS[saved["kind"]].load(run.path, Preparation.from_dict(saved["preparation"]), saved["model"])
+        model = MODEL_KINDS[saved["kind"]].load(run, Preparation.from_dict(saved["preparation"]), saved["model"])
         return SavedRun(run.number, model, run.read("report"))
 
     def runs(self) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.operators.constraints import describe_violations, read_bodies, validate
 from quayside.operators.joins import salted_lookup
 from quayside.operators.loading import next_key
-from quayside.operators.ordering import latest_before, range_slices, rows_before, with_running
+from quayside.operators.ordering import Slices, latest_before, range_slices, rows_before, with_running
 from quayside.runtime import materialize
 from quayside.schema import TableSpec
 
@@ -132,7 +132,7 @@ def read_as_of(table: DataFrame, changes: DataFrame, reads: DataFrame, spec: Tab
     )
 
 
-def _with_state_before(events: DataFrame, stored: DataFrame, key: str, slices: Column) -> DataFrame:
+def _with_state_before(events: DataFrame, stored: DataFrame, key: str, slices: Slices) -> DataFrame:
     """Add ``state_before``: the last non-null ``state`` among a key's earlier events, or else its stored one."""
     keyed = events.where(F.isnotnull(key))
     initial = stored.join(keyed.select(key).distinct(), key, "left_semi")

@@ -43,8 +43,7 @@ def validate(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     kinds = dict(df.dtypes)
     typed = F.struct(*[_typed(field, kinds[field.name]).alias(field.name) for field in fields])
-    faults = ", ".join(_violation(field) for field in fields)
-    violations = F.expr(f"filter(array({faults}), violation -> violation.reason IS NOT NULL)")
+    violations = F.expr(f"concat({', '.join(map(_violations, fields))})")
     others = [name for name in df.columns if name not in {field.name for field in fields}]
     checked = df.withColumn("_typed", once(typed)).withColumn("violations", once(violations))
     return checked.select(*others, "_typed.*", "violations")
@@ -103,7 +102,8 @@ def _typed(field: Field, given_type: str) -> Column:
     return F.when(typed == given, typed) if field.type in INTEGER_TYPES else typed
 
 
-def _violation(field: Field) -> str:
+def _violations(field: Field) -> str:
+    """SQL for an array of the field's one violation, or of none."""
     raw, typed = f"`{field.name}`", f"_typed.`{field.name}`"
     checks = [
         (field.required, f"{raw} IS NULL", "missing"),
@@ -113,8 +113,9 @@ def _violation(field: Field) -> str:
         (field.minimum is not None, f"{typed} < {field.minimum}", "not_allowed"),
         (field.maximum is not None, f"{typed} > {field.maximum}", "not_allowed"),
     ]
-    cases = " ".join(f"WHEN {broken} THEN '{reason}'" for applies, broken, reason in checks if applies)
-    return f"named_struct('field', {_literal(field.external)}, 'raw_value', string({raw}), 'reason', CASE {cases} END)"
+    violation = f"{_literal(field.external)} AS field, string({raw}) AS raw_value"
+    cases = [f"WHEN {broken} THEN array(({violation}, '{reason}' AS reason))" for applies, broken, reason in checks if applies]
+    return f"CASE {' '.join(cases)} ELSE array() END"
 
 
 def _literal(value: int | str) -> str:

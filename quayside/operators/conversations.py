@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import ordered_list
 from quayside.functions.strings import trim_to_null
 from quayside.operators.joins import salted_lookup
-from quayside.operators.ordering import range_slices, sum_before, with_running
+from quayside.operators.ordering import Slices, range_slices, sum_before, with_running
 from quayside.runtime import materialize, spread
 
 REQUEST = ["conv_id", "request_id"]
@@ -136,7 +136,7 @@ def _as_turns(exchanges: DataFrame, first_turn: Column, *keep: str) -> DataFrame
     return turns.selectExpr(*REQUEST, *keep, "bigint(first_turn + step) AS turn", "role", "text")
 
 
-def _append(turns: DataFrame, requests: DataFrame, slices: Column) -> DataFrame:
+def _append(turns: DataFrame, requests: DataFrame, slices: Slices) -> DataFrame:
     exchanges = requests.where("prompt IS NOT NULL AND reply IS NOT NULL").selectExpr(*REQUEST, "prompt", "reply", "2L AS width")
     # The saved turns enter the running count as one row without a request, which sorts first.
     saved = turns.groupBy("conv_id").agg((F.max("turn") + 1).alias("width"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import divide_up
-from quayside.operators.ordering import group_total, next_value, range_slices, rows_before, sum_before, with_running
+from quayside.operators.ordering import Slices, group_total, next_value, range_slices, rows_before, sum_before, with_running
 from quayside.runtime import materialize
 
 DECISION_THRESHOLD = 0.5
@@ -82,11 +82,11 @@ def roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     Pairs of cases within one slice of the scores are counted there, and all other pairs follow from the slices' totals.
     """
     steps = materialize(_class_counts(cases, [*by, "probability"]))
-    best_first = Window.partitionBy(*by, "slice").orderBy(F.desc("probability"))
+    best_first = Window.partitionBy(*by, "_slice").orderBy(F.desc("probability"))
     slices = (
-        steps.withColumn("slice", _score_slices(steps))
+        steps.transform(_score_slices(steps))
         .withColumn("won", F.col("neg") * (F.sum("pos").over(best_first) - F.col("pos") / 2))
-        .groupBy(*by, "slice")
+        .groupBy(*by, "_slice")
         .agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos"), F.sum("won").alias("won"))
     )
     return _area(slices, by)
@@ -99,8 +99,8 @@ def approx_roc_auc(cases: DataFrame, by: Sequence[str], max_error: float = 0.009
     scores crowd too closely for that bound are computed exactly.
     """
     logit = "ln(greatest(probability, 1e-12)) - ln(greatest(1 - probability, 1e-12))"
-    binned = cases.withColumn("slice", F.expr(f"floor(-{BINS_PER_LOGIT} * least(greatest({logit}, -28), 28))"))
-    bins = _class_counts(binned, [*by, "slice"], F.expr("min(probability) < max(probability) AS mixed"))
+    binned = cases.withColumn("_slice", F.expr(f"floor(-{BINS_PER_LOGIT} * least(greatest({logit}, -28), 28))"))
+    bins = _class_counts(binned, [*by, "_slice"], F.expr("min(probability) < max(probability) AS mixed"))
     bins = bins.withColumn("won", F.expr("neg * (pos / 2)"))
     estimates = materialize(_area(bins, by, F.expr("sum(if(mixed, won, 0)) AS doubt")))
 
@@ -159,7 +159,7 @@ def nearest_curve_points(curve: DataFrame, by: Sequence[str], target_pcts: Seque
     return targeted.groupBy(*by, "target_pct").agg(nearest.alias("point")).select(*by, "target_pct", "point.*")
 
 
-def _score_slices(cases: DataFrame) -> Column:
+def _score_slices(cases: DataFrame) -> Slices:
     return range_slices(cases, -F.col("probability"))
 
 
@@ -170,7 +170,7 @@ def _class_counts(cases: DataFrame, keys: Sequence[str], *more: Column) -> DataF
 
 def _area(slices: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """The area from slices of the scores, best first, with their class counts and the pairs ``won`` inside each."""
-    above = F.sum("pos").over(Window.partitionBy(*by).orderBy("slice")) - F.col("pos")
+    above = F.sum("pos").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("pos")
     area = F.expr("try_divide(sum(double(neg) * pos_above + won), double(sum(neg)) * sum(pos)) AS auc")
     totals = [F.sum("neg").alias("negatives"), F.sum("pos").alias("positives")]
     return slices.withColumn("pos_above", above).groupBy(*by).agg(*totals, area, *more)

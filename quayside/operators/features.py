@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import nan_to_null
-from quayside.operators.ordering import bounds_below, group_total, sum_before, with_running
+from quayside.operators.ordering import group_total, sum_before, with_running
 from quayside.runtime import concurrently, materialize, task_slots
 from quayside.schema import FeatureSpec
 
@@ -53,12 +54,16 @@ class Preparation:
         value = self.filled(name)
         return [value.eqNullSafe(category).cast("int") for category in self.categories[name]]
 
+    def bin_number(self, name: str) -> Column:
+        """How many of a continuous column's edges lie below its filled value."""
+        edges = self.edges[name]
+        unknown = f"WHEN `{name}` IS NULL OR isnan(`{name}`) THEN {bisect_left(edges, self.fills[name])}"
+        known = " ".join(f"WHEN `{name}` <= double('{edge}') THEN {number}" for number, edge in enumerate(edges))
+        return F.expr(f"CASE {unknown} {known} ELSE {len(edges)} END")
+
     def numbers(self, binned: bool = False) -> list[Column]:
         """The features in order. With ``binned``, continuous columns are given as bin numbers."""
-        continuous = [
-            bounds_below(self.filled(name), self.edges[name]) if binned else self.filled(name)
-            for name in self.spec.continuous
-        ]
+        continuous = [self.bin_number(name) if binned else self.filled(name) for name in self.spec.continuous]
         indicators = [indicator for name in self.spec.categorical for indicator in self.indicators(name)]
         return [*continuous, *indicators, *[self.filled(name) for name in self.spec.discrete]]
 

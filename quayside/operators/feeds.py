@@ -19,7 +19,7 @@ from quayside.functions.numbers import parse_text
 from quayside.functions.strict_json import parse_json, text_record, without_null_elements
 from quayside.functions.strings import escape_html
 from quayside.operators.joins import salted_lookup
-from quayside.operators.ordering import next_value, with_running
+from quayside.operators.ordering import bit_slices, next_value, with_running
 from quayside.operators.paging import clamp_page, page_count
 from quayside.runtime import concurrently, materialize, spread
 from quayside.schema import Field
@@ -114,7 +114,7 @@ class PagedFeed:
     def missing_pages(self) -> DataFrame:
         """The stretches ``first_page`` to ``last_page`` without a good response. An absurd count is still one row."""
         marks = self._pages(first=0).select("feed_key", "page_no", "page_count")
-        slices = F.shiftright("page_no", 16)
+        slices = bit_slices("page_no", 16)
         steps = with_running(marks, by=["feed_key"], order="page_no", slices=slices, following=next_value("page_no"))
         gaps = steps.selectExpr("feed_key", "page_no + 1L AS first_page", "coalesce(following - 1, page_count) AS last_page")
         return gaps.where("first_page <= last_page")

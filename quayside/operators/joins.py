@@ -29,13 +29,13 @@ def lookup(requests: DataFrame, table: DataFrame, key: str, *, request_id: str)
 
 def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is not in the table ``seen``, which may not exist yet."""
-    return rows if seen is None else rows.join(within_key_range(seen, rows, key), key, "left_anti")
+    return rows if seen is None else rows.join(within_key_range(rows, key, seen)[0], key, "left_anti")
 
 
-def within_key_range(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The part of ``table`` between the smallest and largest ``key`` of ``rows``.
+def within_key_range(rows: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """The part of each table between the smallest and largest ``key`` of ``rows``.
 
     The bounds reach the Parquet scan as constants, so a small batch with recent keys skips most of a long history.
     """
     [(low, high)] = rows.agg(F.min(key), F.max(key)).collect()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return [table.where(F.col(key).between(F.lit(low), F.lit(high))) for table in tables]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.constraints import apply_defaults, describe_violations, normalize_missing, validate
 from quayside.operators.joins import salted_lookup
-from quayside.operators.ordering import range_slices, rows_before, with_running
+from quayside.operators.ordering import bit_slices, range_slices, rows_before, with_running
 from quayside.runtime import materialize
 from quayside.schema import TableSpec
 from quayside.sources.csv_files import as_csv_texts, read_records, split_files
@@ -84,7 +84,7 @@ def load_csv_per_file(source: DataFrame | str, spec: TableSpec, store: Store) ->
             records.where(F.isnull(key)),
             by=["file_id"],
             order="record_no",
-            slices=F.shiftright("record_no", 12),
+            slices=bit_slices("record_no", 12),
             earlier=rows_before(),
         )
         rows = records.where(F.isnotnull(key)).unionByName(unkeyed, allowMissingColumns=True)

@@ -7,10 +7,11 @@ before it, and the rows themselves meet a window only within their own slice.
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from quayside.runtime import shuffle_width, task_slots
 
 MAX_SLICES = 1 << 14
 
+# Adds to a DataFrame the column ``_slice``, a number that never decreases along some order of its rows.
+Slices = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -74,15 +78,15 @@ def next_value(value: Column | str) -> Running:
 
 
 def with_running(
-    df: DataFrame, *, order: Column | str, by: Sequence[str] = (), slices: Column | None = None, **columns: Running
+    df: DataFrame, *, order: Column | str, by: Sequence[str] = (), slices: Slices | None = None, **columns: Running
 ) -> DataFrame:
     """Add running ``columns`` over the groups ``by`` (never null), in ascending ``order`` with nulls first.
 
-    ``order`` must be unique within a group. ``slices`` is any expression that never decreases along the order, by
-    default :func:`range_slices`. ``df`` is read more than once, so materialize it first if it is costly.
+    ``order`` must be unique within a group. ``slices`` must follow that order, and are
+    :func:`range_slices` by default. ``df`` is read more than once, so materialize it first if it is costly.
     """
     order = F.col(order) if isinstance(order, str) else order
-    sliced = df.withColumn("_slice", range_slices(df, order) if slices is None else slices)
+    sliced = (slices or range_slices(df, order))(df)
     cell = [*by, "_slice"]
     across, within = Window.partitionBy(*by).orderBy("_slice"), Window.partitionBy(*cell).orderBy(order)
     summaries = sliced.groupBy(*cell).agg(*[each.summarize(order).alias(f"_{name}") for name, each in columns.items()])
@@ -96,32 +100,34 @@ def slice_count(spark: SparkSession) -> int:
     return min(4 * shuffle_width(spark), MAX_SLICES)
 
 
-def range_slices(df: DataFrame, value: Column | str) -> Column:
-    """An expression that cuts a numeric ``value`` into numbered ranges holding about equal shares of ``df``.
+def range_slices(sample: DataFrame, value: Column | str) -> Slices:
+    """Ranges of a numeric ``value`` that hold about equal shares of ``sample``; nulls go to the first.
 
-    The bounds are constants of the expression, so retried tasks agree on them. They affect balance only, never results,
-    which means they may be learned from any cheaper table with similar values.
+    The bounds are constants of the plan, so retried tasks agree on them. They affect balance only, never results, which
+    means they may be learned from any cheaper table with similar values.
     """
-    value = F.col(value) if isinstance(value, str) else value
-    count = slice_count(df.sparkSession)
+    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+    count = slice_count(sample.sparkSession)
     shares = ", ".join(f"{place / count}D" for place in range(1, count))
-    sketches = df.select(value.cast("double").alias("value")).coalesce(task_slots(df.sparkSession))
-    [(bounds,)] = sketches.selectExpr(f"percentile_approx(value, array({shares}), {2 * count})").collect()
-    return bounds_below(value, sorted(set(bounds or [])))
+    numbers = sample.select(number.alias("number")).coalesce(task_slots(sample.sparkSession))
+    [(quantiles,)] = numbers.selectExpr(f"percentile_approx(number, array({shares}), {2 * count})").collect()
+    bounds = sorted(set(filter(math.isfinite, quantiles or []))) or [0.0]
+    cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_number", outputCol="_slice", handleInvalid="keep")
 
+    def add_slice(df: DataFrame) -> DataFrame:
+        return cutter.transform(df.withColumn("_number", number)).select(*df.columns, F.expr("coalesce(int(_slice), 0) AS _slice"))
 
-def hash_slices(spark: SparkSession, hashed: Column) -> Column:
-    """Slices for an order by 64-bit hash, whose leading bits are already uniform."""
-    return F.shiftright(hashed, 65 - slice_count(spark).bit_length())
+    return add_slice
 
 
-def bounds_below(value: Column, bounds: Sequence[float]) -> Column:
-    """How many of the ascending ``bounds`` lie below ``value``, by binary search; 0 for null."""
-    table = F.from_json(F.lit(json.dumps(list(bounds))), "array<double>")
-    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in range(len(bounds).bit_length(), -1, -1))})")
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.try_element_at(table, at + step) < value, at + step).otherwise(at)
-    )
+def bit_slices(value: Column | str, low_bits: int) -> Slices:
+    """Slices by the leading bits of an integer, for values that are known to be dense or uniform. They cost no scan."""
+    return lambda df: df.withColumn("_slice", F.shiftright(value, low_bits))
+
+
+def hash_slices(spark: SparkSession, hashed: Column) -> Slices:
+    """Slices for an order by 64-bit hash."""
+    return bit_slices(hashed, 65 - slice_count(spark).bit_length())
 
 
 def explode_range(df: DataFrame, start: Column, stop: Column, name: str, block: int = 1024) -> DataFrame:

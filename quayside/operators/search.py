@@ -19,7 +19,7 @@ from quayside.operators.ordering import explode_range, range_slices
 from quayside.operators.paging import DEFAULT_PER_PAGE, page_count
 from quayside.runtime import materialize, spread
 
-# Few widths keep the substrings per row linear in its length; doubling keeps every anchor selective.
+# Anchor widths in bytes. Having few keeps the work per row linear in its length; doubling keeps anchors selective.
 ANCHOR_WIDTHS = "array(0, 1, 2, 4, 8, 16)"
 
 
@@ -44,7 +44,7 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
     requested pages reach, so a term that matches the whole table costs little more than a rare one.
     """
     asked = _with_defaults(requests).where("per_page >= 1").withColumn("page_no", F.expr("greatest(page_no, 1)"))
-    sliced = spread(rows, key).withColumn("_slice", range_slices(rows, key))
+    sliced = spread(rows, key).transform(range_slices(rows, key))
     found = _matches(sliced, column, _anchored_patterns(asked))
 
     by_pattern = Window.partitionBy("pattern")
@@ -86,22 +86,23 @@ def _with_defaults(requests: DataFrame) -> DataFrame:
 
 def _anchored_patterns(asked: DataFrame) -> DataFrame:
     """The distinct patterns with their anchors, materialized so that they are broadcast if, and only if, they fit."""
-    longest = "array_max(transform(split(pattern, '[%_]'), piece -> (length(piece) AS size, piece AS text))).text"
-    width = f"array_max(filter({ANCHOR_WIDTHS}, width -> width <= length(piece)))"
-    pieces = asked.select("pattern").distinct().withColumn("piece", F.expr(longest))
-    return materialize(pieces.selectExpr("pattern", "piece AS _piece", f"right(piece, {width}) AS _anchor"))
+    longest = "array_max(transform(split(pattern, '[%_]'), piece -> (octet_length(piece) AS size, piece AS text))).text"
+    width = f"array_max(filter({ANCHOR_WIDTHS}, width -> width <= octet_length(_piece)))"
+    anchors = asked.select("pattern").distinct().selectExpr("pattern", f"{longest} AS _piece").withColumn("_width", F.expr(width))
+    return materialize(anchors.withColumn("_anchor", F.expr("xxhash64(substring(binary(_piece), -_width, _width))")))
 
 
 def _matches(rows: DataFrame, column: str, patterns: DataFrame) -> DataFrame:
-    """One row per matching pair of row and ``pattern``."""
+    """One row per matching pair of row and ``pattern``. Anchors are joined by hash, which is several times faster."""
     substrings = (
         rows.withColumn("_text", once(ascii_lower(F.coalesce(column, F.lit("")))))
-        .withColumn("_width", F.expr(f"explode({ANCHOR_WIDTHS})"))
-        .where("_width <= length(_text)")
-        .withColumn("_at", F.expr("explode(sequence(1, if(_width = 0, 1, length(_text) - _width + 1)))"))
-        .withColumn("_anchor", F.expr("substring(_text, _at, _width)"))
+        .withColumn("_size", F.expr(f"explode({ANCHOR_WIDTHS})"))
+        .where("_size <= octet_length(_text)")
+        .withColumn("_end", F.expr("explode(sequence(_size, if(_size = 0, 0, octet_length(_text))))"))
+        .withColumn("_anchor", F.expr("xxhash64(substring(binary(_text), _end - _size + 1, _size))"))
     )
-    # A row meets a pattern once per occurrence of the anchor. Keeping the first avoids a shuffle to drop repeats.
-    candidates = substrings.join(patterns, "_anchor").where("instr(_text, _anchor) <=> _at OR _width = 0")
-    matched = F.expr("contains(_text, _piece)") & (F.expr("pattern = _piece") | _contains("_text", "pattern"))
-    return candidates.where(matched).select(*rows.columns, "pattern")
+    # A row meets a pattern once per occurrence of the anchor. Keeping only the one that ends the first occurrence of
+    # the whole piece avoids a shuffle to drop repeats.
+    is_first = "(_end, _size) = (octet_length(substring_index(_text, _piece, 1) || _piece), _width)"
+    matched = F.expr("pattern = _piece") | _contains("_text", "pattern")
+    return substrings.join(patterns, "_anchor").where(F.expr(is_first) & matched).select(*rows.columns, "pattern")

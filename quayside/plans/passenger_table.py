@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.models.base import Model
-from quayside.models.mllib import Forest
+from quayside.models.forest import Forest
 from quayside.models.registry import Registry
 from quayside.models.training import train
 from quayside.operators.changes import parse_changes

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.models import training
 from quayside.models.base import Learner, Model, score
+from quayside.models.forest import Forest
 from quayside.models.logistic import Logistic, LogisticModel
-from quayside.models.mllib import Forest
 from quayside.models.registry import Registry
 from quayside.models.uploads import score_uploads
 from quayside.operators.features import Preparation, learn_preparation

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.sources.filesystem import FileSystem
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -27,6 +29,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Readers decode thousands of rows at a time, up to a row group. Small row groups keep that safe for very wide rows.
+PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20)}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, the choice is left to spark-submit."""
@@ -57,15 +62,21 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@cache
+def _scratch_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder of this application's own, which is removed again when the application ends."""
+    return FileSystem(spark, parent).make_temporary_folder(parent)
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, into Parquet in the shared folder, and continue from there (in ``spark``, if given).
 
     The copy survives the loss of executors. Later steps read only the columns they need, and Catalyst sees its true
-    size when it decides whether a join may broadcast it.
+    size when it decides whether a join may broadcast it. It lasts until the application ends.
     """
     spark = spark or df.sparkSession
-    path = fresh_path(spark, "scratch")
-    df.write.parquet(path)
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    df.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

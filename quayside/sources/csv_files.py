@@ -22,8 +22,19 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
 # Possessive repeats keep the matching linear and off the JVM's stack, however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?!\r?\n|\z)(?:"{_QUOTED}"?+)?+(?:[^"\r\n]++|(?<=,)"{_QUOTED}"?+|"|\r(?!\n))*+'
+_FIELD = r'(?:"[^"]*+"?+)*+[^,]*+'
+
+# A quoted field that never closes takes in the rest of the file, so it can only be the last of the ``cells``.
+_ALL_CLOSED = rf"""element_at(cells, -1) NOT RLIKE r'\A"{_QUOTED}\z'"""
+
+# A ``cell`` with its quoting undone. Only those with further quotes inside need regular expressions.
+_UNQUOTED_CELL = rf"""
+    CASE WHEN NOT startswith(cell, '"') THEN cell
+         WHEN locate('"', cell, 2) = length(cell) THEN btrim(cell, '"')
+         ELSE replace(regexp_extract(cell, r'\A"({_QUOTED})"'), '""', '"')
+              || regexp_replace(cell, r'\A"{_QUOTED}"', '')
+    END"""
 
 
 def as_csv_texts(spark: SparkSession, source: DataFrame | str) -> DataFrame:
@@ -38,8 +49,12 @@ def split_files(texts: DataFrame) -> DataFrame:
     lines = F.regexp_extract_all(F.regexp_replace("csv_text", r"\A\ufeff", ""), F.lit(_RECORD), 0)
     return (
         texts.select("file_id", once(lines).alias("lines"))
-        .withColumn("line", F.get("lines", 0))
-        .select("file_id", _fields_of_line().alias("header"), F.expr("slice(lines, 2, size(lines))").alias("records"))
+        .withColumn("cells", once(_raw_fields(F.get("lines", 0))))
+        .selectExpr(
+            "file_id",
+            f"CASE WHEN {_ALL_CLOSED} THEN transform(cells, cell -> {_UNQUOTED_CELL}) END AS header",
+            "slice(lines, 2, size(lines)) AS records",
+        )
     )
 
 
@@ -59,11 +74,12 @@ def read_records(texts: DataFrame, fields: Sequence[Field], *, defaults: bool =
     )
     files = split_files(texts).withColumn("places", places)
     lines = files.select("file_id", "header", "places", F.posexplode("records").alias("place", "line"))
-    cells = F.transform(_fields_of_line(), lambda cell: F.when(~cell.isin(*MISSING_TEXTS), cell))
+    missing = ", ".join(f"'{text}', '\"{text}\"'" for text in MISSING_TEXTS)
+    values = f"transform(cells, cell -> if(cell IN ({missing}), NULL, {_UNQUOTED_CELL}))"
     parsed = (
         spread(lines, "file_id", "place")
-        .withColumn("cells", once(cells))
-        .withColumn("cells", F.expr("if(size(cells) <= size(header), cells, NULL)"))
+        .withColumn("cells", once(_raw_fields(F.col("line"))))
+        .withColumn("cells", once(F.expr(f"if(size(cells) <= size(header) AND {_ALL_CLOSED}, {values}, NULL)")))
     )
 
     def value(index: int, field: Field) -> Column:
@@ -92,16 +108,5 @@ def read_large_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, m
     return raw.select(*[F.when(~text.isin(*MISSING_TEXTS), text).alias(name) for name, text in texts.items()])
 
 
-def _fields_of_line() -> Column:
-    """The fields of the column ``line`` with their quoting undone; null if a quoted field never closes."""
-    return F.expr(
-        rf"""
-        transform(array(regexp_extract_all(',' || line, r',({_FIELD})')), fields ->
-            CASE WHEN element_at(fields, -1) NOT RLIKE r'\A"{_QUOTED}\z' THEN transform(fields, field ->
-                CASE WHEN startswith(field, '"')
-                     THEN replace(regexp_extract(field, r'\A"({_QUOTED})"'), '""', '"')
-                          || regexp_replace(field, r'\A"{_QUOTED}"', '')
-                     ELSE field END)
-            END)[0]
-        """
-    )
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,13 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def make_temporary_folder(self, parent: str) -> str:
+        """Create a folder with a random name inside ``parent``. That new folder alone is removed at exit."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.runtime import concurrently, fresh_path
+from quayside.runtime import PARQUET_OPTIONS, concurrently, fresh_path
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.json_files import write_json_records
 
@@ -46,7 +46,7 @@ class Commit:
         if file_format == "json":
             write_json_records(df, self.folder(name))
         else:
-            df.write.format(file_format).save(self.folder(name))
+            df.write.format(file_format).options(**PARQUET_OPTIONS).save(self.folder(name))
         self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue()}
         return self.read(name)
 

@@ -1,19 +1,15 @@
-"""Assembling replies and keeping chat histories current while chat events arrive.
-
-Spark's state store buffers the chunks of each open request. Once a request is settled, only a flag remains, so that
-repeats cannot settle it again. The state never expires, because an event may be any number of days late.
-"""
+"""Assembling replies and keeping chat histories current while chat events arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quayside.functions.strings import trim_to_null
-from quayside.operators.conversations import REQUEST, TURN, replay_history
+from quayside.operators.conversations import REQUEST, TURN, assemble_replies, replay_history, summarize_requests
+from quayside.operators.joins import within_key_range
 from quayside.runtime import materialize
 from quayside.sources.store import Commit, Store
 from quayside.streaming.sink import run_stream
@@ -21,71 +17,88 @@ from quayside.streaming.sink import run_stream
 _IS_CHUNK = "kind = 'chunk' AND seq > 0"
 
 
-def completed_replies(events: DataFrame) -> DataFrame:
-    """A stream with one row per reply, in the batch that brings its last missing chunk."""
-    return _settle(events.where(_IS_CHUNK), first_seq=1).select(*REQUEST, "chunk_count", "reply")
-
-
-def settled_requests(events: DataFrame) -> DataFrame:
-    """A stream with one row per clear, and one per non-blank prompt as soon as it and its whole reply have arrived."""
-    relevant = events.where(f"seq = 0 AND kind IN ('prompt', 'clear') OR {_IS_CHUNK}")
-    # A clear is a request that ends with its first row.
-    ended = relevant.selectExpr("* EXCEPT (done)", "if(seq = 0, kind = 'clear', done) AS done")
-    settled = _settle(ended, first_seq=0).withColumn("prompt", trim_to_null("prompt"))
-    requests = settled.selectExpr(*REQUEST, "chunk_count = 0 AS is_clear", "if(chunk_count > 0, prompt, NULL) AS prompt", "reply")
-    return requests.where("is_clear OR prompt IS NOT NULL")
+def stream_replies(events: DataFrame, store: Store) -> DataFrame:
+    """Append each reply to the store's ``replies`` with the batch that completes it, and return that table."""
 
+    def write_batch(commit: Commit, batch: DataFrame) -> None:
+        _settle(batch, assemble_replies, "replies", store, commit)
 
-def stream_replies(events: DataFrame, store: Store) -> DataFrame:
-    """Append each completed reply to the store's ``replies``, and return that table."""
-    run_stream(completed_replies(events), store, lambda commit, batch: commit.write("replies", batch))
+    run_stream(events.where(_IS_CHUNK).drop("sent_at"), store, write_batch)
     return store.read("replies")
 
 
 def stream_history(turns: DataFrame, events: DataFrame, store: Store) -> DataFrame:
-    """Keep the store's ``turns`` equal to the saved ``turns`` with all settled requests applied, and return them.
+    """Keep the store's ``turns`` equal to the saved ``turns`` with all finished requests applied, and return them.
 
     A late exchange renumbers the turns after it, so a batch rebuilds the conversations that it touches, and only those.
     """
     if store.latest() is None:
         store.replace(turns=turns.select(*TURN))
 
+    def finished(known: DataFrame) -> DataFrame:
+        requests = summarize_requests(known).where("is_clear OR (prompt IS NOT NULL AND reply IS NOT NULL)")
+        return requests.select(*REQUEST, "is_clear", "prompt", "reply")
+
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        earlier = store.find("requests")
-        touched = materialize(commit.write("requests", batch).select("conv_id").distinct())
-        requests = batch if earlier is None else materialize(batch.unionByName(earlier.join(touched, "conv_id", "left_semi")))
+        requests = _settle(batch, finished, "requests", store, commit)
+        touched = materialize(requests.select("conv_id").distinct())
+        if (earlier := store.find("requests")) is not None:
+            requests = materialize(requests.unionByName(earlier.join(touched, "conv_id", "left_semi")))
         commit.upsert("turns", replay_history(turns.join(touched, "conv_id", "left_semi"), requests), touched)
 
-    run_stream(settled_requests(events), store, write_batch)
+    run_stream(events.drop("sent_at"), store, write_batch)
     return store.read("turns")
 
 
-def _settle(events: DataFrame, first_seq: int) -> DataFrame:
-    """Emit a request once all of its rows from ``first_seq`` up to the first that is ``done`` have arrived."""
+def completed_replies(events: DataFrame, max_delay: str) -> DataFrame:
+    """A stream with one row per complete reply, for sinks other than a store, such as a message queue.
+
+    Chunks wait in Spark's state store, which stays bounded by giving up on whatever is more than ``max_delay`` (such as
+    ``4 days``) behind the latest ``sent_at``. :func:`stream_replies` has no such limit.
+    """
 
     def update(request: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        settled, last_seq, texts = state.getOption or (False, None, {})
-        for rows in batches:
-            for _, _, seq, text, done in rows.to_numpy().tolist():
-                texts[seq] = text or ""
-                last_seq = seq if done and (last_seq is None or seq < last_seq) else last_seq
-        if settled:
-            return
-        if last_seq is None or not all(seq in texts for seq in range(first_seq, last_seq + 1)):
-            state.update((False, last_seq, texts))
+        if state.hasTimedOut:
+            state.remove()
             return
-        state.update((True, None, {}))
-        reply = "".join(texts[seq] for seq in range(1, last_seq + 1))
-        yield pd.DataFrame([(*request, last_seq, texts.get(0), reply)], columns=[*REQUEST, "chunk_count", "prompt", "reply"])
-
+        emitted, expiry, last_seq, texts = state.getOption or (False, 0, None, {})
+        for chunk in (chunk for rows in batches for chunk in rows.itertuples()):
+            texts[chunk.seq], expiry = chunk.text or "", max(expiry, chunk.sent_ms)
+            last_seq = min(chunk.seq, last_seq or chunk.seq) if chunk.done else last_seq
+        if not emitted and last_seq and all(seq in texts for seq in range(1, last_seq + 1)):
+            emitted, reply = True, "".join(texts[seq] for seq in range(1, last_seq + 1))
+            yield pd.DataFrame([(*request, last_seq, reply)], columns=[*REQUEST, "chunk_count", "reply"])
+        state.update((emitted, expiry, last_seq, {} if emitted else texts))
+        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs()) + 1)
+
+    chunks = events.where(_IS_CHUNK).selectExpr("*", "unix_millis(sent_at) AS sent_ms")
     return (
-        events.select(*REQUEST, "seq", "text", "done")
+        chunks.withWatermark("sent_at", max_delay)
         .groupBy(*REQUEST)
         .applyInPandasWithState(
             update,
-            "conv_id bigint, request_id bigint, chunk_count int, prompt string, reply string",
-            "settled boolean, last_seq int, texts map<int, string>",
+            "conv_id bigint, request_id bigint, chunk_count int, reply string",
+            "emitted boolean, expiry bigint, last_seq int, texts map<int, string>",
             "append",
-            GroupStateTimeout.NoTimeout,
+            GroupStateTimeout.EventTimeTimeout,
         )
     )
+
+
+def _settle(
+    batch: DataFrame, finished: Callable[[DataFrame], DataFrame], name: str, store: Store, commit: Commit
+) -> DataFrame:
+    """Append to the table ``name``, and return, the requests that are ``finished`` now that ``batch`` has arrived.
+
+    The events of all other requests wait in the table ``pending``. An event may be any number of days late, so what has
+    to be remembered grows for ever; in tables, that costs storage and not executor memory.
+    """
+    known = fresh = batch
+    if (settled := store.find(name)) is not None:
+        settled, pending = within_key_range(batch, "request_id", settled, store.read("pending"))
+        fresh = batch.join(settled, REQUEST, "left_anti")
+        reopened = batch.select(*REQUEST).distinct().join(settled, REQUEST, "left_anti")
+        known = fresh.unionByName(pending.join(reopened, REQUEST, "left_semi"))
+    newly_settled = commit.write(name, finished(known))
+    commit.write("pending", fresh.join(newly_settled, REQUEST, "left_anti").distinct())
+    return newly_settled
