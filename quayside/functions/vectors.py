@@ -1,46 +1,81 @@
-"""Vector arithmetic on array columns, in double precision."""
+"""Vector arithmetic on array columns, in double precision.
+
+Spark interprets array lambdas element by element, which is some twenty times slower than NumPy on Arrow batches. So
+only the check for usable vectors, which needs no lambda, stays in the JVM.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.binding import let
 
+def vector_problem(vector: Column | str, dimension: int) -> Column:
+    """Why a vector cannot be indexed or searched (``no_vector``, ``wrong_dimension``, ``bad_value``), or null."""
+    # array_contains gives null, not false, for an array that holds a null.
+    all_numbers = ~F.array_contains(vector, float("nan"))
+    all_finite = all_numbers & (F.array_max(vector) < float("inf")) & (F.array_min(vector) > -float("inf"))
+    return (
+        F.when(F.isnull(vector), "no_vector")
+        .when(F.size(vector) != dimension, "wrong_dimension")
+        .when(all_finite, None)
+        .otherwise("bad_value")
+    )
 
-def dot(left: Column, right: Column) -> Column:
-    """The inner product of two equally long vectors; null if an element is."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
+def measure(vector: Column | str) -> Column:
+    """A struct of the vector's Euclidean ``norm`` and the ``unit`` vector in its direction. Zero vectors stay zero.
 
-def norm(vector: Column | str) -> Column:
-    """The Euclidean length; null if the vector is null or holds a null, NaN or infinite element."""
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, element: total + element.cast("double") * element)
-    return let(squares, lambda total: F.when(total < float("inf"), F.sqrt(total)))
+    Both are null if the vector is null or holds a null, NaN or infinite element.
+    """
 
+    @F.arrow_udf("norm double, unit array<double>")
+    def measure_all(vectors: pa.Array) -> pa.Array:
+        sizes, values = _flatten(vectors)
+        norms = np.sqrt(_sums(values**2, sizes))
+        unknown = _is_null(vectors) | ~np.isfinite(norms)
+        scaled = values / np.repeat(np.where(unknown | (norms == 0), 1, norms), sizes)
+        units = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), scaled, mask=pa.array(unknown))
+        return pa.StructArray.from_arrays([pa.array(norms, mask=unknown), units], ["norm", "unit"])
 
-def unit(vector: Column | str, length: Column | None = None) -> Column:
-    """The vector scaled to length 1. Zero vectors stay zero; a vector without a :func:`norm` gives null."""
+    return measure_all(vector)
 
-    def scaled(size: Column) -> Column:
-        divisor = F.when(size == 0, 1.0).otherwise(size)
-        return F.when(F.isnotnull(size), F.transform(vector, lambda element: element / divisor))
 
-    return let(norm(vector) if length is None else length, scaled)
+def unit(vector: Column | str) -> Column:
+    """The vector scaled to length 1, as :func:`measure` gives it."""
+    return measure(vector)["unit"]
 
 
-def cosine(left: Column, right: Column) -> Column:
-    """The cosine over the elements that both vectors have: 0 if either length is 0, null if either has no norm."""
-    shared = F.least(F.size(left), F.size(right))
-    left, right = F.slice(left, 1, shared), F.slice(right, 1, shared)
-    return let(norm(left) * norm(right), lambda scale: F.when(scale == 0, 0.0).otherwise(dot(left, right) / scale))
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine over the elements that both vectors have.
 
+    It is 0 if either has no length there, and null if a vector is null or one of those elements is not finite.
+    """
 
-def vector_problem(vector: Column | str, dimension: int) -> Column:
-    """Why a vector cannot be indexed or searched (``no_vector``, ``wrong_dimension``, ``bad_value``), or null."""
-    return (
-        F.when(F.isnull(vector), "no_vector")
-        .when(F.size(vector) != dimension, "wrong_dimension")
-        .when(F.isnull(norm(vector)), "bad_value")
-    )
+    @F.arrow_udf("double")
+    def cosines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        sides = _flatten(lefts), _flatten(rights)
+        shared = np.minimum(sides[0][0], sides[1][0])
+        x, y = (values[np.arange(len(values)) < np.repeat(sizes.cumsum() - sizes + shared, sizes)] for sizes, values in sides)
+        with np.errstate(invalid="ignore"):
+            scale = np.sqrt(_sums(x * x, shared)) * np.sqrt(_sums(y * y, shared))
+            result = _sums(x * y, shared) / np.where(scale == 0, 1, scale)
+        return pa.array(result, mask=_is_null(lefts) | _is_null(rights) | ~np.isfinite(scale))
+
+    return cosines(left, right)
+
+
+def _flatten(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's number of elements, and all elements in a row with NaN for null."""
+    sizes = vectors.value_lengths().fill_null(0).to_numpy()
+    return sizes, vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, minlength=len(sizes))
+
+
+def _is_null(vectors: pa.Array) -> np.ndarray:
+    return vectors.is_null().to_numpy(zero_copy_only=False)

@@ -89,7 +89,7 @@ def pair_cosine(pairs: DataFrame, vectors: DataFrame, other_id: str) -> DataFram
     """The ``cosine`` of each pair's own ``vector`` and the vector that ``other_id`` names; null if there is none."""
     others = vectors.select(F.col("id").alias(other_id), F.col("vector").alias("other_vector"))
     joined = salted_lookup(pairs, others, [other_id], salt_by="id")
-    return joined.select("id", other_id, cosine(F.col("vector"), F.col("other_vector")).alias("cosine"))
+    return joined.select("id", other_id, cosine("vector", "other_vector").alias("cosine"))
 
 
 def _scan(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.encoders import DEFAULT_BATCH_SIZE, BigramEncoder, Encoder, embed
 from quayside.functions.ranking import SQUARED_DISTANCE, Ranking
-from quayside.functions.vectors import norm, unit
+from quayside.functions.vectors import measure, unit
 from quayside.operators.approximate import approx_nearest
 from quayside.operators.neighbours import attach_entries, nearest, pair_cosine, vector_table
 from quayside.operators.vector_index import VectorIndex, answer, split_usable
@@ -25,9 +25,8 @@ SECOND_LOAD_FROM = datetime(2025, 3, 16, tzinfo=timezone.utc)
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every question vector to unit length, so that inner products become cosines."""
-    entries = read_table(spark, data_dir, "qa_entries").withColumn("norm", norm("embedding"))
-    scaled = unit("embedding", F.col("norm")).alias("unit_vector")
-    return entries.select("doc_id", F.array_size("embedding").alias("dims"), "norm", scaled)
+    entries = read_table(spark, data_dir, "qa_entries").withColumn("measured", measure("embedding"))
+    return entries.selectExpr("doc_id", "array_size(embedding) AS dims", "measured.norm", "measured.unit AS unit_vector")
 
 
 def compare_question_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
