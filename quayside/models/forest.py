@@ -6,7 +6,7 @@ import math
 import random
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +17,34 @@ from quayside.operators.features import BINS
 # MLlib's deepest tree, which stands for "unlimited".
 MAX_DEPTH = 30
 
-# MLlib pauses the cluster between tree levels. Growing a forest as several groves at once fills those pauses.
-GROVE_SIZE = 50
+# MLlib pauses the cluster between tree levels. Growing a lone forest as several groves at once fills those pauses.
+GROVES = 4
 
 # Beyond this many examples for one combination of bins and label, the bootstrap gains nothing from more.
 MAX_PARTS = 32
 
 
+class Grove(RandomForestClassificationModel):
+    """MLlib's forest model, minus a costly side effect of its Python wrapper.
+
+    Listing a model's parameters evaluates every attribute that is not a plain property. In PySpark 4.1 that includes
+    ``trees``, and wrapping each tree takes longer than growing it.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+    @classmethod
+    def load(cls, path: str) -> Grove:
+        return cls(RandomForestClassificationModel.read()._jread.load(path))
+
+
+class _GroveGrower(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> Grove:
+        return Grove(java_model)
+
+
 class Forest(MLlibLearner):
     """A random forest. A ``max_depth`` of None is unlimited; ``min_split`` is the fewest rows a node needs to split.
 
@@ -42,18 +63,19 @@ class Forest(MLlibLearner):
         _check_range("trees", trees, 1)
         _check_range("max_depth", [depth for depth in max_depth if depth is not None], 1)
         _check_range("min_split", min_split, 2)
-        estimator = RandomForestClassifier(
+        estimator = _GroveGrower(
             featureSubsetStrategy="sqrt", maxBins=BINS, weightCol="weight", cacheNodeIds=True, checkpointInterval=15
         )
         super().__init__("forest", estimator, {"trees": trees, "max_depth": max_depth, "min_split": min_split})
         self.seed = seed
 
-    def members(self, params: Params, training_rows: int) -> list[tuple[Params, int]]:
+    def members(self, params: Params, training_rows: int, alone: bool) -> list[tuple[Params, int]]:
         child_share = (math.ceil(params["min_split"] / 2) - 0.5) / max(training_rows, 1)
         depth = min(params["max_depth"] or MAX_DEPTH, MAX_DEPTH)
         limits = {"maxDepth": depth, "minWeightFractionPerNode": child_share} if child_share < 0.5 else {"maxDepth": 0}
         seeds = random.Random(self.seed)
-        sizes = [min(GROVE_SIZE, params["trees"] - grown) for grown in range(0, params["trees"], GROVE_SIZE)]
+        groves = min(GROVES, params["trees"]) if alone else 1
+        sizes = [(params["trees"] + grove) // groves for grove in range(groves)]
         return [(limits | {"numTrees": size, "seed": seeds.getrandbits(31)}, size) for size in sizes]
 
     def weigh(self, examples: DataFrame) -> DataFrame:

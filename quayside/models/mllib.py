@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from pkgutil import resolve_name
 from typing import Any, ClassVar
 
-from pyspark.ml import classification
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -50,11 +50,12 @@ class MLlibModel:
     def save(self, run: Commit) -> dict[str, Any]:
         saves = [partial(each.save, run.folder(f"classifier-{place}")) for place, each in enumerate(self.classifiers)]
         concurrently(run.spark, saves)
-        return {"class": type(self.classifiers[0]).__name__, "weights": self.weights, "binned": self.binned}
+        kind = type(self.classifiers[0])
+        return {"class": f"{kind.__module__}:{kind.__name__}", "weights": self.weights, "binned": self.binned}
 
     @classmethod
     def load(cls, run: Commit, preparation: Preparation, saved: dict[str, Any]) -> MLlibModel:
-        load = getattr(classification, saved["class"]).load
+        load = resolve_name(saved["class"]).load
         loads = [partial(load, run.folder(f"classifier-{place}")) for place in range(len(saved["weights"]))]
         return cls(preparation, concurrently(run.spark, loads), saved["weights"], saved["binned"])
 
@@ -70,48 +71,52 @@ class MLlibLearner:
         self.grid = expand_grid(axes)
 
     def fit(self, rows: DataFrame, task: Task, preparation: Preparation, params: Params) -> MLlibModel:
-        examples = self._examples(rows.withColumn("fold", F.lit(-1)), task, [preparation])
+        examples = self._examples(rows, task, preparation, held_out=F.lit(False))
         with cached(_arranged(examples)) as training:
-            return self._fit(training, preparation, params)
+            return self._fit(training, preparation, params, alone=True)
 
     def cross_validate(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> list[list[float]]:
-        examples = self._examples(rows, task, preparations)
-        folds = range(len(preparations))
-
-        def accuracy(params: Params, fold: int) -> float:
-            model = self._fit(training[fold], preparations[fold], params)
-            scored = model.apply(_featured(examples.where(f"subset = {fold} AND held_out")), "probability")
+        def accuracy(model: MLlibModel, examples: DataFrame) -> float:
             hits = F.sum(F.when(predicted_class() == F.col("label"), F.col("weight")).otherwise(0))
-            return scored.agg(hits / F.sum("weight")).first()[0]
+            [(share,)] = model.apply(_featured(examples), "probability").agg(hits / F.sum("weight")).collect()
+            return share
+
+        def validate(fold: int) -> list[float]:
+            examples = self._examples(rows, task, preparations[fold], held_out=F.col("fold") == fold)
+            with cached(_arranged(examples.where("NOT held_out"))) as training:
+
+                def trial(params: Params) -> float:
+                    return accuracy(self._fit(training, preparations[fold], params), examples.where("held_out"))
+
+                return concurrently(rows.sparkSession, [partial(trial, params) for params in self.grid], limit=2)
+
+        by_fold = concurrently(rows.sparkSession, [partial(validate, fold) for fold in range(len(preparations))])
+        return [list(scores) for scores in zip(*by_fold)]
 
-        with ExitStack() as stack:
-            subsets = [partial(_arranged, examples.where(f"subset = {fold} AND NOT held_out")) for fold in folds]
-            training = [stack.enter_context(cached(each)) for each in concurrently(rows.sparkSession, subsets)]
-            trials = [partial(accuracy, params, fold) for params in self.grid for fold in folds]
-            scores = concurrently(rows.sparkSession, trials)
-        return [scores[start : start + len(folds)] for start in range(0, len(scores), len(folds))]
+    def members(self, params: Params, training_rows: int, alone: bool) -> list[tuple[Params, int]]:
+        """The estimator's parameter values, and a weight, for each classifier that one setting of the grid averages.
 
-    def members(self, params: Params, training_rows: int) -> list[tuple[Params, int]]:
-        """The estimator's parameter values, and a weight, for each classifier that one setting of the grid averages."""
+        ``alone`` tells that no other fit keeps the cluster busy meanwhile.
+        """
         return [(params, 1)]
 
     def weigh(self, examples: DataFrame) -> DataFrame:
         """Add to each example the ``weight``: the number of rows that it stands for."""
         return examples.withColumn("weight", F.lit(1))
 
-    def _examples(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> DataFrame:
-        """Every row as prepared for each ``subset``, which holds out the fold of the same number."""
-        vectors = F.posexplode(F.array(*[preparation.vector(self.binned) for preparation in preparations]))
-        prepared = rows.select("fold", F.col(task.label).alias("label"), vectors.alias("subset", "numbers"))
-        return materialize(self.weigh(prepared.selectExpr("subset", "fold = subset AS held_out", "label", "numbers")))
+    def _examples(self, rows: DataFrame, task: Task, preparation: Preparation, held_out: Column) -> DataFrame:
+        numbers = {f"x{place}": number for place, number in enumerate(preparation.numbers(self.binned))}
+        prepared = rows.select(held_out, task.label, *numbers.values()).toDF("held_out", "label", *numbers)
+        vector = F.array(*numbers).cast("array<double>")
+        return materialize(self.weigh(prepared).select("held_out", "label", vector.alias("numbers"), "weight"))
 
-    def _fit(self, training: DataFrame, preparation: Preparation, params: Params) -> MLlibModel:
+    def _fit(self, training: DataFrame, preparation: Preparation, params: Params, alone: bool = False) -> MLlibModel:
         def fit(settings: Params) -> ProbabilisticClassificationModel:
             values = settings | {"featuresCol": "_features", "labelCol": "label", "probabilityCol": "_probabilities"}
             fitted = self.estimator.fit(training, {self.estimator.getParam(name): values[name] for name in values})
             return fitted.setRawPredictionCol("").setPredictionCol("")
 
-        members = self.members(params, preparation.rows)
+        members = self.members(params, preparation.rows, alone)
         classifiers = concurrently(training.sparkSession, [partial(fit, settings) for settings, _ in members])
         return MLlibModel(preparation, classifiers, [weight for _, weight in members], self.binned)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import describe_violations, read_bodies, validate
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.operators.loading import next_key
 from quayside.operators.ordering import Slices, latest_before, range_slices, rows_before, with_running
 from quayside.runtime import materialize
@@ -59,7 +59,7 @@ def update_rows(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Change
     """Give each stored row the values of its last valid update, recorded in ``last_seq``. No key is ever added."""
     key = spec.key.name
     stored = table.select(key, F.lit(True).alias("live"))
-    judged = _with_outcome(salted_lookup(changes, stored, [key], salt_by="seq"), key)
+    judged = _with_outcome(lookup_join(changes, stored, [key], salt_by="seq"), key)
     return Changed(_surviving_rows(table, _last_changes(changes, spec), spec), judged.select("seq", key, "outcome", "reason"))
 
 
@@ -95,7 +95,7 @@ def merge_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Data
     surviving = _surviving_rows(table, latest, spec)
     inserts = changes.where("op = 'insert' AND fault IS NULL")
     births = (
-        salted_lookup(inserts, latest, [key], salt_by="seq", how="inner")
+        lookup_join(inserts, latest, [key], salt_by="seq", how="inner")
         .where("last_delete IS NULL OR seq > last_delete")
         .withColumn("row", F.when(F.expr("last_update.last_seq > seq"), F.col("last_update")).otherwise(_written(spec)))
     )

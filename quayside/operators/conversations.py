@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import ordered_list
 from quayside.functions.strings import trim_to_null
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import Slices, range_slices, sum_before, with_running
 from quayside.runtime import materialize, spread
 
@@ -84,8 +84,8 @@ def append_exchanges(turns: DataFrame, requests: DataFrame) -> DataFrame:
 def replay_history(turns: DataFrame, requests: DataFrame) -> DataFrame:
     """The turns left after all requests: those that follow each conversation's last clear."""
     clears = requests.where("is_clear").groupBy("conv_id").agg(F.max("request_id").alias("cleared_at"))
-    saved = salted_lookup(turns, clears, ["conv_id"], salt_by="turn").where("cleared_at IS NULL")
-    recent = salted_lookup(requests, clears, ["conv_id"], salt_by="request_id")
+    saved = lookup_join(turns, clears, ["conv_id"], salt_by="turn").where("cleared_at IS NULL")
+    recent = lookup_join(requests, clears, ["conv_id"], salt_by="request_id")
     recent = recent.where("cleared_at IS NULL OR request_id > cleared_at")
     return _append(saved, recent, range_slices(requests, "request_id")).select(*TURN)
 
@@ -106,7 +106,7 @@ def chat_requests(turns: DataFrame, requests: DataFrame, only_unanswered: bool =
     asked = (prompts.where("reply IS NULL") if only_unanswered else prompts).select(*REQUEST, "clears", "prompt")
     earlier = "filter(history, entry -> entry.request_id IS NULL OR entry.request_id < request_id).message"
     messages = F.expr(f"concat(coalesce({earlier}, array()), array(('user' AS role, prompt AS content)))")
-    joined = salted_lookup(spread(asked, *REQUEST), histories, ["conv_id", "clears"], salt_by="request_id")
+    joined = lookup_join(spread(asked, *REQUEST), histories, ["conv_id", "clears"], salt_by="request_id")
     return _with_message_count(joined.withColumn("messages", messages), REQUEST)
 
 

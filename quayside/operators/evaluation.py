@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import divide_up
+from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import Slices, group_total, next_value, range_slices, rows_before, sum_before, with_running
 from quayside.runtime import materialize
 
@@ -108,8 +109,9 @@ def approx_roc_auc(cases: DataFrame, by: Sequence[str], max_error: float = 0.009
     resolved, unresolved = estimates.where(is_close).drop("doubt"), estimates.where(~is_close)
     if unresolved.isEmpty():
         return resolved
-    crowded = cases.join(unresolved.select(*by), list(by), "left_semi") if by else cases
-    return resolved.unionByName(roc_auc(materialize(crowded), by))
+    if by:
+        cases = lookup_join(cases, unresolved.select(*by), by, salt_by=F.struct(*cases.columns), how="left_semi")
+    return resolved.unionByName(roc_auc(cases, by))
 
 
 def roc_curve(cases: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from quayside.functions.binding import once
 from quayside.functions.numbers import parse_text
 from quayside.functions.strict_json import parse_json, text_record, without_null_elements
 from quayside.functions.strings import escape_html
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import bit_slices, next_value, with_running
 from quayside.operators.paging import clamp_page, page_count
 from quayside.runtime import concurrently, materialize, spread
@@ -124,7 +124,7 @@ class PagedFeed:
 
     def _pages(self, first: int = 1) -> DataFrame:
         pages = self._latest.where(F.col("page_no") >= first).drop("record_count")
-        return salted_lookup(pages, self._counts, ["feed_key"], salt_by="page_no", how="inner").where("page_no <= page_count")
+        return lookup_join(pages, self._counts, ["feed_key"], salt_by="page_no", how="inner").where("page_no <= page_count")
 
 
 def ingest_paged(responses: DataFrame, fields: Sequence[Field], commit: Commit, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.binding import once
 from quayside.functions.spans import find_spans, flag_kept
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.runtime import spread
 
 # Rule tables up to about this size travel with the tasks. Larger ones are joined to the documents block by block.
@@ -68,7 +68,7 @@ def _spans_by_rules(docs: DataFrame, key: str, rules: DataFrame, block_bytes: in
         F.collect_list(F.struct(*rules.columns)).alias("rules")
     )
     visits = docs.withColumn("block", F.expr(f"explode(sequence(0L, {block_count - 1}))"))
-    visits = salted_lookup(visits, blocks, ["block"], salt_by=key, how="inner")
+    visits = lookup_join(visits, blocks, ["block"], salt_by=key, how="inner")
     spans = visits.select(key, F.inline(find_spans("text", F.col("rules"))))
     return docs.join(_gathered(spans, key, "matched"), key, "left"), F.col("spans")
 

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.runtime import shuffle_width
+from quayside.runtime import fits_broadcast, shuffle_width
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, salt_by: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to the ``table`` rows that they name, spreading the rows of one key by the column ``salt_by``.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *, salt_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to the ``table`` rows that they name, without sending all the rows of one key to one task.
 
-    A table row is copied only to the salts that ask for it, so the copies never outnumber the joined rows. ``rows`` is
-    read twice; materialize it first if it is costly.
+    A table within the session's broadcast limit is broadcast. Otherwise a key's rows are spread by ``salt_by``, and a
+    table row is copied just to the salts that ask for it, so the copies never outnumber the joined rows. That way reads
+    ``rows`` twice; materialize it first if it is costly.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * shuffle_width(rows.sparkSession))))
     wanted = salted.select(*on, "_salt").distinct()
     return salted.join(table.join(wanted, list(on)), [*on, "_salt"], how).drop("_salt")
@@ -23,19 +28,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, salt_
 
 def lookup(requests: DataFrame, table: DataFrame, key: str, *, request_id: str) -> DataFrame:
     """Every request with the table row of its key, and an ``outcome`` of ``found`` or ``not_found``."""
-    found = salted_lookup(requests, table.withColumn("outcome", F.lit("found")), [key], salt_by=request_id)
+    found = lookup_join(requests, table.withColumn("outcome", F.lit("found")), [key], salt_by=request_id)
     return found.withColumn("outcome", F.coalesce("outcome", F.lit("not_found")))
 
 
 def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is not in the table ``seen``, which may not exist yet."""
-    return rows if seen is None else rows.join(within_key_range(rows, key, seen)[0], key, "left_anti")
+    """One of the ``rows`` for each ``key`` that is not in the table ``seen``, which may not exist yet."""
+    distinct = rows.dropDuplicates([key])
+    return distinct if seen is None else distinct.join(seen.where(in_key_range(rows, key)), key, "left_anti")
 
 
-def within_key_range(rows: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
-    """The part of each table between the smallest and largest ``key`` of ``rows``.
+def in_key_range(rows: DataFrame, key: str) -> Column:
+    """Whether a ``key`` lies between the smallest and the largest one of ``rows``.
 
-    The bounds reach the Parquet scan as constants, so a small batch with recent keys skips most of a long history.
+    The bounds reach a Parquet scan as constants, so a small batch with recent keys skips most of a long history.
     """
     [(low, high)] = rows.agg(F.min(key), F.max(key)).collect()
-    return [table.where(F.col(key).between(F.lit(low), F.lit(high))) for table in tables]
+    return F.col(key).between(F.lit(low), F.lit(high))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import apply_defaults, describe_violations, normalize_missing, validate
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import bit_slices, range_slices, rows_before, with_running
 from quayside.runtime import materialize
 from quayside.schema import TableSpec
@@ -88,7 +88,7 @@ def load_csv_per_file(source: DataFrame | str, spec: TableSpec, store: Store) ->
             earlier=rows_before(),
         )
         rows = records.where(F.isnotnull(key)).unionByName(unkeyed, allowMissingColumns=True)
-        rows = salted_lookup(rows, loaded, ["file_id"], salt_by="record_no", how="inner")
+        rows = lookup_join(rows, loaded, ["file_id"], salt_by="record_no", how="inner")
         rows = rows.withColumn(key, F.coalesce(key, F.expr("largest_key + earlier + 1")))
         commit.write("rows", rows.select(*PLACE, *spec.columns))
     return commit

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.ranking import HIT_SCHEMA, Block, Ranking
 from quayside.functions.vectors import cosine
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.runtime import spread
 
 # The most numbers in a block of vectors, whether it is broadcast or one side of a tile: 32 MB of doubles.
@@ -81,14 +81,14 @@ def merge_hits(hits: DataFrame, ranking: Ranking) -> DataFrame:
 def attach_entries(hits: DataFrame, corpus: DataFrame, id_column: str) -> DataFrame:
     """Add the ``corpus`` columns to each hit. Fetching them only now keeps long texts out of the search."""
     named = hits.withColumnRenamed("entry_id", id_column)
-    joined = salted_lookup(named, corpus, [id_column], salt_by="query_id", how="inner")
+    joined = lookup_join(named, corpus, [id_column], salt_by="query_id", how="inner")
     return joined.select(*named.columns, *[name for name in corpus.columns if name != id_column])
 
 
 def pair_cosine(pairs: DataFrame, vectors: DataFrame, other_id: str) -> DataFrame:
     """The ``cosine`` of each pair's own ``vector`` and the vector that ``other_id`` names; null if there is none."""
     others = vectors.select(F.col("id").alias(other_id), F.col("vector").alias("other_vector"))
-    joined = salted_lookup(pairs, others, [other_id], salt_by="id")
+    joined = lookup_join(pairs, others, [other_id], salt_by="id")
     return joined.select("id", other_id, cosine("vector", "other_vector").alias("cosine"))
 
 

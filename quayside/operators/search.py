@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.binding import once
 from quayside.functions.strings import ascii_lower
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import explode_range, range_slices
 from quayside.operators.paging import DEFAULT_PER_PAGE, page_count
 from quayside.runtime import materialize, spread
@@ -33,7 +33,7 @@ def count_matches(rows: DataFrame, column: str, key: str, requests: DataFrame) -
     asked = _with_defaults(requests)
     found = _matches(spread(rows.select(key, column), key), column, _anchored_patterns(asked))
     totals = found.groupBy("pattern").agg(F.count("*").alias("total"))
-    counted = salted_lookup(asked, totals, ["pattern"], salt_by="seq").fillna({"total": 0})
+    counted = lookup_join(asked, totals, ["pattern"], salt_by="seq").fillna({"total": 0})
     return counted.select(*requests.columns, "total", page_count(F.col("total"), F.col("per_page")).alias("page_count"))
 
 
@@ -54,7 +54,7 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
 
     totals = ranges.where("before = 0").select("pattern", "total")
     pages = materialize(
-        salted_lookup(asked, totals, ["pattern"], salt_by="seq", how="inner")
+        lookup_join(asked, totals, ["pattern"], salt_by="seq", how="inner")
         .withColumn("start", F.expr("(page_no - 1L) * per_page"))
         .withColumn("stop", F.expr("least(start + per_page, total)"))
         .where("start < stop")
@@ -67,7 +67,7 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
         "pattern", (F.col("before") + in_range - 1).alias("rank"), F.struct(*rows.columns).alias("row")
     )
     places = explode_range(pages, F.col("start"), F.col("stop"), "rank")
-    answers = salted_lookup(places, ranked, ["pattern", "rank"], salt_by="seq", how="inner")
+    answers = lookup_join(places, ranked, ["pattern", "rank"], salt_by="seq", how="inner")
     return answers.selectExpr("seq", "page_no", "per_page", "total", "int(rank - start + 1) AS pos", "row.*")
 
 

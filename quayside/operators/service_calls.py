@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup_join
 from quayside.runtime import materialize, task_slots
 from quayside.sources.services import Service
 from quayside.sources.store import Store
@@ -45,7 +45,7 @@ def call_service(
     outcome = F.expr("min(struct(error, answer)) AS outcome")
     answers = log.read("calls").groupBy("call_id").agg(outcome).select("call_id", "outcome.answer", "outcome.error")
     identified = requests.select(*keep, "call_id", F.xxhash64(*keep).alias("row_hash"))
-    answered = salted_lookup(identified, answers, ["call_id"], salt_by="row_hash")
+    answered = lookup_join(identified, answers, ["call_id"], salt_by="row_hash")
     results = answered.select(*keep, F.lit(service.name).alias("service"), "answer", "error")
     return store.replace(results=results).read("results")
 

@@ -28,7 +28,7 @@ def build_prompt_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TextSettings = TextSettings()
 ) -> DataFrame:
     """Store users' questions as JSON text generation requests, with a system instruction and sampling settings."""
-    questions = read_table(spark, data_dir, "qa_queries").select("query_id", "text").distinct()
+    questions = _questions(spark, data_dir)
     with Store(spark, out_dir).commit() as commit:
         return commit.write("requests", model_requests.prompt_requests(questions, "query_id", settings), "json")
 
@@ -64,6 +64,18 @@ def build_image_requests(
         return commit.write("requests", model_requests.image_requests(files, instruction, settings), "json")
 
 
+def generate_answers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TextSettings = TextSettings(),
+    model: Service | None = None,
+) -> DataFrame:
+    """Have a language model answer every question that users asked, and store the answers."""
+    requests, body = model_requests.prompt_requests(_questions(spark, data_dir), "query_id", settings), model_requests.prompt_body()
+    return call_service(requests, body, ["query_id", "prompt"], model or configured_chat_model(spark), Store(spark, out_dir))
+
+
 def generate_chat_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Service | None = None) -> DataFrame:
     """Send each prompt that never got a complete reply to a chat model, with its history, and store the replies."""
     requests = conversations.read_requests(read_table(spark, data_dir, "chat_events"))
@@ -112,6 +124,10 @@ def embed_with_language_model(
     return index.entries().select("doc_id", "file_id", "pos", "question", F.lit(encoder.name).alias("encoder"), "embedding")
 
 
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "qa_queries").select("query_id", "text").distinct()
+
+
 def _files(spark: SparkSession, data_dir: str, stored_folder: str, folder: str | None, pattern: str) -> DataFrame:
     """The files of ``folder`` if one is given, or else those of ``stored_folder`` in the table of stored files."""
     return as_files(spark, folder or read_stored_files(spark, data_dir, stored_folder), pattern)

@@ -100,6 +100,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df``, going by the size of the files behind it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of costly per-row work when the input has too few files to do so by itself.
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.changes import WRITE_OPS, merge_changes, parse_changes
-from quayside.operators.joins import unseen
-from quayside.runtime import materialize
+from quayside.operators.joins import lookup_join, unseen
 from quayside.schema import TableSpec
 from quayside.sources.store import Commit, Store
 from quayside.streaming.sink import run_stream
@@ -25,10 +24,11 @@ def stream_changes(table: DataFrame, requests: DataFrame, spec: TableSpec, store
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         log = store.find("log")
-        changes = commit.write("log", parse_changes(unseen(batch, log, "seq").distinct(), spec))
-        touched = materialize(changes.where("fault IS NULL").select(key).dropna().distinct())
-        history = changes if log is None else changes.unionByName(log.join(touched, key, "left_semi"))
-        commit.upsert("rows", merge_changes(table.join(touched, key, "left_semi"), history, spec), touched)
+        changes = commit.write("log", parse_changes(unseen(batch, log, "seq"), spec))
+        touched = changes.where("fault IS NULL").select(key).dropna().distinct()
+        if log is not None:
+            changes = changes.unionByName(lookup_join(log, touched, [key], salt_by="seq", how="left_semi"))
+        commit.upsert("rows", merge_changes(table.join(touched, key, "left_semi"), changes, spec), touched)
 
     run_stream(requests.where(F.col("op").isin(*WRITE_OPS)).select("seq", "op", key, "body"), store, write_batch)
     return store.read("rows")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quayside.operators.conversations import REQUEST, TURN, assemble_replies, replay_history, summarize_requests
-from quayside.operators.joins import within_key_range
+from quayside.operators.joins import in_key_range, lookup_join
 from quayside.runtime import materialize
 from quayside.sources.store import Commit, Store
 from quayside.streaming.sink import run_stream
@@ -23,7 +23,7 @@ def stream_replies(events: DataFrame, store: Store) -> DataFrame:
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         _settle(batch, assemble_replies, "replies", store, commit)
 
-    run_stream(events.where(_IS_CHUNK).drop("sent_at"), store, write_batch)
+    run_stream(events.where(_IS_CHUNK).drop("sent_at"), store, write_batch, distinct=True)
     return store.read("replies")
 
 
@@ -41,12 +41,14 @@ def stream_history(turns: DataFrame, events: DataFrame, store: Store) -> DataFra
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         requests = _settle(batch, finished, "requests", store, commit)
-        touched = materialize(requests.select("conv_id").distinct())
+        touched = requests.select("conv_id").distinct()
         if (earlier := store.find("requests")) is not None:
-            requests = materialize(requests.unionByName(earlier.join(touched, "conv_id", "left_semi")))
-        commit.upsert("turns", replay_history(turns.join(touched, "conv_id", "left_semi"), requests), touched)
+            earlier = lookup_join(earlier, touched, ["conv_id"], salt_by="request_id", how="left_semi")
+            requests = materialize(requests.unionByName(earlier))
+        saved = lookup_join(turns, touched, ["conv_id"], salt_by="turn", how="left_semi")
+        commit.upsert("turns", replay_history(saved, requests), touched)
 
-    run_stream(events.drop("sent_at"), store, write_batch)
+    run_stream(events.drop("sent_at"), store, write_batch, distinct=True)
     return store.read("turns")
 
 
@@ -93,12 +95,15 @@ def _settle(
     The events of all other requests wait in the table ``pending``. An event may be any number of days late, so what has
     to be remembered grows for ever; in tables, that costs storage and not executor memory.
     """
+
+    def narrowed(events: DataFrame, how: str, requests: DataFrame) -> DataFrame:
+        return lookup_join(events, requests.select(*REQUEST), REQUEST, salt_by="seq", how=how)
+
     known = fresh = batch
     if (settled := store.find(name)) is not None:
-        settled, pending = within_key_range(batch, "request_id", settled, store.read("pending"))
-        fresh = batch.join(settled, REQUEST, "left_anti")
-        reopened = batch.select(*REQUEST).distinct().join(settled, REQUEST, "left_anti")
-        known = fresh.unionByName(pending.join(reopened, REQUEST, "left_semi"))
+        nearby = in_key_range(batch, "request_id")
+        fresh = narrowed(batch, "left_anti", settled.where(nearby))
+        known = fresh.unionByName(narrowed(store.read("pending").where(nearby), "left_semi", fresh.dropDuplicates(REQUEST)))
     newly_settled = commit.write(name, finished(known))
-    commit.write("pending", fresh.join(newly_settled, REQUEST, "left_anti").distinct())
+    commit.write("pending", narrowed(fresh, "left_anti", newly_settled))
     return newly_settled

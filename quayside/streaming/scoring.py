@@ -22,7 +22,7 @@ def stream_predictions(requests: DataFrame, fields: Sequence[Field], model: Mode
     """
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        typed = commit.write("requests", coerce_bodies(unseen(batch, store.find("requests"), "seq").distinct(), fields))
+        typed = commit.write("requests", coerce_bodies(unseen(batch, store.find("requests"), "seq"), fields))
         commit.write("predictions", score(model, typed.where("accepted").drop("accepted", "bad_fields")))
 
     run_stream(requests.select("seq", "body"), store, write_batch)

@@ -28,7 +28,7 @@ def stream_answers(
     """
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        fresh = unseen(batch, store.find("queries"), "query_id").dropDuplicates(["query_id"])
+        fresh = unseen(batch, store.find("queries"), "query_id")
         checked = commit.write("queries", fresh.withColumn("problem", vector_problem("embedding", index.dimension)))
         commit.write("answers", answer(checked.where("problem IS NULL"), index.entries(), columns, ranking))
 

@@ -6,17 +6,17 @@ import pytest
 from quayside.runtime import build_session
 from quayside.sources.store import Store
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    sizing = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", sizing)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -43,6 +43,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_tables.build(), []))
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make joins take the ways that they take on large tables."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
+    """The sample tables with the default settings, and the odd tables without broadcasts."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("no_broadcasts")
     return request.getfixturevalue(request.param)

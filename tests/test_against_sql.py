@@ -94,3 +94,8 @@ def test_job_equals_its_sql(spark, data_dir, job):
     expected = run_sql(JOBS[job], data_dir)
     assert expected
     assert_same_rows(job(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_job_copes_with_empty_tables(spark, empty_dir, job):
+    assert_same_rows(job(spark, empty_dir), run_sql(JOBS[job], empty_dir))
