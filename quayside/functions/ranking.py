@@ -57,7 +57,8 @@ class Ranking:
         entries = self._without_surplus_copies(entries)
         step = max(1, _WORK_CELLS // len(entries.ids))
         parts = [queries.take(slice(start, start + step)) for start in range(0, len(queries.ids), step)]
-        return pa.concat_tables([self.best(self._score(part, entries, *self._shortlist(part, entries))) for part in parts])
+        hits = [self.best(self._score(part, entries, *self._shortlist(part, entries))) for part in parts]
+        return pa.concat_tables(hits)
 
     def best(self, hits: pa.Table) -> pa.Table:
         """The first ``k`` of each query's ``hits``."""
@@ -101,7 +102,9 @@ class Ranking:
             scores[pairs] = (left * right if self.metric == INNER_PRODUCT else (left - right) ** 2).sum(axis=1) + 0.0
         compared = scores if self.decimals is None else np.round(scores, self.decimals)
         cost = 0.0 - compared if self.metric == INNER_PRODUCT else compared
-        return pa.table({"query_id": queries.ids[rows], "entry_id": entries.ids[columns], "score": scores, "cost": cost})
+        return pa.table(
+            {"query_id": queries.ids[rows], "entry_id": entries.ids[columns], "score": scores, "cost": cost}
+        )
 
 
 def _among_first(sorted_keys: np.ndarray, count: int) -> np.ndarray:

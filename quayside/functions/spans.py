@@ -108,8 +108,10 @@ def _pattern_finder(rule: Rule) -> Finder | None:
     if not rule["term"]:
         return None
     try:
-        # The atomic group makes an empty match final, as in Java and JavaScript; Python would look for a longer one.
-        pattern = re.compile(f"(?>{re.compile(rule['term']).pattern})", re.ASCII)
+        pattern = re.compile(rule["term"], re.ASCII)
+        if pattern.match(""):
+            # An atomic group makes an empty match final, as in Java and JavaScript; Python would look for a longer one.
+            pattern = re.compile(f"(?>{rule['term']})", re.ASCII)
     except (re.error, OverflowError):
         return None
     limit = None if rule["all_matches"] else 1

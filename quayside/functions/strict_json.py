@@ -29,7 +29,7 @@ def parse_json(text: Column | str, schema: DataType) -> Column:
     the document inside an envelope rules out both. Of a repeated field name, the last counts.
     """
     names = "|".join(re.escape(name) for name in _text_fields(schema))
-    # Numbers to be kept as text are put in quotes. The field's name is checked last, as few quotes are followed by a number.
+    # Quoting keeps a number's text. The field's name is checked last, as few quotes are followed by a number.
     exact = F.regexp_replace(text, rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")\s*+:\s*+({_RESPELLED_NUMBER})', '":"$1"')
     envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType()).add("corrupt", StringType())
     parsed = F.from_json(F.concat(F.lit('{"values":['), exact, F.lit('],"closed":true}')), envelope, _STRICT)

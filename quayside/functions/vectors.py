@@ -58,7 +58,10 @@ def cosine(left: Column | str, right: Column | str) -> Column:
     def cosines(lefts: pa.Array, rights: pa.Array) -> pa.Array:
         sides = _flatten(lefts), _flatten(rights)
         shared = np.minimum(sides[0][0], sides[1][0])
-        x, y = (values[np.arange(len(values)) < np.repeat(sizes.cumsum() - sizes + shared, sizes)] for sizes, values in sides)
+        x, y = (
+            values[np.arange(len(values)) < np.repeat(sizes.cumsum() - sizes + shared, sizes)]
+            for sizes, values in sides
+        )
         with np.errstate(invalid="ignore"):
             scale = np.sqrt(_sums(x * x, shared)) * np.sqrt(_sums(y * y, shared))
             result = _sums(x * y, shared) / np.where(scale == 0, 1, scale)

@@ -43,7 +43,7 @@ class Learner(Protocol):
         """Fit one setting on all ``rows``."""
 
     def cross_validate(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> list[list[float]]:
-        """For each setting, the accuracy on each ``fold`` of a model fitted on the others with that fold's preparation."""
+        """For each setting, the accuracy on each ``fold`` of a model prepared and fitted on the other folds."""
 
 
 def expand_grid(axes: Mapping[str, Sequence[Any]]) -> list[Params]:

@@ -60,7 +60,9 @@ class Logistic:
 
     name = "logistic"
 
-    def __init__(self, c: Sequence[float] = (0.01, 0.1, 1.0, 10.0), class_weight: Sequence[str] = CLASS_WEIGHTS) -> None:
+    def __init__(
+        self, c: Sequence[float] = (0.01, 0.1, 1.0, 10.0), class_weight: Sequence[str] = CLASS_WEIGHTS
+    ) -> None:
         if not all(0 < value < np.inf for value in c) or not set(class_weight) <= set(CLASS_WEIGHTS):
             raise ValueError(f"c must be positive and class_weight one of {CLASS_WEIGHTS}.")
         self.grid = expand_grid({"c": [float(value) for value in c], "class_weight": class_weight})
@@ -68,7 +70,9 @@ class Logistic:
     def fit(self, rows: DataFrame, task: Task, preparation: Preparation, params: Params) -> LogisticModel:
         return self.fit_each(rows, task, preparation, [params])[0]
 
-    def fit_each(self, rows: DataFrame, task: Task, preparation: Preparation, grid: list[Params]) -> list[LogisticModel]:
+    def fit_each(
+        self, rows: DataFrame, task: Task, preparation: Preparation, grid: list[Params]
+    ) -> list[LogisticModel]:
         """Fit several settings on all ``rows`` in the same reads."""
         fits = _fit(rows.withColumn("fold", F.lit(-1)), task, [preparation], grid)
         return [
@@ -153,5 +157,6 @@ def _total_sums(design: DataFrame, fits: list[_Fit]) -> list[np.ndarray]:
         yield pa.record_batch({"place": np.arange(len(total)), "amount": total})
 
     ends = np.cumsum([3 + len(fit.theta) * (1 + len(fit.theta)) for fit in fits])
-    totals = design.mapInArrow(add_up, "place bigint, amount double").groupBy("place").agg(F.sum("amount").alias("amount"))
+    partial_sums = design.mapInArrow(add_up, "place bigint, amount double")
+    totals = partial_sums.groupBy("place").agg(F.sum("amount").alias("amount"))
     return np.split(totals.toArrow().sort_by("place")["amount"].to_numpy(), ends[:-1])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.constraints import describe_violations, read_bodies, validate
 from quayside.operators.joins import lookup_join
-from quayside.operators.loading import next_key
+from quayside.operators.loading import new_key
 from quayside.operators.ordering import Slices, latest_before, range_slices, rows_before, with_running
 from quayside.runtime import materialize
 from quayside.schema import TableSpec
@@ -33,7 +33,9 @@ def parse_changes(requests: DataFrame, spec: TableSpec) -> DataFrame:
     """
     names = F.lit([field.external for field in spec.values])
     absent = F.array_join(F.array_except(names, F.json_object_keys("body")), ", ")
-    shape_fault = F.expr("CASE WHEN NOT is_object THEN 'not_json_object' WHEN absent != '' THEN 'absent: ' || absent END")
+    shape_fault = F.expr(
+        "CASE WHEN NOT is_object THEN 'not_json_object' WHEN absent != '' THEN 'absent: ' || absent END"
+    )
     checked = validate(read_bodies(requests, spec.values), spec.values).withColumn("absent", absent)
     return checked.select(
         "seq",
@@ -48,7 +50,7 @@ def insert_rows(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Change
     """Append the valid rows under the next free keys, in ``seq`` order. Keys that the changes carry are ignored."""
     key = spec.key.name
     created = with_running(changes.where("fault IS NULL"), order="seq", earlier=rows_before())
-    created = created.withColumn(key, F.col("earlier") + next_key(table, key))
+    created = created.withColumn(key, new_key(table, key))
     created = created.select("seq", F.lit("created").alias("outcome"), *spec.columns)
     rejected = changes.where("fault IS NOT NULL").selectExpr("seq", "'rejected' AS outcome", "fault AS reason")
     outcomes = created.unionByName(rejected, allowMissingColumns=True)
@@ -60,7 +62,8 @@ def update_rows(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Change
     key = spec.key.name
     stored = table.select(key, F.lit(True).alias("live"))
     judged = _with_outcome(lookup_join(changes, stored, [key], salt_by="seq"), key)
-    return Changed(_surviving_rows(table, _last_changes(changes, spec), spec), judged.select("seq", key, "outcome", "reason"))
+    rows = _surviving_rows(table, _last_changes(changes, spec), spec)
+    return Changed(rows, judged.select("seq", key, "outcome", "reason"))
 
 
 def delete_rows(table: DataFrame, changes: DataFrame, key: str) -> Changed:

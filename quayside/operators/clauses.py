@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import running_sums
-from quayside.functions.binding import let
+from quayside.functions.binding import let, once
 from quayside.functions.spans import locate_phrases
 from quayside.functions.strings import percent_encode
 from quayside.runtime import spread
@@ -20,31 +20,30 @@ DEFAULT_LANG = "zh-TW"
 def split_clauses(docs: DataFrame, key: str) -> DataFrame:
     """One row per non-empty, untrimmed ``clause``, with its ``clause_no`` and its offset ``span_start`` in the text."""
 
+    def place(piece: Column, end: Column) -> Column:
+        return F.struct((end - F.length(piece) - 1).alias("span_start"), piece.alias("clause"))
+
     def placed(pieces: Column) -> Column:
-        ends = running_sums(F.transform(pieces, lambda piece: F.length(piece) + 1))
-        return F.zip_with(
-            pieces, ends, lambda piece, end: F.struct((end - F.length(piece) - 1).alias("span_start"), piece.alias("clause"))
-        )
+        return F.zip_with(pieces, running_sums(F.transform(pieces, lambda piece: F.length(piece) + 1)), place)
 
     clauses = F.filter(let(_pieces(), placed), lambda each: each["clause"] != "")
-    return spread(docs, key).select(key, F.posexplode(clauses).alias("clause_no", "each")).select(key, "clause_no", "each.*")
+    numbered = spread(docs, key).select(key, F.posexplode(clauses).alias("clause_no", "placed"))
+    return numbered.select(key, "clause_no", "placed.*")
 
 
 def speech_manifest(docs: DataFrame, key: str, lang: str = DEFAULT_LANG) -> DataFrame:
-    """One speech request per distinct clause, with its ``occurrences`` and the ``doc_count`` of documents holding it."""
-    # Sorting a document's clauses marks its first copy of each, which saves the second shuffle of a distinct count.
-    marked = let(
-        F.sort_array(_clauses()),
-        lambda clauses: F.transform(
-            clauses, lambda clause, at: F.struct(clause.alias("clause"), clause.eqNullSafe(F.get(clauses, at - 1)).alias("again"))
-        ),
+    """One speech request per distinct clause, with its ``occurrences`` and the ``doc_count`` of its documents."""
+    # Sorting a document's clauses shows which are repeats, which saves the second shuffle of a distinct count.
+    ordered = spread(docs, key).select(once(F.sort_array(_clauses())).alias("clauses"))
+    marked = ordered.selectExpr(
+        "inline(transform(clauses, (c, i) -> (c AS clause, c <=> get(clauses, i - 1) AS again)))"
     )
-    counts = spread(docs, key).select(F.inline(marked)).groupBy("clause")
-    return _with_request(counts.agg(F.count("*").alias("occurrences"), F.expr("count_if(NOT again) AS doc_count")), lang)
+    counts = marked.groupBy("clause").agg(F.count("*").alias("occurrences"), F.expr("count_if(NOT again) AS doc_count"))
+    return _with_request(counts, lang)
 
 
 def playlist(docs: DataFrame, key: str, lang: str = DEFAULT_LANG) -> DataFrame:
-    """Every clause with its speech request and ``mark_starts``: where its text occurs in the document, ignoring case."""
+    """Every clause with its speech request and ``mark_starts``: where it occurs in the document, ignoring case."""
     located = F.inline(locate_phrases("text", _clauses())).alias("clause", "clause_nos", "mark_starts")
     requests = _with_request(spread(docs, key).select(key, located), lang)
     return requests.select(

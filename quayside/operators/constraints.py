@@ -67,7 +67,9 @@ def coerce_bodies(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     ``bad_fields`` is ``body`` if the body is no JSON object. The fields are null unless the request is ``accepted``.
     """
-    defaults = {each.name: F.coalesce(each.name, F.lit(str(each.default))) for each in fields if each.default is not None}
+    defaults = {
+        each.name: F.coalesce(each.name, F.lit(str(each.default))) for each in fields if each.default is not None
+    }
     checked = validate(read_bodies(requests, fields).withColumns(defaults), fields)
     bad_fields = F.expr("if(is_object, nullif(array_join(violations.field, ', '), ''), 'body')")
     return checked.withColumn("bad_fields", bad_fields).selectExpr(
@@ -114,7 +116,11 @@ def _violations(field: Field) -> str:
         (field.maximum is not None, f"{typed} > {field.maximum}", "not_allowed"),
     ]
     violation = f"{_literal(field.external)} AS field, string({raw}) AS raw_value"
-    cases = [f"WHEN {broken} THEN array(({violation}, '{reason}' AS reason))" for applies, broken, reason in checks if applies]
+    cases = [
+        f"WHEN {broken} THEN array(({violation}, '{reason}' AS reason))"
+        for applies, broken, reason in checks
+        if applies
+    ]
     return f"CASE {' '.join(cases)} ELSE array() END"
 
 

@@ -30,6 +30,7 @@ def summarize_requests(events: DataFrame, run_length: int = RUN_LENGTH) -> DataF
     ``text`` joins the first ``chunk_count`` chunks, up to the end of the reply or its first gap. It is also the
     ``reply`` if it reaches the end; ``ended`` tells whether an end was seen at all, among the ``chunks_seen``.
     """
+    unbroken = "filter(chunks, (chunk, i) -> chunk.seq - i - 1 = skipped AND (chunk.seq > last_seq) IS NOT TRUE)"
     runs = (
         events.where("seq = 0 OR (kind = 'chunk' AND seq > 0)")
         .groupBy(*REQUEST, F.expr(f"int((seq - 1) div {run_length} * {run_length}) AS skipped"))
@@ -39,15 +40,17 @@ def summarize_requests(events: DataFrame, run_length: int = RUN_LENGTH) -> DataF
             F.expr("min(if(seq > 0 AND done, seq, NULL)) AS last_seq"),
             F.expr("sort_array(collect_set(if(seq > 0, struct(seq, text), NULL))) AS chunks"),
         )
-        .withColumn("unbroken", F.expr("filter(chunks, (c, i) -> c.seq - i - 1 = skipped AND (c.seq > last_seq) IS NOT TRUE)"))
+        .withColumn("unbroken", F.expr(unbroken))
+        .withColumn("run", F.expr("struct(skipped, size(unbroken) AS size, array_join(unbroken.text, '') AS text)"))
     )
     requests = runs.groupBy(*REQUEST).agg(
         F.bool_or("is_clear").alias("is_clear"),
         trim_to_null(F.max("prompt")).alias("prompt"),
         F.min("last_seq").alias("last_seq"),
         F.expr("int(sum(size(chunks))) AS chunks_seen"),
-        F.expr("sort_array(collect_list((skipped, size(unbroken) AS size, array_join(unbroken.text, '') AS text))) AS runs"),
+        F.sort_array(F.collect_list("run")).alias("runs"),
     )
+    # A run extends the reply only if the runs before it reached its start and the reply has not ended yet.
     reach = "aggregate(runs, 0, (n, run) -> if(n = run.skipped AND n IS DISTINCT FROM last_seq, n + run.size, n))"
     return (
         requests.withColumn("chunk_count", F.expr(reach))
@@ -95,7 +98,8 @@ def chat_requests(turns: DataFrame, requests: DataFrame, only_unanswered: bool =
 
     A history is built once per stretch between two clears, and each prompt takes the part of it that came earlier.
     """
-    staged = with_running(requests, by=["conv_id"], order="request_id", clears=sum_before(F.col("is_clear").cast("int")))
+    clears_so_far = sum_before(F.col("is_clear").cast("int"))
+    staged = with_running(requests, by=["conv_id"], order="request_id", clears=clears_so_far)
     prompts = materialize(staged.where("prompt IS NOT NULL"))
     saved = turns.selectExpr("conv_id", "0L AS clears", "bigint(NULL) AS request_id", "turn", "role", "text")
     added = _as_turns(prompts.where("reply IS NOT NULL"), F.lit(0), "clears")
@@ -112,11 +116,12 @@ def chat_requests(turns: DataFrame, requests: DataFrame, only_unanswered: bool =
 
 def to_chat_messages(turns: DataFrame) -> DataFrame:
     """Each history as a list of ``(role, content)``. The role ``model`` becomes ``assistant``; all others stay."""
-    return _with_message_count(turns.groupBy("conv_id").agg(ordered_list(_message(), "turn").alias("messages")), ["conv_id"])
+    histories = turns.groupBy("conv_id").agg(ordered_list(_message(), "turn").alias("messages"))
+    return _with_message_count(histories, ["conv_id"])
 
 
 def to_content_parts(turns: DataFrame) -> DataFrame:
-    """Each history as a list of ``(role, parts)``. Turns of roles other than ``user`` and ``model`` are only counted."""
+    """Each history as a list of ``(role, parts)``. Roles other than ``user`` and ``model`` are only counted."""
     content = F.expr("if(role IN ('user', 'model'), struct(role, array(struct(text)) AS parts), NULL)")
     dropped = F.count_if(F.isnull(content)).cast("int")
     return turns.groupBy("conv_id").agg(ordered_list(content, "turn").alias("contents"), dropped.alias("dropped_turns"))
@@ -131,13 +136,14 @@ def _with_message_count(lists: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _as_turns(exchanges: DataFrame, first_turn: Column, *keep: str) -> DataFrame:
-    pair = F.expr("inline(array((0 AS step, 'user' AS role, prompt AS text), (1 AS step, 'model' AS role, reply AS text)))")
+    pair = F.expr("stack(2, 0, 'user', prompt, 1, 'model', reply) AS (step, role, text)")
     turns = exchanges.select(*REQUEST, *keep, first_turn.alias("first_turn"), pair)
     return turns.selectExpr(*REQUEST, *keep, "bigint(first_turn + step) AS turn", "role", "text")
 
 
 def _append(turns: DataFrame, requests: DataFrame, slices: Slices) -> DataFrame:
-    exchanges = requests.where("prompt IS NOT NULL AND reply IS NOT NULL").selectExpr(*REQUEST, "prompt", "reply", "2L AS width")
+    answered = requests.where("prompt IS NOT NULL AND reply IS NOT NULL")
+    exchanges = answered.selectExpr(*REQUEST, "prompt", "reply", "2L AS width")
     # The saved turns enter the running count as one row without a request, which sorts first.
     saved = turns.groupBy("conv_id").agg((F.max("turn") + 1).alias("width"))
     timeline = exchanges.unionByName(saved, allowMissingColumns=True)

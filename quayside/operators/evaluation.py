@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import divide_up
 from quayside.operators.joins import lookup_join
-from quayside.operators.ordering import Slices, group_total, next_value, range_slices, rows_before, sum_before, with_running
+from quayside.operators.ordering import (
+    Slices,
+    group_total,
+    next_value,
+    range_slices,
+    rows_before,
+    sum_before,
+    with_running,
+)
 from quayside.runtime import materialize
 
 DECISION_THRESHOLD = 0.5

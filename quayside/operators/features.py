@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import nan_to_null
 from quayside.operators.ordering import group_total, sum_before, with_running
-from quayside.runtime import concurrently, materialize, task_slots
+from quayside.runtime import concurrently, materialize, shuffle_width
 from quayside.schema import FeatureSpec
 
 MAX_CATEGORIES = 1000
@@ -107,7 +107,7 @@ def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000
         )
         for name in columns
     ]
-    known = df.select(*[_known_number(name).alias(name) for name in columns]).coalesce(task_slots(df.sparkSession))
+    known = df.select(*[_known_number(name).alias(name) for name in columns]).coalesce(shuffle_width(df.sparkSession))
     return known.agg(F.array(*summaries).alias("features")).select(F.inline("features"))
 
 
@@ -147,7 +147,9 @@ def _value_counts(df: DataFrame, spec: FeatureSpec, subsets: list[Column]) -> Da
     def value(name: str) -> Column:
         is_text = name in spec.categorical
         number, text = (F.lit(None), F.col(name)) if is_text else (_known_number(name), F.lit(None))
-        return F.struct(F.lit(name).alias("feature"), number.cast("double").alias("number"), text.cast("string").alias("text"))
+        return F.struct(
+            F.lit(name).alias("feature"), number.cast("double").alias("number"), text.cast("string").alias("text")
+        )
 
     values = df.select(F.array(*subsets).alias("member"), F.inline(F.array(*map(value, spec.columns))))
     sizes = F.array(*[F.expr(f"count_if(member[{subset}])") for subset in range(len(subsets))])
@@ -166,7 +168,9 @@ def _quantiles(counts: DataFrame, spec: FeatureSpec) -> Statistics:
     if not spec.continuous:
         return _by_feature([])
     known = counts.where(F.col("feature").isin(*spec.continuous) & F.isnotnull("number")).drop("text")
-    ranked = with_running(known, by=["subset", "feature"], order="number", below=sum_before("size"), total=group_total("size"))
+    ranked = with_running(
+        known, by=["subset", "feature"], order="number", below=sum_before("size"), total=group_total("size")
+    )
     marked = ranked.selectExpr(
         "subset",
         "feature",
@@ -184,7 +188,9 @@ def _categories(counts: DataFrame, spec: FeatureSpec) -> Statistics:
     rows = texts.orderBy("feature", "text").limit(MAX_CATEGORIES + 1).collect()
     if len(rows) > MAX_CATEGORIES:
         raise ValueError(f"{', '.join(spec.categorical)} have more than {MAX_CATEGORIES} categories between them.")
-    return _by_feature([Row(subset=subset, feature=row.feature, text=row.text) for row in rows for subset in row.subsets])
+    return _by_feature(
+        [Row(subset=subset, feature=row.feature, text=row.text) for row in rows for subset in row.subsets]
+    )
 
 
 def _by_feature(rows: list[Row]) -> Statistics:

@@ -2,150 +2,137 @@
 
 A response has a unique ``response_id``, the ``feed_key`` asked for, ``fetched_at``, ``http_status`` and ``body``. A
 keyed feed answers each key with one array of records. A paged feed answers with ``{"result": {"count", "results"}}``,
-and its responses also have ``page_offset`` and ``page_limit``, where a limit of 1 asks for the count. Of several good
-responses to the same question, the latest counts.
+and its responses also have ``page_offset`` and ``page_limit``, where a limit of 1 asks for the count.
+
+Of several good responses to the same question, the latest counts. Bodies are parsed once, and only the responses that
+count, and those that failed, are kept for the steps after that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quayside.functions.binding import once
 from quayside.functions.numbers import parse_text
 from quayside.functions.strict_json import parse_json, text_record, without_null_elements
-from quayside.functions.strings import escape_html
 from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import bit_slices, next_value, with_running
 from quayside.operators.paging import clamp_page, page_count
-from quayside.runtime import concurrently, materialize, spread
+from quayside.runtime import materialize, spread
 from quayside.schema import Field
-from quayside.sources.store import Commit
 
 PAGE_SIZE = 1000
 
 
-def check_keyed(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add each response's parsed ``records``, and its ``problem``, which is null if the response is good."""
-    records = without_null_elements(parse_json("body", _records_schema(fields)))
-    return _with_problem(spread(responses, "response_id").withColumn("records", once(records)), "records IS NULL")
-
-
-def check_paged(responses: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Like :func:`check_keyed`, also adding the ``record_count`` of the whole data set."""
-    schema = StructType().add("result", text_record(["count"]).add("results", _records_schema(fields)))
-    parsed = spread(responses, "response_id").withColumn("result", once(parse_json("body", schema)["result"]))
-    parts = {"record_count": parse_text("result.count", "bigint"), "records": without_null_elements(F.col("result.results"))}
-    return _with_problem(parsed.withColumns(parts).drop("result"), "records IS NULL OR (record_count >= 0) IS NOT TRUE")
+class KeyedFeed:
+    """The current list of records of every key of a feed."""
 
+    def __init__(self, responses: DataFrame, fields: Sequence[Field]) -> None:
+        self.fields = fields
+        records = without_null_elements(parse_json("body", _records_schema(fields)))
+        parsed = spread(responses, "response_id").withColumn("records", once(records))
+        self._kept = _latest_and_failed(_with_problem(parsed, "records IS NULL"), "feed_key")
 
-def failed_responses(checked: DataFrame) -> DataFrame:
-    """The responses that belong in quarantine."""
-    return checked.where("problem IS NOT NULL").drop("records", "record_count")
+    def lists(self) -> DataFrame:
+        """The latest good response of each key, with its array of ``records``."""
+        return self._kept.where("problem IS NULL").select("feed_key", "fetched_at", "response_id", "records")
 
+    def records(self, lists: DataFrame | None = None) -> DataFrame:
+        """The records of all :meth:`lists`, or of the given ones."""
+        return _explode_records(self.lists() if lists is None else lists, self.fields, "feed_key", "response_id")
 
-def latest_lists(checked: DataFrame) -> DataFrame:
-    """The latest good response for each key of a keyed feed."""
-    good = checked.where("problem IS NULL").select("feed_key", "fetched_at", "response_id", "records")
-    return _latest(good, "feed_key")
+    def quarantine(self) -> DataFrame:
+        """The responses that failed or cannot be read, with their ``problem``."""
+        return self._kept.where("problem IS NOT NULL").drop("records")
 
-
-def explode_records(lists: DataFrame, fields: Sequence[Field], *keep: str) -> DataFrame:
-    """One row per element of ``records``: the columns to ``keep``, its ``pos`` from 0, and its typed fields."""
-    rows = lists.select(*keep, F.posexplode("records").alias("pos", "record"))
-    typed = [parse_text(rows["record"][field.external], field.type).alias(field.name) for field in fields]
-    return rows.select(*keep, "pos", *typed)
-
-
-def ingest_keyed(responses: DataFrame, fields: Sequence[Field], commit: Commit) -> DataFrame:
-    """Write and return ``records``; also write ``quarantine`` and ``failed_keys``, those without a good response."""
-    checked = check_keyed(responses, fields)
-    lists, failed = concurrently(
-        commit.spark, [lambda: materialize(latest_lists(checked)), lambda: commit.write("quarantine", failed_responses(checked))]
-    )
-    commit.write_all(
-        records=explode_records(lists, fields, "feed_key", "response_id"),
-        failed_keys=failed.select("feed_key").distinct().join(lists, "feed_key", "left_anti"),
-    )
-    return commit.read("records")
+    def failed_keys(self) -> DataFrame:
+        """The keys without any good response."""
+        return self.quarantine().select("feed_key").distinct().join(self.lists(), "feed_key", "left_anti")
 
 
 class PagedFeed:
-    """The current count and pages of every data set of a paged feed. Without ``fields``, no records are kept."""
+    """The current count and pages of every data set of a feed. Without ``fields``, no records are kept."""
 
     def __init__(self, responses: DataFrame, fields: Sequence[Field] = (), page_size: int = PAGE_SIZE) -> None:
         self.fields = fields
-        # Page 0 stands for the count. All other responses share a null page, so every key keeps at least one row.
-        page_no = F.expr(
-            f"""CASE WHEN problem IS NOT NULL THEN NULL
-                     WHEN page_limit = 1 THEN 0
-                     WHEN page_limit = {page_size} AND page_offset >= 0 AND page_offset % {page_size} = 0
-                     THEN try_cast(page_offset div {page_size} + 1 AS int) END AS page_no"""
+        self.page_size = page_size
+        schema = StructType().add("result", text_record(["count"]).add("results", _records_schema(fields)))
+        # Page 0 stands for the count, and null for a request that is neither the count nor a page.
+        page_no = f"""
+            CASE WHEN page_limit = 1 THEN 0
+                 WHEN page_limit = {page_size} AND page_offset >= 0 AND page_offset % {page_size} = 0
+                 THEN try_cast(page_offset div {page_size} + 1 AS int)
+            END"""
+        parsed = (
+            spread(responses, "response_id")
+            .withColumn("result", once(parse_json("body", schema)["result"]))
+            .withColumn("record_count", parse_text("result.count", "bigint"))
+            .withColumn("records", without_null_elements(F.col("result.results")))
+            .withColumn("page_no", F.expr(page_no))
         )
-        records = [F.when(F.col("page_limit") != 1, F.col("records")).alias("records")] if fields else []
-        paged = check_paged(responses, fields).select("feed_key", page_no, "fetched_at", "response_id", "record_count", *records)
-        self._latest = materialize(_latest(paged, "feed_key", "page_no"))
-        pages = page_count(F.col("record_count"), page_size).alias("page_count")
-        self._counts = self._latest.where("page_no = 0").select("feed_key", "record_count", pages)
-        self._fetched = self._latest.where("page_no > 0").drop("record_count")
+        checked = _with_problem(parsed.drop("result"), "records IS NULL OR (record_count >= 0) IS NOT TRUE")
+        self._kept = _latest_and_failed(checked if fields else checked.drop("records"), "feed_key", "page_no")
+
+    def counts(self) -> DataFrame:
+        """The ``record_count`` and ``page_count`` of each data set that has a good count."""
+        pages = page_count(F.col("record_count"), self.page_size).alias("page_count")
+        return self._kept.where("problem IS NULL AND page_no = 0").select("feed_key", "record_count", pages)
 
     def records(self) -> DataFrame:
         """The records of all pages that the count calls for."""
-        return explode_records(self._pages(), self.fields, "feed_key", "page_no")
+        return _explode_records(self._counted().where("page_no > 0"), self.fields, "feed_key", "page_no")
 
-    def serve(self, asked_pages: Sequence[int]) -> DataFrame:
+    def serve(self, pages: Sequence[int]) -> DataFrame:
         """The records of the given pages of every data set, with page numbers out of range moved to the nearest end."""
-        asked = self._counts.where("page_count > 0").withColumn("asked_page", F.explode(F.lit(sorted(set(asked_pages)))))
-        served = asked.withColumn("page_no", clamp_page(F.col("asked_page"), F.col("page_count")).cast("int"))
-        return explode_records(served.join(self._fetched, ["feed_key", "page_no"]), self.fields, "feed_key", "asked_page", "page_no")
+        served = (
+            self.counts()
+            .where("page_count > 0")
+            .withColumn("asked_page", F.explode(F.lit(sorted(set(pages)))))
+            .withColumn("page_no", clamp_page(F.col("asked_page"), F.col("page_count")).cast("int"))
+            .join(self._good(), ["feed_key", "page_no"])
+        )
+        return _explode_records(served, self.fields, "feed_key", "asked_page", "page_no")
 
     def coverage(self) -> DataFrame:
         """Per data set: ``record_count``, ``page_count``, ``pages_found`` and whether it is ``complete``."""
-        found = self._pages().groupBy("feed_key").agg(F.count("*").alias("pages_found"))
-        sets = self._keys().join(self._counts, "feed_key", "left").join(found, "feed_key", "left").fillna({"pages_found": 0})
-        return sets.withColumn("complete", F.expr("pages_found <=> page_count"))
+        responses = self._kept.selectExpr("feed_key", "response_id", "if(problem IS NULL, page_no, NULL) AS page_no")
+        return (
+            lookup_join(responses, self.counts(), ["feed_key"], salt_by="response_id")
+            .groupBy("feed_key", "record_count", "page_count")
+            .agg(F.expr("count_if(page_no BETWEEN 1 AND page_count) AS pages_found"))
+            .withColumn("complete", F.expr("pages_found <=> page_count"))
+        )
+
+    def quarantine(self) -> DataFrame:
+        """The responses that failed or cannot be read, with their ``problem``."""
+        return self._kept.where("problem IS NOT NULL").drop("records", "record_count", "page_no")
 
     def keys_without_count(self) -> DataFrame:
-        return self._keys().join(self._counts, "feed_key", "left_anti")
+        return self._kept.select("feed_key").distinct().join(self.counts(), "feed_key", "left_anti")
 
     def missing_pages(self) -> DataFrame:
         """The stretches ``first_page`` to ``last_page`` without a good response. An absurd count is still one row."""
-        marks = self._pages(first=0).select("feed_key", "page_no", "page_count")
-        slices = bit_slices("page_no", 16)
-        steps = with_running(marks, by=["feed_key"], order="page_no", slices=slices, following=next_value("page_no"))
-        gaps = steps.selectExpr("feed_key", "page_no + 1L AS first_page", "coalesce(following - 1, page_count) AS last_page")
-        return gaps.where("first_page <= last_page")
-
-    def _keys(self) -> DataFrame:
-        return self._latest.select("feed_key").distinct()
-
-    def _pages(self, first: int = 1) -> DataFrame:
-        pages = self._latest.where(F.col("page_no") >= first).drop("record_count")
-        return lookup_join(pages, self._counts, ["feed_key"], salt_by="page_no", how="inner").where("page_no <= page_count")
-
-
-def ingest_paged(responses: DataFrame, fields: Sequence[Field], commit: Commit, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write and return ``records``; also write ``quarantine``, ``missing_pages`` and ``keys_without_count``."""
-    failed = failed_responses(check_paged(responses, []))
-    feed, _ = concurrently(commit.spark, [lambda: PagedFeed(responses, fields, page_size), lambda: commit.write("quarantine", failed)])
-    commit.write_all(records=feed.records(), missing_pages=feed.missing_pages(), keys_without_count=feed.keys_without_count())
-    return commit.read("records")
-
-
-def to_points(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records whose ``latitude`` and ``longitude`` are places on Earth, now as numbers; and the others unchanged."""
-    latitude, longitude = parse_text("latitude", "double"), parse_text("longitude", "double")
-    usable = F.coalesce(latitude.between(-90, 90) & longitude.between(-180, 180), F.lit(False))
-    return records.where(usable).withColumns({"latitude": latitude, "longitude": longitude}), records.where(~usable)
+        found = with_running(
+            self._counted().select("feed_key", "page_no", "page_count"),
+            by=["feed_key"],
+            order="page_no",
+            slices=bit_slices("page_no", 16),
+            following=next_value("page_no"),
+        )
+        gaps = ["page_no + 1L AS first_page", "coalesce(following - 1, page_count) AS last_page"]
+        return found.selectExpr("feed_key", *gaps).where("first_page <= last_page")
 
+    def _good(self) -> DataFrame:
+        return self._kept.where("problem IS NULL").drop("record_count")
 
-def popup_label(name: str = "name", url: str = "url", html: bool = False) -> Column:
-    """A point's name and URL, where present, on a line each. With ``html`` they are escaped, as feeds are untrusted."""
-    parts = [F.nullif(escape_html(part) if html else part, F.lit("")) for part in (name, url)]
-    return F.concat_ws("<br>" if html else "\n", *parts)
+    def _counted(self) -> DataFrame:
+        """The good counts and the good pages within them."""
+        pages = lookup_join(self._good(), self.counts(), ["feed_key"], salt_by="page_no", how="inner")
+        return pages.where("page_no <= page_count")
 
 
 def _records_schema(fields: Sequence[Field]) -> ArrayType:
@@ -153,13 +140,27 @@ def _records_schema(fields: Sequence[Field]) -> ArrayType:
 
 
 def _with_problem(parsed: DataFrame, unreadable: str) -> DataFrame:
-    problem = f"""CASE WHEN http_status IS NULL THEN 'no_response'
-                       WHEN http_status != 200 THEN 'http_error'
-                       WHEN {unreadable} THEN 'unreadable_body' END"""
+    problem = f"""
+        CASE WHEN http_status IS NULL THEN 'no_response'
+             WHEN http_status != 200 THEN 'http_error'
+             WHEN {unreadable} THEN 'unreadable_body'
+        END"""
     return parsed.withColumn("problem", F.expr(problem))
 
 
-def _latest(responses: DataFrame, *keys: str) -> DataFrame:
-    """Spark applies this limit before the shuffle too, so a much-polled key sends just one response per task."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("fetched_at"), F.desc("response_id")))
-    return responses.withColumn("_age", age).where("_age = 1").drop("_age")
+def _latest_and_failed(checked: DataFrame, *question: str) -> DataFrame:
+    """Materialize the latest good response to each ``question``, and every failed response with its body.
+
+    Spark applies the limit before the shuffle too, so a much-polled key sends just one good response per task.
+    """
+    failure = F.expr("if(problem IS NULL, NULL, response_id)")
+    latest_first = Window.partitionBy(*question, failure).orderBy(F.desc("fetched_at"), F.desc("response_id"))
+    ranked = checked.withColumn("body", F.expr("if(problem IS NULL, NULL, body)"))
+    return materialize(ranked.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age"))
+
+
+def _explode_records(lists: DataFrame, fields: Sequence[Field], *keep: str) -> DataFrame:
+    """One row per element of ``records``: the columns to ``keep``, its ``pos`` from 0, and its typed fields."""
+    rows = lists.select(*keep, F.posexplode("records").alias("pos", "record"))
+    typed = [parse_text(rows["record"][field.external], field.type).alias(field.name) for field in fields]
+    return rows.select(*keep, "pos", *typed)

@@ -74,17 +74,20 @@ def _spans_by_rules(docs: DataFrame, key: str, rules: DataFrame, block_bytes: in
 
 
 def _marked_up(docs: DataFrame, key: str, spans: Column) -> DataFrame:
-    # At one offset, closing tags come first; then longer spans open before shorter ones, and later rules before earlier.
-    opening = """coalesce('<mark class="' || s.css_class || '">', '<mark>')"""
-    tags = f"""sort_array(concat(
+    # At one offset closing tags come first. Then longer spans open before shorter, and later rules before earlier.
+    tags = """sort_array(concat(
         transform(marks, s -> (s.span_stop AS at, 0 AS opens, 0 AS reach, 0L AS rule, '</mark>' AS tag)),
-        transform(marks, s -> (s.span_start AS at, 1 AS opens, -s.span_stop AS reach, ~s.rule_id AS rule, {opening} AS tag)),
+        transform(marks, s -> (s.span_start AS at, 1 AS opens, -s.span_stop AS reach, ~s.rule_id AS rule,
+                               coalesce('<mark class="' || s.css_class || '">', '<mark>') AS tag)),
         array((length(text) AS at, 1 AS opens, 0 AS reach, 0L AS rule, '' AS tag))))"""
-    # Cutting UTF-8 at a code point means scanning up to it. UTF-32 has fixed-width code points, so each cut is direct.
+    # Cutting UTF-8 at a code point means scanning up to it, whereas in UTF-32 each cut is direct. The byte order mark
+    # in front keeps the decoder from swallowing one that belongs to the text.
     since = "coalesce(get(tags, i - 1).at, 0)"
     piece = f"decode(X'0000FEFF' || substring(points, 4 * {since} + 1, 4 * (t.at - {since})), 'UTF-32')"
-    escaped = f"replace(replace({piece}, '<', '&lt;'), '>', '&gt;')"
-    html = f"""transform(array({tags}), tags ->
-        transform(array(encode(text, 'UTF-32')), points -> array_join(transform(tags, (t, i) -> {escaped} || t.tag), ''))[0])[0]"""
-    marks = docs.select(key, "text", once(F.filter(flag_kept(spans), lambda span: span["kept"])).alias("marks"))
-    return marks.select(key, F.size("marks").alias("mark_count"), F.expr(f"if(text IS NULL, NULL, {html}) AS html"))
+    pieces = f"transform(tags, (t, i) -> replace(replace({piece}, '<', '&lt;'), '>', '&gt;') || t.tag)"
+    html = f"transform(array(encode(text, 'UTF-32')), points -> array_join({pieces}, ''))[0]"
+    return (
+        docs.withColumn("marks", once(F.filter(flag_kept(spans), lambda span: span["kept"])))
+        .withColumn("tags", once(F.expr(tags)))
+        .select(key, F.size("marks").alias("mark_count"), F.expr(f"if(text IS NULL, NULL, {html}) AS html"))
+    )

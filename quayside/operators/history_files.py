@@ -33,7 +33,8 @@ def load_histories(source: DataFrame | str, store: Store) -> Commit:
 def to_history_files(turns: DataFrame, key: str) -> DataFrame:
     """Any table of turns as a table of file bytes, one file ``<key>.json`` per conversation."""
     histories = turns.groupBy(key).agg(ordered_list(F.struct("role", "text"), "turn").alias("records"))
-    return histories.select(key, F.format_string("%s.json", key), _as_json("records")).toDF("file_id", "file_name", "content")
+    files = histories.select(key, F.format_string("%s.json", key), _as_json("records"))
+    return files.toDF("file_id", "file_name", "content")
 
 
 def _as_json(records: str) -> Column:

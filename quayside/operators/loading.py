@@ -28,10 +28,10 @@ def check_records(texts: DataFrame, spec: TableSpec) -> DataFrame:
     return validate(records, spec.fields).withColumn("violations", violations).drop("malformed")
 
 
-def next_key(table: DataFrame, key: str) -> int:
-    """The first key after the largest one in use, or 1 for an empty table."""
+def new_key(table: DataFrame, key: str) -> Column:
+    """The key for a new row with ``earlier`` new rows before it: on from the table's largest key, or from 1."""
     [(largest,)] = table.agg(F.max(key)).collect()
-    return 1 if largest is None else largest + 1
+    return F.col("earlier") + 1 + (largest or 0)
 
 
 def load_csv(source: DataFrame | str, spec: TableSpec, store: Store) -> Commit:
@@ -49,10 +49,11 @@ def load_csv(source: DataFrame | str, spec: TableSpec, store: Store) -> Commit:
     # Slicing by a fraction for the record number lets one very large file span several slices.
     slices = range_slices(unkeyed, F.expr("file_id + record_no / pow(2, 31)"))
     numbered = with_running(unkeyed, order=F.struct(*PLACE), slices=slices, earlier=rows_before())
-    numbered = numbered.withColumn(key, F.col("earlier") + next_key(keyed, key))
+    numbered = numbered.withColumn(key, new_key(keyed, key))
 
     invalid = records.where("size(violations) > 0").select(*PLACE, describe_violations().alias("reason"))
-    repeats = keyed.join(firsts, PLACE, "left_anti").select(*PLACE, F.lit("duplicate_key").alias("reason"))
+    first_places = keyed.groupBy(key).agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
+    repeats = keyed.join(first_places, PLACE, "left_anti").select(*PLACE, F.lit("duplicate_key").alias("reason"))
     return store.replace(
         rows=firsts.select(*spec.columns).unionByName(numbered.select(*spec.columns)).sortWithinPartitions(key),
         quarantine=invalid.unionByName(repeats),
@@ -66,7 +67,8 @@ def load_csv_per_file(source: DataFrame | str, spec: TableSpec, store: Store) ->
     """
     key = spec.key.name
     texts = as_csv_texts(store.spark, source)
-    records = materialize(check_records(texts, spec).selectExpr("* EXCEPT (violations)", "size(violations) = 0 AS valid"))
+    checked = check_records(texts, spec).withColumn("valid", F.expr("size(violations) = 0"))
+    records = materialize(checked.drop("violations"))
     valid_key = F.when(F.col("valid"), F.col(key))
     counts = records.groupBy("file_id").agg(
         F.count("*").alias("records"),

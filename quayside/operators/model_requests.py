@@ -46,9 +46,11 @@ def prompt_requests(questions: DataFrame, key: str, settings: TextSettings) -> D
 
 
 def summary_requests(files: DataFrame, instruction: str) -> DataFrame:
-    """Each text file with its ``status`` and, if it is ``ready``, the ``contents``: its whole text, then the instruction."""
+    """Each text file with its ``status`` and, if ``ready``, the ``contents``: its whole text and the instruction."""
     status = F.expr("CASE WHEN size_bytes = 0 THEN 'empty' WHEN text IS NULL THEN 'unreadable' ELSE 'ready' END")
-    texts = files.select("file_id", "file_name", F.expr("bigint(length(content)) AS size_bytes"), decode_utf8("content").alias("text"))
+    texts = files.select(
+        "file_id", "file_name", F.expr("bigint(length(content)) AS size_bytes"), decode_utf8("content").alias("text")
+    )
     contents = F.when(F.col("status") == "ready", F.array("text", F.lit(instruction)))
     return texts.withColumn("status", status).withColumn("contents", contents).drop("text")
 
@@ -75,12 +77,16 @@ def prompt_body() -> Column:
     """The :func:`chat_body` for a row of :func:`prompt_requests`."""
     messages = F.expr("array(('system' AS role, system_instruction AS content), ('user' AS role, prompt AS content))")
     renamed = map(F.expr, ("candidate_count AS n", "max_output_tokens AS max_tokens", "stop_sequences AS stop"))
-    return chat_body(messages, "temperature", "top_p", "top_k", "seed", "presence_penalty", "frequency_penalty", *renamed)
+    return chat_body(
+        messages, "temperature", "top_p", "top_k", "seed", "presence_penalty", "frequency_penalty", *renamed
+    )
 
 
 def summary_body() -> Column:
     """The :func:`chat_body` for a ready row of :func:`summary_requests`."""
-    return chat_body(F.expr("array(('user' AS role, transform(contents, part -> ('text' AS type, part AS text)) AS content))"))
+    return chat_body(
+        F.expr("array(('user' AS role, transform(contents, part -> ('text' AS type, part AS text)) AS content))")
+    )
 
 
 def image_body() -> Column:

@@ -73,7 +73,7 @@ def search_tiles(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> Da
 
 
 def merge_hits(hits: DataFrame, ranking: Ranking) -> DataFrame:
-    """Rank partial hits. Spark applies the limit on the map side too, so at most ``k`` per query and task are shuffled."""
+    """Rank partial hits. The limit applies on the map side too, so a task shuffles at most ``k`` per query."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("cost", "entry_id"))
     return hits.select("query_id", rank.alias("hit_rank"), "entry_id", "score").where(F.col("hit_rank") <= ranking.k)
 

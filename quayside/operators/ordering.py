@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.runtime import shuffle_width, task_slots
+from quayside.runtime import shuffle_width
 
 MAX_SLICES = 1 << 14
 
@@ -109,13 +109,15 @@ def range_slices(sample: DataFrame, value: Column | str) -> Slices:
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
     count = slice_count(sample.sparkSession)
     shares = ", ".join(f"{place / count}D" for place in range(1, count))
-    numbers = sample.select(number.alias("number")).coalesce(task_slots(sample.sparkSession))
+    numbers = sample.select(number.alias("number")).coalesce(shuffle_width(sample.sparkSession))
     [(quantiles,)] = numbers.selectExpr(f"percentile_approx(number, array({shares}), {2 * count})").collect()
     bounds = sorted(set(filter(math.isfinite, quantiles or []))) or [0.0]
-    cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_number", outputCol="_slice", handleInvalid="keep")
+    splits = [-math.inf, *bounds, math.inf]
+    cutter = Bucketizer(splits=splits, inputCol="_number", outputCol="_slice", handleInvalid="keep")
 
     def add_slice(df: DataFrame) -> DataFrame:
-        return cutter.transform(df.withColumn("_number", number)).select(*df.columns, F.expr("coalesce(int(_slice), 0) AS _slice"))
+        cut = cutter.transform(df.withColumn("_number", number))
+        return cut.select(*df.columns, F.expr("coalesce(int(_slice), 0) AS _slice"))
 
     return add_slice
 

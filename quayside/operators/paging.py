@@ -44,7 +44,9 @@ def number_pages(df: DataFrame, key: str, per_page: int = DEFAULT_PER_PAGE) -> D
     )
 
 
-def paginate(df: DataFrame, key: str, page: int = 1, per_page: int = DEFAULT_PER_PAGE, clamp: bool = False) -> DataFrame:
+def paginate(
+    df: DataFrame, key: str, page: int = 1, per_page: int = DEFAULT_PER_PAGE, clamp: bool = False
+) -> DataFrame:
     """One page of :func:`number_pages`. A page past the end is empty, or with ``clamp`` the last page."""
     [(total, pages)] = count_pages(df, per_page).collect()
     page = max(1, min(page, pages) if clamp else page)

@@ -17,11 +17,14 @@ from quayside.functions.strings import ascii_lower
 from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import explode_range, range_slices
 from quayside.operators.paging import DEFAULT_PER_PAGE, page_count
-from quayside.runtime import materialize, spread
+from quayside.runtime import fits_broadcast, materialize, spread
 
 # Anchor widths in bytes. Having few keeps the work per row linear in its length; doubling keeps anchors selective.
 ANCHOR_WIDTHS = "array(0, 1, 2, 4, 8, 16)"
 
+# The size, in 64-bit words, of the bitmap that stands in for patterns too many to broadcast.
+BITMAP_WORDS = 1 << 22
+
 
 def search(rows: DataFrame, column: str, term: str | None) -> DataFrame:
     """The rows whose ``column`` contains one term."""
@@ -31,7 +34,7 @@ def search(rows: DataFrame, column: str, term: str | None) -> DataFrame:
 def count_matches(rows: DataFrame, column: str, key: str, requests: DataFrame) -> DataFrame:
     """Each request (``seq``, ``term``, ``per_page``) with its ``total`` of matches and its ``page_count``."""
     asked = _with_defaults(requests)
-    found = _matches(spread(rows.select(key, column), key), column, _anchored_patterns(asked))
+    found = _matches(spread(rows.select(key, column), key), column, key, _anchored_patterns(asked))
     totals = found.groupBy("pattern").agg(F.count("*").alias("total"))
     counted = lookup_join(asked, totals, ["pattern"], salt_by="seq").fillna({"total": 0})
     return counted.select(*requests.columns, "total", page_count(F.col("total"), F.col("per_page")).alias("page_count"))
@@ -45,7 +48,7 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
     """
     asked = _with_defaults(requests).where("per_page >= 1").withColumn("page_no", F.expr("greatest(page_no, 1)"))
     sliced = spread(rows, key).transform(range_slices(rows, key))
-    found = _matches(sliced, column, _anchored_patterns(asked))
+    found = _matches(sliced, column, key, _anchored_patterns(asked))
 
     by_pattern = Window.partitionBy("pattern")
     ranges = found.groupBy("pattern", "_slice").agg(F.count("*").alias("size"))
@@ -59,7 +62,9 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
         .withColumn("stop", F.expr("least(start + per_page, total)"))
         .where("start < stop")
     )
-    reach = pages.groupBy(F.col("pattern").alias("asked")).agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    reach = pages.groupBy(F.col("pattern").alias("asked")).agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop")
+    )
     reached = ranges.join(reach, F.expr("pattern = asked AND before < stop AND start < before + size"), "left_semi")
 
     in_range = F.row_number().over(Window.partitionBy("pattern", "_slice").orderBy(key))
@@ -88,11 +93,12 @@ def _anchored_patterns(asked: DataFrame) -> DataFrame:
     """The distinct patterns with their anchors, materialized so that they are broadcast if, and only if, they fit."""
     longest = "array_max(transform(split(pattern, '[%_]'), piece -> (octet_length(piece) AS size, piece AS text))).text"
     width = f"array_max(filter({ANCHOR_WIDTHS}, width -> width <= octet_length(_piece)))"
-    anchors = asked.select("pattern").distinct().selectExpr("pattern", f"{longest} AS _piece").withColumn("_width", F.expr(width))
-    return materialize(anchors.withColumn("_anchor", F.expr("xxhash64(substring(binary(_piece), -_width, _width))")))
+    pieces = asked.select("pattern").distinct().withColumn("_piece", F.expr(longest))
+    anchor = F.expr("xxhash64(substring(binary(_piece), -_width, _width))")
+    return materialize(pieces.withColumn("_width", F.expr(width)).withColumn("_anchor", anchor))
 
 
-def _matches(rows: DataFrame, column: str, patterns: DataFrame) -> DataFrame:
+def _matches(rows: DataFrame, column: str, key: str, patterns: DataFrame) -> DataFrame:
     """One row per matching pair of row and ``pattern``. Anchors are joined by hash, which is several times faster."""
     substrings = (
         rows.withColumn("_text", once(ascii_lower(F.coalesce(column, F.lit("")))))
@@ -101,8 +107,19 @@ def _matches(rows: DataFrame, column: str, patterns: DataFrame) -> DataFrame:
         .withColumn("_end", F.expr("explode(sequence(_size, if(_size = 0, 0, octet_length(_text))))"))
         .withColumn("_anchor", F.expr("xxhash64(substring(binary(_text), _end - _size + 1, _size))"))
     )
+    if not fits_broadcast(patterns):
+        substrings = _likely_anchors(substrings, patterns)
+    candidates = lookup_join(substrings, patterns, ["_anchor"], salt_by=key, how="inner")
     # A row meets a pattern once per occurrence of the anchor. Keeping only the one that ends the first occurrence of
     # the whole piece avoids a shuffle to drop repeats.
-    is_first = "(_end, _size) = (octet_length(substring_index(_text, _piece, 1) || _piece), _width)"
+    is_first = F.expr("(_end, _size) = (octet_length(substring_index(_text, _piece, 1) || _piece), _width)")
     matched = F.expr("pattern = _piece") | _contains("_text", "pattern")
-    return substrings.join(patterns, "_anchor").where(F.expr(is_first) & matched).select(*rows.columns, "pattern")
+    return candidates.where(is_first & matched).select(*rows.columns, "pattern")
+
+
+def _likely_anchors(substrings: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Drop most substrings that are no anchor before they are shuffled, by a bitmap of bounded size."""
+    word, bit = F.expr(f"pmod(_anchor >> 6, {BITMAP_WORDS})"), F.expr("shiftleft(1L, int(_anchor & 63))")
+    bitmap = patterns.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return substrings.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -18,9 +18,16 @@ from quayside.sources.store import Store
 # Answers are committed in waves of about this many calls per core, which is all that a stopped job can lose.
 CALLS_PER_TASK = 20_000
 
+_OUTCOME = pa.schema({"answer": pa.string(), "error": pa.string()})
+
 
 def call_service(
-    rows: DataFrame, request: Column, keep: list[str], service: Service, store: Store, calls_per_task: int = CALLS_PER_TASK
+    rows: DataFrame,
+    request: Column,
+    keep: list[str],
+    service: Service,
+    store: Store,
+    calls_per_task: int = CALLS_PER_TASK,
 ) -> DataFrame:
     """Store as ``results`` the columns to ``keep`` of each row, with the ``service``'s ``answer`` to its ``request``.
 
@@ -63,7 +70,7 @@ def _send(requests: DataFrame, service: Service) -> DataFrame:
         with ThreadPoolExecutor(service.connections) as pool:
             for batch in batches:
                 outcomes = (pool.map if service.connections > 1 else map)(attempt, batch["request"].to_pylist())
-                results = pa.RecordBatch.from_pylist(list(outcomes), pa.schema({"answer": pa.string(), "error": pa.string()}))
+                results = pa.RecordBatch.from_pylist(list(outcomes), _OUTCOME)
                 yield results.add_column(0, "call_id", batch["call_id"])
 
     return requests.select("call_id", "request").mapInArrow(send, "call_id string, answer string, error string")

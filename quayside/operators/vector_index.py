@@ -29,13 +29,14 @@ def split_usable(df: DataFrame, id_column: str, dimension: int) -> tuple[DataFra
 
 
 def answer(queries: DataFrame, entries: DataFrame, columns: Sequence[str], ranking: Ranking = Ranking()) -> DataFrame:
-    """The exact best ``entries`` (``doc_id``) for each query (``query_id``) by ``embedding``, with their ``columns``."""
-    hits = nearest(vector_table(queries, "query_id", "embedding"), vector_table(entries, "doc_id", "embedding"), ranking)
+    """Each ``query_id``'s exact best ``entries`` by ``embedding``, with their ``doc_id`` and ``columns``."""
+    query_vectors = vector_table(queries, "query_id", "embedding")
+    hits = nearest(query_vectors, vector_table(entries, "doc_id", "embedding"), ranking)
     return attach_entries(materialize(hits), entries.select("doc_id", *columns), "doc_id")
 
 
 class VectorIndex:
-    """A store with the table ``entries``: a unique ``doc_id``, a unit ``embedding`` of fixed length, and any payload."""
+    """A store with the table ``entries``: a unique ``doc_id``, a unit ``embedding`` of one length and any payload."""
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -52,7 +53,7 @@ class VectorIndex:
         return self.store.read("quarantine")
 
     def append(self, rows: DataFrame, dimension: int) -> None:
-        """Add the usable ``rows`` whose id is not indexed yet, creating the index if need be; quarantine the unusable."""
+        """Add the ``rows`` whose id is not indexed yet, creating the index if need be; quarantine unusable ones."""
         with self.store.commit(append=True) as commit:
             self.add(commit, rows, dimension)
 
@@ -66,7 +67,9 @@ class VectorIndex:
         commit.notes["dimension"] = dimension
         commit.write_all(entries=usable.withColumn("embedding", unit("embedding")), quarantine=unusable)
 
-    def build_from_files(self, source: DataFrame | str, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> Commit:
+    def build_from_files(
+        self, source: DataFrame | str, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE
+    ) -> Commit:
         """Replace the index by the questions of ``*.json`` files, from a folder or a table of file bytes.
 
         Ids number all records by file and position. Files that cannot be read are listed in ``unreadable_files``.
@@ -75,9 +78,9 @@ class VectorIndex:
         arrays = materialize(read_json_arrays(spread(files, "file_id"), list(QA_FIELDS)))
         readable = arrays.where("records IS NOT NULL").select("file_id", "records")
         numbered = with_running(readable, order="file_id", first_id=sum_before(F.size("records")))
-        records = numbered.select("file_id", "first_id", F.posexplode("records").alias("pos", "record")).selectExpr(
-            "first_id + pos AS doc_id", "file_id", "pos", *[f"record.{field} AS {name}" for field, name in QA_FIELDS.items()]
-        )
+        elements = numbered.select("file_id", "first_id", F.posexplode("records").alias("pos", "record"))
+        texts = [f"record.{field} AS {name}" for field, name in QA_FIELDS.items()]
+        records = elements.selectExpr("first_id + pos AS doc_id", "file_id", "pos", *texts)
         # Encoding is the costly step, so the questions of one large file are shared out first.
         questions = records.where("question IS NOT NULL").repartition("doc_id")
         entries = questions.withColumn("embedding", embed("question", encoder, batch_size))

@@ -18,13 +18,18 @@ def split_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
     return clauses.split_clauses(read_table(spark, data_dir, "books"), KEY)
 
 
-def speech_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, lang: str = DEFAULT_LANG) -> DataFrame:
+def speech_manifest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lang: str = DEFAULT_LANG
+) -> DataFrame:
     """Store one speech request and audio file name per distinct clause, so that no clause is synthesized twice."""
     manifest = clauses.speech_manifest(read_table(spark, data_dir, "books"), KEY, lang)
-    return Store(spark, out_dir).replace(manifest=manifest.withColumnRenamed("doc_count", "book_count")).read("manifest")
+    commit = Store(spark, out_dir).replace(manifest=manifest.withColumnRenamed("doc_count", "book_count"))
+    return commit.read("manifest")
 
 
-def read_aloud_playlist(spark: SparkSession, data_dir: str, out_dir: str | None = None, lang: str = DEFAULT_LANG) -> DataFrame:
+def read_aloud_playlist(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lang: str = DEFAULT_LANG
+) -> DataFrame:
     """Store every book's clauses in order, each with its audio file and the places to highlight while it is read."""
     playlist = clauses.playlist(read_table(spark, data_dir, "books"), KEY, lang)
     return Store(spark, out_dir).replace(playlist=playlist).read("playlist").drop("file_name")

@@ -18,9 +18,11 @@ FROM ({CLAUSES}) GROUP BY clause"""
 LITERAL_SPANS = """
 WITH gaps AS (
     SELECT book_id, rule_id, length(term) AS width, length(unnest(parts)) AS gap, generate_subscripts(parts, 1) AS place
-    FROM (SELECT book_id, rule_id, term, string_split(lower(text), lower(term))[:-2] AS parts FROM books, highlight_rules
+    FROM (SELECT book_id, rule_id, term, string_split(lower(text), lower(term))[:-2] AS parts
+          FROM books, highlight_rules
           WHERE kind = 'literal' AND term != '')
 ),
 spans AS (SELECT *, (sum(gap + width) OVER (PARTITION BY book_id, rule_id ORDER BY place))::INT AS span_stop FROM gaps)
-SELECT book_id, rule_id, (span_stop - width)::INT AS span_start, span_stop, substring(text, span_start + 1, width) AS matched
+SELECT book_id, rule_id, (span_stop - width)::INT AS span_start, span_stop,
+       substring(text, span_start + 1, width) AS matched
 FROM spans JOIN books USING (book_id)"""

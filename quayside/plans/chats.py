@@ -51,7 +51,9 @@ def to_content_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.to_content_parts(_turns(spark, data_dir))
 
 
-def load_history_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def load_history_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Read saved history files into a table of ordered turns, and save them again in the same form.
 
     ``folder`` names a folder of JSON files to read instead of those in the table of stored files.

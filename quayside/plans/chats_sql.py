@@ -59,24 +59,29 @@ TRANSCRIPTS = f"WITH {_REQUESTS} SELECT conv_id, {_TURN} AS turn, role, text, re
 CURRENT_HISTORIES = f"""
 WITH {_REQUESTS}
 SELECT conv_id, {_TURN} AS turn, role, text FROM entries e
-WHERE NOT EXISTS (FROM clears c WHERE c.conv_id = e.conv_id AND (e.request_id IS NULL OR c.request_id > e.request_id))"""
+WHERE NOT EXISTS (FROM clears c WHERE c.conv_id = e.conv_id
+                  AND (e.request_id IS NULL OR c.request_id > e.request_id))"""
 
 CHAT_REQUESTS = f"""
 WITH {_REQUESTS},
 asked AS (
-    SELECT *, (SELECT max(c.request_id) FROM clears c WHERE c.conv_id = p.conv_id AND c.request_id < p.request_id) AS since
+    SELECT *, (SELECT max(c.request_id) FROM clears c
+               WHERE c.conv_id = p.conv_id AND c.request_id < p.request_id) AS since
     FROM prompts p
 ),
 sent AS (
-    SELECT a.conv_id, a.request_id, e.request_id AS source, place, role, text FROM asked a JOIN entries e USING (conv_id)
+    SELECT a.conv_id, a.request_id, e.request_id AS source, place, role, text
+    FROM asked a JOIN entries e USING (conv_id)
     WHERE (e.request_id IS NULL OR e.request_id < a.request_id) AND (since IS NULL OR e.request_id > since)
     UNION ALL SELECT conv_id, request_id, request_id, 0, 'user', prompt FROM prompts
 )
-SELECT conv_id, request_id, count(*)::INT AS message_count, list({_MESSAGE} ORDER BY source NULLS FIRST, place) AS messages
+SELECT conv_id, request_id, count(*)::INT AS message_count,
+       list({_MESSAGE} ORDER BY source NULLS FIRST, place) AS messages
 FROM sent GROUP BY ALL"""
 
 CHAT_MESSAGES = f"""
-SELECT conv_id, count(*)::INT AS message_count, list({_MESSAGE} ORDER BY turn) AS messages FROM chat_turns GROUP BY ALL"""
+SELECT conv_id, count(*)::INT AS message_count, list({_MESSAGE} ORDER BY turn) AS messages
+FROM chat_turns GROUP BY ALL"""
 
 CONTENT_PARTS = """
 SELECT conv_id, coalesce(list({'role': role, 'parts': [{'text': text}]} ORDER BY turn) FILTER (kept), []) AS contents,

@@ -64,7 +64,8 @@ FROM counts QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY accuracy DES
 ROC_AUC = f"""
 WITH {_CASES},
 pairs AS (
-    SELECT run_id, candidate, avg((p.probability > n.probability)::INT + (p.probability = n.probability)::INT / 2) AS auc
+    SELECT run_id, candidate,
+           avg((p.probability > n.probability)::INT + (p.probability = n.probability)::INT / 2) AS auc
     FROM cases p JOIN cases n USING (run_id, candidate) WHERE p.actual = 1 AND n.actual = 0 GROUP BY ALL
 )
 SELECT run_id, candidate, negatives, positives, auc FROM counts LEFT JOIN pairs USING (run_id, candidate)"""
@@ -75,6 +76,7 @@ THINNED_ROC_CURVE = f"WITH {_CURVES} SELECT run_id, candidate, slot, point_no, f
 
 NEAREST_ROC_POINTS = f"""
 WITH {_CURVES}
-SELECT run_id, candidate, target_pct, point_no, fpr, tpr FROM thinned, unnest([0, 1, 5, 10, 25, 50, 100]) AS _(target_pct)
+SELECT run_id, candidate, target_pct, point_no, fpr, tpr
+FROM thinned, unnest([0, 1, 5, 10, 25, 50, 100]) AS _(target_pct)
 QUALIFY row_number() OVER (
     PARTITION BY run_id, candidate, target_pct ORDER BY abs(100 * fp - target_pct * negatives), point_no) = 1"""

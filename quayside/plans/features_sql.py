@@ -22,7 +22,8 @@ COERCED_REQUESTS = f"""
 WITH typed AS (
     SELECT DISTINCT seq, {whole_number(body_field("Pclass"))} AS pclass, {body_field("Sex")} AS sex,
            {decimal_number(body_field("Age"))} AS age, {whole_number(f"coalesce({body_field('SibSp')}, '0')")} AS sibsp,
-           {whole_number(f"coalesce({body_field('Parch')}, '0')")} AS parch, {decimal_number(body_field("Fare"))} AS fare,
+           {whole_number(f"coalesce({body_field('Parch')}, '0')")} AS parch,
+           {decimal_number(body_field("Fare"))} AS fare,
            {body_field("Embarked")} AS embarked,
            if(TRY(json_type(body)) = 'OBJECT', nullif(concat_ws(', ',
                if(pclass IS NULL, 'Pclass', NULL), if(sex IS NULL, 'Sex', NULL),
@@ -31,7 +32,8 @@ WITH typed AS (
                if(fare IS NULL AND {body_field("Fare")} IS NOT NULL, 'Fare', NULL)), ''), 'body') AS bad_fields
     FROM api_requests WHERE op = 'predict'
 )
-SELECT seq, true AS accepted, bad_fields, pclass, sex, age, sibsp, parch, fare, embarked FROM typed WHERE bad_fields IS NULL
+SELECT seq, true AS accepted, bad_fields, pclass, sex, age, sibsp, parch, fare, embarked
+FROM typed WHERE bad_fields IS NULL
 UNION ALL BY NAME
 SELECT seq, false AS accepted, bad_fields FROM typed WHERE bad_fields IS NOT NULL"""
 
@@ -44,7 +46,8 @@ USING (survived, place)"""
 
 MEDIAN_IMPUTED = f"""
 WITH {_LEARNED}
-SELECT passenger_id, coalesce(nullif(age, 'NaN'), age_median) AS age, coalesce(nullif(fare, 'NaN'), fare_median) AS fare,
+SELECT passenger_id, coalesce(nullif(age, 'NaN'), age_median) AS age,
+       coalesce(nullif(fare, 'NaN'), fare_median) AS fare,
        nullif(age, 'NaN') IS NULL AS age_filled, age_median, fare_median
 FROM passengers, learned"""
 
@@ -63,11 +66,12 @@ SELECT passenger_id, survived,
        || [pclass, sibsp, parch]::DOUBLE[] AS features
 FROM passengers, learned"""
 
+_MODE_COLUMNS = ("sex", "embarked", "pclass", "sibsp", "parch")
 _OTHER_FOLDS = "(SELECT * FROM folded WHERE fold != held_out)"
 
 FOLD_FILL_VALUES = f"""
 WITH folded AS (SELECT * FROM passengers JOIN ({FOLDS}) USING (passenger_id))
 SELECT held_out::INT AS fold, (SELECT count(*) FROM {_OTHER_FOLDS}) AS train_rows,
        {", ".join(f"{_median(name, _OTHER_FOLDS)} AS {name}_median" for name in ("age", "fare"))},
-       {", ".join(f"{_mode(name, _OTHER_FOLDS)} AS {name}_mode" for name in ("sex", "embarked", "pclass", "sibsp", "parch"))}
+       {", ".join(f"{_mode(name, _OTHER_FOLDS)} AS {name}_mode" for name in _MODE_COLUMNS)}
 FROM range(5) AS _(held_out)"""

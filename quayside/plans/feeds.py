@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.feeds import PagedFeed, ingest_keyed, ingest_paged, popup_label, to_points
+from quayside.operators.feeds import KeyedFeed, PagedFeed
+from quayside.operators.points import popup_label, to_points
 from quayside.schema import Field
-from quayside.sources.store import Store
+from quayside.sources.store import Store, Upsert
 from quayside.sources.tables import read_table
 
 # The fields of the two feeds' records.
@@ -26,18 +27,31 @@ STOP_FIELDS = (
 )
 
 
-def ingest_cafe_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, responses: DataFrame | None = None) -> DataFrame:
+def ingest_cafe_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, responses: DataFrame | None = None
+) -> DataFrame:
     """Store the cafes of each city's latest good response, quarantining the responses that failed."""
-    with Store(spark, out_dir).commit() as commit:
-        return ingest_keyed(_responses(spark, data_dir, "cafes", responses), CAFE_FIELDS, commit)
+    feed = KeyedFeed(_responses(spark, data_dir, "cafes", responses), CAFE_FIELDS)
+    store = Store(spark, out_dir)
+    store.replace(records=feed.records(), quarantine=feed.quarantine(), failed_keys=feed.failed_keys())
+    return store.read("records")
+
 
+def cafe_map_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, responses: DataFrame | None = None
+) -> DataFrame:
+    """Store the current cafes as map points with a pop-up label, quarantining those without usable coordinates.
 
-def cafe_map_points(spark: SparkSession, data_dir: str, out_dir: str | None = None, responses: DataFrame | None = None) -> DataFrame:
-    """Store the current cafes as map points with a pop-up label, setting aside those without usable coordinates."""
-    with Store(spark, out_dir).commit() as commit:
-        points, unplaced = to_points(ingest_keyed(_responses(spark, data_dir, "cafes", responses), CAFE_FIELDS, commit))
-        commit.write_all(points=points.drop("response_id", "socket").withColumn("label", popup_label()), unplaced=unplaced)
-    return commit.read("points")
+    A city's points replace its earlier ones. A city without a good response keeps those that it has.
+    """
+    feed = KeyedFeed(_responses(spark, data_dir, "cafes", responses), CAFE_FIELDS)
+    placed, unplaced = to_points(feed.records())
+    points = placed.drop("response_id", "socket").withColumn("label", popup_label())
+    cities = feed.lists().select("feed_key")
+    store = Store(spark, out_dir)
+    with store.commit(append=True) as commit:
+        commit.write_all(points=Upsert(points, cities), quarantine=Upsert(unplaced, cities))
+    return store.read("points")
 
 
 def ingest_route_feed(
@@ -48,8 +62,14 @@ def ingest_route_feed(
     fields: Sequence[Field] = STOP_FIELDS,
 ) -> DataFrame:
     """Store the records of all pages of every data set, along with reports of what failed or is missing."""
-    with Store(spark, out_dir).commit() as commit:
-        return ingest_paged(_responses(spark, data_dir, "routes", responses), fields, commit)
+    feed = PagedFeed(_responses(spark, data_dir, "routes", responses), fields)
+    commit = Store(spark, out_dir).replace(
+        records=feed.records(),
+        quarantine=feed.quarantine(),
+        missing_pages=feed.missing_pages(),
+        keys_without_count=feed.keys_without_count(),
+    )
+    return commit.read("records")
 
 
 def route_feed_counts(spark: SparkSession, data_dir: str, responses: DataFrame | None = None) -> DataFrame:

@@ -55,7 +55,8 @@ ROUTE_STOPS = f"WITH {_ROUTES} SELECT * FROM stops"
 
 ROUTE_COVERAGE = f"""
 WITH {_ROUTES}
-SELECT feed_key, record_count, page_count, count(page_no) AS pages_found, (count(page_no) = page_count) IS TRUE AS complete
+SELECT feed_key, record_count, page_count, count(page_no) AS pages_found,
+       (count(page_no) = page_count) IS TRUE AS complete
 FROM (SELECT DISTINCT feed_key FROM feed_responses WHERE feed = 'routes')
 LEFT JOIN counts USING (feed_key) LEFT JOIN pages USING (feed_key)
 GROUP BY feed_key, record_count, page_count"""

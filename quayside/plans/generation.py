@@ -72,56 +72,78 @@ def generate_answers(
     model: Service | None = None,
 ) -> DataFrame:
     """Have a language model answer every question that users asked, and store the answers."""
-    requests, body = model_requests.prompt_requests(_questions(spark, data_dir), "query_id", settings), model_requests.prompt_body()
-    return call_service(requests, body, ["query_id", "prompt"], model or configured_chat_model(spark), Store(spark, out_dir))
+    model = model or configured_chat_model(spark)
+    requests = model_requests.prompt_requests(_questions(spark, data_dir), "query_id", settings)
+    return call_service(requests, model_requests.prompt_body(), ["query_id", "prompt"], model, Store(spark, out_dir))
 
 
-def generate_chat_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Service | None = None) -> DataFrame:
+def generate_chat_replies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Service | None = None
+) -> DataFrame:
     """Send each prompt that never got a complete reply to a chat model, with its history, and store the replies."""
+    model = model or configured_chat_model(spark)
     requests = conversations.read_requests(read_table(spark, data_dir, "chat_events"))
     prompts = conversations.chat_requests(read_table(spark, data_dir, "chat_turns"), requests, only_unanswered=True)
     body = model_requests.chat_body("messages")
-    replies = call_service(prompts, body, conversations.REQUEST, model or configured_chat_model(spark), Store(spark, out_dir))
+    replies = call_service(prompts, body, conversations.REQUEST, model, Store(spark, out_dir))
     return replies.withColumnRenamed("answer", "reply")
 
 
 def summarize_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, model: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    model: Service | None = None,
 ) -> DataFrame:
     """Have a language model summarize every readable text file, and store the summaries."""
-    requests = model_requests.summary_requests(_files(spark, data_dir, "docs", folder, "*.txt"), SUMMARY_INSTRUCTION)
-    ready, body = requests.where("status = 'ready'"), model_requests.summary_body()
-    summaries = call_service(ready, body, FILE, model or configured_chat_model(spark), Store(spark, out_dir))
+    model = model or configured_chat_model(spark)
+    files = _files(spark, data_dir, "docs", folder, "*.txt")
+    requests = model_requests.summary_requests(files, SUMMARY_INSTRUCTION).where("status = 'ready'")
+    summaries = call_service(requests, model_requests.summary_body(), FILE, model, Store(spark, out_dir))
     return summaries.withColumnRenamed("answer", "summary")
 
 
 def describe_images(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, model: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    model: Service | None = None,
 ) -> DataFrame:
     """Have a vision model describe every image file, and store the descriptions."""
+    model = model or configured_chat_model(spark)
     files = _files(spark, data_dir, "images", folder, "*.jpg")
-    requests, body = model_requests.image_requests(files, IMAGE_INSTRUCTION, VisionSettings()), model_requests.image_body()
-    descriptions = call_service(requests, body, FILE, model or configured_chat_model(spark), Store(spark, out_dir))
+    requests = model_requests.image_requests(files, IMAGE_INSTRUCTION, VisionSettings())
+    descriptions = call_service(requests, model_requests.image_body(), FILE, model, Store(spark, out_dir))
     return descriptions.withColumnRenamed("answer", "description")
 
 
-def synthesize_speech(spark: SparkSession, data_dir: str, out_dir: str | None = None, lang: str = clauses.DEFAULT_LANG) -> DataFrame:
+def synthesize_speech(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lang: str = clauses.DEFAULT_LANG
+) -> DataFrame:
     """Fetch an audio file for every distinct clause of the books into ``audio``, recording its success and link."""
     store = Store(spark, out_dir)
     manifest = clauses.speech_manifest(read_table(spark, data_dir, "books"), "book_id", lang)
     request = F.to_json(F.struct("lang", "encoded", "file_name"))
-    fetched = call_service(manifest, request, ["clause", "lang"], configured_speech_service(spark, f"{store.path}/audio"), store)
+    service = configured_speech_service(spark, f"{store.path}/audio")
+    fetched = call_service(manifest, request, ["clause", "lang"], service, store)
     return fetched.selectExpr("clause", "lang", "service", "error IS NULL AS success", "answer AS link", "error")
 
 
 def embed_with_language_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, encoder: Encoder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    encoder: Encoder | None = None,
 ) -> DataFrame:
     """Index the questions of the JSON files with a pretrained sentence encoder, so that paraphrases find each other."""
     encoder = encoder or configured_encoder(spark)
     index = VectorIndex(Store(spark, out_dir))
     index.build_from_files(folder or read_stored_files(spark, data_dir, "qa"), encoder)
-    return index.entries().select("doc_id", "file_id", "pos", "question", F.lit(encoder.name).alias("encoder"), "embedding")
+    entries = index.entries().withColumn("encoder", F.lit(encoder.name))
+    return entries.select("doc_id", "file_id", "pos", "question", "encoder", "embedding")
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

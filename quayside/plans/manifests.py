@@ -33,7 +33,8 @@ def csv_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each uploaded file whether it has all the model's input columns, naming those that it lacks."""
-    files = split_files(read_csv_texts(spark, data_dir, "upload")).withColumn("absent", absent_columns(PREDICTION_FIELDS))
+    uploads = read_csv_texts(spark, data_dir, "upload")
+    files = split_files(uploads).withColumn("absent", absent_columns(PREDICTION_FIELDS))
     return files.selectExpr(
         "file_id",
         "size(absent) = 0 AS accepted",

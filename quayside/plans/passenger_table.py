@@ -46,7 +46,9 @@ PREDICTION_FIELDS = (
     Field("embarked", "Embarked", "string"),
 )
 
-FEATURES = FeatureSpec(continuous=("age", "fare"), categorical=("sex", "embarked"), discrete=("pclass", "sibsp", "parch"))
+FEATURES = FeatureSpec(
+    continuous=("age", "fare"), categorical=("sex", "embarked"), discrete=("pclass", "sibsp", "parch")
+)
 
 SURVIVAL = Task(key=KEY, label="survived", features=FEATURES)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,16 @@ SECOND_LOAD_FROM = datetime(2025, 3, 16, tzinfo=timezone.utc)
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale every question vector to unit length, so that inner products become cosines."""
     entries = read_table(spark, data_dir, "qa_entries").withColumn("measured", measure("embedding"))
-    return entries.selectExpr("doc_id", "array_size(embedding) AS dims", "measured.norm", "measured.unit AS unit_vector")
+    return entries.selectExpr(
+        "doc_id", "array_size(embedding) AS dims", "measured.norm", "measured.unit AS unit_vector"
+    )
 
 
 def compare_question_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cosine similarity of every entry and the entry that an editor linked it to."""
     entries = read_table(spark, data_dir, "qa_entries").selectExpr("doc_id AS id", "embedding AS vector", "see_also_id")
-    return pair_cosine(entries.where("see_also_id IS NOT NULL"), entries, "see_also_id").withColumnRenamed("id", "doc_id")
+    linked = entries.where("see_also_id IS NOT NULL")
+    return pair_cosine(linked, entries, "see_also_id").withColumnRenamed("id", "doc_id")
 
 
 def embed_documents(
@@ -101,13 +105,10 @@ def answer_questions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Find each query's exact best entries with their answers, and store a report of the unusable vectors."""
     entries, bad_entries = _entries(spark, data_dir)
     queries, bad_queries = _queries(spark, data_dir)
-    answers, _ = concurrently(
-        spark,
-        [
-            lambda: answer(queries, entries.withColumn("embedding", unit("embedding")), ["question", "answer"], Ranking(k)),
-            lambda: Store(spark, out_dir).replace(unusable_entries=bad_entries, unusable_queries=bad_queries),
-        ],
-    )
+    index = entries.withColumn("embedding", unit("embedding"))
+    search = partial(answer, queries, index, ["question", "answer"], Ranking(k))
+    report = partial(Store(spark, out_dir).replace, unusable_entries=bad_entries, unusable_queries=bad_queries)
+    answers, _ = concurrently(spark, [search, report])
     return answers
 
 
@@ -122,14 +123,16 @@ def approx_answer_questions(spark: SparkSession, data_dir: str, k: int = 3) -> D
 def approx_related_questions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Suggest for every entry about the most similar other questions, without comparing all pairs."""
     vectors = materialize(vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding")))
-    return approx_nearest(vectors, vectors, Ranking(k, exclude_self=True)).toDF("doc_id", "hit_rank", "related_id", "cosine")
+    hits = approx_nearest(vectors, vectors, Ranking(k, exclude_self=True))
+    return hits.toDF("doc_id", "hit_rank", "related_id", "cosine")
 
 
 def knn_euclidean(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Find each query's exact nearest entries by Euclidean distance."""
     entries = vector_table(_entries(spark, data_dir)[0], "doc_id", "embedding")
     queries = vector_table(_queries(spark, data_dir)[0], "query_id", "embedding")
-    return nearest(queries, entries, Ranking(k, SQUARED_DISTANCE)).toDF("query_id", "hit_rank", "doc_id", "squared_distance")
+    hits = nearest(queries, entries, Ranking(k, SQUARED_DISTANCE))
+    return hits.toDF("query_id", "hit_rank", "doc_id", "squared_distance")
 
 
 def knn_self_join(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

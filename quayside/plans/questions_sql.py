@@ -4,7 +4,7 @@ from quayside.plans.chats_sql import json_file_records
 
 
 def _measured(rows: str) -> str:
-    """The distinct rows with their ``vector`` in doubles, its ``norm`` and ``unit_vector``, and whether it is ``usable``."""
+    """The distinct rows with their ``vector``, its ``norm`` and ``unit_vector``, and whether it is ``usable``."""
     return f"""(
     SELECT *, CASE WHEN norm = 0 THEN vector WHEN norm > 0 THEN [x / norm FOR x IN vector] END AS unit_vector,
            len(vector) = 64 AND norm IS NOT NULL AS usable
@@ -20,7 +20,8 @@ def _usable(rows: str) -> str:
 def _bigram_counts(rows: str, key: str, text: str) -> str:
     """``key`` and ``embedding`` of the rows whose text is not null."""
     return f"""(
-    WITH points AS (SELECT {key}, [unicode(c) FOR c IN string_split({text}, '')] AS p FROM {rows} WHERE {text} IS NOT NULL),
+    WITH points AS (SELECT {key}, [unicode(c) FOR c IN string_split({text}, '')] AS p
+                    FROM {rows} WHERE {text} IS NOT NULL),
     pairs AS (SELECT {key}, (31 * unnest(p[:-2]) + unnest(p[2:])) % 64 AS place FROM points),
     counts AS (SELECT {key}, place, count(*) AS n FROM pairs GROUP BY ALL)
     SELECT {key}, list(coalesce(n, 0)::DOUBLE ORDER BY place) AS embedding
@@ -39,7 +40,8 @@ UNIT_VECTORS = f"SELECT doc_id, len(vector)::INT AS dims, norm, unit_vector FROM
 
 PAIR_COSINES = """
 WITH pairs AS (
-    SELECT a.doc_id, a.see_also_id, a.embedding[:len(b.embedding)]::DOUBLE[] AS x, b.embedding[:len(a.embedding)]::DOUBLE[] AS y
+    SELECT a.doc_id, a.see_also_id, a.embedding[:len(b.embedding)]::DOUBLE[] AS x,
+           b.embedding[:len(a.embedding)]::DOUBLE[] AS y
     FROM qa_entries a LEFT JOIN qa_entries b ON a.see_also_id = b.doc_id WHERE a.see_also_id IS NOT NULL
 )
 SELECT doc_id, see_also_id,

@@ -67,4 +67,5 @@ def stream_answer_questions(spark: SparkSession, data_dir: str, out_dir: str | N
     store, texts = Store(spark, out_dir), ["question", "answer"]
     index = VectorIndex(store.child("index"))
     index.append(read_table(spark, data_dir, "qa_entries").select("doc_id", "embedding", *texts), DIMENSION)
-    return vectors.stream_answers(stream_table(data_dir, "qa_queries", "asked_at", store.child("staging")), index, texts, store)
+    queries = stream_table(data_dir, "qa_queries", "asked_at", store.child("staging"))
+    return vectors.stream_answers(queries, index, texts, store)

@@ -33,6 +33,7 @@ from quayside.runtime import concurrently, materialize, small_table, spread
 from quayside.sources.store import Store
 
 LOGISTIC_PARAMS = {"c": 0.1, "class_weight": "none"}
+COEFFICIENT_SCHEMA = "class_weight string, feature string, coefficient double"
 
 # A hand-set logistic model of survival, to score with when no trained one is supplied.
 RULE_OF_THUMB = LogisticModel(
@@ -70,7 +71,9 @@ def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None
     return score(model, spread(split, KEY)).select(KEY, SURVIVAL.label, "split", "probability", "predicted")
 
 
-def train_logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None, c: float = 0.1) -> DataFrame:
+def train_logistic_regression(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, c: float = 0.1
+) -> DataFrame:
     """Fit logistic regression with and without balanced class weights, save the coefficients, and score everyone."""
     passengers = read_passengers(spark, data_dir)
     if not _has_both_classes(passengers):
@@ -84,16 +87,17 @@ def train_logistic_regression(spark: SparkSession, data_dir: str, out_dir: str |
         for feature, value in {"(intercept)": model.intercept, **model.coefficients}.items()
     ]
     with Store(spark, out_dir).commit(**fitted[0].preparation.to_dict()) as commit:
-        commit.write("coefficients", small_table(spark, terms, "class_weight string, feature string, coefficient double"))
+        commit.write("coefficients", small_table(spark, terms, COEFFICIENT_SCHEMA))
     for weighting, model in models.items():
         passengers = model.with_probability(passengers, weighting)
-    return passengers.unpivot(KEY, list(models), "class_weight", "probability").select("class_weight", KEY, "probability")
+    scores = passengers.unpivot(KEY, list(models), "class_weight", "probability")
+    return scores.select("class_weight", KEY, "probability")
 
 
 def grid_search_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: Forest | None = None
 ) -> DataFrame:
-    """Score a grid of forest settings by five-fold cross-validated accuracy, and save the best, refitted on all rows."""
+    """Score a grid of forest settings by five-fold cross-validated accuracy, and save the best refit."""
     forest = forest or Forest(trees=[100], max_depth=[5, 10], min_split=[2, 10])
     results = training.tune(read_passengers(spark, data_dir), SURVIVAL, forest, _registry(spark, out_dir))
     parsed = results.withColumn("params", F.from_json("params", "trees int, max_depth int, min_split int"))
@@ -142,9 +146,10 @@ def load_train_predict(spark: SparkSession, data_dir: str, out_dir: str | None =
     table, scores = store.child("table"), store.child("scores")
     loaded = table.latest() or load_csv(read_csv_texts(spark, data_dir, "manifest"), PASSENGERS, table)
     model = saved_forest(loaded.read("rows"), store.child("models"))
-    scored = scores.latest() or score_uploads(read_csv_texts(spark, data_dir, "upload"), PREDICTION_FIELDS, model, scores)
-    trained_on = F.lit(model.preparation.rows).cast("bigint").alias("trained_on")
-    return scored.read("predictions").select("file_id", "record_no", "sex", "pclass", trained_on, "probability", "predicted")
+    uploads = read_csv_texts(spark, data_dir, "upload")
+    scored = scores.latest() or score_uploads(uploads, PREDICTION_FIELDS, model, scores)
+    predictions = scored.read("predictions").withColumn("trained_on", F.lit(model.preparation.rows).cast("bigint"))
+    return predictions.select("file_id", "record_no", "sex", "pclass", "trained_on", "probability", "predicted")
 
 
 def retrain_after_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

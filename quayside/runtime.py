@@ -102,17 +102,20 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df``, going by the size of the files behind it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = df._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
+    size, settings = _estimate(df)
+    return size <= settings.autoBroadcastJoinThreshold()
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of costly per-row work when the input has too few files to do so by itself.
 
-    Inputs with at least one file per core are returned as they are, so large tables are never shuffled for this.
-    """
+def leaves_cores_idle(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` are both too few and too small to give every core a task."""
     slots = task_slots(df.sparkSession)
-    return df if len(df.inputFiles()) >= slots else df.repartition(slots, *keys)
+    size, settings = _estimate(df)
+    return size < slots * settings.filesMaxPartitionBytes() and len(df.inputFiles()) < slots
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of costly per-row work. Large tables do that by themselves, and are not shuffled."""
+    return df.repartition(task_slots(df.sparkSession), *keys) if leaves_cores_idle(df) else df
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
@@ -126,3 +129,9 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     """A DataFrame of a few locally held rows, such as fitted statistics or a report."""
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def _estimate(df: DataFrame) -> tuple[int, Any]:
+    """Catalyst's estimate of the size of ``df`` in bytes, and the session's parsed SQL settings."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())), df.sparkSession._jsparkSession.sessionState().conf()

@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.binding import once
-from quayside.runtime import spread
+from quayside.runtime import leaves_cores_idle, task_slots
 from quayside.schema import Field
 from quayside.sources.files import read_files
 
 # Field texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
+# The records of larger files are shared out among all tasks to be parsed; those of smaller files stay where they are.
+LARGE_FILE_BYTES = 1 << 20
+
 # Possessive repeats keep the matching linear and off the JVM's stack, however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?!\r?\n|\z)(?:"{_QUOTED}"?+)?+(?:[^"\r\n]++|(?<=,)"{_QUOTED}"?+|"|\r(?!\n))*+'
@@ -69,15 +72,10 @@ def read_records(texts: DataFrame, fields: Sequence[Field], *, defaults: bool =
     ``header`` and ``cells`` hold the whole record, unknown columns included. With ``defaults``, a column that a file
     omits takes its field's default; a value that is merely missing never does.
     """
-    places = F.transform(
-        F.lit([field.external for field in fields]), lambda name: F.array_position("header", name).cast("int") - 1
-    )
-    files = split_files(texts).withColumn("places", places)
-    lines = files.select("file_id", "header", "places", F.posexplode("records").alias("place", "line"))
     missing = ", ".join(f"'{text}', '\"{text}\"'" for text in MISSING_TEXTS)
     values = f"transform(cells, cell -> if(cell IN ({missing}), NULL, {_UNQUOTED_CELL}))"
     parsed = (
-        spread(lines, "file_id", "place")
+        _lines(texts, fields)
         .withColumn("cells", once(_raw_fields(F.col("line"))))
         .withColumn("cells", once(F.expr(f"if(size(cells) <= size(header) AND {_ALL_CLOSED}, {values}, NULL)")))
     )
@@ -108,5 +106,20 @@ def read_large_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, m
     return raw.select(*[F.when(~text.isin(*MISSING_TEXTS), text).alias(name) for name, text in texts.items()])
 
 
+def _lines(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Each unparsed ``line`` at its ``place``, with the ``places`` of the fields in its file's ``header``."""
+    names = F.lit([field.external for field in fields])
+    places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1).alias("places")
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        return split_files(files).select("file_id", "header", places, F.posexplode("records").alias("place", "line"))
+
+    if leaves_cores_idle(texts):
+        return lines_of(texts).repartition(task_slots(texts.sparkSession), "file_id", "place")
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    shared_out = lines_of(texts.where(is_large)).repartition("file_id", "place")
+    return lines_of(texts.where(~is_large)).unionByName(shared_out)
+
+
 def _raw_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))

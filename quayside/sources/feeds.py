@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.strings import decode_utf8, percent_encode
-from quayside.operators.feeds import PAGE_SIZE, check_paged
+from quayside.operators.feeds import PAGE_SIZE, PagedFeed
 from quayside.operators.ordering import explode_range
-from quayside.operators.paging import page_count
 from quayside.runtime import materialize, task_slots
 from quayside.sources.http import HttpClient, Response
 
@@ -27,11 +26,14 @@ def fetch_keyed_feed(keys: DataFrame, url_template: str, fetch: Fetch = HttpClie
     return _fetch_all(requests, url_template, fetch)
 
 
-def fetch_paged_feed(keys: DataFrame, url_template: str, fetch: Fetch = HttpClient(), page_size: int = PAGE_SIZE) -> DataFrame:
-    """Ask each data set for its count, then fetch all of its pages. The URL has ``{key}``, ``{offset}`` and ``{limit}``."""
-    counts = _fetch_all(keys.selectExpr("feed_key", "0L AS page_offset", "1 AS page_limit").distinct(), url_template, fetch)
-    sizes = check_paged(counts, []).where("problem IS NULL").select("feed_key", "record_count")
-    pages = explode_range(sizes, F.lit(0).cast("bigint"), page_count(F.col("record_count"), page_size), "page")
+def fetch_paged_feed(
+    keys: DataFrame, url_template: str, fetch: Fetch = HttpClient(), page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Fetch each data set's count, then all of its pages. The URL has ``{key}``, ``{offset}`` and ``{limit}``."""
+    count_requests = keys.selectExpr("feed_key", "0L AS page_offset", "1 AS page_limit").distinct()
+    counts = _fetch_all(count_requests, url_template, fetch)
+    sizes = PagedFeed(counts, page_size=page_size).counts()
+    pages = explode_range(sizes, F.lit(0).cast("bigint"), F.col("page_count"), "page")
     requests = pages.selectExpr("feed_key", f"page * {page_size} AS page_offset", f"{page_size} AS page_limit")
     return counts.unionByName(_fetch_all(requests, url_template, fetch))
 
@@ -46,7 +48,8 @@ def _fetch_all(requests: DataFrame, url_template: str, fetch: Fetch) -> DataFram
         return pa.array(responses, pa.struct({"http_status": pa.int32(), "content": pa.binary()}))
 
     url = F.lit(url_template)
-    for name, value in {"offset": F.col("page_offset"), "limit": F.col("page_limit"), "key": percent_encode("feed_key")}.items():
+    values = {"offset": F.col("page_offset"), "limit": F.col("page_limit"), "key": percent_encode("feed_key")}
+    for name, value in values.items():
         url = F.replace(url, F.lit(f"{{{name}}}"), F.coalesce(value.cast("string"), F.lit("")))
     shared_out = requests.repartition(task_slots(requests.sparkSession), *requests.columns)
     fetched = shared_out.withColumn("response", get.asNondeterministic()(url))

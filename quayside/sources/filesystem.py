@@ -19,6 +19,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -27,7 +27,8 @@ def read_json_arrays(files: DataFrame, fields: Sequence[str]) -> DataFrame:
         .when(F.isnull(text), "not_utf8")
         .otherwise("not_array_of_objects")
     )
-    return files.withColumn("records", once(records)).select("file_id", "file_name", "records", problem.alias("problem"))
+    parsed = files.withColumn("records", once(records))
+    return parsed.select("file_id", "file_name", "records", problem.alias("problem"))
 
 
 def unreadable_files(arrays: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ answers, and every result row names that stand-in.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -74,50 +75,51 @@ class DryRunChatModel:
 
 @dataclass(frozen=True)
 class SpeechService:
-    """Fetches the audio of a speech request into ``folder`` and answers with its link, relative to that folder.
-
-    Without a ``url`` it makes a dry run, and writes a moment of silence.
-    """
+    """Fetches the audio of a speech request into ``folder``, and answers with the path of the file."""
 
+    url: str
+    name: str
     folder: str
-    url: str | None = None
+    connections: int = 4
     fetch: Callable[[str], Response] = HttpClient()
 
-    @property
-    def name(self) -> str:
-        return self.url.partition("?")[0] if self.url else DRY_RUN
-
-    @property
-    def connections(self) -> int:
-        return 4 if self.url else 1
-
     def connect(self) -> Callable[[str], str]:
         folder = Folder(self.folder)
 
         def synthesize(request: str) -> str:
             clause = json.loads(request)
-            audio = self.fetch(self.url.format(lang=clause["lang"], text=clause["encoded"])).content() if self.url else SILENT_MP3
+            audio = self.fetch(self.url.format(lang=clause["lang"], text=clause["encoded"])).content()
             # File names are hashes, so their first two characters deal them evenly into subfolders.
             name = clause["file_name"]
             folder.write(name, audio, subfolder=name[:2])
-            return f"{name[:2]}/{name}"
+            return f"{self.folder}/{name[:2]}/{name}"
 
         return synthesize
 
 
 def configured_chat_model(spark: SparkSession) -> Service:
-    url = _setting(spark, "chat.url")
-    return ChatModel(url, spark.conf.get("spark.quayside.chat.model"), _setting(spark, "chat.keyVariable")) if url else DryRunChatModel()
+    if url := _service_setting(spark, "spark.quayside.chat.url"):
+        key_variable = spark.conf.get("spark.quayside.chat.keyVariable", None)
+        return ChatModel(url, spark.conf.get("spark.quayside.chat.model"), key_variable)
+    return DryRunChatModel()
 
 
 def configured_speech_service(spark: SparkSession, folder: str) -> Service:
-    return SpeechService(folder, _setting(spark, "speech.url"))
+    """A dry run writes a moment of silence for each request, into a subfolder of its own."""
+    if url := _service_setting(spark, "spark.quayside.speech.url"):
+        return SpeechService(url, url.partition("?")[0], folder)
+    return SpeechService("", DRY_RUN, f"{folder}/{DRY_RUN}", connections=1, fetch=lambda _: Response(200, SILENT_MP3))
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
-    folder = _setting(spark, "encoder.folder")
-    return OnnxEncoder(folder, int(spark.conf.get("spark.quayside.encoder.dimension"))) if folder else BigramEncoder(name=DRY_RUN)
+    """A dry run embeds with bigram counts, which do not recognize paraphrases."""
+    if folder := _service_setting(spark, "spark.quayside.encoder.folder"):
+        return OnnxEncoder(folder, int(spark.conf.get("spark.quayside.encoder.dimension")))
+    return BigramEncoder(name=DRY_RUN)
 
 
-def _setting(spark: SparkSession, name: str) -> str | None:
-    return spark.conf.get(f"spark.quayside.{name}", None)
+def _service_setting(spark: SparkSession, name: str) -> str | None:
+    value = spark.conf.get(name, None)
+    if not value:
+        logging.getLogger(__name__).warning("%s is not set, so this is a dry run.", name)
+    return value

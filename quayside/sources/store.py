@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,13 @@ from quayside.sources.json_files import write_json_records
 MARKER = "_COMMIT.json"
 
 
+class Upsert(NamedTuple):
+    """``rows`` that replace all earlier rows of the ``keys`` (a table of one column), leaving other keys untouched."""
+
+    rows: DataFrame
+    keys: DataFrame
+
+
 @dataclass
 class Commit:
     """One folder of tables that become visible together, with free-form ``notes`` about them."""
@@ -50,15 +57,15 @@ class Commit:
         self.tables[name] = {"format": file_format, "schema": df.schema.jsonValue()}
         return self.read(name)
 
-    def write_all(self, **tables: DataFrame) -> None:
+    def write_all(self, **tables: DataFrame | Upsert) -> None:
         """Write independent Parquet tables side by side."""
+        upserts = {name: table for name, table in tables.items() if isinstance(table, Upsert)}
+        for name, (rows, keys) in upserts.items():
+            tables[name] = rows.withColumn("_commit", F.lit(self.number))
+            tables[f"{name}_keys"] = keys.withColumn("_commit", F.lit(self.number))
         concurrently(self.spark, [partial(self.write, name, df) for name, df in tables.items()])
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> None:
-        """Replace all earlier rows of the given ``keys`` (one column) by ``rows``, without rewriting other keys."""
-        number = F.lit(self.number)
-        self.write_all(**{name: rows.withColumn("_commit", number), f"{name}_keys": keys.withColumn("_commit", number)})
-        (self.tables[name]["key"],) = keys.columns
+        for name, upsert in upserts.items():
+            (self.tables[name]["key"],) = upsert.keys.columns
 
 
 class Store:
@@ -68,6 +75,7 @@ class Store:
         self.spark = spark
         self.path = (path or fresh_path(spark, "output")).rstrip("/")
         self.files = FileSystem(spark, self.path)
+        self._finished: dict[int, Commit] = {}
 
     def child(self, name: str) -> Store:
         """A store of its own inside this one's folder, for jobs with several stages."""
@@ -84,8 +92,10 @@ class Store:
         """The finished commits, newest first."""
         for number in self.attempts():
             marker = f"{self.folder(number)}/{MARKER}"
-            if self.files.exists(marker):
-                yield Commit(self.spark, self.folder(number), number, **self.files.read_json(marker))
+            if number not in self._finished and self.files.exists(marker):
+                self._finished[number] = Commit(self.spark, self.folder(number), number, **self.files.read_json(marker))
+            if number in self._finished:
+                yield self._finished[number]
 
     def latest(self) -> Commit | None:
         return next(self.commits(), None)
@@ -112,9 +122,9 @@ class Store:
         if not commits:
             return None
         rows = _read(commits, name)
-        upserts = [commit for commit in commits if "key" in commit.tables[name]]
+        upserts = [commit for commit in commits[:-1] if "key" in commit.tables[name]]
         if not upserts:
-            return rows
+            return rows.drop("_commit")
         key = upserts[0].tables[name]["key"]
         replaced = _read(upserts, f"{name}_keys")
         outdated = (rows[key] == replaced[key]) & (F.coalesce(rows["_commit"], F.lit(0)) < replaced["_commit"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.operators.changes import WRITE_OPS, merge_changes, parse_changes
 from quayside.operators.joins import lookup_join, unseen
 from quayside.schema import TableSpec
-from quayside.sources.store import Commit, Store
+from quayside.sources.store import Commit, Store, Upsert
 from quayside.streaming.sink import run_stream
 
 
@@ -28,7 +28,8 @@ def stream_changes(table: DataFrame, requests: DataFrame, spec: TableSpec, store
         touched = changes.where("fault IS NULL").select(key).dropna().distinct()
         if log is not None:
             changes = changes.unionByName(lookup_join(log, touched, [key], salt_by="seq", how="left_semi"))
-        commit.upsert("rows", merge_changes(table.join(touched, key, "left_semi"), changes, spec), touched)
+        rows = merge_changes(table.join(touched, key, "left_semi"), changes, spec)
+        commit.write_all(rows=Upsert(rows, keys=touched))
 
     run_stream(requests.where(F.col("op").isin(*WRITE_OPS)).select("seq", "op", key, "body"), store, write_batch)
     return store.read("rows")

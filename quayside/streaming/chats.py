@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from quayside.operators.conversations import REQUEST, TURN, assemble_replies, replay_history, summarize_requests
 from quayside.operators.joins import in_key_range, lookup_join
 from quayside.runtime import materialize
-from quayside.sources.store import Commit, Store
+from quayside.sources.store import Commit, Store, Upsert
 from quayside.streaming.sink import run_stream
 
 _IS_CHUNK = "kind = 'chunk' AND seq > 0"
@@ -46,7 +46,7 @@ def stream_history(turns: DataFrame, events: DataFrame, store: Store) -> DataFra
             earlier = lookup_join(earlier, touched, ["conv_id"], salt_by="request_id", how="left_semi")
             requests = materialize(requests.unionByName(earlier))
         saved = lookup_join(turns, touched, ["conv_id"], salt_by="turn", how="left_semi")
-        commit.upsert("turns", replay_history(saved, requests), touched)
+        commit.write_all(turns=Upsert(replay_history(saved, requests), keys=touched))
 
     run_stream(events.drop("sent_at"), store, write_batch, distinct=True)
     return store.read("turns")
@@ -103,7 +103,8 @@ def _settle(
     if (settled := store.find(name)) is not None:
         nearby = in_key_range(batch, "request_id")
         fresh = narrowed(batch, "left_anti", settled.where(nearby))
-        known = fresh.unionByName(narrowed(store.read("pending").where(nearby), "left_semi", fresh.dropDuplicates(REQUEST)))
+        waiting = narrowed(store.read("pending").where(nearby), "left_semi", fresh.dropDuplicates(REQUEST))
+        known = fresh.unionByName(waiting)
     newly_settled = commit.write(name, finished(known))
     commit.write("pending", narrowed(fresh, "left_anti", newly_settled))
     return newly_settled

@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.feeds import check_keyed, explode_records, failed_responses, latest_lists
-from quayside.runtime import concurrently, materialize
+from quayside.operators.feeds import KeyedFeed
 from quayside.schema import Field
-from quayside.sources.store import Commit, Store
+from quayside.sources.store import Commit, Store, Upsert
 from quayside.streaming.sink import run_stream
 
 
@@ -20,18 +19,17 @@ def stream_keyed_feed(responses: DataFrame, fields: Sequence[Field], store: Stor
     The table ``accepted`` remembers which responses took effect, even those whose list was empty.
     """
 
-    def replace_lists(commit: Commit, checked: DataFrame) -> None:
-        lists = latest_lists(checked).withColumn("version", F.struct("fetched_at", "response_id"))
-        if (accepted := store.find("accepted")) is not None:
-            is_stale = (lists["feed_key"] == accepted["feed_key"]) & (lists["version"] <= accepted["version"])
-            lists = lists.join(accepted, is_stale, "left_anti")
-        lists = materialize(lists)
-        commit.write("accepted", lists.select("feed_key", "version"))
-        commit.upsert("records", explode_records(lists, fields, "feed_key", "response_id"), lists.select("feed_key"))
-
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        checked = check_keyed(batch, fields)
-        concurrently(store.spark, [lambda: replace_lists(commit, checked), lambda: commit.write("quarantine", failed_responses(checked))])
+        feed = KeyedFeed(batch, fields)
+        lists = feed.lists().withColumn("version", F.struct("fetched_at", "response_id"))
+        if (accepted := store.find("accepted")) is not None:
+            newest = accepted.groupBy("feed_key").agg(F.max("version").alias("stored"))
+            lists = lists.join(newest, "feed_key", "left").where("stored IS NULL OR version > stored")
+        commit.write_all(
+            records=Upsert(feed.records(lists), keys=lists.select("feed_key")),
+            accepted=lists.select("feed_key", "version"),
+            quarantine=feed.quarantine(),
+        )
 
     run_stream(responses, store, write_batch)
     return store.read("records")

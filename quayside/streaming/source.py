@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.runtime import shuffle_width
+from quayside.sources.filesystem import FileSystem
 from quayside.sources.store import Store
-from quayside.sources.tables import SCHEMAS, read_table
+from quayside.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
 
@@ -16,14 +18,15 @@ def stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch
 
 
 def stream_table(data_dir: str, name: str, arrival: str, staging: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """An input table as a stream of at least ``batches`` batches.
+    """An input table as a stream, whose backlog comes in ``batches`` batches, or more if it is large.
 
-    A table of many files is read where it lies. A stream cannot take less than a file at a time, so a table of fewer
-    files than batches is first cut up by its ``arrival`` time, once, into ``staging``.
+    A folder of files is followed where it lies. A stream cannot follow a single file, or take less than a file at a
+    time, so such a table is first cut up by its ``arrival`` time, once, into ``staging``.
     """
-    table = read_table(staging.spark, data_dir, name)
-    folder, files = f"{data_dir}/{name}.parquet", len(table.inputFiles())
-    if files < batches:
+    spark, folder = staging.spark, table_path(data_dir, name)
+    table = read_table(spark, data_dir, name)
+    if not FileSystem(spark, folder).is_folder(folder):
         staged = staging.latest() or staging.replace(rows=table.repartitionByRange(batches, arrival))
-        folder, files = staged.folder("rows"), batches
-    return stream_folder(staging.spark, folder, SCHEMAS[name], files // batches)
+        table, folder = staged.read("rows"), staged.folder("rows")
+    files_per_batch = min(max(1, len(table.inputFiles()) // batches), shuffle_width(spark))
+    return stream_folder(spark, folder, SCHEMAS[name], files_per_batch)

@@ -11,7 +11,21 @@ NAN, INF = float("nan"), float("inf")
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 FIELDS = ["Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
-NAME_PARTS = ["Abab", "aB", "Émile", "émile", ", Mr. ", ", Mrs. Annabella Long", "50%", "a_b", "\\", '"Jo"', "𠮟", " ", "\n"]
+NAME_PARTS = [
+    "Abab",
+    "aB",
+    "Émile",
+    "émile",
+    ", Mr. ",
+    ", Mrs. Annabella Long",
+    "50%",
+    "a_b",
+    "\\",
+    '"Jo"',
+    "𠮟",
+    " ",
+    "\n",
+]
 
 
 def build(seed=7):
@@ -53,7 +67,25 @@ def person(rng):
 
 
 def spoiled_person(rng):
-    wrong = ["", None, "NA", "1.0", "1.5", "-1", " 1", "1 ", "1\n", "1e1", "+1", ".5", "1.", "NaN", "１", "007", "120.01"]
+    wrong = [
+        "",
+        None,
+        "NA",
+        "1.0",
+        "1.5",
+        "-1",
+        " 1",
+        "1 ",
+        "1\n",
+        "1e1",
+        "+1",
+        ".5",
+        "1.",
+        "NaN",
+        "１",
+        "007",
+        "120.01",
+    ]
     wrong += ["2147483648", "Male", "c", "x" * 31, "𠮟" * 100, "y" * 101, True, 2.5]
     return person(rng) | {name: rng.choice(wrong) for name in rng.sample(FIELDS, rng.choice([0, 0, 0, 1, 1, 3]))}
 
@@ -66,7 +98,8 @@ def passengers(rng):
 
 
 def csv_text(rng, records, spoil):
-    header = rng.sample(["PassengerId", *FIELDS], 12)[: rng.choice([12, 12, 12, 11])] + rng.choice([[], [], ["Note"], ["Age"]])
+    header = rng.sample(["PassengerId", *FIELDS], 12)[: rng.choice([12, 12, 12, 11])]
+    header += rng.choice([[], [], ["Note"], ["Age"]])
 
     def cell(value):
         text = "" if value is None else str(value)
@@ -75,7 +108,7 @@ def csv_text(rng, records, spoil):
 
     lines = [",".join(map(cell, header))]
     for number in range(records):
-        key = rng.choice([7, "7.0", None, None, "x", *rng.sample(range(-3, 300), 5)]) if spoil else rng.choice([None, number])
+        key = rng.choice([7, "7.0", None, None, "x", *rng.sample(range(-3, 300), 5)] if spoil else [None, number])
         values = (spoiled_person if spoil else person)(rng) | {"PassengerId": key, "Note": "a\r\n\nb"}
         cells = [cell(values[name]) for name in header]
         lines.append(",".join(rng.choice([cells] * 12 + [cells[:-2], cells + [""], []]) if spoil else cells))
@@ -85,15 +118,44 @@ def csv_text(rng, records, spoil):
 
 def csv_files(rng):
     header = ",".join(FIELDS)
-    fixed = ["", BOM, "\n\r\n", header, header.lower() + "\n1,2", f'{header}\n""\n \n1,1,"a"b"c,male,,0,0,t"t,1,,\n"x""']
+    fixed = [
+        "",
+        BOM,
+        "\n\r\n",
+        header,
+        header.lower() + "\n1,2",
+        f'{header}\n""\n \n1,1,"a"b"c,male,,0,0,t"t,1,,\n"x""',
+    ]
     texts = fixed + [csv_text(rng, size, spoil) for size, spoil in [(150, True), *[(25, True)] * 10, *[(6, False)] * 6]]
     files = [(kind, text) for text in texts + texts[-1:] for kind in ("manifest", "upload")]
     ids = rng.sample(range(-20, 500), len(files))
-    return [{"file_id": i, "kind": kind, "uploaded_at": moment(rng), "csv_text": text} for i, (kind, text) in zip(ids, files)]
+    return [
+        {"file_id": i, "kind": kind, "uploaded_at": moment(rng), "csv_text": text}
+        for i, (kind, text) in zip(ids, files)
+    ]
 
 
 def api_requests(rng):
-    terms = [None, "", "%", "_", "__%_", "a_B", "É", "é", "\\", "\\%", "ab%AB", "b%%a", "𠮟_", " ", "\n", "N_\n", "zz", "0%a"]
+    terms = [
+        None,
+        "",
+        "%",
+        "_",
+        "__%_",
+        "a_B",
+        "É",
+        "é",
+        "\\",
+        "\\%",
+        "ab%AB",
+        "b%%a",
+        "𠮟_",
+        " ",
+        "\n",
+        "N_\n",
+        "zz",
+        "0%a",
+    ]
     terms += [", MRS. ANNABELLA LONG", "s. annabella l_ng%É", "ABABabab", "'", "."]
 
     def request(seq):
@@ -103,11 +165,15 @@ def api_requests(rng):
             "seq": seq,
             "sent_at": moment(rng),
             "op": rng.choice(["list", "get", "insert", "update", "update", "delete", "predict"]),
-            "passenger_id": rng.choice([1, 1, 1, 2, None, rng.randrange(20), rng.randrange(20), rng.randrange(90), 2**53 + 1]),
+            "passenger_id": rng.choice(
+                [1, 1, 1, 2, None, rng.randrange(20), rng.randrange(20), rng.randrange(90), 2**53 + 1]
+            ),
             "term": rng.choice(terms),
             "page_no": rng.choice([None, -1, 0, 1, 1, 2, 3, 40, 2**31 - 1]),
             "per_page": rng.choice([None, -1, 0, 1, 5, 5, 20, 2**31 - 1]),
-            "body": rng.choice([whole] * 20 + [partial, partial, None, "", whole[:-1], f"[{whole}]", f"{whole} x", "null", "{}"]),
+            "body": rng.choice(
+                [whole] * 20 + [partial, partial, None, "", whole[:-1], f"[{whole}]", f"{whole} x", "null", "{}"]
+            ),
         }
 
     return with_repeats(rng, [request(seq) for seq in rng.sample(range(-100, 5000), 900)])
@@ -124,7 +190,9 @@ def scored_cases(rng):
             "actual": rng.choice(labels),
             "probability": rng.choice([score()] * 20 + [None, NAN]),
         }
-        for run, (size, labels) in enumerate([(300, [0, 1]), (30, [0, 0, 1, None, 2]), (9, [1]), (9, [0]), (1, [1]), (2, [0, 1])])
+        for run, (size, labels) in enumerate(
+            [(300, [0, 1]), (30, [0, 0, 1, None, 2]), (9, [1]), (9, [0]), (1, [1]), (2, [0, 1])]
+        )
         for candidate, score in enumerate(scorers)
         for case in range(size)
     ]
@@ -153,7 +221,10 @@ def qa_entries(rng):
 
 def qa_queries(rng):
     texts = [None, "", "x", *[text_of(rng, NAME_PARTS, 3) for _ in range(9)]]
-    rows = [{"query_id": key, "asked_at": moment(rng), "text": rng.choice(texts), "embedding": vector(rng)} for key in range(70)]
+    rows = [
+        {"query_id": key, "asked_at": moment(rng), "text": rng.choice(texts), "embedding": vector(rng)}
+        for key in range(70)
+    ]
     return with_repeats(rng, [rows[0] | {"embedding": [0.0] * 64}, *rows[1:]])
 
 
@@ -169,12 +240,26 @@ def documents(rng):
 def chat_turns(rng):
     roles, texts = ["user", "model", "user", "model", "system", "Model", "assistant", None], [None, "", " hi ", '"𠮟"\n']
     turns = {1: range(40), 2: [0, 1, 5], 3: [0], 4: [3], 30: range(4), 31: [0]}
-    rows = [{"conv_id": conv, "turn": t, "role": rng.choice(roles), "text": rng.choice(texts)} for conv in turns for t in turns[conv]]
+    rows = [
+        {"conv_id": conv, "turn": t, "role": rng.choice(roles), "text": rng.choice(texts)}
+        for conv in turns
+        for t in turns[conv]
+    ]
     return rng.sample(rows, len(rows))
 
 
 def chat_events(rng):
-    prompts = ["ask", " ask\n", f"{WIDE_SPACE}問 題\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}", "ask", "ask", " \t", "", None]
+    prompts = [
+        "ask",
+        " ask\n",
+        f"{WIDE_SPACE}問 題\N{NO-BREAK SPACE}",
+        "\N{ZERO WIDTH SPACE}",
+        "ask",
+        "ask",
+        " \t",
+        "",
+        None,
+    ]
     rows = []
     for request_id in rng.sample(range(-50, 900), 260):
         base = {"conv_id": rng.choice([1, rng.randrange(2, 25), rng.randrange(2, 25)]), "request_id": request_id}
@@ -192,8 +277,14 @@ def feed_responses(rng):
     places = ["25.03", 24.5, "90", "-90.01", "121.5", "180", "0", "", None, "NaN", "1,5", " 1", "1e1"]
 
     def record(names):
-        values = {name: rng.choice([None, "", "<b>&", '𠮟":1.50', 7, True]) for name in rng.sample(names, len(names) - 1)}
-        return values | {"latitude": rng.choice(places), "longitude": rng.choice(places), "stop_id": rng.choice([1, "2", 3.0, 3.5, "x"])}
+        values = {
+            name: rng.choice([None, "", "<b>&", '𠮟":1.50', 7, True]) for name in rng.sample(names, len(names) - 1)
+        }
+        return values | {
+            "latitude": rng.choice(places),
+            "longitude": rng.choice(places),
+            "stop_id": rng.choice([1, "2", 3.0, 3.5, "x"]),
+        }
 
     def response(number):
         feed = rng.choice(["cafes", "routes", "routes"])
@@ -201,11 +292,15 @@ def feed_responses(rng):
         records = rng.choice([records] * 15 + [[*records, None], [*records, 1], [[]], {"error": "quota"}, None, ""])
         count = rng.choice([0, 1, 1000, 1001, 2500, 2500, 4000, "2000", 10**15, -1, 1.5, None])
         body = json.dumps(records if feed == "cafes" else {"result": {"count": count, "results": records}})
-        limit, offset = rng.choice([(1, 0), (1, 0), (500, 0), (1000, 500), (1000, -1000), *[(1000, 1000 * n) for n in range(4)]])
+        limit, offset = rng.choice(
+            [(1, 0), (1, 0), (500, 0), (1000, 500), (1000, -1000), *[(1000, 1000 * n) for n in range(4)]]
+        )
         return {
             "response_id": number,
             "feed": feed,
-            "feed_key": rng.choice(["busy", f"key {rng.randrange(12)}", f"key {rng.randrange(12)}", f"rare {rng.randrange(60)}"]),
+            "feed_key": rng.choice(
+                ["busy", f"key {rng.randrange(12)}", f"key {rng.randrange(12)}", f"rare {rng.randrange(60)}"]
+            ),
             "fetched_at": moment(rng),
             "http_status": rng.choice([200] * 8 + [None, 503]),
             "body": rng.choice([body] * 15 + [None, "", body[:-1], body + "]", body + body, "<html>"]),
@@ -215,9 +310,32 @@ def feed_responses(rng):
 
 
 def books(rng):
-    parts = ["aA", "a", "İi", "ΑΣ ", "σ", "É", "e\N{COMBINING ACUTE ACCENT}", "🍵", "<b>", "&", "12", "3.5", "#", "(x)", " *~/+%2F"]
+    parts = [
+        "aA",
+        "a",
+        "İi",
+        "ΑΣ ",
+        "σ",
+        "É",
+        "e\N{COMBINING ACUTE ACCENT}",
+        "🍵",
+        "<b>",
+        "&",
+        "12",
+        "3.5",
+        "#",
+        "(x)",
+        " *~/+%2F",
+    ]
     parts += [",", ".", "，", "。", WIDE_SPACE, "\r\n", ",refrain,", BOM]
-    texts = [None, "", ",.", "aAaaa", "a" * 700 + "," + "A" * 300, *[text_of(rng, parts, most) for most in [40] * 40 + [2000]]]
+    texts = [
+        None,
+        "",
+        ",.",
+        "aAaaa",
+        "a" * 700 + "," + "A" * 300,
+        *[text_of(rng, parts, most) for most in [40] * 40 + [2000]],
+    ]
     return [{"book_id": key, "saved_at": moment(rng), "text": text} for key, text in enumerate(texts + texts[-2:-1])]
 
 
@@ -226,10 +344,17 @@ def highlight_rules(rng):
     patterns = ["#*", "[0-9]+", r"\([^()]+\)", "[^,]{2,6}", "|a", "a|aA", "[🍵É]+", "(", "a)(b", "", None]
     ranges = [(0, 10), (0, 5), (3, 8), (3, 8), (-4, 2), (7, 7), (9, 2), (20, None), (30, 10**6)]
     rules = [{"kind": "literal", "term": term} for term in literals]
-    rules += [{"kind": "regex", "term": term, "all_matches": every} for term in patterns for every in (True, rng.choice([False, None]))]
+    rules += [
+        {"kind": "regex", "term": term, "all_matches": every}
+        for term in patterns
+        for every in (True, rng.choice([False, None]))
+    ]
     rules += [{"kind": "range", "range_start": start, "range_stop": stop} for start, stop in ranges]
     classes = [None, [], ["red"], ["a", None, "", "b"], [""]]
-    return [rule | {"rule_id": key, "class_names": rng.choice(classes)} for rule, key in zip(rules, rng.sample(range(-9, 99), len(rules)))]
+    return [
+        rule | {"rule_id": key, "class_names": rng.choice(classes)}
+        for rule, key in zip(rules, rng.sample(range(-9, 99), len(rules)))
+    ]
 
 
 def stored_files(rng):
@@ -238,8 +363,14 @@ def stored_files(rng):
         text = text_of(rng, [*NAME_PARTS, BOM, "\r\n"], 40)
         if names:
             values = [None, "", 12, *[text_of(rng, NAME_PARTS, 3) for _ in range(6)]]
-            records = [{name: rng.choice(values) for name in rng.sample(names, len(names) - 1)} for _ in range(rng.choice([0, 3, 3, 40]))]
-            text = json.dumps(rng.choice([records] * 8 + [{"Q": "lone"}, [*records, None], [*records, "x"]]), ensure_ascii=rng.random() < 0.5)
+            records = [
+                {name: rng.choice(values) for name in rng.sample(names, len(names) - 1)}
+                for _ in range(rng.choice([0, 3, 3, 40]))
+            ]
+            text = json.dumps(
+                rng.choice([records] * 8 + [{"Q": "lone"}, [*records, None], [*records, "x"]]),
+                ensure_ascii=rng.random() < 0.5,
+            )
         return rng.choice([text.encode()] * 9 + [b"", text.encode()[:-1], text.encode() + b"\xff"])
 
     endings = {"qa": ".json", "history": ".json", "docs": ".txt", "images": ".jpg"}
@@ -248,7 +379,9 @@ def stored_files(rng):
         {
             "file_id": key,
             "folder": folder,
-            "file_name": f"file {key}" + rng.choice([endings[folder]] * 6 + [endings[folder].upper(), endings[folder] + ".bak"]),
+            "file_name": f"file {key}" + rng.choice(
+                [endings[folder]] * 6 + [endings[folder].upper(), endings[folder] + ".bak"]
+            ),
             "modified_at": moment(rng),
             "content": content(folder),
         }

@@ -52,7 +52,9 @@ def run_sql(sql, data_dir):
 
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two lists of dicts, or DataFrames, in any row order. Column order counts; floats need only be close."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key) for rows in (actual, expected)
+    )
     for left, right in zip(actual, expected):
         assert _close(left, right, tolerance), f"{str(left)[:1500]}\n!=\n{str(right)[:1500]}"
     assert len(actual) == len(expected)
@@ -87,5 +89,7 @@ def _close(left, right, tolerance):
     if isinstance(left, list) and isinstance(right, list):
         return len(left) == len(right) and all(_close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (
+            math.isnan(left) and math.isnan(right)
+        )
     return type(left) is type(right) and left == right

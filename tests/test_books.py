@@ -41,8 +41,10 @@ def spans_of(text, rules):
         if rule["kind"] == "range":
             ends = rule["range_start"], rule["range_stop"]
             found = [] if None in ends else [(max(ends[0], 0), min(ends[1], len(text)))]
+        elif not rule["term"]:
+            found = []
         else:
-            found = [] if not rule["term"] else matches(text, rule) if rule["kind"] == "regex" else occurrences(text, rule["term"])
+            found = matches(text, rule) if rule["kind"] == "regex" else occurrences(text, rule["term"])
         for start, stop in found:
             if start < stop:
                 crosses = any(kept and (low < start < high) != (low < stop < high) for _, low, high, kept in spans)

@@ -26,7 +26,12 @@ def test_threshold_metrics(spark):
 
 def test_curve_and_area(spark):
     groups = [map(int, group.split("/")) for group in SCORE_GROUPS.split()]
-    rows = [(label, 1 - at / 100) for at, group in enumerate(groups) for label, size in enumerate(group) for _ in range(size)]
+    rows = [
+        (label, 1 - at / 100)
+        for at, group in enumerate(groups)
+        for label, size in enumerate(group)
+        for _ in range(size)
+    ]
     cases = spark.createDataFrame(rows, SCHEMA)
     assert evaluation.roc_auc(cases, []).first().auc == pytest.approx(0.8399868247694335, abs=1e-12)
     curve = evaluation.roc_curve(cases, [])

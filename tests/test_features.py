@@ -12,7 +12,13 @@ from tests.support import assert_same_rows, read_rows, rows_of
 
 
 @pytest.mark.parametrize(
-    ("sizes", "quotas"), [([549, 342], [110, 69]), ([1, 1], [1, 0]), ([1, 2], [0, 1]), ([15], [3]), ([7, 7, 7], [2, 2, 1])]
+    ("sizes", "quotas"), [
+        ([549, 342], [110, 69]),
+        ([1, 1], [1, 0]),
+        ([1, 2], [0, 1]),
+        ([15], [3]),
+        ([7, 7, 7], [2, 2, 1]),
+    ]
 )
 def test_holdout_quotas(sizes, quotas):
     assert splits.holdout_quotas(dict(enumerate(sizes)), 20) == dict(enumerate(quotas))
@@ -34,12 +40,21 @@ def test_split_is_unrelated_to_key_order(spark, sample_dir):
 
 def test_statistics_by_hand(spark):
     schema = "x double, blank double, kind string, n int"
-    rows = [(1.0, None, "b", 2), (2.0, None, "a", 2), (3.0, None, "b", -1), (4.0, None, "a", -1), (float("nan"), None, "B", None)]
+    rows = [
+        (1.0, None, "b", 2),
+        (2.0, None, "a", 2),
+        (3.0, None, "b", -1),
+        (4.0, None, "a", -1),
+        (float("nan"), None, "B", None),
+    ]
     learned = learn_preparation(spark.createDataFrame(rows, schema), FeatureSpec(("x", "blank"), ("kind",), ("n",)))
     assert (learned.fills, learned.rows) == ({"x": 2.5, "blank": None, "kind": "a", "n": -1}, 5)
     assert learned.names == ["x", "kind=B", "kind=a", "kind=b", "n"]
     others = spark.createDataFrame([(None, 1.0, None, None), (9.0, None, "unseen", 7)], schema)
-    assert others.select(learned.vector(), learned.bin_number("x")).collect() == [([2.5, 0, 1, 0, -1], 2), ([9, 0, 0, 0, 7], 3)]
+    assert others.select(learned.vector(), learned.bin_number("x")).collect() == [
+        ([2.5, 0, 1, 0, -1], 2),
+        ([9, 0, 0, 0, 7], 3),
+    ]
 
 
 def test_unbounded_categories_and_classes_are_refused(spark):
@@ -62,4 +77,5 @@ def test_approximate_medians(spark, data_dir):
     for feature, known, missing, fill_value in rows:
         values = [row[feature] for row in passengers if row[feature] is not None]
         assert (known, missing) == (len(values), len(passengers) - len(values))
-        assert max(sum(value < fill_value for value in values), sum(value > fill_value for value in values)) <= 0.501 * known
+        assert sum(value < fill_value for value in values) <= 0.501 * known
+        assert sum(value > fill_value for value in values) <= 0.501 * known

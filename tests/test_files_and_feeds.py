@@ -3,8 +3,8 @@
 import json
 from pathlib import Path
 
-from quayside.operators.feeds import popup_label
 from quayside.operators.history_files import load_histories, to_history_files
+from quayside.operators.points import popup_label
 from quayside.plans import feeds, generation, questions
 from quayside.sources.feeds import fetch_keyed_feed, fetch_paged_feed
 from quayside.sources.http import HttpClient
@@ -54,11 +54,13 @@ def test_any_turns_can_be_saved_as_history_files(spark, odd_dir, store):
 def test_jobs_take_folders(spark, tmp_path, empty_dir):
     files = {"a.txt": b"one\r\n", "b.txt": b"", "c.TXT": b"no", "d.jpg": bytes(90), "e.json": [{"A": "x"}, {"Q": "ab"}]}
     folder = folder_of(tmp_path, files)
-    assert sorted(generation.build_summary_requests(spark, empty_dir, folder=folder, instruction="Sum up.").collect()) == [
+    summaries = generation.build_summary_requests(spark, empty_dir, folder=folder, instruction="Sum up.")
+    assert sorted(summaries.collect()) == [
         (1, "a.txt", 5, "ready", ["one\r\n", "Sum up."]),
         (2, "b.txt", 0, "empty", None),
     ]
-    assert [row.image_base64 for row in generation.build_image_requests(spark, empty_dir, folder=folder).collect()] == ["A" * 120]
+    images = generation.build_image_requests(spark, empty_dir, folder=folder)
+    assert [row.image_base64 for row in images.collect()] == ["A" * 120]
     assert questions.build_qa_index(spark, empty_dir, folder=folder).drop("embedding").collect() == [(1, 1, 1, "ab")]
 
 
@@ -67,7 +69,10 @@ def test_a_live_keyed_feed(spark, tmp_path, empty_dir, store):
     keys = feed_keys(spark, "old town", "old town", "port", "gone")
     responses = fetch_keyed_feed(keys, f"file://{folder}/{{key}}", HttpClient(attempts=1))
     cafes = feeds.ingest_cafe_feed(spark, empty_dir, store.path, responses)
-    assert sorted(cafes.select("feed_key", "pos", "id", "name").collect()) == [("old town", 0, "1", None), ("old town", 1, "2", "B")]
+    assert sorted(cafes.select("feed_key", "pos", "id", "name").collect()) == [
+        ("old town", 0, "1", None),
+        ("old town", 1, "2", "B"),
+    ]
     problems = store.read("quarantine").select("feed_key", "problem")
     assert dict(problems.collect()) == {"port": "unreadable_body", "gone": "no_response"}
     assert sorted(store.read("failed_keys").collect()) == [("gone",), ("port",)]

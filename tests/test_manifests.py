@@ -93,7 +93,9 @@ def judge(record):
         return None, [{"field": "*", "raw_value": None, "reason": "malformed"}]
     texts = {name: record.get(name, "0" if name in ("SibSp", "Parch", "Fare") else None) for name in NAMES}
     faults = [{"field": name, "raw_value": text, "reason": fault(name, text)} for name, text in texts.items()]
-    return {COLUMNS[name]: typed(name, text) for name, text in texts.items()}, [each for each in faults if each["reason"]]
+    return {COLUMNS[name]: typed(name, text) for name, text in texts.items()}, [
+        each for each in faults if each["reason"]
+    ]
 
 
 def numbered(data_dir, *kinds):
@@ -140,7 +142,9 @@ def test_upload_columns(spark, data_dir):
     expected = []
     for file_id, header, records in files_of(data_dir, "upload"):
         absent = ", ".join(name for name in FEATURES if name not in header)
-        expected.append({"file_id": file_id, "accepted": not absent, "missing_columns": absent, "records": len(records)})
+        expected.append(
+            {"file_id": file_id, "accepted": not absent, "missing_columns": absent, "records": len(records)}
+        )
     assert_same_rows(manifests.check_upload_columns(spark, data_dir), expected)
 
 
@@ -215,9 +219,14 @@ def test_a_folder_loads_in_name_order(spark, tmp_path, store):
 
 def test_a_refused_load_keeps_the_previous_table(spark, tmp_path, store):
     path = tmp_path / "large.csv"
-    path.write_text('Name,Sex,PassengerId,Survived,Pclass,Ticket,Age\n"Doe, ""J""",male,1,0,3,T,NA\nB,female,2,1,1,T,120\n')
+    path.write_text(
+        'Name,Sex,PassengerId,Survived,Pclass,Ticket,Age\n"Doe, ""J""",male,1,0,3,T,NA\nB,female,2,1,1,T,120\n'
+    )
     good = load_rows(read_large_csv(spark, str(path), PASSENGERS.fields), PASSENGERS, store).read("rows")
-    assert sorted(good.select("passenger_id", "name", "age", "fare").collect()) == [(1, 'Doe, "J"', None, 0), (2, "B", 120, 0)]
+    assert sorted(good.select("passenger_id", "name", "age", "fare").collect()) == [
+        (1, 'Doe, "J"', None, 0),
+        (2, "B", 120, 0),
+    ]
 
     for column, value in [("age", "120.01"), ("fare", "double('NaN')"), ("sibsp", "0.5"), ("passenger_id", "1")]:
         with pytest.raises(ConstraintError):

@@ -30,7 +30,10 @@ SMALL_FOREST = {"trees": 60, "max_depth": 4, "min_split": 10}
 def featurizer(training_rows):
     """A function from rows to a design matrix with an intercept column, learned from ``training_rows``."""
     known = {name: [row[name] for row in training_rows if row[name] is not None] for name in FEATURES.columns}
-    fills = {name: max(sorted(set(known[name])), key=known[name].count) for name in (*FEATURES.categorical, *FEATURES.discrete)}
+    fills = {
+        name: max(sorted(set(known[name])), key=known[name].count)
+        for name in (*FEATURES.categorical, *FEATURES.discrete)
+    }
     fills |= {name: np.median(known[name]) for name in FEATURES.continuous}
     categories = [(name, value) for name in FEATURES.categorical for value in sorted(set(known[name]))]
 
@@ -67,7 +70,8 @@ def assert_calibrated(predictions, passengers):
         predicted[row["sex"], row["pclass"]].append(row["probability"])
         assert 0 <= row["probability"] <= 1 and row["predicted"] == (row["probability"] > 0.5)
         if "age" in row:
-            assert by_features.setdefault(tuple(row[name] for name in FEATURES.columns), row["probability"]) == row["probability"]
+            inputs = tuple(row[name] for name in FEATURES.columns)
+            assert by_features.setdefault(inputs, row["probability"]) == row["probability"]
     for row in passengers:
         actual[row["sex"], row["pclass"]].append(row["survived"])
     large = [group for group in predicted if min(len(predicted[group]), len(actual[group])) >= 100]
@@ -124,7 +128,12 @@ def test_retraining_after_changes(spark, data_dir):
     table = run_sql(passengers_sql.MERGED_TABLE, data_dir)
     old, new = fit_logistic(read_rows(data_dir, "passengers"))(table), fit_logistic(table)(table)
     expected = [
-        {"passenger_id": row["passenger_id"], "changed": row["last_seq"] is not None, "old_probability": a, "new_probability": b}
+        {
+            "passenger_id": row["passenger_id"],
+            "changed": row["last_seq"] is not None,
+            "old_probability": a,
+            "new_probability": b,
+        }
         for row, a, b in zip(table, old, new)
     ]
     assert_same_rows(survival.retrain_after_changes(spark, data_dir), expected)
@@ -239,15 +248,22 @@ def test_uploads_and_streamed_requests_share_the_saved_forest(spark, sample_dir,
 
 
 def test_scored_uploads_keep_every_column(spark, store):
-    good = 'Note,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked,Note,Empty\n"é ""x""",1,other,NA,0,0,9.5,,second,\n1,x\n1,2,3,4,5,6,7,8,9,0,1'
-    texts = spark.createDataFrame([(1, good), (2, "Pclass,Age,SibSp,Parch,Embarked\n1,2,0,0,S")], "file_id bigint, csv_text string")
+    header = "Note,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked,Note,Empty"
+    good = f'{header}\n"é ""x""",1,other,NA,0,0,9.5,,second,\n1,x\n1,2,3,4,5,6,7,8,9,0,1'
+    texts = spark.createDataFrame(
+        [(1, good), (2, "Pclass,Age,SibSp,Parch,Embarked\n1,2,0,0,S")], "file_id bigint, csv_text string"
+    )
     commit = score_uploads(texts, PREDICTION_FIELDS, survival.RULE_OF_THUMB, store)
     [record] = [json.loads(row.value) for row in commit.read("records").collect()]
     assert record.pop("probability") == commit.read("predictions").first().probability
     features = {"Pclass": 1, "Sex": "other", "Age": None, "SibSp": 0, "Parch": 0, "Fare": 9.5, "Embarked": None}
     assert record == {"file_id": 1, "record_no": 1, "predicted": 1, "Note": 'é "x"', "Empty": None} | features
     assert commit.read("refused_files").collect() == [(2, "Sex, Fare")]
-    assert sorted(commit.read("quarantine").collect()) == [(1, 2, "Pclass: not_number"), (1, 3, "malformed"), (2, 1, "missing_columns")]
+    assert sorted(commit.read("quarantine").collect()) == [
+        (1, 2, "Pclass: not_number"),
+        (1, 3, "malformed"),
+        (2, 1, "missing_columns"),
+    ]
 
 
 def test_odd_uploads_are_scored_or_quarantined(spark, odd_dir, store):

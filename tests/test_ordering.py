@@ -23,7 +23,9 @@ def largest_share(df):
 def test_running_values_equal_plain_windows(spark, by):
     rng = random.Random(1)
     places = [None, -(2**63), 2**63 - 1, 2**63 - 2, *rng.sample(range(-500, 500), 300), *rng.sample(range(2**60), 50)]
-    rows = [(rng.choice("aaab" + chr(99 + n % 20)), place, rng.choice([None, None, n]), n) for n, place in enumerate(places)]
+    rows = [
+        (rng.choice("aaab" + chr(99 + n % 20)), place, rng.choice([None, None, n]), n) for n, place in enumerate(places)
+    ]
     df = spark.createDataFrame(rows, "group string, place bigint, value int, tag int")
     window = Window.partitionBy(*by).orderBy("place")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +59,9 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, no_
 def test_long_ranges_are_exploded_in_blocks(spark):
     ranges = spark.createDataFrame([(0, 0), (5, 3), (-2, 3), (1, 12)], "start bigint, stop bigint")
     numbers = ordering.explode_range(ranges, F.col("start"), F.col("stop"), "number", block=5)
-    assert sorted(numbers.collect()) == [(start, stop, n) for start, stop in [(-2, 3), (1, 12)] for n in range(start, stop)]
+    assert sorted(numbers.collect()) == [
+        (start, stop, n) for start, stop in [(-2, 3), (1, 12)] for n in range(start, stop)
+    ]
 
 
 def test_running_sums_of_arrays(spark):

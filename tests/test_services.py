@@ -1,4 +1,4 @@
-"""Calls to model services, with stand-ins for the network. Prompts, replies and the API key are made up for the tests."""
+"""Calls to model services, without a network. Prompts, replies and the API key are made up for the tests."""
 
 import io
 import json
@@ -67,7 +67,8 @@ def test_the_chat_client_waits_out_rate_limits_but_not_refusals(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     monkeypatch.setenv("CHAT_KEY", "not-a-real-key")
-    complete = ChatModel("https://chat.example/v1", "small", "CHAT_KEY", post=HttpClient(first_pause_seconds=0)).connect()
+    client = HttpClient(first_pause_seconds=0)
+    complete = ChatModel("https://chat.example/v1", "small", "CHAT_KEY", post=client).connect()
     assert complete('{"messages": []}') == "hello"
     assert json.loads(sent[0].data) == {"model": "small", "messages": []}
     assert sent[0].get_header("Authorization") == "Bearer not-a-real-key"
@@ -91,11 +92,18 @@ def test_request_bodies(spark):
     summary = body(model_requests.summary_requests(files, "Do it."), model_requests.summary_body())
     assert summary == {"messages": [{"role": "user", "content": [{"type": "text", "text": "hi"}, text]}]}
     image = body(model_requests.image_requests(files, "Do it.", VisionSettings(top_k=3)), model_requests.image_body())
-    assert image["messages"][0]["content"] == [text, {"type": "image_url", "image_url": {"url": "data:image/jpeg;base64,aGk="}}]
+    assert image["messages"][0]["content"] == [
+        text,
+        {"type": "image_url", "image_url": {"url": "data:image/jpeg;base64,aGk="}},
+    ]
     assert image["top_k"] == 3
     prompts = model_requests.prompt_requests(spark.sql("SELECT 1 AS id, ' why ' AS text"), "id", TextSettings())
     prompt = body(prompts, model_requests.prompt_body())
-    assert (prompt["messages"][1], prompt["max_tokens"], prompt["stop"]) == ({"role": "user", "content": "why"}, 500, ["STOP!"])
+    assert (prompt["messages"][1], prompt["max_tokens"], prompt["stop"]) == (
+        {"role": "user", "content": "why"},
+        500,
+        ["STOP!"],
+    )
 
 
 @pytest.mark.parametrize(
@@ -119,7 +127,7 @@ def test_speech_is_fetched_into_a_folder(spark, tmp_path, store):
     data_dir = write_tables(tmp_path, {"books": [{"book_id": 1, "text": "早 安，早 安。"}]})
     with settings(spark, {"spark.quayside.speech.url": f"file://{tmp_path}/{{lang}}-{{text}}"}):
         [row] = generation.synthesize_speech(spark, data_dir, store.path).collect()
-    assert row.success and (Path(store.path) / "audio" / row.link).read_bytes() == b"audio"
+    assert row.success and row.link.startswith(f"{store.path}/audio/") and Path(row.link).read_bytes() == b"audio"
 
 
 def test_embedding_without_a_model_is_a_marked_dry_run(spark, odd_dir):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from quayside.runtime import materialize, shared_folder
-from quayside.sources.store import Store
+from quayside.sources.store import Store, Upsert
 
 
 def pairs(spark, *rows):
@@ -31,7 +31,8 @@ def test_upserts_and_appends_read_the_same_after_compaction(spark, store):
     store.replace(rows=pairs(spark, (1, "old"), (1, "older"), (2, "old"), (3, "old")))
     for number, (rows, keys) in enumerate([([(1, "new"), (4, "new")], [1, 2, 4]), ([(2, "back")], [2, 4])]):
         with store.commit(append=True, batch_id=number) as commit:
-            commit.upsert("rows", pairs(spark, *rows), spark.createDataFrame([(key,) for key in keys], "key int"))
+            replaced = spark.createDataFrame([(key,) for key in keys], "key int")
+            commit.write_all(rows=Upsert(pairs(spark, *rows), replaced))
             commit.write("log", pairs(spark, (number, None)), "json")
 
     def contents():

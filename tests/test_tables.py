@@ -29,7 +29,13 @@ def test_single_search(spark, term, expected):
 
 @pytest.mark.parametrize(
     ("size", "page", "clamp", "served", "places"),
-    [(27, -3, False, 1, 20), (27, 2, False, 2, 7), (27, 3, False, 3, 0), (27, 3, True, 2, 7), (20_005, 1001, False, 1001, 5)],
+    [
+        (27, -3, False, 1, 20),
+        (27, 2, False, 2, 7),
+        (27, 3, False, 3, 0),
+        (27, 3, True, 2, 7),
+        (20_005, 1001, False, 1001, 5),
+    ],
 )
 def test_single_page(spark, size, page, clamp, served, places):
     rows = paging.paginate(spark.range(0, 3 * size, 3), "id", page, clamp=clamp).collect()
@@ -64,7 +70,10 @@ def test_json_must_be_complete_and_numbers_keep_their_text(spark):
 def test_changes_equal_a_replay(spark, seed):
     rng = random.Random(seed)
     ops, bodies = ["insert", "update", "delete", "get"], [{}, {"Size": -1}, *[{"Size": size} for size in range(8)]]
-    log = [(seq, rng.choice(ops), rng.choice([None, 0, rng.randrange(60), rng.randrange(60)]), rng.choice(bodies)) for seq in range(500)]
+    log = [
+        (seq, rng.choice(ops), rng.choice([None, 0, rng.randrange(60), rng.randrange(60)]), rng.choice(bodies))
+        for seq in range(500)
+    ]
     state, outcomes, reads = {key: (100, None) for key in range(0, 70, 2)}, {}, {}
     table = spark.createDataFrame([(key, 100) for key in state], "id bigint, size int")
     for seq, op, key, body in log:
@@ -80,7 +89,9 @@ def test_changes_equal_a_replay(spark, seed):
         else:
             outcomes[seq], state[key] = {"insert": "created", "update": "updated"}[op], (body["Size"], seq)
 
-    requests = spark.createDataFrame([(*row[:3], json.dumps(row[3])) for row in log], "seq bigint, op string, id bigint, body string")
+    requests = spark.createDataFrame(
+        [(*row[:3], json.dumps(row[3])) for row in log], "seq bigint, op string, id bigint, body string"
+    )
     parsed = materialize(changes.parse_changes(requests.where("op != 'get'"), COUNTERS))
     changed = changes.apply_changes(table, parsed, COUNTERS)
     assert sorted(changed.table.collect()) == sorted((key, *row) for key, row in state.items())

@@ -32,7 +32,9 @@ def brute_force(queries, entries, ranking):
 def tied_vectors(count, seed):
     """Few distinct values, so that copies, zero vectors and tied scores abound."""
     rng = np.random.default_rng(seed)
-    return dict(zip(rng.permutation(count).tolist(), rng.integers(-1, 2, (count, 4)) * rng.choice([0.1, 3.0], (count, 1))))
+    return dict(
+        zip(rng.permutation(count).tolist(), rng.integers(-1, 2, (count, 4)) * rng.choice([0.1, 3.0], (count, 1)))
+    )
 
 
 def as_table(spark, vectors):
@@ -64,7 +66,10 @@ def assert_good_approximation(hits, queries, entries, ranking):
 def test_block_search(metric, exclude_self, size):
     queries, entries, ranking = tied_vectors(150, 1), tied_vectors(size, 2), Ranking(3, metric, None, exclude_self)
     hits = ranking.search(*[Block(np.array(list(side)), np.array(list(side.values()))) for side in (queries, entries)])
-    expected = [{name: hit[name] for name in ("query_id", "entry_id", "score")} for hit in brute_force(queries, entries, ranking)]
+    expected = [
+        {name: hit[name] for name in ("query_id", "entry_id", "score")}
+        for hit in brute_force(queries, entries, ranking)
+    ]
     assert_same_rows(hits.drop_columns("cost").to_pylist(), expected, tolerance=0)
 
 
@@ -92,7 +97,9 @@ def test_approximate_search_keeps_its_recall_without_clusters_and_repeats_itself
     points = np.random.default_rng(5).normal(size=(500, 16))
     vectors = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
     ranking, table = Ranking(exclude_self=True), as_table(spark, vectors)
-    first, second = (approx_nearest(each, each, ranking, block_numbers=320).collect() for each in (table, table.repartition(3)))
+    first, second = (
+        approx_nearest(each, each, ranking, block_numbers=320).collect() for each in (table, table.repartition(3))
+    )
     assert_good_approximation(first, vectors, vectors, ranking)
     assert sorted(first) == sorted(second)
 
