@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.matrices import to_matrix
 from quayside.models.base import Params, expand_grid
 from quayside.operators.features import Preparation
 from quayside.runtime import cached, spread
@@ -89,6 +88,7 @@ class _Fit:
     """One model on its way to the minimum. It trains on all rows outside ``fold``; ``theta[0]`` is the intercept."""
 
     fold: int
+    columns: tuple[str, ...]
     class_costs: np.ndarray
     theta: np.ndarray
     step: np.ndarray | float = 0.0
@@ -124,8 +124,14 @@ class _Fit:
 
 def _fit(rows: DataFrame, task: Task, preparations: Sequence[Preparation], grid: list[Params]) -> list[list[_Fit]]:
     """Converged fits by setting and held-out fold."""
-    vectors = [preparation.vector().alias(f"x{fold}") for fold, preparation in enumerate(preparations)]
-    with cached(spread(rows, task.key).select("fold", F.col(task.label).alias("label"), *vectors)) as design:
+    # Folds mostly agree on how to prepare a feature, so each distinct expression is computed and cached just once.
+    numbers = [{str(number): number for number in preparation.numbers()} for preparation in preparations]
+    distinct = {text: number.cast("double") for own in numbers for text, number in own.items()}
+    names = {text: f"x{place}" for place, text in enumerate(distinct)}
+    design = spread(rows, task.key).select("fold", task.label, *distinct.values()).toDF(
+        "fold", "label", *names.values()
+    )
+    with cached(design):
         sizes = design.groupBy("fold", "label").count().collect()
 
         def start(params: Params, fold: int) -> _Fit:
@@ -133,7 +139,8 @@ def _fit(rows: DataFrame, task: Task, preparations: Sequence[Preparation], grid:
             if not classes.all():
                 raise ValueError("Logistic regression needs training rows of both classes.")
             weights = classes.sum() / (2 * classes) if params["class_weight"] == "balanced" else np.ones(2)
-            return _Fit(fold, params["c"] * weights, np.zeros(len(preparations[fold].names) + 1))
+            columns = tuple(names[text] for text in numbers[fold])
+            return _Fit(fold, columns, params["c"] * weights, np.zeros(len(columns) + 1))
 
         fits = [[start(params, fold) for fold in range(len(preparations))] for params in grid]
         for _ in range(MAX_STEPS):
@@ -152,8 +159,11 @@ def _total_sums(design: DataFrame, fits: list[_Fit]) -> list[np.ndarray]:
         total = np.zeros(ends[-1])
         for batch in batches:
             folds, label = batch["fold"].to_numpy(), batch["label"].to_numpy()
-            x = {fold: np.insert(to_matrix(batch[f"x{fold}"]), 0, 1.0, axis=1) for fold in {fit.fold for fit in fits}}
-            total += np.concatenate([fit.sums(x[fit.fold], label, folds == fit.fold) for fit in fits])
+            x = {
+                columns: np.array([np.ones(len(label)), *[batch[name].to_numpy() for name in columns]]).T
+                for columns in {fit.columns for fit in fits}
+            }
+            total += np.concatenate([fit.sums(x[fit.columns], label, folds == fit.fold) for fit in fits])
         yield pa.record_batch({"place": np.arange(len(total)), "amount": total})
 
     ends = np.cumsum([3 + len(fit.theta) * (1 + len(fit.theta)) for fit in fits])

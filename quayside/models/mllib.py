@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from pkgutil import resolve_name
@@ -12,16 +11,20 @@ from typing import Any, ClassVar
 
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.models.base import Params, expand_grid
 from quayside.operators.evaluation import predicted_class
 from quayside.operators.features import Preparation
-from quayside.runtime import cached, concurrently, materialize
+from quayside.operators.joins import lookup_join
+from quayside.runtime import cached, concurrently, estimated_bytes, materialize, task_slots
 from quayside.schema import Task
 from quayside.sources.store import Commit
 
+# Below this size, scoring every row is quicker than finding the distinct ones first.
+DIRECT_SCORING_BYTES = 1 << 19
+
 # Declaring two classes saves MLlib a scan, and keeps both probabilities when the training rows have one class only.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -37,11 +40,17 @@ class MLlibModel:
     binned: bool
 
     def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
-        return self.apply(rows.withColumn("_features", array_to_vector(self.preparation.vector(self.binned))), name)
-
-    def apply(self, featured: DataFrame, name: str) -> DataFrame:
-        """Replace the prepared vector ``_features`` by the probability."""
-        votes = featured.withColumn(name, F.lit(0.0))
+        """Binned rows fall into a bounded number of cells, so a large table is scored once per cell and joined back."""
+        prepared = rows.withColumn("_numbers", self.preparation.vector(self.binned))
+        if not self.binned or rows.isStreaming or estimated_bytes(rows) < DIRECT_SCORING_BYTES:
+            return self.apply(prepared, name).drop("_numbers")
+        cells = prepared.select("_numbers").distinct().repartition(task_slots(rows.sparkSession), "_numbers")
+        scores = materialize(self.apply(cells, name))
+        return lookup_join(prepared, scores, ["_numbers"], salt_by=F.to_json(F.struct(*rows.columns))).drop("_numbers")
+
+    def apply(self, prepared: DataFrame, name: str) -> DataFrame:
+        """Add the probability for the prepared ``_numbers`` of each row."""
+        votes = prepared.withColumns({"_features": array_to_vector("_numbers"), name: F.lit(0.0)})
         for classifier, weight in zip(self.classifiers, self.weights):
             vote = weight * F.get(vector_to_array("_probabilities"), 1)
             votes = classifier.transform(votes).withColumn(name, F.col(name) + vote).drop("_probabilities")
@@ -78,7 +87,7 @@ class MLlibLearner:
     def cross_validate(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> list[list[float]]:
         def accuracy(model: MLlibModel, examples: DataFrame) -> float:
             hits = F.sum(F.when(predicted_class() == F.col("label"), F.col("weight")).otherwise(0))
-            [(share,)] = model.apply(_featured(examples), "probability").agg(hits / F.sum("weight")).collect()
+            [(share,)] = model.apply(examples, "probability").agg(hits / F.sum("weight")).collect()
             return share
 
         def validate(fold: int) -> list[float]:
@@ -108,7 +117,7 @@ class MLlibLearner:
         numbers = {f"x{place}": number for place, number in enumerate(preparation.numbers(self.binned))}
         prepared = rows.select(held_out, task.label, *numbers.values()).toDF("held_out", "label", *numbers)
         vector = F.array(*numbers).cast("array<double>")
-        return materialize(self.weigh(prepared).select("held_out", "label", vector.alias("numbers"), "weight"))
+        return materialize(self.weigh(prepared).select("held_out", "label", vector.alias("_numbers"), "weight"))
 
     def _fit(self, training: DataFrame, preparation: Preparation, params: Params, alone: bool = False) -> MLlibModel:
         def fit(settings: Params) -> ProbabilisticClassificationModel:
@@ -121,15 +130,12 @@ class MLlibLearner:
         return MLlibModel(preparation, classifiers, [weight for _, weight in members], self.binned)
 
 
-def _featured(examples: DataFrame) -> DataFrame:
-    featured = examples.select(array_to_vector("numbers").alias("_features"), "label", "weight")
-    return featured.withMetadata("label", _BINARY_LABEL)
-
-
 def _arranged(examples: DataFrame) -> DataFrame:
     """Lay examples out by their contents alone. MLlib's sampling follows the layout, so this makes fits repeatable.
 
     Every partition sends statistics for every part of a model, so the number of partitions grows slower than the data.
     """
     partitions = max(2, math.isqrt(examples.count() // 2500))
-    return _featured(examples.repartition(partitions, "numbers").sortWithinPartitions("numbers", "label", "weight"))
+    arranged = examples.repartition(partitions, "_numbers").sortWithinPartitions("_numbers", "label", "weight")
+    featured = arranged.select(array_to_vector("_numbers").alias("_features"), "label", "weight")
+    return featured.withMetadata("label", _BINARY_LABEL)

@@ -76,7 +76,7 @@ def _file_entries(entries: DataFrame, entry_count: int, cell_count: int) -> tupl
     context = entries.sparkSession.sparkContext
     sample = _hash_sample(entries, TRAINING_ROWS_PER_CELL * cell_count, entry_count)
     sample = sample.repartition(max(2, cell_count // 32), "id").sortWithinPartitions("id")
-    k_means = KMeans(k=cell_count, initMode="random", maxIter=5, seed=42)
+    k_means = KMeans(k=cell_count, initMode="random", maxIter=5, solver="block", seed=42)
     model = k_means.fit(sample.select(array_to_vector("vector").alias("features")))
     # Cutting off the last digits hides the order in which partial sums were added, so reruns get the same cells.
     centres = np.array(model.clusterCenters())

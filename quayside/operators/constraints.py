@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.functions.binding import once
 from quayside.functions.numbers import INTEGER_TYPES, nan_to_null, parse_text
 from quayside.functions.strict_json import parse_json, text_record
+from quayside.runtime import spread
 from quayside.schema import Field
 
 
@@ -55,10 +56,10 @@ def describe_violations() -> Column:
 
 
 def read_bodies(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the text of each field of the JSON column ``body``, null where blank, and whether the body ``is_object``."""
+    """Add to each request (``seq``, JSON ``body``) its fields as text, null where blank, and ``is_object``."""
     record = parse_json("body", text_record(field.external for field in fields))
     texts = [f"nullif(_body.`{field.external}`, '') AS `{field.name}`" for field in fields]
-    parsed = requests.withColumn("_body", once(record))
+    parsed = spread(requests, "seq").withColumn("_body", once(record))
     return parsed.selectExpr("* EXCEPT (_body)", "_body IS NOT NULL AS is_object", *texts)
 
 

@@ -93,10 +93,10 @@ def learn_fold_preparations(df: DataFrame, spec: FeatureSpec, folds: int) -> tup
     return held_out, whole
 
 
-def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def approx_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 4000) -> DataFrame:
     """Per ``feature``, exact counts of ``known`` and ``missing`` values and a sketched median as ``fill_value``.
 
-    The median's rank is off by at most ``1 / accuracy`` of the known values. One sketch per core crosses the network.
+    The median's rank is off by at most ``1 / accuracy`` of the known values. Only sketches cross the network.
     """
     summaries = [
         F.struct(

@@ -15,9 +15,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.runtime import shuffle_width
+from quayside.runtime import fits_broadcast, shuffle_width
 
-MAX_SLICES = 1 << 14
+MAX_SLICES = 1 << 16
+
+# The bounds of slices are learned from about this many values per slice, however large the table is.
+DRAWS_PER_SLICE = 100
 
 # Adds to a DataFrame the column ``_slice``, a number that never decreases along some order of its rows.
 Slices = Callable[[DataFrame], DataFrame]
@@ -100,16 +103,18 @@ def slice_count(spark: SparkSession) -> int:
     return min(4 * shuffle_width(spark), MAX_SLICES)
 
 
-def range_slices(sample: DataFrame, value: Column | str) -> Slices:
-    """Ranges of a numeric ``value`` that hold about equal shares of ``sample``; nulls go to the first.
+def range_slices(table: DataFrame, value: Column | str) -> Slices:
+    """Ranges of a numeric ``value`` that hold about equal shares of ``table``; nulls go to the first.
 
     The bounds are constants of the plan, so retried tasks agree on them. They affect balance only, never results, which
     means they may be learned from any cheaper table with similar values.
     """
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    count = slice_count(sample.sparkSession)
+    count = slice_count(table.sparkSession)
     shares = ", ".join(f"{place / count}D" for place in range(1, count))
-    numbers = sample.select(number.alias("number")).coalesce(shuffle_width(sample.sparkSession))
+    numbers = table.select(number.alias("number"))
+    if not fits_broadcast(numbers):
+        numbers = numbers.sample(min(1.0, DRAWS_PER_SLICE * count / max(numbers.count(), 1)), seed=0)
     [(quantiles,)] = numbers.selectExpr(f"percentile_approx(number, array({shares}), {2 * count})").collect()
     bounds = sorted(set(filter(math.isfinite, quantiles or []))) or [0.0]
     splits = [-math.inf, *bounds, math.inf]

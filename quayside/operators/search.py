@@ -66,6 +66,8 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
         F.min("start").alias("start"), F.max("stop").alias("stop")
     )
     reached = ranges.join(reach, F.expr("pattern = asked AND before < stop AND start < before + size"), "left_semi")
+    if not fits_broadcast(reached):
+        reached = materialize(reached)
 
     in_range = F.row_number().over(Window.partitionBy("pattern", "_slice").orderBy(key))
     ranked = found.join(reached.select("pattern", "_slice", "before"), ["pattern", "_slice"]).select(

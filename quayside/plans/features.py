@@ -9,15 +9,8 @@ from quayside.models.uploads import read_uploads
 from quayside.operators import splits
 from quayside.operators.constraints import coerce_bodies, normalize_missing
 from quayside.operators.features import Preparation, approx_medians, learn_fold_preparations, learn_preparation
-from quayside.plans.passenger_table import (
-    FEATURES,
-    KEY,
-    PREDICTION_FIELDS,
-    SURVIVAL,
-    read_csv_texts,
-    read_passengers,
-    read_requests,
-)
+from quayside.plans.passenger_table import KEY, PREDICTION_FIELDS, read_csv_texts, read_passengers, read_requests
+from quayside.plans.survival_model import FEATURES, SURVIVAL
 from quayside.runtime import small_table
 from quayside.schema import FeatureSpec
 from quayside.sources.store import Store

@@ -1,18 +1,13 @@
-"""What the passenger jobs share: the table's rules, the model's inputs and the readers of their raw sources."""
+"""What the passenger jobs share: the table's rules, a prediction's inputs and the readers of their raw sources."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.models.base import Model
-from quayside.models.forest import Forest
-from quayside.models.registry import Registry
-from quayside.models.training import train
 from quayside.operators.changes import parse_changes
 from quayside.runtime import materialize
-from quayside.schema import FeatureSpec, Field, TableSpec, Task
-from quayside.sources.store import Store
+from quayside.schema import Field, TableSpec
 from quayside.sources.tables import read_table
 
 KEY = "passenger_id"
@@ -46,14 +41,6 @@ PREDICTION_FIELDS = (
     Field("embarked", "Embarked", "string"),
 )
 
-FEATURES = FeatureSpec(
-    continuous=("age", "fare"), categorical=("sex", "embarked"), discrete=("pclass", "sibsp", "parch")
-)
-
-SURVIVAL = Task(key=KEY, label="survived", features=FEATURES)
-
-FOREST_PARAMS = {"trees": 200, "max_depth": 10, "min_split": 10}
-
 
 def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "passengers")
@@ -72,11 +59,3 @@ def read_requests(spark: SparkSession, data_dir: str, ops: tuple[str, ...], *col
 def read_changes(spark: SparkSession, data_dir: str, ops: tuple[str, ...]) -> DataFrame:
     """The parsed and validated change requests of the given kinds."""
     return materialize(parse_changes(read_requests(spark, data_dir, ops, "op", KEY, "body"), PASSENGERS))
-
-
-def saved_forest(passengers: DataFrame, models: Store) -> Model:
-    """The survival model in use, as loaded from storage. If there is none yet, a forest is trained and saved first."""
-    registry = Registry(models)
-    if not registry.has_model():
-        train(passengers, SURVIVAL, Forest(), FOREST_PARAMS, registry)
-    return registry.current().model

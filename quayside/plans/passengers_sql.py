@@ -22,10 +22,10 @@ searches AS (
     SELECT DISTINCT seq, term, greatest(page_no, 1) AS page_no, coalesce(per_page, 20) AS per_page
     FROM api_requests WHERE op = 'list'
 ),
-matches AS (
-    SELECT * FROM searches JOIN passengers
-    ON translate(name, {_FOLD}) LIKE '%' || translate(coalesce(term, ''), {_FOLD}) || '%'
-)"""
+terms AS (SELECT DISTINCT term, '%' || translate(coalesce(term, ''), {_FOLD}) || '%' AS pattern FROM searches),
+names AS MATERIALIZED (SELECT *, translate(name, {_FOLD}) AS folded FROM passengers),
+found AS MATERIALIZED (SELECT term AS found_by, names.* FROM terms JOIN names ON folded LIKE pattern),
+matches AS (SELECT * FROM searches JOIN found ON term IS NOT DISTINCT FROM found_by)"""
 
 _CHANGES = f"""
 changes AS (

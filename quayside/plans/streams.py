@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.vector_index import VectorIndex
 from quayside.plans.feeds import CAFE_FIELDS
-from quayside.plans.passenger_table import PASSENGERS, PREDICTION_FIELDS, read_passengers, saved_forest
+from quayside.plans.passenger_table import PASSENGERS, PREDICTION_FIELDS, read_passengers
 from quayside.plans.questions import DIMENSION
+from quayside.plans.survival_model import saved_forest
 from quayside.sources.store import Store
 from quayside.sources.tables import read_table
 from quayside.streaming import changes, chats, feeds, scoring, vectors

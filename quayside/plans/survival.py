@@ -2,65 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.models import training
-from quayside.models.base import Learner, Model, score
+from quayside.models.base import Model, score
 from quayside.models.forest import Forest
-from quayside.models.logistic import Logistic, LogisticModel
+from quayside.models.logistic import Logistic
 from quayside.models.registry import Registry
 from quayside.models.uploads import score_uploads
-from quayside.operators.features import Preparation, learn_preparation
+from quayside.operators.features import learn_preparation
 from quayside.operators.loading import load_csv
 from quayside.operators.splits import DEFAULT_FOLDS, class_sizes, stratified_split
-from quayside.plans.passenger_table import (
+from quayside.plans.passenger_table import KEY, PASSENGERS, PREDICTION_FIELDS, read_csv_texts, read_passengers
+from quayside.plans.passengers import apply_passenger_changes
+from quayside.plans.survival_model import (
     FEATURES,
     FOREST_PARAMS,
-    KEY,
-    PASSENGERS,
-    PREDICTION_FIELDS,
+    LOGISTIC_PARAMS,
+    RULE_OF_THUMB,
     SURVIVAL,
-    read_csv_texts,
-    read_passengers,
     saved_forest,
 )
-from quayside.plans.passengers import apply_passenger_changes
 from quayside.runtime import concurrently, materialize, small_table, spread
 from quayside.sources.store import Store
 
-LOGISTIC_PARAMS = {"c": 0.1, "class_weight": "none"}
-COEFFICIENT_SCHEMA = "class_weight string, feature string, coefficient double"
+# The values to try for each setting of a learner. Settings that are left out take the learner's default values.
+Grid = Mapping[str, Sequence]
 
-# A hand-set logistic model of survival, to score with when no trained one is supplied.
-RULE_OF_THUMB = LogisticModel(
-    Preparation(FEATURES, fills={"age": 28.0, "embarked": "S"}, categories={"sex": ["female"], "embarked": ["C", "Q"]}),
-    intercept=2.41421356,
-    coefficients={
-        "age": -0.03,
-        "fare": 0.002,
-        "sex=female": 2.5,
-        "embarked=C": 0.4,
-        "embarked=Q": 0.1,
-        "pclass": -1.1,
-        "sibsp": -0.3,
-        "parch": -0.1,
-    },
-)
+REPORT_FOREST_GRID = {"trees": [100], "max_depth": [5, 10], "min_split": [10]}
+SEARCH_FOREST_GRID = {"trees": [100], "max_depth": [5, 10], "min_split": [2, 10]}
+COEFFICIENT_SCHEMA = "class_weight string, feature string, coefficient double"
 
 
 def train_and_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learners: Sequence[Learner] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forest_grid: Grid | None = REPORT_FOREST_GRID,
+    logistic_grid: Grid | None = None,
+    select_by: str = "test_accuracy",
 ) -> DataFrame:
     """Tune a forest and a logistic model, compare them on a holdout, and save the better one with its report.
 
-    The forest's grid here is a quick one; ``Forest()`` alone tries all 27 default combinations.
+    A ``forest_grid`` of None tries all 27 default combinations instead of the two quick ones.
     """
-    learners = learners or [Forest(trees=[100], max_depth=[5, 10], min_split=[10]), Logistic()]
-    return training.train_and_report(read_passengers(spark, data_dir), SURVIVAL, learners, _registry(spark, out_dir))
+    learners = [Forest(**(forest_grid or {})), Logistic(**(logistic_grid or {}))]
+    passengers = read_passengers(spark, data_dir)
+    return training.train_and_report(passengers, SURVIVAL, learners, _registry(spark, out_dir), select_by)
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,22 +87,22 @@ def train_logistic_regression(
 
 
 def grid_search_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: Forest | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid | None = SEARCH_FOREST_GRID
 ) -> DataFrame:
     """Score a grid of forest settings by five-fold cross-validated accuracy, and save the best refit."""
-    forest = forest or Forest(trees=[100], max_depth=[5, 10], min_split=[2, 10])
+    forest = Forest(**(grid or {}))
     results = training.tune(read_passengers(spark, data_dir), SURVIVAL, forest, _registry(spark, out_dir))
     parsed = results.withColumn("params", F.from_json("params", "trees int, max_depth int, min_split int"))
     return parsed.select("params.*", "n_samples", "fold_scores", "cv_score", "is_best")
 
 
 def grid_search_logistic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, logistic: Logistic | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid | None = None
 ) -> DataFrame:
     """Choose logistic regression's penalty and class weighting by cross-validation, and save the best refit."""
     passengers = read_passengers(spark, data_dir)
     if _has_both_classes(passengers, at_least=DEFAULT_FOLDS):
-        results = training.tune(passengers, SURVIVAL, logistic or Logistic(), _registry(spark, out_dir))
+        results = training.tune(passengers, SURVIVAL, Logistic(**(grid or {})), _registry(spark, out_dir))
     else:
         results = small_table(spark, [], training.CV_SCHEMA)
     parsed = results.withColumn("params", F.from_json("params", "c double, class_weight string"))
@@ -156,19 +148,15 @@ def retrain_after_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Apply the change log, retrain the logistic model on the result, and show each passenger's old and new score."""
     store = Store(spark, out_dir)
 
-    def fit(rows: DataFrame, registry: str) -> Model | None:
+    def fit(rows: DataFrame) -> Model | None:
         if not _has_both_classes(rows):
             return None
-        return training.train(rows, SURVIVAL, Logistic(), LOGISTIC_PARAMS, Registry(store.child(registry)))
-
-    old, table = concurrently(
-        spark,
-        [
-            partial(fit, read_passengers(spark, data_dir), "models_before"),
-            partial(apply_passenger_changes, spark, data_dir, store.child("table").path),
-        ],
-    )
-    new = fit(table, "models")
+        return training.train(rows, SURVIVAL, Logistic(), LOGISTIC_PARAMS, Registry(store.child("models")))
+
+    fit_old = partial(fit, read_passengers(spark, data_dir))
+    change_table = partial(apply_passenger_changes, spark, data_dir, store.child("table").path)
+    old, table = concurrently(spark, [fit_old, change_table])
+    new = fit(table)
     if old is None or new is None:
         return small_table(spark, [], f"{KEY} bigint, changed boolean, old_probability double, new_probability double")
     scored = new.with_probability(old.with_probability(table, "old_probability"), "new_probability")

@@ -13,6 +13,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -100,22 +102,28 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``df``, which goes by the files behind it. It runs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df``, going by the size of the files behind it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size, settings = _estimate(df)
-    return size <= settings.autoBroadcastJoinThreshold()
+    """Whether ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(df) <= _sql_settings(df).autoBroadcastJoinThreshold()
 
 
 def leaves_cores_idle(df: DataFrame) -> bool:
     """Whether the files behind ``df`` are both too few and too small to give every core a task."""
     slots = task_slots(df.sparkSession)
-    size, settings = _estimate(df)
-    return size < slots * settings.filesMaxPartitionBytes() and len(df.inputFiles()) < slots
+    return estimated_bytes(df) < slots * _sql_settings(df).filesMaxPartitionBytes() and len(df.inputFiles()) < slots
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of costly per-row work. Large tables do that by themselves, and are not shuffled."""
-    return df.repartition(task_slots(df.sparkSession), *keys) if leaves_cores_idle(df) else df
+    if not leaves_cores_idle(df):
+        return df
+    # On the bare keys, Spark would reuse an earlier shuffle by them, which it may have merged into a single partition.
+    return df.repartition(task_slots(df.sparkSession), F.xxhash64(*keys))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
@@ -131,7 +139,6 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def _estimate(df: DataFrame) -> tuple[int, Any]:
-    """Catalyst's estimate of the size of ``df`` in bytes, and the session's parsed SQL settings."""
-    plan = df._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())), df.sparkSession._jsparkSession.sessionState().conf()
+def _sql_settings(df: DataFrame) -> Any:
+    """The session's settings as the JVM holds them, with sizes such as ``10MB`` already parsed."""
+    return df.sparkSession._jsparkSession.sessionState().conf()

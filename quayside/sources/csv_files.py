@@ -17,6 +17,8 @@ from quayside.runtime import leaves_cores_idle, task_slots
 from quayside.schema import Field
 from quayside.sources.files import read_files
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 # Field texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
@@ -49,16 +51,11 @@ def as_csv_texts(spark: SparkSession, source: DataFrame | str) -> DataFrame:
 
 def split_files(texts: DataFrame) -> DataFrame:
     """One row per file: ``file_id``, its ``header`` names (null without a header) and its unparsed ``records``."""
-    lines = F.regexp_extract_all(F.regexp_replace("csv_text", r"\A\ufeff", ""), F.lit(_RECORD), 0)
-    return (
-        texts.select("file_id", once(lines).alias("lines"))
-        .withColumn("cells", once(_raw_fields(F.get("lines", 0))))
-        .selectExpr(
-            "file_id",
-            f"CASE WHEN {_ALL_CLOSED} THEN transform(cells, cell -> {_UNQUOTED_CELL}) END AS header",
-            "slice(lines, 2, size(lines)) AS records",
-        )
-    )
+    text = F.expr(f"if(startswith(csv_text, '{BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)")
+    header = F.expr(f"CASE WHEN {_ALL_CLOSED} THEN transform(cells, cell -> {_UNQUOTED_CELL}) END")
+    records = F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 0), 2, F.octet_length("csv_text"))
+    first_lines = texts.withColumn("cells", once(_raw_fields(F.regexp_substr(text, F.lit(_RECORD)))))
+    return first_lines.select("file_id", header.alias("header"), records.alias("records"))
 
 
 def absent_columns(fields: Sequence[Field]) -> Column:

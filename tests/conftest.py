@@ -6,7 +6,7 @@ import pytest
 from quayside.runtime import build_session
 from quayside.sources.store import Store
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,8 +45,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Make joins take the ways that they take on large tables."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -22,6 +22,9 @@ ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
+# With these settings, joins of small tables take the ways that they take on large ones.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def write_rows(path, table, rows):
     """Write dicts as one Parquet file with the schema of the named input table."""

@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state, compared with that SQL on the sample tables and on the odd ones."""
+"""Every job whose result SQL can state, compared with that SQL on the sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,7 +25,7 @@ from quayside.plans import (
     survival,
     survival_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql, settings
 
 JOBS = {
     passengers.search_passenger_pages: passengers_sql.SEARCH_PAGES,
@@ -89,13 +91,18 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, data_dir, job):
-    expected = run_sql(JOBS[job], data_dir)
-    assert expected
-    assert_same_rows(job(spark, data_dir), expected)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def runs(request, spark):
+    """The outcome of every job on one set of tables. The jobs mostly wait for Spark, so they run side by side."""
+    data_dir = request.getfixturevalue(request.param)
+    with settings(spark, AS_IF_LARGE if request.param == "odd_dir" else {}), ThreadPoolExecutor(6) as pool:
+        futures = {job: pool.submit(lambda each: rows_of(each(spark, data_dir)), job) for job in reversed(JOBS)}
+    return data_dir, futures
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_copes_with_empty_tables(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir), run_sql(JOBS[job], empty_dir))
+def test_job_equals_its_sql(runs, empty_dir, job):
+    data_dir, futures = runs
+    expected = run_sql(JOBS[job], data_dir)
+    assert expected or data_dir == empty_dir
+    assert_same_rows(futures[job].result(), expected)

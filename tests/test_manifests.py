@@ -8,6 +8,7 @@ import pytest
 from quayside.operators.loading import ConstraintError, load_csv, load_csv_per_file, load_rows
 from quayside.plans import features, manifests
 from quayside.plans.passenger_table import PASSENGERS
+from quayside.sources import csv_files
 from quayside.sources.csv_files import read_large_csv, read_records
 from quayside.sources.store import Store
 from tests.odd_tables import BOM, FIELDS
@@ -120,6 +121,13 @@ def test_raw_records(spark, data_dir):
     assert_same_rows(manifests.read_csv_records(spark, data_dir), expected)
 
 
+def test_only_large_files_are_shuffled_when_there_are_enough_to_keep_all_cores_busy(spark, odd_dir, monkeypatch):
+    expected = rows_of(manifests.read_csv_records(spark, odd_dir))
+    monkeypatch.setattr(csv_files, "leaves_cores_idle", lambda _: False)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
+    assert_same_rows(manifests.read_csv_records(spark, odd_dir), expected)
+
+
 def test_rule_violations(spark, data_dir):
     expected = [place | each for place, record in numbered(data_dir, "manifest") for each in judge(record)[1]]
     assert_same_rows(manifests.csv_rule_violations(spark, data_dir), expected)

@@ -19,7 +19,8 @@ from quayside.models.registry import NoModelError, Registry
 from quayside.models.uploads import score_uploads
 from quayside.operators.features import learn_preparation
 from quayside.plans import features, features_sql, passengers_sql, streams, survival
-from quayside.plans.passenger_table import FEATURES, PREDICTION_FIELDS, SURVIVAL, read_csv_texts, read_passengers
+from quayside.plans.passenger_table import PREDICTION_FIELDS, read_csv_texts, read_passengers
+from quayside.plans.survival_model import FEATURES, LOGISTIC_PARAMS, RULE_OF_THUMB, SURVIVAL
 from quayside.sources.store import Store
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql
 from tests.test_manifests import scorable_uploads
@@ -154,6 +155,14 @@ def test_forest_is_the_same_whatever_the_layout_and_after_reloading(spark, odd_d
     assert_same_rows(score(Registry(store).current().model, rows), score(first, rows), tolerance=0)
 
 
+def test_scoring_by_cell_equals_scoring_by_row(spark, data_dir, store, monkeypatch):
+    rows = read_passengers(spark, data_dir)
+    model = training.train(rows, SURVIVAL, Forest(), SMALL_FOREST, Registry(store))
+    by_row = rows_of(score(model, rows))
+    monkeypatch.setattr("quayside.models.mllib.DIRECT_SCORING_BYTES", 0)
+    assert_same_rows(score(model, rows), by_row, tolerance=0)
+
+
 @pytest.mark.parametrize(("condition", "distinct_scores"), [("survived = 0", {0.0}), ("survived = 1", {1.0})])
 def test_forest_on_a_single_class(spark, odd_dir, store, condition, distinct_scores):
     rows = read_passengers(spark, odd_dir)
@@ -216,9 +225,9 @@ def test_the_last_whole_run_stays_in_use(spark, odd_dir, store):
     rows, registry = read_passengers(spark, odd_dir), Registry(store)
     with pytest.raises(NoModelError, match="train one first"):
         registry.current()
-    first = training.train(rows, SURVIVAL, Logistic(), survival.LOGISTIC_PARAMS, registry)
+    first = training.train(rows, SURVIVAL, Logistic(), LOGISTIC_PARAMS, registry)
     with pytest.raises(ValueError, match="survived, age"):
-        training.train(rows.drop("survived", "age"), SURVIVAL, Logistic(), survival.LOGISTIC_PARAMS, registry)
+        training.train(rows.drop("survived", "age"), SURVIVAL, Logistic(), LOGISTIC_PARAMS, registry)
     training.train(rows, SURVIVAL, Logistic(), {"c": 9, "class_weight": "balanced"}, registry)
     shutil.rmtree(store.latest().folder("report"))
 
@@ -253,7 +262,7 @@ def test_scored_uploads_keep_every_column(spark, store):
     texts = spark.createDataFrame(
         [(1, good), (2, "Pclass,Age,SibSp,Parch,Embarked\n1,2,0,0,S")], "file_id bigint, csv_text string"
     )
-    commit = score_uploads(texts, PREDICTION_FIELDS, survival.RULE_OF_THUMB, store)
+    commit = score_uploads(texts, PREDICTION_FIELDS, RULE_OF_THUMB, store)
     [record] = [json.loads(row.value) for row in commit.read("records").collect()]
     assert record.pop("probability") == commit.read("predictions").first().probability
     features = {"Pclass": 1, "Sex": "other", "Age": None, "SibSp": 0, "Parch": 0, "Fare": 9.5, "Embarked": None}
@@ -267,7 +276,7 @@ def test_scored_uploads_keep_every_column(spark, store):
 
 
 def test_odd_uploads_are_scored_or_quarantined(spark, odd_dir, store):
-    commit = score_uploads(read_csv_texts(spark, odd_dir, "upload"), PREDICTION_FIELDS, survival.RULE_OF_THUMB, store)
+    commit = score_uploads(read_csv_texts(spark, odd_dir, "upload"), PREDICTION_FIELDS, RULE_OF_THUMB, store)
     assert_same_rows(commit.read("predictions").drop("probability", "predicted"), scorable_uploads(odd_dir))
 
 
