@@ -28,7 +28,7 @@ BITMAP_WORDS = 1 << 22
 
 def search(rows: DataFrame, column: str, term: str | None) -> DataFrame:
     """The rows whose ``column`` contains one term."""
-    return rows.where(_contains(ascii_lower(column), _pattern(F.lit(term)))) if term else rows
+    return rows.where(F.rlike(ascii_lower(column), _regex(_pattern(F.lit(term))))) if term else rows
 
 
 def count_matches(rows: DataFrame, column: str, key: str, requests: DataFrame) -> DataFrame:
@@ -49,11 +49,7 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
     asked = _with_defaults(requests).where("per_page >= 1").withColumn("page_no", F.expr("greatest(page_no, 1)"))
     sliced = spread(rows, key).transform(range_slices(rows, key))
     found = _matches(sliced, column, key, _anchored_patterns(asked))
-
-    by_pattern = Window.partitionBy("pattern")
-    ranges = found.groupBy("pattern", "_slice").agg(F.count("*").alias("size"))
-    ranges = ranges.withColumn("before", F.sum("size").over(by_pattern.orderBy("_slice")) - F.col("size"))
-    ranges = materialize(ranges.withColumn("total", F.sum("size").over(by_pattern)))
+    ranges = _count_by_range(found)
 
     totals = ranges.where("before = 0").select("pattern", "total")
     pages = materialize(
@@ -62,29 +58,47 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
         .withColumn("stop", F.expr("least(start + per_page, total)"))
         .where("start < stop")
     )
-    reach = pages.groupBy(F.col("pattern").alias("asked")).agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop")
-    )
-    reached = ranges.join(reach, F.expr("pattern = asked AND before < stop AND start < before + size"), "left_semi")
-    if not fits_broadcast(reached):
-        reached = materialize(reached)
 
-    in_range = F.row_number().over(Window.partitionBy("pattern", "_slice").orderBy(key))
-    ranked = found.join(reached.select("pattern", "_slice", "before"), ["pattern", "_slice"]).select(
-        "pattern", (F.col("before") + in_range - 1).alias("rank"), F.struct(*rows.columns).alias("row")
-    )
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("pattern", "_slice").orderBy(key)) - 1
+    needed = found.join(_reached_ranges(ranges, pages), ["pattern", "_slice"])
+    ranked = needed.select("pattern", rank.alias("rank"), F.struct(*rows.columns).alias("row"))
     places = explode_range(pages, F.col("start"), F.col("stop"), "rank")
     answers = lookup_join(places, ranked, ["pattern", "rank"], salt_by="seq", how="inner")
     return answers.selectExpr("seq", "page_no", "per_page", "total", "int(rank - start + 1) AS pos", "row.*")
 
 
+def _count_by_range(found: DataFrame) -> DataFrame:
+    """Per pattern and key range: the ``size`` of its matches, how many come ``before`` them, and the ``total``."""
+    by_pattern = Window.partitionBy("pattern")
+    return materialize(
+        found.groupBy("pattern", "_slice")
+        .agg(F.count("*").alias("size"))
+        .withColumn("before", F.sum("size").over(by_pattern.orderBy("_slice")) - F.col("size"))
+        .withColumn("total", F.sum("size").over(by_pattern))
+    )
+
+
+def _reached_ranges(ranges: DataFrame, pages: DataFrame) -> DataFrame:
+    """The ranges between each pattern's first and last page. They may be few enough to broadcast when all are not."""
+    reach = pages.groupBy("pattern").agg(F.min("start"), F.max("stop")).toDF("asked", "start", "stop")
+    overlaps = F.expr("pattern = asked AND before < stop AND start < before + size")
+    reached = ranges.join(reach, overlaps, "left_semi").select("pattern", "_slice", "before")
+    return reached if fits_broadcast(reached) else materialize(reached)
+
+
 def _pattern(term: Column | str) -> Column:
     """A term in canonical form, so that terms with the same meaning are searched once."""
     return F.btrim(F.regexp_replace(ascii_lower(F.coalesce(term, F.lit(""))), "%+", "%"), F.lit("%"))
 
 
-def _contains(text: Column | str, pattern: Column | str) -> Column:
-    return F.like(text, F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%")))
+def _regex(pattern: Column | str) -> Column:
+    """A pattern as a regular expression that commits to the first place for each piece.
+
+    ``LIKE`` backtracks instead, so that a single term with a dozen ``%`` could stall the whole job.
+    """
+    literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^%_]]", r"\\$0")
+    pieces = F.replace(F.translate(literal, "_", "."), F.lit("%"), F.lit(")(?>.*?"))
+    return F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")"))
 
 
 def _with_defaults(requests: DataFrame) -> DataFrame:
@@ -95,7 +109,7 @@ def _anchored_patterns(asked: DataFrame) -> DataFrame:
     """The distinct patterns with their anchors, materialized so that they are broadcast if, and only if, they fit."""
     longest = "array_max(transform(split(pattern, '[%_]'), piece -> (octet_length(piece) AS size, piece AS text))).text"
     width = f"array_max(filter({ANCHOR_WIDTHS}, width -> width <= octet_length(_piece)))"
-    pieces = asked.select("pattern").distinct().withColumn("_piece", F.expr(longest))
+    pieces = asked.select("pattern").distinct().withColumns({"_regex": _regex("pattern"), "_piece": F.expr(longest)})
     anchor = F.expr("xxhash64(substring(binary(_piece), -_width, _width))")
     return materialize(pieces.withColumn("_width", F.expr(width)).withColumn("_anchor", anchor))
 
@@ -115,7 +129,7 @@ def _matches(rows: DataFrame, column: str, key: str, patterns: DataFrame) -> Dat
     # A row meets a pattern once per occurrence of the anchor. Keeping only the one that ends the first occurrence of
     # the whole piece avoids a shuffle to drop repeats.
     is_first = F.expr("(_end, _size) = (octet_length(substring_index(_text, _piece, 1) || _piece), _width)")
-    matched = F.expr("pattern = _piece") | _contains("_text", "pattern")
+    matched = F.expr("pattern = _piece OR _text RLIKE _regex")
     return candidates.where(is_first & matched).select(*rows.columns, "pattern")
 
 

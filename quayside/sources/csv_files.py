@@ -69,8 +69,8 @@ def read_records(texts: DataFrame, fields: Sequence[Field], *, defaults: bool =
     ``header`` and ``cells`` hold the whole record, unknown columns included. With ``defaults``, a column that a file
     omits takes its field's default; a value that is merely missing never does.
     """
-    missing = ", ".join(f"'{text}', '\"{text}\"'" for text in MISSING_TEXTS)
-    values = f"transform(cells, cell -> if(cell IN ({missing}), NULL, {_UNQUOTED_CELL}))"
+    unquoted = f"transform(cells, cell -> {_UNQUOTED_CELL})"
+    values = f"transform({unquoted}, text -> if(text IN {MISSING_TEXTS}, NULL, text))"
     parsed = (
         _lines(texts, fields)
         .withColumn("cells", once(_raw_fields(F.col("line"))))

@@ -1,5 +1,6 @@
 """CSV reading and loading, compared with a character-by-character reader and row-by-row checks."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -12,7 +13,7 @@ from quayside.sources import csv_files
 from quayside.sources.csv_files import read_large_csv, read_records
 from quayside.sources.store import Store
 from tests.odd_tables import BOM, FIELDS
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, write_tables
 
 NAMES = ["PassengerId", *FIELDS]
 COLUMNS = dict(zip(NAMES, PASSENGERS.columns))
@@ -121,6 +122,14 @@ def test_raw_records(spark, data_dir):
     assert_same_rows(manifests.read_csv_records(spark, data_dir), expected)
 
 
+def test_random_texts_are_read_as_the_slow_reader_does(spark, tmp_path):
+    rng = random.Random(5)
+    marks = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "N", "A", " ", "𠮟", "\\", "\0"]
+    bodies = ["".join(rng.choices(marks, k=rng.randrange(14))) for _ in range(4000)]
+    files = [{"file_id": n, "kind": "upload", "csv_text": f"Name,Sex,Cabin\n{body}"} for n, body in enumerate(bodies)]
+    test_raw_records(spark, write_tables(tmp_path, {"csv_files": files}))
+
+
 def test_only_large_files_are_shuffled_when_there_are_enough_to_keep_all_cores_busy(spark, odd_dir, monkeypatch):
     expected = rows_of(manifests.read_csv_records(spark, odd_dir))
     monkeypatch.setattr(csv_files, "leaves_cores_idle", lambda _: False)

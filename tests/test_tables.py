@@ -9,10 +9,11 @@ from pyspark.sql.types import ArrayType
 from quayside.functions.strict_json import parse_json, text_record
 from quayside.operators import changes, paging
 from quayside.operators.search import search
-from quayside.plans import passengers
+from quayside.plans import passengers, passengers_sql
 from quayside.runtime import materialize
 from quayside.schema import Field, TableSpec
-from tests.support import assert_same_rows, plan_of, read_rows, rows_of
+from tests.odd_tables import text_of
+from tests.support import assert_same_rows, plan_of, read_rows, rows_of, run_sql, write_tables
 
 COUNTERS = TableSpec(Field("id", "Id", "bigint"), (Field("size", "Size", "int", required=True, minimum=0),))
 
@@ -27,6 +28,19 @@ def test_single_search(spark, term, expected):
     assert {row.name for row in found.collect()} == (expected or set(names))
 
 
+def test_random_terms_find_what_like_does(spark, tmp_path):
+    rng, marks = random.Random(2), ["a", "A", "b", "ab", "é", "𠮟", "%", "_", ".", "\\", "(", "$", "\n"]
+    people = [{"passenger_id": key, "name": text_of(rng, marks, 25)} for key in range(150)]
+    requests = [{"seq": seq, "op": "list", "term": text_of(rng, marks, 6)} for seq in range(600)]
+    data_dir = write_tables(tmp_path, {"passengers": people, "api_requests": requests})
+    assert_same_rows(passengers.search_page_counts(spark, data_dir), run_sql(passengers_sql.SEARCH_COUNTS, data_dir))
+
+
+def test_many_wildcards_do_not_stall_a_search(spark):
+    names = spark.createDataFrame([("a" * 100,), ("a" * 99 + "b",)], "name string")
+    assert search(names, "name", "a%" * 30 + "b").count() == 1
+
+
 @pytest.mark.parametrize(
     ("size", "page", "clamp", "served", "places"),
     [
