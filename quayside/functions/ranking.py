@@ -87,7 +87,8 @@ class Ranking:
         peaks = np.sort(np.maximum.reduceat(merit, stretches, axis=1), axis=1)
         threshold = peaks[:, -min(self.depth, len(stretches))]
         slack = 1e-12 * magnitude + (0 if self.decimals is None else 2 * 10.0**-self.decimals)
-        return np.nonzero(merit >= np.where(magnitude == 0, 0, threshold - slack)[:, None])
+        contenders = merit >= np.where(magnitude == 0, 0, threshold - slack)[:, None]
+        return np.divmod(np.flatnonzero(contenders), merit.shape[1])
 
     def _score(self, queries: Block, entries: Block, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
         """Score pairs element by element. Unlike a matrix product, this gives equal vectors equal scores anywhere."""

@@ -125,12 +125,11 @@ class _Fit:
 def _fit(rows: DataFrame, task: Task, preparations: Sequence[Preparation], grid: list[Params]) -> list[list[_Fit]]:
     """Converged fits by setting and held-out fold."""
     # Folds mostly agree on how to prepare a feature, so each distinct expression is computed and cached just once.
-    numbers = [{str(number): number for number in preparation.numbers()} for preparation in preparations]
-    distinct = {text: number.cast("double") for own in numbers for text, number in own.items()}
+    numbers = [[(str(number), number) for number in preparation.numbers()] for preparation in preparations]
+    distinct = {text: number.cast("double") for own in numbers for text, number in own}
     names = {text: f"x{place}" for place, text in enumerate(distinct)}
-    design = spread(rows, task.key).select("fold", task.label, *distinct.values()).toDF(
-        "fold", "label", *names.values()
-    )
+    prepared = spread(rows, task.key).select("fold", task.label, *distinct.values())
+    design = prepared.toDF("fold", "label", *names.values())
     with cached(design):
         sizes = design.groupBy("fold", "label").count().collect()
 
@@ -139,7 +138,7 @@ def _fit(rows: DataFrame, task: Task, preparations: Sequence[Preparation], grid:
             if not classes.all():
                 raise ValueError("Logistic regression needs training rows of both classes.")
             weights = classes.sum() / (2 * classes) if params["class_weight"] == "balanced" else np.ones(2)
-            columns = tuple(names[text] for text in numbers[fold])
+            columns = tuple(names[text] for text, _ in numbers[fold])
             return _Fit(fold, columns, params["c"] * weights, np.zeros(len(columns) + 1))
 
         fits = [[start(params, fold) for fold in range(len(preparations))] for params in grid]

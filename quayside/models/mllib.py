@@ -57,7 +57,7 @@ class MLlibModel:
         return votes.withColumn(name, F.col(name) / sum(self.weights)).drop("_features")
 
     def save(self, run: Commit) -> dict[str, Any]:
-        saves = [partial(each.save, run.folder(f"classifier-{place}")) for place, each in enumerate(self.classifiers)]
+        saves = [partial(each.save, _folder(run, place)) for place, each in enumerate(self.classifiers)]
         concurrently(run.spark, saves)
         kind = type(self.classifiers[0])
         return {"class": f"{kind.__module__}:{kind.__name__}", "weights": self.weights, "binned": self.binned}
@@ -65,7 +65,7 @@ class MLlibModel:
     @classmethod
     def load(cls, run: Commit, preparation: Preparation, saved: dict[str, Any]) -> MLlibModel:
         load = resolve_name(saved["class"]).load
-        loads = [partial(load, run.folder(f"classifier-{place}")) for place in range(len(saved["weights"]))]
+        loads = [partial(load, _folder(run, place)) for place in range(len(saved["weights"]))]
         return cls(preparation, concurrently(run.spark, loads), saved["weights"], saved["binned"])
 
 
@@ -130,6 +130,10 @@ class MLlibLearner:
         return MLlibModel(preparation, classifiers, [weight for _, weight in members], self.binned)
 
 
+def _folder(run: Commit, place: int) -> str:
+    return run.folder(f"model/classifier-{place}")
+
+
 def _arranged(examples: DataFrame) -> DataFrame:
     """Lay examples out by their contents alone. MLlib's sampling follows the layout, so this makes fits repeatable.
 

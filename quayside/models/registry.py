@@ -16,6 +16,7 @@ from quayside.operators.features import Preparation
 from quayside.runtime import small_table
 from quayside.sources.store import Commit, Store
 
+MODEL_FILE = "model/model.json"
 MODEL_KINDS = {model.kind: model for model in (LogisticModel, MLlibModel)}
 RUN_SCHEMA = "run_id int, status string, started_at timestamp, finished_at timestamp, error string"
 
@@ -51,7 +52,7 @@ class Registry:
 
     def save_model(self, run: Commit, model: Model) -> None:
         saved = {"kind": model.kind, "preparation": model.preparation.to_dict(), "model": model.save(run)}
-        self.store.files.create_json(run.folder("model.json"), saved)
+        self.store.files.create_json(run.folder(MODEL_FILE), saved)
 
     def has_model(self) -> bool:
         return self._latest_good_run() is not None
@@ -61,7 +62,7 @@ class Registry:
         run = self._latest_good_run()
         if run is None:
             raise NoModelError(f"No model has been saved to {self.store.path}; train one first.")
-        saved = self.store.files.read_json(run.folder("model.json"))
+        saved = self.store.files.read_json(run.folder(MODEL_FILE))
         model = MODEL_KINDS[saved["kind"]].load(run, Preparation.from_dict(saved["preparation"]), saved["model"])
         return SavedRun(run.number, model, run.read("report"))
 
@@ -78,7 +79,7 @@ class Registry:
 
     def _latest_good_run(self) -> Commit | None:
         def is_whole(run: Commit) -> bool:
-            return all(self.store.files.exists(run.folder(part)) for part in ("model.json", "report"))
+            return all(self.store.files.exists(run.folder(part)) for part in (MODEL_FILE, "report"))
 
         return next(filter(is_whole, self.store.commits()), None)
 

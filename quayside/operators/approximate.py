@@ -25,6 +25,7 @@ from quayside.runtime import concurrently, materialize, spread
 
 CALIBRATION_QUERIES = 1000
 TRAINING_ROWS_PER_CELL = 64
+MIN_TILE_ROWS = 1024
 
 
 def approx_nearest(
@@ -52,8 +53,11 @@ def approx_nearest(
     probing = materialize(spread(queries, "id").withColumn("cells", _closest_cells(centres, probes)))
     probing = probing.select("id", "vector", F.explode("cells").alias("cell"))
 
+    # An ordinary cell is one tile. A crowded or much-probed one is cut into several.
+    tile_rows = min(block_rows, max(MIN_TILE_ROWS, 4 * entry_count // cell_count))
+
     def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(name))
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
     # One row per cell, and there are at most block_rows cells.
     layout = F.broadcast(blocks(probing, "query_blocks").join(blocks(filed, "entry_blocks"), "cell"))

@@ -4,6 +4,7 @@
 - ``spark.quayside.chat.keyVariable``: the environment variable that holds its API key on the executors, if any.
 - ``spark.quayside.speech.url``: a URL that returns MP3 audio, with ``{lang}`` and ``{text}`` in it.
 - ``spark.quayside.encoder.folder`` and ``.dimension``: a pretrained sentence encoder, and the length of its vectors.
+- ``spark.quayside.encoder.url``, ``.model`` and ``.keyVariable``: an embeddings endpoint to use instead of a folder.
 
 A job whose service is not set makes a dry run: it builds, sends and stores everything as usual, but a local stand-in
 answers, and every result row names that stand-in.
@@ -18,9 +19,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import SparkSession
 
-from quayside.functions.encoders import BigramEncoder, Encoder, OnnxEncoder
+from quayside.functions.encoders import BigramEncoder, Encode, Encoder, OnnxEncoder
 from quayside.sources.files import Folder
 from quayside.sources.http import HttpClient, Response
 
@@ -51,9 +53,7 @@ class ChatModel:
     post: Callable[..., Response] = HttpClient()
 
     def connect(self) -> Callable[[str], str]:
-        headers = {"Content-Type": "application/json"}
-        if self.key_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
+        headers = _json_headers(self.key_variable)
 
         def complete(request: str) -> str:
             response = self.post(self.url, json.dumps({"model": self.name, **json.loads(request)}).encode(), headers)
@@ -62,6 +62,27 @@ class ChatModel:
         return complete
 
 
+@dataclass(frozen=True)
+class RemoteEncoder:
+    """A sentence encoder behind the embeddings endpoint of the same protocol. Each batch of texts is one call."""
+
+    url: str
+    name: str
+    dimension: int
+    key_variable: str | None = None
+    post: Callable[..., Response] = HttpClient()
+
+    def load(self) -> Encode:
+        headers = _json_headers(self.key_variable)
+
+        def encode(texts: list[str]) -> np.ndarray:
+            response = self.post(self.url, json.dumps({"model": self.name, "input": texts}).encode(), headers)
+            items = sorted(json.loads(response.content())["data"], key=lambda item: item["index"])
+            return np.array([item["embedding"] for item in items])
+
+        return encode
+
+
 @dataclass(frozen=True)
 class DryRunChatModel:
     """Answers each request with a note of its size, to rehearse a job before paying for a model."""
@@ -113,11 +134,21 @@ def configured_speech_service(spark: SparkSession, folder: str) -> Service:
 
 def configured_encoder(spark: SparkSession) -> Encoder:
     """A dry run embeds with bigram counts, which do not recognize paraphrases."""
-    if folder := _service_setting(spark, "spark.quayside.encoder.folder"):
-        return OnnxEncoder(folder, int(spark.conf.get("spark.quayside.encoder.dimension")))
+    prefix = "spark.quayside.encoder"
+    if url := spark.conf.get(f"{prefix}.url", None):
+        model, key_variable = spark.conf.get(f"{prefix}.model"), spark.conf.get(f"{prefix}.keyVariable", None)
+        return RemoteEncoder(url, model, int(spark.conf.get(f"{prefix}.dimension")), key_variable)
+    if folder := _service_setting(spark, f"{prefix}.folder"):
+        return OnnxEncoder(folder, int(spark.conf.get(f"{prefix}.dimension")))
     return BigramEncoder(name=DRY_RUN)
 
 
+def _json_headers(key_variable: str | None) -> dict[str, str]:
+    """The key is read on the executor, so that it never appears in a plan, a setting or a log."""
+    authorization = {"Authorization": f"Bearer {os.environ[key_variable]}"} if key_variable else {}
+    return {"Content-Type": "application/json", **authorization}
+
+
 def _service_setting(spark: SparkSession, name: str) -> str | None:
     value = spark.conf.get(name, None)
     if not value:

@@ -6,9 +6,17 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quayside.operators.conversations import REQUEST, TURN, assemble_replies, replay_history, summarize_requests
+from quayside.operators.conversations import (
+    REQUEST,
+    RUN_LENGTH,
+    TURN,
+    assemble_replies,
+    replay_history,
+    summarize_requests,
+)
 from quayside.operators.joins import in_key_range, lookup_join
 from quayside.runtime import materialize
 from quayside.sources.store import Commit, Store, Upsert
@@ -23,7 +31,7 @@ def stream_replies(events: DataFrame, store: Store) -> DataFrame:
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         _settle(batch, assemble_replies, "replies", store, commit)
 
-    run_stream(events.where(_IS_CHUNK).drop("sent_at"), store, write_batch, distinct=True)
+    run_stream(events.where(_IS_CHUNK), store, write_batch, _bundle)
     return store.read("replies")
 
 
@@ -48,7 +56,7 @@ def stream_history(turns: DataFrame, events: DataFrame, store: Store) -> DataFra
         saved = lookup_join(turns, touched, ["conv_id"], salt_by="turn", how="left_semi")
         commit.write_all(turns=Upsert(replay_history(saved, requests), keys=touched))
 
-    run_stream(events.drop("sent_at"), store, write_batch, distinct=True)
+    run_stream(events, store, write_batch, _bundle)
     return store.read("turns")
 
 
@@ -87,24 +95,25 @@ def completed_replies(events: DataFrame, max_delay: str) -> DataFrame:
     )
 
 
+def _bundle(events: DataFrame) -> DataFrame:
+    """A request's distinct ``events`` in bundles of bounded size, so that joins see few rows and no hot key."""
+    bundles = events.groupBy(*REQUEST, F.expr(f"seq div {RUN_LENGTH} AS bundle"))
+    return bundles.agg(F.collect_set(F.struct("seq", "kind", "text", "done")).alias("events"))
+
+
 def _settle(
-    batch: DataFrame, finished: Callable[[DataFrame], DataFrame], name: str, store: Store, commit: Commit
+    bundles: DataFrame, finished: Callable[[DataFrame], DataFrame], name: str, store: Store, commit: Commit
 ) -> DataFrame:
-    """Append to the table ``name``, and return, the requests that are ``finished`` now that ``batch`` has arrived.
+    """Append to the table ``name``, and return, the requests that are ``finished`` now that ``bundles`` have arrived.
 
     The events of all other requests wait in the table ``pending``. An event may be any number of days late, so what has
     to be remembered grows for ever; in tables, that costs storage and not executor memory.
     """
-
-    def narrowed(events: DataFrame, how: str, requests: DataFrame) -> DataFrame:
-        return lookup_join(events, requests.select(*REQUEST), REQUEST, salt_by="seq", how=how)
-
-    known = fresh = batch
+    known = fresh = bundles
     if (settled := store.find(name)) is not None:
-        nearby = in_key_range(batch, "request_id")
-        fresh = narrowed(batch, "left_anti", settled.where(nearby))
-        waiting = narrowed(store.read("pending").where(nearby), "left_semi", fresh.dropDuplicates(REQUEST))
-        known = fresh.unionByName(waiting)
-    newly_settled = commit.write(name, finished(known))
-    commit.write("pending", narrowed(fresh, "left_anti", newly_settled))
+        nearby = in_key_range(bundles, "request_id")
+        fresh = bundles.join(settled.where(nearby), REQUEST, "left_anti")
+        known = fresh.unionByName(store.read("pending").where(nearby).join(fresh, REQUEST, "left_semi"))
+    newly_settled = commit.write(name, finished(known.select(*REQUEST, F.inline("events"))))
+    commit.write("pending", fresh.join(newly_settled, REQUEST, "left_anti"))
     return newly_settled

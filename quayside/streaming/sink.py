@@ -11,9 +11,12 @@ from quayside.sources.store import Commit, Store
 
 
 def run_stream(
-    stream: DataFrame, store: Store, write_batch: Callable[[Commit, DataFrame], None], distinct: bool = False
+    stream: DataFrame,
+    store: Store,
+    write_batch: Callable[[Commit, DataFrame], None],
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Pass each micro-batch, or its ``distinct`` rows, to ``write_batch`` within a commit that appends to the store.
+    """Pass each micro-batch, after ``condense`` if given, to ``write_batch`` within a commit that appends to the store.
 
     Each commit records its batch number, so a batch that Spark repeats after a stop is recognized and skipped. The
     stream ends when it has used up its input, unless the setting ``spark.quayside.stream.interval`` (such as
@@ -22,7 +25,7 @@ def run_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Even a repeated batch is computed, because that is what brings the stream's own state up to date.
-        rows = materialize(batch.distinct() if distinct else batch, store.spark)
+        rows = materialize(condense(batch) if condense else batch, store.spark)
         latest = store.latest()
         if latest is None or latest.notes.get("batch_id", -1) < batch_id:
             with store.commit(append=True, batch_id=batch_id) as commit:

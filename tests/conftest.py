@@ -11,12 +11,13 @@ from tests.support import AS_IF_LARGE, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    sizing = {
+    values = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", sizing)
+    session = build_session("local[*]", values)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

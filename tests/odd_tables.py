@@ -11,21 +11,8 @@ NAN, INF = float("nan"), float("inf")
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 FIELDS = ["Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]
-NAME_PARTS = [
-    "Abab",
-    "aB",
-    "Émile",
-    "émile",
-    ", Mr. ",
-    ", Mrs. Annabella Long",
-    "50%",
-    "a_b",
-    "\\",
-    '"Jo"',
-    "𠮟",
-    " ",
-    "\n",
-]
+NAME_PARTS = ["Abab", "aB", "Émile", "émile", ", Mr. ", ", Mrs. Annabella Long", "50%", "a_b", "\\", '"Jo"']
+NAME_PARTS += ["𠮟", " ", "\n"]
 
 
 def build(seed=7):
@@ -67,26 +54,8 @@ def person(rng):
 
 
 def spoiled_person(rng):
-    wrong = [
-        "",
-        None,
-        "NA",
-        "1.0",
-        "1.5",
-        "-1",
-        " 1",
-        "1 ",
-        "1\n",
-        "1e1",
-        "+1",
-        ".5",
-        "1.",
-        "NaN",
-        "１",
-        "007",
-        "120.01",
-    ]
-    wrong += ["2147483648", "Male", "c", "x" * 31, "𠮟" * 100, "y" * 101, True, 2.5]
+    wrong = ["", None, "NA", "1.0", "1.5", "-1", " 1", "1 ", "1\n", "1e1", "+1", ".5", "1.", "NaN", "１", "007"]
+    wrong += ["120.01", "2147483648", "Male", "c", "x" * 31, "𠮟" * 100, "y" * 101, True, 2.5]
     return person(rng) | {name: rng.choice(wrong) for name in rng.sample(FIELDS, rng.choice([0, 0, 0, 1, 1, 3]))}
 
 
@@ -136,27 +105,8 @@ def csv_files(rng):
 
 
 def api_requests(rng):
-    terms = [
-        None,
-        "",
-        "%",
-        "_",
-        "__%_",
-        "a_B",
-        "É",
-        "é",
-        "\\",
-        "\\%",
-        "ab%AB",
-        "b%%a",
-        "𠮟_",
-        " ",
-        "\n",
-        "N_\n",
-        "zz",
-        "0%a",
-    ]
-    terms += [", MRS. ANNABELLA LONG", "s. annabella l_ng%É", "ABABabab", "'", "."]
+    terms = [None, "", "%", "_", "__%_", "a_B", "É", "é", "\\", "\\%", "ab%AB", "b%%a", "𠮟_", " ", "\n"]
+    terms += ["N_\n", "zz", "0%a", ", MRS. ANNABELLA LONG", "s. annabella l_ng%É", "ABABabab", "'", "."]
 
     def request(seq):
         values = spoiled_person(rng)
@@ -249,17 +199,8 @@ def chat_turns(rng):
 
 
 def chat_events(rng):
-    prompts = [
-        "ask",
-        " ask\n",
-        f"{WIDE_SPACE}問 題\N{NO-BREAK SPACE}",
-        "\N{ZERO WIDTH SPACE}",
-        "ask",
-        "ask",
-        " \t",
-        "",
-        None,
-    ]
+    prompts = ["ask", " ask\n", f"{WIDE_SPACE}問 題\N{NO-BREAK SPACE}", "\N{ZERO WIDTH SPACE}", "ask", "ask"]
+    prompts += [" \t", "", None]
     rows = []
     for request_id in rng.sample(range(-50, 900), 260):
         base = {"conv_id": rng.choice([1, rng.randrange(2, 25), rng.randrange(2, 25)]), "request_id": request_id}
@@ -310,24 +251,8 @@ def feed_responses(rng):
 
 
 def books(rng):
-    parts = [
-        "aA",
-        "a",
-        "İi",
-        "ΑΣ ",
-        "σ",
-        "É",
-        "e\N{COMBINING ACUTE ACCENT}",
-        "🍵",
-        "<b>",
-        "&",
-        "12",
-        "3.5",
-        "#",
-        "(x)",
-        " *~/+%2F",
-    ]
-    parts += [",", ".", "，", "。", WIDE_SPACE, "\r\n", ",refrain,", BOM]
+    parts = ["aA", "a", "İi", "ΑΣ ", "σ", "É", "e\N{COMBINING ACUTE ACCENT}", "🍵", "<b>", "&", "12", "3.5"]
+    parts += ["#", "(x)", " *~/+%2F", ",", ".", "，", "。", WIDE_SPACE, "\r\n", ",refrain,", BOM]
     texts = [
         None,
         "",

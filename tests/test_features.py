@@ -12,13 +12,8 @@ from tests.support import assert_same_rows, read_rows, rows_of
 
 
 @pytest.mark.parametrize(
-    ("sizes", "quotas"), [
-        ([549, 342], [110, 69]),
-        ([1, 1], [1, 0]),
-        ([1, 2], [0, 1]),
-        ([15], [3]),
-        ([7, 7, 7], [2, 2, 1]),
-    ]
+    ("sizes", "quotas"),
+    [([549, 342], [110, 69]), ([1, 1], [1, 0]), ([1, 2], [0, 1]), ([15], [3]), ([7, 7, 7], [2, 2, 1])],
 )
 def test_holdout_quotas(sizes, quotas):
     assert splits.holdout_quotas(dict(enumerate(sizes)), 20) == dict(enumerate(quotas))

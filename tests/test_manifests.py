@@ -95,9 +95,8 @@ def judge(record):
         return None, [{"field": "*", "raw_value": None, "reason": "malformed"}]
     texts = {name: record.get(name, "0" if name in ("SibSp", "Parch", "Fare") else None) for name in NAMES}
     faults = [{"field": name, "raw_value": text, "reason": fault(name, text)} for name, text in texts.items()]
-    return {COLUMNS[name]: typed(name, text) for name, text in texts.items()}, [
-        each for each in faults if each["reason"]
-    ]
+    values = {COLUMNS[name]: typed(name, text) for name, text in texts.items()}
+    return values, [each for each in faults if each["reason"]]
 
 
 def numbered(data_dir, *kinds):

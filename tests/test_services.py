@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,8 +18,8 @@ from quayside.operators.model_requests import TextSettings, VisionSettings
 from quayside.operators.service_calls import call_service
 from quayside.plans import books_sql, chats_sql, generation, generation_sql, questions_sql
 from quayside.sources.files import FILE_SCHEMA
-from quayside.sources.http import HttpClient
-from quayside.sources.services import DRY_RUN, ChatModel, configured_chat_model
+from quayside.sources.http import HttpClient, Response
+from quayside.sources.services import DRY_RUN, ChatModel, configured_chat_model, configured_encoder
 from tests.support import assert_same_rows, run_sql, settings, write_tables
 
 
@@ -83,6 +84,17 @@ def test_settings_choose_the_chat_model(spark):
         assert configured_chat_model(spark) == ChatModel("https://chat.example/v1", "small")
 
 
+def test_the_remote_encoder_puts_vectors_in_the_order_of_its_texts(spark):
+    def post(url, data, headers):
+        items = [{"index": at, "embedding": [len(text), 0]} for at, text in enumerate(json.loads(data)["input"])]
+        return Response(200, json.dumps({"data": items[::-1]}).encode())
+
+    values = {"url": "https://embed.example/v1", "model": "small", "dimension": "2"}
+    with settings(spark, {f"spark.quayside.encoder.{name}": value for name, value in values.items()}):
+        encoder = replace(configured_encoder(spark), post=post)
+    assert encoder.load()(["a", "abc"]).tolist() == [[1, 0], [3, 0]]
+
+
 def test_request_bodies(spark):
     def body(requests, column):
         return json.loads(requests.select(column).first()[0])
