@@ -37,10 +37,9 @@ def find_spans(text: Column | str, rules: Sequence[Rule] | Column) -> Column:
         pairs = zip(texts.to_pylist(), rule_lists)
         return pa.array([_spans_of(each, _finders(own.as_py())) for each, own in pairs], arrow_type)
 
-    def by_shared_rules(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def by_shared_rules(texts: pa.Array) -> pa.Array:
         finders = _finders(rules)
-        for texts in batches:
-            yield pa.array([_spans_of(each, finders) for each in texts.to_pylist()], arrow_type)
+        return pa.array([_spans_of(each, finders) for each in texts.to_pylist()], arrow_type)
 
     if isinstance(rules, Column):
         return F.arrow_udf(by_own_rules, kind)(text, rules)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.ranking import HIT_SCHEMA, Block, Ranking
 from quayside.functions.vectors import cosine
 from quayside.operators.joins import lookup_join
-from quayside.runtime import spread
+from quayside.runtime import fits_broadcast, materialize, spread
 
 # The most numbers in a block of vectors, whether it is broadcast or one side of a tile: 32 MB of doubles.
 BLOCK_NUMBERS = 1 << 22
@@ -81,6 +81,8 @@ def merge_hits(hits: DataFrame, ranking: Ranking) -> DataFrame:
 def attach_entries(hits: DataFrame, corpus: DataFrame, id_column: str) -> DataFrame:
     """Add the ``corpus`` columns to each hit. Fetching them only now keeps long texts out of the search."""
     named = hits.withColumnRenamed("entry_id", id_column)
+    if not fits_broadcast(corpus):
+        named = materialize(named)
     joined = lookup_join(named, corpus, [id_column], salt_by="query_id", how="inner")
     return joined.select(*named.columns, *[name for name in corpus.columns if name != id_column])
 

@@ -28,11 +28,11 @@ def split_usable(df: DataFrame, id_column: str, dimension: int) -> tuple[DataFra
     return df.where(F.isnull(problem)), df.select(id_column, problem.alias("problem")).where("problem IS NOT NULL")
 
 
-def answer(queries: DataFrame, entries: DataFrame, columns: Sequence[str], ranking: Ranking = Ranking()) -> DataFrame:
-    """Each ``query_id``'s exact best ``entries`` by ``embedding``, with their ``doc_id`` and ``columns``."""
+def answer(queries: DataFrame, entries: DataFrame, corpus: DataFrame, ranking: Ranking) -> DataFrame:
+    """Each ``query_id``'s exact best ``entries`` by ``embedding``, with the ``corpus`` row of their ``doc_id``."""
     query_vectors = vector_table(queries, "query_id", "embedding")
     hits = nearest(query_vectors, vector_table(entries, "doc_id", "embedding"), ranking)
-    return attach_entries(materialize(hits), entries.select("doc_id", *columns), "doc_id")
+    return attach_entries(hits, corpus, "doc_id")
 
 
 class VectorIndex:
@@ -90,11 +90,16 @@ class VectorIndex:
             )
         return commit
 
+    def search(self, queries: DataFrame, columns: Sequence[str], ranking: Ranking) -> DataFrame:
+        """:func:`answer` the queries with the given payload ``columns`` of the index."""
+        entries = self.entries()
+        return answer(queries, entries, entries.select("doc_id", *columns), ranking)
+
     def search_texts(self, queries: DataFrame, encoder: Encoder, columns: Sequence[str], ranking: Ranking) -> DataFrame:
-        """Encode the ``text`` of each query and :func:`answer` it. The encoder must fit the index."""
+        """Encode the ``text`` of each query and :meth:`search` for it. The encoder must fit the index."""
         self._check_dimension(encoder.dimension)
         embedded = spread(queries, "query_id").select("query_id", embed("text", encoder).alias("embedding"))
-        return answer(materialize(embedded), self.entries(), columns, ranking)
+        return self.search(materialize(embedded), columns, ranking)
 
     def _check_dimension(self, dimension: int) -> None:
         if self.dimension not in (None, dimension):

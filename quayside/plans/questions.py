@@ -106,7 +106,8 @@ def answer_questions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     entries, bad_entries = _entries(spark, data_dir)
     queries, bad_queries = _queries(spark, data_dir)
     index = entries.withColumn("embedding", unit("embedding"))
-    search = partial(answer, queries, index, ["question", "answer"], Ranking(k))
+    corpus = read_table(spark, data_dir, "qa_entries").select("doc_id", "question", "answer")
+    search = partial(answer, queries, index, corpus, Ranking(k))
     report = partial(Store(spark, out_dir).replace, unusable_entries=bad_entries, unusable_queries=bad_queries)
     answers, _ = concurrently(spark, [search, report])
     return answers
@@ -117,7 +118,7 @@ def approx_answer_questions(spark: SparkSession, data_dir: str, k: int = 3) -> D
     (entries, _), (queries, _) = _entries(spark, data_dir), _queries(spark, data_dir)
     vectors = vector_table(entries, "doc_id", unit("embedding"))
     hits = approx_nearest(vector_table(queries, "query_id", "embedding"), vectors, Ranking(k))
-    return attach_entries(materialize(hits), entries.select("doc_id", "answer"), "doc_id")
+    return attach_entries(hits, read_table(spark, data_dir, "qa_entries").select("doc_id", "answer"), "doc_id")
 
 
 def approx_related_questions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

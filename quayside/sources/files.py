@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.runtime import materialize, small_table
+from quayside.runtime import small_table
 from quayside.sources.filesystem import FileSystem
 
 FILE_SCHEMA = "file_id bigint, file_name string, content binary"
@@ -24,10 +25,9 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         return small_table(spark, [], FILE_SCHEMA)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     # Scans skip files without bytes, so the names come from the listing, which Spark already holds in one place.
-    listing = small_table(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string")
-    name = F.url_decode(F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B")))
-    number = F.row_number().over(Window.orderBy("file_name")).cast("bigint")
-    names = materialize(listing.select(name.alias("file_name")).select(number.alias("file_id"), "file_name"))
+    listing = sorted(unquote(uri.rpartition("/")[2]) for uri in files.inputFiles())
+    numbered = [{"file_id": number, "file_name": name} for number, name in enumerate(listing, start=1)]
+    names = small_table(spark, numbered, "file_id bigint, file_name string")
     contents = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     empty = names.join(contents, "file_name", "left_anti").withColumn("content", F.lit(b""))
     return contents.join(names, "file_name").unionByName(empty).select("file_id", "file_name", "content")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from quayside.functions.ranking import Ranking
 from quayside.functions.vectors import vector_problem
 from quayside.operators.joins import unseen
-from quayside.operators.vector_index import VectorIndex, answer
+from quayside.operators.vector_index import VectorIndex
 from quayside.sources.store import Commit, Store
 from quayside.streaming.sink import run_stream
 
@@ -30,7 +30,7 @@ def stream_answers(
     def write_batch(commit: Commit, batch: DataFrame) -> None:
         fresh = unseen(batch, store.find("queries"), "query_id")
         checked = commit.write("queries", fresh.withColumn("problem", vector_problem("embedding", index.dimension)))
-        commit.write("answers", answer(checked.where("problem IS NULL"), index.entries(), columns, ranking))
+        commit.write("answers", index.search(checked.where("problem IS NULL"), columns, ranking))
 
     run_stream(queries.select("query_id", "embedding"), store, write_batch)
     return store.read("answers")
