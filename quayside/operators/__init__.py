@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators, independent of any particular data set."""
+"""Operators on DataFrames and stores, independent of any particular data set."""

@@ -120,7 +120,7 @@ def leaves_cores_idle(df: DataFrame) -> bool:
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of costly per-row work. Large tables do that by themselves, and are not shuffled."""
-    if not leaves_cores_idle(df):
+    if df.isStreaming or not leaves_cores_idle(df):
         return df
     # On the bare keys, Spark would reuse an earlier shuffle by them, which it may have merged into a single partition.
     return df.repartition(task_slots(df.sparkSession), F.xxhash64(*keys))
