@@ -1,19 +1,6 @@
 """What the jobs of :mod:`quayside.plans.chats` return, in DuckDB SQL."""
 
-
-def trimmed(text: str) -> str:
-    space = r"[\t-\r\x{85}\pZ]+"
-    return f"nullif(regexp_replace({text}, '^{space}|{space}$', '', 'g'), '')"
-
-
-def json_file_records(folder: str) -> str:
-    """``file_id``, ``pos`` and ``record`` of the JSON arrays of objects in a folder of the stored files."""
-    return f"""(
-    SELECT file_id, unnest(range(len(records))) AS pos, unnest(records) AS record
-    FROM (SELECT file_id, TRY(json_extract(decode(content), '$[*]')) AS records FROM stored_files
-          WHERE folder = '{folder}' AND ends_with(file_name, '.json'))
-    WHERE list_bool_and([json_type(each) = 'OBJECT' FOR each IN records]))"""
-
+from quayside.plans.common_sql import json_file_records, trimmed
 
 _REQUESTS = f"""
 chunks AS (SELECT DISTINCT * FROM chat_events WHERE kind = 'chunk' AND seq >= 1),

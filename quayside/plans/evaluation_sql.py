@@ -1,9 +1,11 @@
 """What the jobs of :mod:`quayside.plans.evaluation` return, in DuckDB SQL."""
 
-_CASES = """
+from quayside.plans.common_sql import known
+
+_CASES = f"""
 cases AS (
     SELECT DISTINCT *, (probability > 0.5)::INT AS predicted FROM scored_cases
-    WHERE actual IN (0, 1) AND NOT isnan(probability)
+    WHERE actual IN (0, 1) AND {known("probability")} IS NOT NULL
 ),
 counts AS (
     SELECT run_id, candidate, count(*) AS cases,

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`quayside.plans.features` return, in DuckDB SQL."""
 
-from quayside.plans.passengers_sql import body_field, decimal_number, whole_number
+from quayside.plans.common_sql import body_field, decimal_number, known, whole_number
 
 
 def _mode(column: str, rows: str = "passengers") -> str:
@@ -8,7 +8,7 @@ def _mode(column: str, rows: str = "passengers") -> str:
 
 
 def _median(column: str, rows: str = "passengers") -> str:
-    return f"(SELECT median({column}) FROM {rows} WHERE NOT isnan({column}))"
+    return f"(SELECT median({known(column)}) FROM {rows})"
 
 
 _LEARNED = f"""
@@ -46,9 +46,9 @@ USING (survived, place)"""
 
 MEDIAN_IMPUTED = f"""
 WITH {_LEARNED}
-SELECT passenger_id, coalesce(nullif(age, 'NaN'), age_median) AS age,
-       coalesce(nullif(fare, 'NaN'), fare_median) AS fare,
-       nullif(age, 'NaN') IS NULL AS age_filled, age_median, fare_median
+SELECT passenger_id, coalesce({known("age")}, age_median) AS age,
+       coalesce({known("fare")}, fare_median) AS fare,
+       {known("age")} IS NULL AS age_filled, age_median, fare_median
 FROM passengers, learned"""
 
 ONE_HOT_REQUESTS = f"""
@@ -60,7 +60,7 @@ FROM ({COERCED_REQUESTS}), learned WHERE accepted"""
 FEATURE_MATRIX = f"""
 WITH {_LEARNED}
 SELECT passenger_id, survived,
-       [coalesce(nullif(age, 'NaN'), age_median), coalesce(nullif(fare, 'NaN'), fare_median)]
+       [coalesce({known("age")}, age_median), coalesce({known("fare")}, fare_median)]
        || [(each = sex)::DOUBLE FOR each IN sexes]
        || [(each = coalesce(embarked, embarked_mode))::DOUBLE FOR each IN ports]
        || [pclass, sibsp, parch]::DOUBLE[] AS features

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`quayside.plans.feeds` return, in DuckDB SQL."""
 
-from quayside.plans.passengers_sql import decimal_number, whole_number
+from quayside.plans.common_sql import decimal_number, whole_number
 
 
 def _good_responses(feed: str, path: str) -> str:

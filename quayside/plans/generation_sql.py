@@ -1,6 +1,6 @@
 """What the request-building jobs of :mod:`quayside.plans.generation` return, in DuckDB SQL."""
 
-from quayside.plans.chats_sql import trimmed
+from quayside.plans.common_sql import trimmed
 
 PROMPT_REQUESTS = f"""
 SELECT DISTINCT query_id, {trimmed("text")} AS prompt, 'You are a helpful assistant.' AS system_instruction,

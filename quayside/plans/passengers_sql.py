@@ -1,17 +1,6 @@
 """What the jobs of :mod:`quayside.plans.passengers` return, in DuckDB SQL."""
 
-
-def decimal_number(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\.[0-9]+)?') THEN ({text})::DOUBLE END"
-
-
-def whole_number(text: str, kind: str = "INT") -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '-?[0-9]+(\.0+)?') THEN TRY_CAST({text} AS {kind}) END"
-
-
-def body_field(name: str) -> str:
-    return f"nullif(TRY(body ->> '{name}'), '')"
-
+from quayside.plans.common_sql import body_field, decimal_number, whole_number
 
 _VALUES = "survived, pclass, name, sex, age, sibsp, parch, ticket, fare, cabin, embarked"
 _FIELDS = ["Survived", "Pclass", "Name", "Sex", "Age", "SibSp", "Parch", "Ticket", "Fare", "Cabin", "Embarked"]

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`quayside.plans.questions` return, in DuckDB SQL."""
 
-from quayside.plans.chats_sql import json_file_records
+from quayside.plans.common_sql import json_file_records
 
 
 def _measured(rows: str) -> str:
