@@ -1,4 +1,4 @@
-"""Ways to have a costly expression evaluated once per row, however often its value is used."""
+"""Control over how Spark evaluates a costly or bulky expression. None of this changes a result."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed a single time."""
     return F.get(F.transform(F.array(value), body), 0)
 
@@ -16,3 +16,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """``value`` as a column of its own, which Catalyst will not copy into the filters and projections that use it."""
     return F.explode(F.array(value))
+
+
+def streamed(array: Column | str) -> Column:
+    """``array``, for an explode whose rows are to be passed on one at a time.
+
+    Generated code buffers all the rows of one array, each with a copy of the other columns. Spark generates none for an
+    expression with a lambda.
+    """
+    return let(array, lambda same: same)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import running_sums
-from quayside.functions.binding import let, once
+from quayside.functions.binding import let, once, streamed
 from quayside.functions.spans import locate_phrases
 from quayside.functions.strings import percent_encode
 from quayside.runtime import spread
@@ -43,12 +43,19 @@ def speech_manifest(docs: DataFrame, key: str, lang: str = DEFAULT_LANG) -> Data
 
 
 def playlist(docs: DataFrame, key: str, lang: str = DEFAULT_LANG) -> DataFrame:
-    """Every clause with its speech request and ``mark_starts``: where it occurs in the document, ignoring case."""
+    """Each document's distinct clauses with their speech request and the ``clause_nos`` at which they are read.
+
+    ``mark_starts`` lists where the clause's text occurs anywhere in the document, ignoring case. This is the form to
+    store, because it holds that list once however often a refrain is read.
+    """
     located = F.inline(locate_phrases("text", _clauses())).alias("clause", "clause_nos", "mark_starts")
-    requests = _with_request(spread(docs, key).select(key, located), lang)
-    return requests.select(
-        key, F.explode("clause_nos").alias("clause_no"), "clause", "lang", "encoded", "mark_starts", "file_name"
-    )
+    return _with_request(spread(docs, key).select(key, located), lang)
+
+
+def playlist_tracks(playlist: DataFrame, key: str) -> DataFrame:
+    """A :func:`playlist` with one row per ``clause_no``."""
+    clause_no = F.explode(streamed("clause_nos")).alias("clause_no")
+    return playlist.select(key, clause_no, "clause", "lang", "encoded", "mark_starts", "file_name")
 
 
 def _pieces() -> Column:

@@ -32,7 +32,8 @@ def read_aloud_playlist(
 ) -> DataFrame:
     """Store every book's clauses in order, each with its audio file and the places to highlight while it is read."""
     playlist = clauses.playlist(read_table(spark, data_dir, "books"), KEY, lang)
-    return Store(spark, out_dir).replace(playlist=playlist).read("playlist").drop("file_name")
+    stored = Store(spark, out_dir).replace(playlist=playlist).read("playlist")
+    return clauses.playlist_tracks(stored, KEY).drop("file_name")
 
 
 def literal_spans(spark: SparkSession, data_dir: str) -> DataFrame:

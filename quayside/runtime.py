@@ -32,7 +32,7 @@ SESSION_DEFAULTS = {
 }
 
 # Readers decode thousands of rows at a time, up to a row group. Small row groups keep that safe for very wide rows.
-PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20)}
+PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.max": "200"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.binding import once
+from quayside.functions.binding import once, streamed
 from quayside.runtime import leaves_cores_idle, task_slots
 from quayside.schema import Field
 from quayside.sources.files import read_files
@@ -109,7 +109,8 @@ def _lines(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     places = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1).alias("places")
 
     def lines_of(files: DataFrame) -> DataFrame:
-        return split_files(files).select("file_id", "header", places, F.posexplode("records").alias("place", "line"))
+        lines = F.posexplode(streamed("records")).alias("place", "line")
+        return split_files(files).select("*", places).select("file_id", "header", "places", lines)
 
     if leaves_cores_idle(texts):
         return lines_of(texts).repartition(task_slots(texts.sparkSession), "file_id", "place")

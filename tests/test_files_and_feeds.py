@@ -93,6 +93,20 @@ def test_a_live_paged_feed_reports_what_is_missing(spark, tmp_path, empty_dir, s
     assert store.read("keys_without_count").collect() == [("gone",)]
 
 
+def test_points_replace_only_the_cities_that_answered(spark, empty_dir, store):
+    def refresh(**cities):
+        rows = [
+            (number, city, status, json.dumps([{"name": name, "latitude": 1, "longitude": 2} for name in names]))
+            for number, (city, (status, names)) in enumerate(cities.items())
+        ]
+        responses = spark.createDataFrame(rows, "response_id bigint, feed_key string, http_status int, body string")
+        points = feeds.cafe_map_points(spark, empty_dir, store.path, responses.selectExpr("*", "now() AS fetched_at"))
+        return sorted(row.name for row in points.collect())
+
+    assert refresh(hill=(200, "ab"), port=(200, "c"), vale=(200, "d")) == ["a", "b", "c", "d"]
+    assert refresh(hill=(200, "e"), port=(200, ""), vale=(503, "f")) == ["d", "e"]
+
+
 def test_html_labels_are_escaped(spark):
     cafes = spark.createDataFrame([("<b>&", "x"), (None, "")], "name string, url string")
     assert cafes.select(popup_label(html=True)).collect() == [("&lt;b&gt;&amp;<br>x",), ("",)]

@@ -54,6 +54,19 @@ def test_a_stream_survives_crashes(spark, odd_dir, tmp_path, store, monkeypatch,
     assert [commit.notes["batch_id"] for commit in store.commits() if commit.appends] == [2, 1, 0]
 
 
+def test_a_stream_goes_on_after_compaction(spark, odd_dir, tmp_path, store):
+    tables = odd_tables.build()
+    log, folder = tables.pop("api_requests"), tmp_path / "api_requests.parquet"
+    folder.mkdir()
+    for part in range(2):
+        write_rows(folder / f"{part}.parquet", "api_requests", log[part::2])
+        rows = streams.stream_passenger_changes(spark, write_tables(tmp_path, tables), store.path)
+        store.compact()
+    expected = run_sql(passengers_sql.MERGED_TABLE, odd_dir)
+    assert_same_rows(rows, expected)
+    assert_same_rows(store.read("rows"), expected)
+
+
 def test_replies_do_not_depend_on_the_run_length(spark, odd_dir):
     events = read_table(spark, odd_dir, "chat_events")
     assert_same_rows(summarize_requests(events, run_length=2), summarize_requests(events))
