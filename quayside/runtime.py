@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any, TypeVar
 
@@ -34,6 +35,10 @@ SESSION_DEFAULTS = {
 # Readers decode thousands of rows at a time, up to a row group. Small row groups keep that safe for very wide rows.
 PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.max": "200"}
 
+_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, the choice is left to spark-submit."""
@@ -70,16 +75,56 @@ def _scratch_folder(spark: SparkSession, parent: str) -> str:
     return FileSystem(spark, parent).make_temporary_folder(parent)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _scratch_folder(spark, shared_folder(spark))
+
+
+def _copy_into(folder: str, df: DataFrame, spark: SparkSession) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.options(**PARQUET_OPTIONS).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once, into Parquet in the shared folder, and continue from there (in ``spark``, if given).
 
     The copy survives the loss of executors. Later steps read only the columns they need, and Catalyst sees its true
-    size when it decides whether a join may broadcast it. It lasts until the application ends.
+    size when it decides whether a join may broadcast it. It lasts until the enclosing :func:`scratch` block ends, or
+    else the application.
     """
     spark = spark or df.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    df.write.options(**PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _copy_into(_current_folder(spark), df, spark)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of steps that gives its disk space back: shuffle files after each step, materialized copies at the end.
+
+    It yields a function that materializes a result which is to outlive the block.
+    """
+    outer = _current_folder(spark)
+    with FileSystem(spark, outer).passing_folder(outer) as folder, session_settings(spark, _EARLY_SHUFFLE_CLEANUP):
+        token = _block_folder.set(folder)
+        try:
+            yield lambda result: _copy_into(outer, result, spark)
+        finally:
+            _block_folder.reset(token)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -129,7 +174,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
     """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

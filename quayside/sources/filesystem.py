@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +34,16 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def passing_folder(self, parent: str) -> Iterator[str]:
+        """A folder with a random name inside ``parent``. That new folder alone is removed when the block ends."""
+        folder = f"{parent}/passing-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):
