@@ -53,6 +53,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
+def matrix_rows(matrix: np.ndarray) -> Ragged:
+    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def matrix_of(lists: pa.Array, width: int) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``size`` bytes of ``column``, which bounds the working arrays. Rows are never cut."""
     for batch in batches:

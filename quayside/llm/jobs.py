@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.copied_passages import remove_copied_passages
 from quayside.llm.corpus import read_corpus
+from quayside.llm.decontamination import find_contamination
+from quayside.llm.extraction import extract_main_text
 from quayside.llm.near_duplicates import near_duplicates
+from quayside.llm.quality import score_quality
+from quayside.llm.quality_rules import apply_quality_rules
 from quayside.llm.repeated_bytes import remove_repeated_bytes
+from quayside.llm.segmentation import encode
+from quayside.llm.sharding import hilbert_shards
+from quayside.llm.vocabulary import load_vocabulary
+
+# What a stored document takes besides its text: its id.
+_ID_BYTES = 8
+
+
+def is_held_out() -> Column:
+    """A fixed fifth of all ids, whose labels are never learned from and so can measure the classifier."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +35,53 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus(spark, data_dir, "documents"))
 
 
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document."""
+    scored = score_quality(read_corpus(spark, data_dir, "documents"), training_labels(spark, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Cut the documents into shards of equal counts that can be skipped by language, source or size."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text).cast("long") + _ID_BYTES).alias("size")
+    docs = read_corpus(spark, data_dir, "documents")
+    described = docs.select("doc_id", "lang", "source", size, F.crc32(text).alias("text_crc32"))
+    placed = hilbert_shards(described, ["lang", "source", "size"], shards, ties=["text_crc32", "doc_id"], law="rows")
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index", "lang", "source")
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold every document against length and repetition limits, and against the histograms of its language."""
+    return apply_quality_rules(read_corpus(spark, data_dir, "documents"))
+
+
+def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how many words of each document come from benchmark items, with a digest of those items' ids."""
+    found = find_contamination(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.sort_array(F.col("item_ids").cast("array<string>"))), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def encode_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document into its best SentencePiece segmentations, and check that decoding restores it."""
+    encoded = encode(read_corpus(spark, data_dir, "documents"), load_vocabulary(model_path))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+
+
 def report_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all repeated 200-byte strings, and report per document what went, with a digest of what is left."""
     return remove_repeated_bytes(read_corpus(spark, data_dir, "documents")).select(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.binding import streamed
-from quayside.llm.batches import Ragged, raw_values, small_batches
+from quayside.llm.batches import Ragged, matrix_rows, raw_values, small_batches
 from quayside.llm.components import connected_components
 from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, keyed_texts
 from quayside.llm.minhash import MinHash, merge_labels
@@ -72,7 +72,7 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         for batch in small_batches(batches, "text"):
             sets = minhash.shingle_sets(batch["text"])
             digests = pa.array([xxhash.xxh3_128_digest(sets.row(row)) for row in range(len(batch))], pa.binary())
-            buckets = _matrix_rows(minhash.buckets(minhash.signatures(sets))).to_lists()
+            buckets = matrix_rows(minhash.buckets(minhash.signatures(sets))).to_lists()
             columns = [batch["doc_id"], batch["version"], sets.lengths(), digests, buckets]
             yield pa.record_batch(columns, [*TEXT_KEY, "n_shingles", "digest", "buckets"])
 
@@ -84,7 +84,7 @@ def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = minhash.shingle_sets(batch["text"])
-            signatures = _matrix_rows(minhash.signatures(sets)).to_binary()
+            signatures = matrix_rows(minhash.signatures(sets)).to_binary()
             shingles = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
             columns = [batch["doc_id"], batch["version"], signatures, shingles]
             yield pa.record_batch(columns, [*TEXT_KEY, "signature", "shingles"])
@@ -92,10 +92,6 @@ def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, version int, signature binary, shingles array<long>")
 
 
-def _matrix_rows(matrix: np.ndarray) -> Ragged:
-    return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
-
-
 def _circles(representatives: DataFrame, block_weight: int) -> DataFrame:
     """A row per circle, named by its ``leader``, and member, with the number of ``blocks`` that the circle needs."""
     banded = representatives.select(*TEXT_KEY, "n_shingles", F.explode("buckets").alias("bucket"))
