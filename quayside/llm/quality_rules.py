@@ -1,8 +1,9 @@
 """Quality rules by distribution divergence, wholly in Spark SQL expressions.
 
 Prose in one language has a steady mix of character classes, and of that language's most common words. Each language's
-two reference histograms are learned from all its documents, with equal weight per document. A document fails if either
-of its own histograms is too far from them by Jensen-Shannon distance, which runs from 0 to 1.
+two reference histograms are learned from all its documents, with equal weight per document. For characters that is the
+median share, which junk in the corpus does not shift. A document fails if either of its own histograms is too far from
+the reference by Jensen-Shannon distance, which runs from 0 to 1.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ _CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", _SPACE, r"\p{L}", r"\p{N}", r"
 
 _REPEAT_WORDS = 3
 
-# Shares are summed as whole multiples of this fraction, so that references do not depend on the order of rows.
-_SHARE_UNITS = 1 << 24
+# Shares are counted in whole fractions. That bounds the values behind a median, and makes sums independent of order.
+_CHARACTER_UNITS = 1 << 12
+_WORD_UNITS = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,8 @@ class Rules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.25
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.3
+    max_word_distance: float = 0.2
     noise_allowance: float = 1.5
     common_words: int = 16
     min_reference_documents: int = 10
@@ -91,17 +93,16 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     n_words = F.size("words")
     texts = _with_words(_texts(docs)).where(n_words >= max(rules.min_words, 1))
 
-    def mean_share(count: Column, total: Column) -> Column:
-        return F.sum(F.floor(count / total * _SHARE_UNITS)) / _SHARE_UNITS
+    def median_share(number: int) -> Column:
+        return F.median(F.floor(F.col("character_counts")[number] / F.col("length") * _CHARACTER_UNITS))
 
-    classes = range(len(_CHARACTER_CLASSES) + 1)
-    shares = [mean_share(F.col("character_counts")[each], F.col("length")) / F.count("*") for each in classes]
+    medians = F.array(*map(median_share, range(len(_CHARACTER_CLASSES) + 1)))
     languages = _with_character_counts(texts).withColumn("length", F.length("text")).groupBy("lang")
-    languages = languages.agg(F.count("*").alias("documents"), F.array(*shares).alias("character_shares"))
+    languages = languages.agg(F.count("*").alias("documents"), _normalized(medians).alias("character_shares"))
 
     words = texts.select("lang", n_words.alias("n_words"), F.explode("words").alias("word"))
     words = words.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).groupBy("lang", "word")
-    words = words.agg(mean_share(F.lit(1), F.col("n_words")).alias("share"))
+    words = words.agg((F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS).alias("share"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
     common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
     common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))
@@ -119,11 +120,12 @@ def jensen_shannon(counts: Column | str, shares: Column | str) -> Column:
     def half(own: Column, other: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other)) / 2).otherwise(0.0)
 
-    def divergence(histogram: Column) -> Column:
-        own = let(_total(histogram), lambda total: F.transform(histogram, lambda count: F.try_divide(count, total)))
-        return _total(F.zip_with(own, shares, lambda left, right: half(left, right) + half(right, left)))
+    terms = F.zip_with(_normalized(counts), shares, lambda left, right: half(left, right) + half(right, left))
+    return F.sqrt(F.abs(_total(terms)))
 
-    return F.sqrt(F.abs(let(counts, divergence)))
+
+def _normalized(counts: Column | str) -> Column:
+    return let(counts, lambda each: let(_total(each), lambda total: F.transform(each, lambda n: F.try_divide(n, total))))
 
 
 def _total(numbers: Column | str) -> Column:
