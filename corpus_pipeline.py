@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and the folder with the tables ``labels`` and ``benchmark``.
 All but the last return the columns that they were given, whatever their names. Null texts count as empty ones, texts of
-any length count in full, and an empty table passes through. Rows that share an id are dropped together, and rows without
-an id are never dropped or changed.
+any length count in full, and an empty table passes through. Rows that share an id are dropped together, and rows
+without an id are never dropped or changed.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""What the block classifier sees: shallow text features (Kohlschütter et al., 2010), and a block's place in the page."""
+"""What the classifier sees: shallow text features (Kohlschütter et al., 2010), and a block's place in the page."""
 
 from __future__ import annotations
 

@@ -98,7 +98,8 @@ def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
     fits = (F.col("n_words") >= F.size("window")) & start.between(0, F.col("n_words") - F.size("window"))
     joined = postings.join(materialize(prefixes.where("count > 0")), "shingle").where(fits)
     by_window = joined.groupBy(*TEXT_KEY, "window", "item_ids").agg(F.collect_set(start).alias("starts"))
-    return by_window.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("window", "item_ids", "starts")).alias("candidates"))
+    candidate = F.struct("window", "item_ids", "starts")
+    return by_window.groupBy(*TEXT_KEY).agg(F.collect_list(candidate).alias("candidates"))
 
 
 def _occurrences(candidate: Column) -> Column:

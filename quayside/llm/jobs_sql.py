@@ -10,7 +10,8 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ')
+                FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -37,12 +38,14 @@ items AS (
 ),
 wanted AS (
     SELECT item_id,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+                FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
     FROM items WHERE size > 0
 ),
 phrases AS (
     SELECT doc_id, size, unnest(generate_series(1, len(words) - size + 1)) AS first,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+                FOR i IN generate_series(1, len(words) - size + 1)]) AS phrase
     FROM texts, (SELECT DISTINCT size FROM items WHERE size > 0)
 ),
 hits AS (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place FROM phrases JOIN wanted USING (phrase)),

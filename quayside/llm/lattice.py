@@ -24,7 +24,7 @@ _CODE_POINT_BITS = 21
 
 
 class Lattice:
-    """The pieces of a vocabulary, indexed by their beginnings for the forward pass and their ends for the backward one."""
+    """A vocabulary's pieces, indexed by their beginnings for the forward pass and their ends for the backward one."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary, pieces = vocabulary, vocabulary.pieces

@@ -42,7 +42,8 @@ class MinHash:
 
     def signatures(self, sets: Ragged) -> np.ndarray:
         """Per set, its minimum under each of ``bands * rows`` multiply-add hash functions."""
-        functions = np.random.default_rng(self.seed).integers(1 << 32, size=(self.bands * self.rows, 2), dtype=np.uint32)
+        random = np.random.default_rng(self.seed)
+        functions = random.integers(1 << 32, size=(self.bands * self.rows, 2), dtype=np.uint32)
         keys = (sets.values >> np.uint64(32)).astype(np.uint32)
         filled = np.flatnonzero(sets.lengths())
         starts, hashed = sets.offsets[filled], np.empty_like(keys)

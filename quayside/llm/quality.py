@@ -80,7 +80,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Learn from ``labels`` (``doc_id``, ``quality``), and give each row of ``docs`` a ``score`` and a class ``predicted``.
+    """Learn from ``labels`` (``doc_id``, ``quality``), and give each row of ``docs`` a ``score`` and ``predicted``.
 
     A score depends on the text alone, of any length, so equal texts tie. Null texts are scored as empty ones, and rows
     without an id are scored but not learned from. Labels other than 0 and 1 are ignored, and those of one id averaged.

@@ -89,7 +89,7 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
 
 
 def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``lang``: its ``character_shares``, its ``common_words``, and their ``word_shares`` with the rest's share last."""
+    """Per ``lang``: ``character_shares``, ``common_words``, and their ``word_shares`` with the rest's share last."""
     n_words = F.size("words")
     texts = _with_words(_texts(docs)).where(n_words >= max(rules.min_words, 1))
 
@@ -125,7 +125,10 @@ def jensen_shannon(counts: Column | str, shares: Column | str) -> Column:
 
 
 def _normalized(counts: Column | str) -> Column:
-    return let(counts, lambda each: let(_total(each), lambda total: F.transform(each, lambda n: F.try_divide(n, total))))
+    def shares(known: Column) -> Column:
+        return let(_total(known), lambda total: F.transform(known, lambda count: F.try_divide(count, total)))
+
+    return let(counts, shares)
 
 
 def _total(numbers: Column | str) -> Column:

@@ -25,7 +25,7 @@ _SPANS = "array<struct<start: int, stop: int>>"
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 200, bucket_size: int = 2048) -> DataFrame:
-    """Every maximal repeat with all its occurrences: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
+    """All occurrences of all maximal repeats: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
 
     Offsets and lengths count UTF-8 bytes. The pieces in which a long repeat is found are joined where they have the
     same occurrences. So where a long stretch inside a repeat also occurs elsewhere, that stretch is a group of its own
@@ -69,7 +69,8 @@ def repeated_spans(docs: DataFrame, min_length: int = 200, bucket_size: int = 20
 
     with scratch(docs.sparkSession) as keep:
         spans = merge_spans(scan_buckets(_fragments(docs, min_length, bucket_size), covers), TEXT_KEY)
-        return keep(spans.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+        in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
+        return keep(spans.groupBy(*TEXT_KEY).agg(in_order.alias("spans")))
 
 
 def remove_repeated_bytes(
@@ -77,9 +78,9 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Remove every byte inside a string of ``min_length`` bytes that also starts elsewhere, in any text or its own.
 
-    Per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans``, the ``kept`` bytes, and ``text``, which is those
-    bytes without the remains of characters that a span cut through. Every occurrence goes, the first one too, and a
-    repeated row is an occurrence like any other. Null texts are empty, rows without an id are left alone and match
+    Per row of ``docs``: ``doc_id``, ``n_bytes``, the removed ``spans``, the ``kept`` bytes, and ``text``, which is
+    those bytes without the remains of characters that a span cut through. Every occurrence goes, the first one too, and
+    a repeated row is an occurrence like any other. Null texts are empty, rows without an id are left alone and match
     nothing, and texts of any length count in full. An empty table gives an empty result. Other columns are ignored,
     except that the one named by ``carry`` is passed on as ``carried``. ``bucket_size`` only divides the work.
     """

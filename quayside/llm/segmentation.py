@@ -34,12 +34,12 @@ _ENCODED = (
 def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the best segmentation's ``ids`` and ``score``, and its ``alternatives``.
 
-    The alternatives are the next ``n_best - 1`` in descending score, or as many as exist. Each is stored as its edits of
-    ``ids``, which :func:`nth_best` applies. ``round_trip`` says whether decoding ``ids`` gave the text back. Texts are
-    not normalized, and characters without a piece become bytes, so it holds for every text.
+    The alternatives are the next ``n_best - 1`` in descending score, or as many as exist. Each is stored as its edits
+    of ``ids``, which :func:`nth_best` applies. ``round_trip`` says whether decoding ``ids`` gave the text back. Texts
+    are not normalized, and characters without a piece become bytes, so it holds for every text.
 
-    Null and empty texts have no ids and score 0, invalid UTF-8 is read as U+FFFD, and texts of any length are encoded in
-    full. Ties are broken in the same way for equal texts, whatever their id. Other columns are ignored, and an empty
+    Null and empty texts have no ids and score 0, invalid UTF-8 is read as U+FFFD, and texts of any length are encoded
+    in full. Ties are broken in the same way for equal texts, whatever their id. Other columns are ignored, and an empty
     table gives an empty result.
     """
     if n_best < 1:
@@ -110,7 +110,7 @@ def _segment(lattice: Lattice, texts: pa.Array, n_best: int) -> tuple[pa.Array,
 
 
 def _split_before_spaces(texts: pa.Array) -> tuple[list[str], Ragged]:
-    """The distinct words, each with the spaces before it, and each text as their numbers. A text starts with a space."""
+    """The distinct words, each with the spaces before it, and each text as their numbers, after a leading space."""
     texts = texts.cast(pa.string())
     data = raw_values(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
     is_space = data.values == ord(" ")

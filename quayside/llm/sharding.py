@@ -32,9 +32,10 @@ def hilbert_shards(
 
     Each of ``dimensions``, of any atomic type, is quantised to ``2 ** bits`` levels of about equal row counts, with
     nulls first. Under the law ``rows`` the shards' counts are at most one apart. Under ``bytes`` their sums of the
-    column ``size`` (null: 0) are at most one row from the mean. Rows in one cell are ordered by ``ties``, so a cell with
-    most of the table is cut like any other run. Rows that tie even then take adjacent places in either order. Existing
-    columns with the three added names are replaced, all others are kept, and an empty table gives an empty result.
+    column ``size`` (null: 0) are at most one row from the mean. Rows in one cell are ordered by ``ties``, so a cell
+    with most of the table is cut like any other run. Rows that tie even then take adjacent places in either order.
+    Existing columns with the three added names are replaced, all others are kept, and an empty table gives an empty
+    result.
     """
     if shards < 1 or law not in ("rows", "bytes") or not 1 <= bits <= 12 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs a shard, a known law, at most 12 bits per dimension and 63 in all.")

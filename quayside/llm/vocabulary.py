@@ -76,7 +76,8 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     if np.array_equal(scores, scores.round()):
         weights = 1 / np.arange(1, len(ordinary) + 1)
         scores[ordinary] = np.log(weights / weights.sum())
-    spellings = {each: texts[each].encode() for each in ordinary} | {each: bytes([at]) for at, each in enumerate(byte_ids)}
+    spellings = {each: texts[each].encode() for each in ordinary}
+    spellings |= {each: bytes([value]) for value, each in enumerate(byte_ids)}
     return Vocabulary(
         pieces={texts[each]: each for each in ordinary},
         scores=[round(score * SCORE_UNITS) for score in scores],

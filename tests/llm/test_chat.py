@@ -20,8 +20,9 @@ def test_deltas_edits_regenerations_and_deletions_fold(spark):
     events = [
         *[(1, 1, 0, 0, "message", "user", "Helo"), (1, 7, 0, 0, "edit", None, "Hello")],
         *[(1, 2, 1, 0, "message", "assistant", "Go"), (1, 3, 1, 0, "delta", None, " away")],
-        *[(1, 8, 1, 0, "regenerate", None, None), (1, 10, 1, 0, "delta", None, " 😀"), (1, 9, 1, 0, "delta", None, "Hi")],
-        *[(1, 4, 2, 0, "message", "user", "Oops"), (1, 5, 2, 0, "delete", None, None), (1, 6, 2, 0, "delta", None, "!")],
+        *[(1, 8, 1, 0, "regenerate", None, None), (1, 10, 1, 0, "delta", None, " 😀")],
+        *[(1, 4, 2, 0, "message", "user", "Oops"), (1, 5, 2, 0, "delete", None, None)],
+        *[(1, 6, 2, 0, "delta", None, "!"), (1, 9, 1, 0, "delta", None, "Hi")],
         *[(1, 9, 1, 0, "delta", None, "Hi"), (1, 11, 1, 0, "like", None, "?"), (1, 12, 1, 0, None, None, "?")],
     ]
     row = conversations(spark, events)[1]

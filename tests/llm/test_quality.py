@@ -19,7 +19,8 @@ COMMON = {"en": "the of and to a in".split(), "de": "der die und das zu mit".spl
 def sentences(seed, lang="en", words=200):
     draw = random.Random(seed)
     rare = ("".join(draw.choices("abcdefghijklmnop", k=draw.randint(4, 9))) for _ in range(words))
-    return " ".join(draw.choice(COMMON[lang]) if draw.random() < 0.4 else word + "." * (at % 9 == 0) for at, word in enumerate(rare))
+    with_stops = (word + "." * (at % 9 == 0) for at, word in enumerate(rare))
+    return " ".join(draw.choice(COMMON[lang]) if draw.random() < 0.4 else word for word in with_stops)
 
 
 def junk(seed):
