@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+import json
+import secrets
+from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from quayside.functions.binding import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-# JSON numbers that the parser would respell on their way into a string field, such as 1.50, 1e2 and -0.
-_RESPELLED_NUMBER = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0"
+# A string that no input can hold, because nobody can know it beforehand. It never reaches a result.
+_SEAL = f"~{secrets.token_hex(12)}"
+
+# The next number outside of strings that the parser would respell on its way into a text field, such as 1.50, 1e2 or
+# -0, after everything before it.
+_UP_TO_RESPELLED_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?+\d++(?![.eE]))*+)'
+    r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?!\s*+:)"
+)
 
 
 def text_record(names: Iterable[str]) -> StructType:
@@ -25,20 +34,32 @@ def text_record(names: Iterable[str]) -> StructType:
 def parse_json(text: Column | str, schema: DataType) -> Column:
     """``text`` as a value of ``schema``, or null unless it is one complete JSON document of that shape.
 
-    ``from_json`` alone ignores whatever follows the first value and takes a lone object for an array of one. Parsing
-    the document inside an envelope rules out both. Of a repeated field name, the last counts.
+    The leaves of ``schema`` are strings. Any other value in their place is read as its JSON text, and of a repeated
+    field name the last counts. ``from_json`` alone ignores whatever follows the first value, and takes a lone object
+    for an array of one. So the text is parsed as the middle of an array of three, between two sealed values. Text that
+    breaks out of that array cannot put them back.
     """
-    names = "|".join(re.escape(name) for name in _text_fields(schema))
-    # Quoting keeps a number's text. The field's name is checked last, as few quotes are followed by a number.
-    exact = F.regexp_replace(text, rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")\s*+:\s*+({_RESPELLED_NUMBER})', '":"$1"')
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType()).add("corrupt", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"values":['), exact, F.lit('],"closed":true}')), envelope, _STRICT)
+    seal, path = _sealed(schema)
+    exact = F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, f'$1"{_SEAL}$2{_SEAL}"')
+    enclosed = F.concat(F.lit(f'{{"values":[{json.dumps(seal)},'), exact, F.lit(f",{json.dumps(seal)}]}}"))
+    envelope = StructType().add("values", ArrayType(schema)).add("corrupt", StringType())
+
+    def is_seal(value: Column) -> Column:
+        for step in path:
+            value = F.get(value, step) if step == 0 else value[step]
+        return value == _SEAL
+
+    def parse(source: Column) -> Column:
+        has_numbers = F.octet_length(source) > F.octet_length(text) + len('{"values":[,,]}') + 2 * len(json.dumps(seal))
+
+        def unwrap(outer: Column) -> Column:
+            first, middle, last = (F.get(outer["values"], place) for place in range(3))
+            is_whole = F.isnull(outer["corrupt"]) & (F.size(outer["values"]) == 3) & is_seal(first) & is_seal(last)
+            return F.when(is_whole, F.when(has_numbers, _with_bare_numbers(middle, schema)).otherwise(middle))
 
-    def unwrap(outer: Column) -> Column:
-        values = outer["values"]
-        return F.when(outer["closed"] & F.isnull(outer["corrupt"]) & (F.size(values) == 1), F.get(values, 0))
+        return let(F.from_json(source, envelope, _STRICT), unwrap)
 
-    return let(parsed, unwrap)
+    return let(enclosed, parse)
 
 
 def without_null_elements(array: Column) -> Column:
@@ -46,9 +67,22 @@ def without_null_elements(array: Column) -> Column:
     return let(array, lambda elements: F.when(F.forall(elements, F.isnotnull), elements))
 
 
-def _text_fields(schema: DataType) -> Iterator[str]:
+def _sealed(schema: DataType) -> tuple[Any, list[int | str]]:
+    """A value of ``schema`` with the seal in its first leaf, and the path to that leaf."""
+    if isinstance(schema, ArrayType):
+        inner, path = _sealed(schema.elementType)
+        return [inner], [0, *path]
+    if isinstance(schema, StructType):
+        inner, path = _sealed(schema[0].dataType)
+        return {schema[0].name: inner}, [schema[0].name, *path]
+    return _SEAL, []
+
+
+def _with_bare_numbers(value: Column, schema: DataType) -> Column:
+    """Undo the quoting that carried numbers through the parser."""
     if isinstance(schema, ArrayType):
-        yield from _text_fields(schema.elementType)
-    elif isinstance(schema, StructType):
-        for field in schema.fields:
-            yield from [field.name] if isinstance(field.dataType, StringType) else _text_fields(field.dataType)
+        return F.transform(value, lambda element: _with_bare_numbers(element, schema.elementType))
+    if isinstance(schema, StructType):
+        fields = [_with_bare_numbers(value[field.name], field.dataType).alias(field.name) for field in schema]
+        return F.when(F.isnotnull(value), F.struct(*fields))
+    return F.when(value.contains(_SEAL), F.regexp_replace(value, f'"?{_SEAL}"?', "")).otherwise(value)
