@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from quayside.models.base import Model, score
 from quayside.operators.constraints import describe_violations, validate
 from quayside.runtime import concurrently, materialize
 from quayside.schema import Field
-from quayside.sources.csv_files import absent_columns, as_csv_texts, read_records, split_files
+from quayside.sources.csv_files import absent_columns, as_csv_texts, file_headers, read_records
 from quayside.sources.store import Commit, Store
 
 
@@ -30,7 +31,7 @@ def read_uploads(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return records.withColumn("reason", reason).drop("malformed", "violations")
 
 
-def score_uploads(source: DataFrame | str, fields: Sequence[Field], model: Model, store: Store) -> Commit:
+def score_uploads(source: DataFrame | str, fields: Sequence[Field], model: Model, store: Store, **notes: Any) -> Commit:
     """Score a folder of CSV files or a table of their texts.
 
     Commits ``predictions`` with the typed features, ``records`` with one JSON object per prediction that keeps every
@@ -39,9 +40,9 @@ def score_uploads(source: DataFrame | str, fields: Sequence[Field], model: Model
     texts = as_csv_texts(store.spark, source)
     records = materialize(read_uploads(texts, fields))
     scored = materialize(score(model, records.where("reason IS NULL").drop("reason")))
-    files = split_files(texts).select("file_id", F.array_join(absent_columns(fields), ", ").alias("missing_columns"))
+    files = file_headers(texts).select("file_id", F.array_join(absent_columns(fields), ", ").alias("missing_columns"))
     quarantine = records.where("reason IS NOT NULL").select("file_id", "record_no", "reason")
-    with store.commit() as commit:
+    with store.commit(**notes) as commit:
         concurrently(
             store.spark,
             [
@@ -55,11 +56,16 @@ def score_uploads(source: DataFrame | str, fields: Sequence[Field], model: Model
 
 
 def _json_record(fields: Sequence[Field]) -> Column:
-    """Files differ in their columns, so a record is a map: features and results as numbers, the rest as text."""
-    typed = {name: name for name in ("file_id", "record_no", "predicted", "probability")}
-    typed |= {field.external: field.name for field in fields}
-    names = F.lit(list(typed))
-    others = F.array_except("header", names)
+    """Files differ in their columns, so a record is a map: features and results as numbers, the rest as text.
+
+    An uploaded column with the name of a result, after any number of ``input_``, gets one more ``input_`` in front.
+    """
+    results = "file_id", "record_no", "predicted", "probability"
+    typed = {name: name for name in results} | {field.external: field.name for field in fields}
+    others = F.array_except("header", F.lit([field.external for field in fields]))
+    clashing = rf"\A(input_)*+({'|'.join(results)})\z"
+    titles = F.transform(others, lambda name: F.regexp_replace(name, clashing, "input_$0"))
     texts = F.transform(others, lambda name: F.try_element_at("cells", F.array_position("header", name).cast("int")))
     values = F.array(*[F.col(column).cast("variant") for column in typed.values()])
-    return F.to_json(F.map_from_arrays(F.concat(names, others), F.concat(values, texts.cast("array<variant>"))))
+    names = F.concat(F.lit(list(typed)), titles)
+    return F.to_json(F.map_from_arrays(names, F.concat(values, texts.cast("array<variant>"))))

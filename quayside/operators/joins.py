@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.runtime import fits_broadcast, shuffle_width
 
+# With this many leading bits, 64-bit keys fall into at most some thirty thousand groups.
+_LEADING_BITS = 8
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *, salt_by: Column | str, how: str = "left"
@@ -38,10 +43,18 @@ def unseen(rows: DataFrame, seen: DataFrame | None, key: str) -> DataFrame:
     return distinct if seen is None else distinct.join(seen.where(in_key_range(rows, key)), key, "left_anti")
 
 
-def in_key_range(rows: DataFrame, key: str) -> Column:
-    """Whether a ``key`` lies between the smallest and the largest one of ``rows``.
+def in_key_range(rows: DataFrame, key: str, ranges: int = 16) -> Column:
+    """A condition that holds for every integer ``key`` of ``rows``, as up to ``ranges`` stretches around them.
 
-    The bounds reach a Parquet scan as constants, so a small batch with recent keys skips most of a long history.
+    The bounds reach a Parquet scan as constants, so a small batch skips most of a long history, even if a few of its
+    keys are old. Keys are grouped by their leading bits, and the widest gaps between the groups are left out.
     """
-    [(low, high)] = rows.agg(F.min(key), F.max(key)).collect()
-    return F.col(key).between(F.lit(low), F.lit(high))
+    value = F.col(key)
+    low_bits = F.greatest(F.log2(F.abs(value.cast("double")) + 1).cast("int") - _LEADING_BITS, F.lit(0))
+    groups = rows.where(value.isNotNull()).groupBy(low_bits, F.call_function("shiftright", value, low_bits))
+    bounds = sorted(row[2:] for row in groups.agg(F.min(key), F.max(key)).collect())
+    if not bounds:
+        return F.lit(False)
+    gaps = [(before[1], after[0]) for before, after in pairwise(bounds)]
+    cuts = [bounds[0][0], *sorted(chain(*nlargest(ranges - 1, gaps, key=lambda gap: gap[1] - gap[0]))), bounds[-1][1]]
+    return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in batched(cuts, 2)))

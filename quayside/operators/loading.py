@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import bit_slices, range_slices, rows_before, with_running
 from quayside.runtime import materialize
 from quayside.schema import TableSpec
-from quayside.sources.csv_files import as_csv_texts, read_records, split_files
+from quayside.sources.csv_files import as_csv_texts, file_headers, read_records
 from quayside.sources.store import Commit, Store
 
 PLACE = ["file_id", "record_no"]
@@ -34,30 +36,30 @@ def new_key(table: DataFrame, key: str) -> Column:
     return F.col("earlier") + 1 + (largest or 0)
 
 
-def load_csv(source: DataFrame | str, spec: TableSpec, store: Store) -> Commit:
+def load_csv(source: DataFrame | str, spec: TableSpec, store: Store, **notes: Any) -> Commit:
     """Replace the store's table ``rows`` by the valid records of a folder of CSV files or a table of their texts.
 
     Of records that share a key the first is kept, and records without one are numbered on from the largest key. All
-    others go to the table ``quarantine`` with their reason.
+    others go to the table ``quarantine`` with their reason. ``notes`` are recorded with the commit.
     """
     key = spec.key.name
     records = materialize(check_records(as_csv_texts(store.spark, source), spec))
     valid = records.where("size(violations) = 0").drop("violations")
     keyed, unkeyed = valid.where(F.isnotnull(key)), valid.where(F.isnull(key))
 
-    firsts = keyed.groupBy(key).agg(F.min(F.struct(*PLACE, *spec.value_columns)).alias("first")).select(key, "first.*")
+    first = F.min(F.struct(*PLACE, *spec.value_columns)).alias("first")
+    firsts = materialize(keyed.groupBy(key).agg(first).select(key, "first.*"))
     # Slicing by a fraction for the record number lets one very large file span several slices.
     slices = range_slices(unkeyed, F.expr("file_id + record_no / pow(2, 31)"))
     numbered = with_running(unkeyed, order=F.struct(*PLACE), slices=slices, earlier=rows_before())
     numbered = numbered.withColumn(key, new_key(keyed, key))
 
     invalid = records.where("size(violations) > 0").select(*PLACE, describe_violations().alias("reason"))
-    first_places = keyed.groupBy(key).agg(F.min(F.struct(*PLACE)).alias("first")).select("first.*")
-    repeats = keyed.join(first_places, PLACE, "left_anti").select(*PLACE, F.lit("duplicate_key").alias("reason"))
-    return store.replace(
-        rows=firsts.select(*spec.columns).unionByName(numbered.select(*spec.columns)).sortWithinPartitions(key),
-        quarantine=invalid.unionByName(repeats),
-    )
+    repeats = keyed.join(firsts, PLACE, "left_anti").select(*PLACE, F.lit("duplicate_key").alias("reason"))
+    rows = firsts.select(*spec.columns).unionByName(numbered.select(*spec.columns)).sortWithinPartitions(key)
+    with store.commit(**notes) as commit:
+        commit.write_all(rows=rows, quarantine=invalid.unionByName(repeats))
+    return commit
 
 
 def load_csv_per_file(source: DataFrame | str, spec: TableSpec, store: Store) -> Commit:
@@ -76,7 +78,7 @@ def load_csv_per_file(source: DataFrame | str, spec: TableSpec, store: Store) ->
         (F.count(valid_key) - F.count_distinct(valid_key)).alias("duplicate_records"),
         F.max(valid_key).alias("largest_key"),
     )
-    headers = split_files(texts).selectExpr("file_id", "header IS NOT NULL AS has_header")
+    headers = file_headers(texts).selectExpr("file_id", "header IS NOT NULL AS has_header")
     status = F.expr("if(has_header AND invalid_records + duplicate_records = 0, 'loaded', 'failed')")
 
     with store.commit() as commit:

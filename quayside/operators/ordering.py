@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.runtime import fits_broadcast, shuffle_width
+from quayside.runtime import fits_broadcast, materialize, shuffle_width
 
 MAX_SLICES = 1 << 16
 
@@ -98,6 +98,16 @@ def with_running(
     return sliced.join(carried, cell).select(*df.columns, *finished)
 
 
+def with_running_by(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), **columns: Running) -> DataFrame:
+    """:func:`with_running` in an order by columns of any types, at the price of one more shuffle.
+
+    The slices are Spark's own range partitions. They are stored, so that a retried task finds the same ones.
+    """
+    ranges = df.repartitionByRange(shuffle_width(df.sparkSession), *by, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    return with_running(sliced, order=F.struct(*order), by=by, slices=lambda same: same, **columns).drop("_slice")
+
+
 def slice_count(spark: SparkSession) -> int:
     """A few slices per shuffle partition, so that hashing them spreads the load evenly."""
     return min(4 * shuffle_width(spark), MAX_SLICES)

@@ -97,13 +97,14 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block of steps that gives its disk space back: shuffle files after each step, materialized copies at the end.
+def scratch(spark: SparkSession, free_shuffles: bool = True) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block of steps whose materialized copies are removed at its end. It yields a function that keeps a result.
 
-    It yields a function that materializes a result which is to outlive the block.
+    With ``free_shuffles``, each step's shuffle files go as soon as it is done, and not when Spark next collects
+    garbage. That is a setting of the whole session for as long as the block lasts.
     """
-    outer = _current_folder(spark)
-    with FileSystem(spark, outer).passing_folder(outer) as folder, session_settings(spark, _EARLY_SHUFFLE_CLEANUP):
+    outer, settings = _current_folder(spark), _EARLY_SHUFFLE_CLEANUP if free_shuffles else {}
+    with FileSystem(spark, outer).passing_folder(outer) as folder, session_settings(spark, settings):
         token = _block_folder.set(folder)
         try:
             yield lambda result: _copy_into(outer, result, spark)

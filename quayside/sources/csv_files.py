@@ -2,7 +2,7 @@
 
 Spark's CSV reader takes one header for a whole folder and cannot number records, whereas uploaded files each bring
 their own column order and need a record number for every complaint. So texts are cut up with regular expressions in the
-JVM. :func:`read_large_csv` covers the other case: files of one layout that are too large to be a single value.
+JVM. A large file is read line by line instead, by many tasks, and passed on in parts that each repeat its header.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.arrays import ordered_list
 from quayside.functions.binding import once, streamed
-from quayside.runtime import leaves_cores_idle, task_slots
+from quayside.operators.joins import lookup_join
+from quayside.operators.ordering import Running, latest_before, sum_before, with_running
+from quayside.runtime import leaves_cores_idle, materialize, small_table, task_slots
 from quayside.schema import Field
-from quayside.sources.files import read_files
+from quayside.sources.files import Listing
+from quayside.sources.filesystem import FileSystem
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -25,11 +29,22 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "null", "NULL")
 # The records of larger files are shared out among all tasks to be parsed; those of smaller files stay where they are.
 LARGE_FILE_BYTES = 1 << 20
 
+# Files of a folder up to this size are read as one value. Larger ones come in parts of so many records.
+WHOLE_FILE_BYTES = 1 << 24
+PART_RECORDS = 4096
+
+# What a table of whole, readable texts need not say: how many records precede a part, and whether bytes were invalid.
+_WHOLE_AND_READABLE = {"records_before": 0, "is_damaged": False}
+
 # Possessive repeats keep the matching linear and off the JVM's stack, however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _RECORD = rf'(?!\r?\n|\z)(?:"{_QUOTED}"?+)?+(?:[^"\r\n]++|(?<=,)"{_QUOTED}"?+|"|\r(?!\n))*+'
 _FIELD = r'(?:"[^"]*+"?+)*+[^,]*+'
 
+# A line that ends outside of quotes, if it begins outside of them and if it begins inside.
+_CLOSED_FIELDS = rf'(?:[^"]++|(?<=,)"{_QUOTED}"|(?<!,)")*+\z'
+_ENDS_CLOSED = rf'\A(?:"{_QUOTED}"|(?!")){_CLOSED_FIELDS}', rf'\A{_QUOTED}"{_CLOSED_FIELDS}'
+
 # A quoted field that never closes takes in the rest of the file, so it can only be the last of the ``cells``.
 _ALL_CLOSED = rf"""element_at(cells, -1) NOT RLIKE r'\A"{_QUOTED}\z'"""
 
@@ -43,19 +58,38 @@ _UNQUOTED_CELL = rf"""
 
 
 def as_csv_texts(spark: SparkSession, source: DataFrame | str) -> DataFrame:
-    """``file_id`` and ``csv_text``, from a folder of ``*.csv`` files or from a table of their texts."""
-    if isinstance(source, str):
-        source = read_files(spark, source, "*.csv").withColumn("csv_text", F.expr("make_valid_utf8(string(content))"))
-    return source.select("file_id", "csv_text")
+    """``file_id`` and ``csv_text``, from a folder of ``*.csv`` files or from a table of their texts.
+
+    All records of a file that is not valid UTF-8 count as malformed, since nobody can tell what its names were.
+    """
+    if not isinstance(source, str):
+        return source.select("file_id", "csv_text")
+    if not FileSystem(spark, source).exists(source):
+        return small_table(spark, [], "file_id bigint, csv_text string")
+    listing = Listing(spark, source, "*.csv")
+    texts = listing.contents(WHOLE_FILE_BYTES).selectExpr(
+        "file_id",
+        "make_valid_utf8(string(content)) AS csv_text",
+        "0 AS records_before",
+        "NOT is_valid_utf8(string(content)) AS is_damaged",
+    )
+    return texts.unionByName(_parts_of_large_files(listing)) if listing.has_larger_than(WHOLE_FILE_BYTES) else texts
+
+
+def file_headers(texts: DataFrame) -> DataFrame:
+    """One row per file: ``file_id`` and its ``header``."""
+    return split_files(texts).where("records_before = 0").select("file_id", "header")
 
 
 def split_files(texts: DataFrame) -> DataFrame:
-    """One row per file: ``file_id``, its ``header`` names (null without a header) and its unparsed ``records``."""
+    """One row per text: ``file_id``, its ``header`` names (null without a header) and its unparsed ``records``."""
+    unsaid = {name: F.lit(value) for name, value in _WHOLE_AND_READABLE.items() if name not in texts.columns}
+    texts = texts.withColumns(unsaid)
     text = F.expr(f"if(startswith(csv_text, '{BYTE_ORDER_MARK}'), substring(csv_text, 2), csv_text)")
     header = F.expr(f"CASE WHEN {_ALL_CLOSED} THEN transform(cells, cell -> {_UNQUOTED_CELL}) END")
     records = F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 0), 2, F.octet_length("csv_text"))
     first_lines = texts.withColumn("cells", once(_raw_fields(F.regexp_substr(text, F.lit(_RECORD)))))
-    return first_lines.select("file_id", header.alias("header"), records.alias("records"))
+    return first_lines.select("file_id", *_WHOLE_AND_READABLE, header.alias("header"), records.alias("records"))
 
 
 def absent_columns(fields: Sequence[Field]) -> Column:
@@ -71,10 +105,11 @@ def read_records(texts: DataFrame, fields: Sequence[Field], *, defaults: bool =
     """
     unquoted = f"transform(cells, cell -> {_UNQUOTED_CELL})"
     values = f"transform({unquoted}, text -> if(text IN {MISSING_TEXTS}, NULL, text))"
+    is_whole = f"NOT is_damaged AND size(cells) <= size(header) AND {_ALL_CLOSED}"
     parsed = (
         _lines(texts, fields)
         .withColumn("cells", once(_raw_fields(F.col("line"))))
-        .withColumn("cells", once(F.expr(f"if(size(cells) <= size(header) AND {_ALL_CLOSED}, {values}, NULL)")))
+        .withColumn("cells", once(F.expr(f"if({is_whole}, {values}, NULL)")))
     )
 
     def value(index: int, field: Field) -> Column:
@@ -85,7 +120,7 @@ def read_records(texts: DataFrame, fields: Sequence[Field], *, defaults: bool =
 
     return parsed.select(
         "file_id",
-        F.expr("place + 1 AS record_no"),
+        F.expr("records_before + place + 1 AS record_no"),
         F.expr("cells IS NULL AS malformed"),
         *[value(index, field) for index, field in enumerate(fields)],
         "header",
@@ -103,6 +138,48 @@ def read_large_csv(spark: SparkSession, path: str, fields: Sequence[Field], *, m
     return raw.select(*[F.when(~text.isin(*MISSING_TEXTS), text).alias(name) for name, text in texts.items()])
 
 
+def _parts_of_large_files(listing: Listing) -> DataFrame:
+    """Read lines in parallel, and work out which of them continue a quoted field.
+
+    A line either decides by itself whether it ends inside quotes, or it keeps or flips the state that it began in. So
+    the state before a line follows from the last deciding line and the number of flips since, which are running values.
+    """
+    scan = listing.reader().text(listing.folder, lineSep="\n").where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place")
+    lines = materialize(scan.select(listing.name_of("_metadata.file_path"), place, "value"))
+
+    def running(rows: DataFrame, **columns: Running) -> DataFrame:
+        def by_block(same: DataFrame) -> DataFrame:
+            return same.withColumn("_slice", F.col("place.file_block_start"))
+
+        return materialize(with_running(rows, by=["file_name"], order="place", slices=by_block, **columns))
+
+    is_damaged = F.expr("NOT every(is_valid_utf8(value)) AS is_damaged")
+    files = lines.groupBy("file_name").agg(F.min("place").alias("top"), is_damaged)
+    files = materialize(files.join(listing.names, "file_name"))
+    line = f"make_valid_utf8(if(place = top AND startswith(value, '{BYTE_ORDER_MARK}'), substring(value, 2), value))"
+    lines = lookup_join(lines, files, ["file_name"], salt_by="place")
+    lines = lines.selectExpr("file_name", "place", f"{line} AS line")
+    opens, stays_open = (~F.col("line").rlike(pattern) for pattern in _ENDS_CLOSED)
+    judged = materialize(lines.withColumns({"opens": opens, "stays_open": stays_open}))
+    flipped = running(judged, flips=sum_before(F.expr("int(opens AND NOT stays_open)")))
+    decided = running(flipped, decided=latest_before(F.expr("if(opens = stays_open, flips + int(opens), NULL)")))
+    begins = F.expr(r"int((flips + zeroifnull(decided)) % 2 = 0 AND line NOT IN ('', '\r'))")
+    numbered = running(decided, begun=sum_before(begins)).withColumn("record_no", F.col("begun") + begins - 1)
+
+    # The header is record 0, and forms part -1 with the blank lines before it.
+    part = F.expr(f"greatest(floor((record_no - 1) / {PART_RECORDS}), -1) AS part")
+    text = F.concat_ws("", ordered_list(F.concat("line", F.lit("\n")), "place"))
+    parts = materialize(numbered.groupBy("file_name", part).agg(text.alias("text")))
+    headers = materialize(parts.where("part < 0").selectExpr("file_name", "text AS head").join(files, "file_name"))
+    bodies = parts.where("part >= 0")
+    headed = lookup_join(bodies, headers, ["file_name"], salt_by="part")
+    bare = headers.join(bodies.where("part = 0"), "file_name", "left_anti")
+    headed = headed.unionByName(bare, allowMissingColumns=True)
+    before = f"int(zeroifnull(part) * {PART_RECORDS}) AS records_before"
+    return headed.selectExpr("file_id", "concat_ws('', head, text) AS csv_text", before, "is_damaged")
+
+
 def _lines(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Each unparsed ``line`` at its ``place``, with the ``places`` of the fields in its file's ``header``."""
     names = F.lit([field.external for field in fields])
@@ -110,7 +187,7 @@ def _lines(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     def lines_of(files: DataFrame) -> DataFrame:
         lines = F.posexplode(streamed("records")).alias("place", "line")
-        return split_files(files).select("*", places).select("file_id", "header", "places", lines)
+        return split_files(files).select("*", places).select("file_id", *_WHOLE_AND_READABLE, "header", "places", lines)
 
     if leaves_cores_idle(texts):
         return lines_of(texts).repartition(task_slots(texts.sparkSession), "file_id", "place")

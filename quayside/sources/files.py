@@ -2,35 +2,81 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
+from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.runtime import small_table
+from quayside.operators.ordering import rows_before, with_running_by
+from quayside.runtime import materialize, small_table
 from quayside.sources.filesystem import FileSystem
 
 FILE_SCHEMA = "file_id bigint, file_name string, content binary"
 
+# Hadoop's schemes for the stores that Arrow knows under another one.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files of ``folder`` whose names match the glob ``pattern``, numbered from 1 in name order.
 
-    A folder that does not exist has no files.
+class Listing:
+    """The files in and below an existing ``folder`` whose own names match the glob ``pattern``.
+
+    A ``file_name`` is the path from the folder, and ``file_id`` numbers those from 1. Subfolders whose names begin with
+    ``_`` or ``.`` hold unfinished output by convention, and are not entered.
     """
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str) -> None:
+        self.spark, self.folder, self.pattern = spark, folder, pattern
+        self._files = FileSystem(spark, folder)
+        self._scan = self.reader().format("binaryFile").load(folder)
+        self._hidden = self._files.hidden_files(folder, pattern)
+        uris = self._files.files_behind(self._scan).union(self._hidden_uris())
+        names = uris.select(self.name_of("uri"))
+        numbered = with_running_by(names, ["file_name"], earlier=rows_before())
+        self.names = materialize(numbered.selectExpr("earlier + 1 AS file_id", "file_name"))
+
+    def reader(self) -> DataFrameReader:
+        return self.spark.read.options(pathGlobFilter=self.pattern, recursiveFileLookup=True)
+
+    def name_of(self, uri: Column | str) -> Column:
+        """The ``file_name`` of a percent-encoded URI."""
+        return self._relative(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
+
+    def contents(self, max_bytes: int | None = None) -> DataFrame:
+        """The files in ``FILE_SCHEMA``, without those that Spark's scan finds to be larger than ``max_bytes``.
+
+        That scan skips empty files, and those whose names begin with ``_`` or ``.``, so both are added here.
+        """
+        scanned = self._scan.select(self._relative(F.col("path")), "content", "length")
+        if self._hidden:
+            hidden = self._hidden_uris().select(self.name_of("uri"))
+            content = Folder.at(self.spark, self.folder).content_of("file_name")
+            scanned = scanned.union(hidden.select("file_name", content, F.lit(0)))
+        empty = self.names.join(scanned, "file_name", "left_anti").withColumn("content", F.lit(b""))
+        wanted = scanned if max_bytes is None else scanned.where(F.col("length") <= max_bytes)
+        filled = wanted.drop("length").join(self.names, "file_name")
+        return filled.unionByName(empty).select("file_id", "file_name", "content")
+
+    def has_larger_than(self, size: int) -> bool:
+        return not self._scan.where(F.col("length") > size).select("path").isEmpty()
+
+    def _hidden_uris(self) -> DataFrame:
+        return small_table(self.spark, [{"uri": uri} for uri in self._hidden], "uri string")
+
+    def _relative(self, path: Column) -> Column:
+        inner = F.regexp_replace(path, r"\A[^/:]+:(//[^/]*)?", "")
+        return F.substr(inner, F.lit(len(self._files.inner_path(self.folder).rstrip("/")) + 2)).alias("file_name")
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The files of a :class:`Listing` with their ``content``. A folder that does not exist has none."""
     if not FileSystem(spark, folder).exists(folder):
         return small_table(spark, [], FILE_SCHEMA)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    # Scans skip files without bytes, so the names come from the listing, which Spark already holds in one place.
-    listing = sorted(unquote(uri.rpartition("/")[2]) for uri in files.inputFiles())
-    numbered = [{"file_id": number, "file_name": name} for number, name in enumerate(listing, start=1)]
-    names = small_table(spark, numbered, "file_id bigint, file_name string")
-    contents = files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-    empty = names.join(contents, "file_name", "left_anti").withColumn("content", F.lit(b""))
-    return contents.join(names, "file_name").unionByName(empty).select("file_id", "file_name", "content")
+    return Listing(spark, folder, pattern).contents()
 
 
 def as_files(spark: SparkSession, source: DataFrame | str, pattern: str) -> DataFrame:
@@ -43,25 +89,50 @@ def as_files(spark: SparkSession, source: DataFrame | str, pattern: str) -> Data
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row's ``content`` to a file called ``file_name`` in ``folder``, from the executors."""
+    target = Folder.at(files.sparkSession, folder)
 
     def write_partition(rows: Iterator[Row]) -> None:
-        target = Folder(folder)
         for row in rows:
             target.write(row.file_name, row.content)
 
     files.select("file_name", "content").foreachPartition(write_partition)
 
 
+@dataclass
 class Folder:
-    """A shared folder, given as a path or URI, as tasks write to it. A retried task just writes its files again."""
+    """A shared folder as tasks use it. A file appears whole or not at all, and a retried task just writes it again."""
+
+    uri: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Folder:
+        """The folder that Spark itself means by ``location``: without a scheme, one on the default file system."""
+        scheme, _, rest = FileSystem(spark, location).uri(location).partition(":")
+        return cls(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+    def write(self, name: str, content: bytes) -> None:
+        if not {"", ".", ".."}.isdisjoint(name.split("/")):
+            raise ValueError(f"{name!r} is not a name inside the folder.")
+        system, root = self._opened
+        parent = f"{root}/{name}".rpartition("/")[0]
+        draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+        system.create_dir(parent)
+        with system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        system.move(draft, f"{root}/{name}")
 
-    def __init__(self, location: str) -> None:
-        self._system, self._path = fs.FileSystem.from_uri(location if ":" in location else os.path.abspath(location))
+    def read(self, name: str) -> bytes:
+        system, root = self._opened
+        with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+            return stream.read()
 
-    def write(self, name: str, content: bytes, subfolder: str = "") -> None:
-        if "/" in name or name in ("", ".", ".."):
-            raise ValueError(f"{name!r} is not a plain file name.")
-        folder = f"{self._path}/{subfolder}".rstrip("/")
-        self._system.create_dir(folder)
-        with self._system.open_output_stream(f"{folder}/{name}", compression=None) as stream:
-            stream.write(content)
+    def content_of(self, name: Column | str) -> Column:
+        @F.arrow_udf("binary")
+        def read_all(names: pa.Array) -> pa.Array:
+            return pa.array(map(self.read, names.to_pylist()), pa.binary())
+
+        return read_all(name)
+
+    @cached_property
+    def _opened(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.uri)

@@ -1,20 +1,23 @@
-"""Small metadata files on any file system that Spark can write to."""
+"""Listings and small metadata files on any file system that Spark can write to."""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,6 +27,35 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.getFileStatus(self._path(path)).isDirectory()
 
+    def uri(self, path: str) -> str:
+        """``path`` in full, percent-encoded and with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def inner_path(self, path: str) -> str:
+        """``path`` in full, without scheme and host."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
+    def fingerprint(self, path: str) -> str:
+        """A value that changes whenever a file at or below ``path`` is added, removed or written."""
+        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])
+
+    def files_behind(self, scan: DataFrame) -> DataFrame:
+        """The ``uri`` of every file that ``scan`` has listed. The names stay in the JVM, which holds them anyway."""
+        jvm, session = self._spark._jvm, self._spark._jsparkSession
+        names = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+        table = session.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+        return DataFrame(table.toDF(), self._spark).toDF("uri")
+
+    def hidden_files(self, folder: str, pattern: str) -> list[str]:
+        """The URIs of the matching files that Spark does not list, as their names begin with ``_`` or ``.``."""
+        level, found = re.sub(r"[][*?{}\\]", r"\\\g<0>", self.inner_path(folder)), []
+        while len(self._fs.globStatus(self._path(level)) or ()):
+            hidden = (each.getPath() for each in self._fs.globStatus(self._path(f"{level}/[_.]*")) if each.isFile())
+            found += [path.toUri().toASCIIString() for path in hidden if fnmatchcase(path.getName(), pattern)]
+            level += "/[^_.]*"
+        return found
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

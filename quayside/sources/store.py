@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.joins import lookup_join
 from quayside.runtime import PARQUET_OPTIONS, concurrently, fresh_path
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.json_files import write_json_records
@@ -45,6 +46,9 @@ class Commit:
     def folder(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has(self, **notes: Any) -> bool:
+        return all(self.notes.get(name) == value for name, value in notes.items())
+
     def read(self, name: str) -> DataFrame:
         return _read([self], name)
 
@@ -100,6 +104,10 @@ class Store:
     def latest(self) -> Commit | None:
         return next(self.commits(), None)
 
+    def made_with(self, **notes: Any) -> Commit | None:
+        """The commit that the current contents start from, if it has these ``notes``, such as those on its input."""
+        return next((commit for commit in self.current()[-1:] if commit.has(**notes)), None)
+
     @contextmanager
     def commit(self, *, append: bool = False, **notes: Any) -> Iterator[Commit]:
         """Begin a commit that replaces the store's contents, or adds to them. It is published if the block succeeds."""
@@ -118,7 +126,7 @@ class Store:
 
     def find(self, name: str) -> DataFrame | None:
         """The current rows of a table, if there is one. Later commits do not change the returned DataFrame."""
-        commits = [commit for commit in self._current() if name in commit.tables]
+        commits = [commit for commit in self.current() if name in commit.tables]
         if not commits:
             return None
         rows = _read(commits, name)
@@ -126,9 +134,10 @@ class Store:
         if not upserts:
             return rows.drop("_commit")
         key = upserts[0].tables[name]["key"]
-        replaced = _read(upserts, f"{name}_keys")
-        outdated = (rows[key] == replaced[key]) & (F.coalesce(rows["_commit"], F.lit(0)) < replaced["_commit"])
-        return rows.join(replaced, outdated, "left_anti").drop("_commit")
+        replaced = _read(upserts, f"{name}_keys").groupBy(key).agg(F.max("_commit").alias("_replaced"))
+        marked = lookup_join(rows, replaced, [key], salt_by=F.struct(*rows.columns))
+        current = marked.where("_replaced IS NULL OR _commit >= _replaced")
+        return current.select(*rows.drop("_commit").columns)
 
     def read(self, name: str) -> DataFrame:
         """Like :meth:`find`, for a table that must exist."""
@@ -139,16 +148,17 @@ class Store:
 
     def compact(self) -> None:
         """Rewrite the current contents as a single commit, after which all older folders may be expired."""
-        commits = self._current()
+        commits = self.current()
         if len(commits) < 2:
             return
         tables = {name: table for commit in reversed(commits) for name, table in commit.tables.items()}
         key_lists = {f"{name}_keys" for name, table in tables.items() if "key" in table}
-        with self.commit(**commits[0].notes) as commit:
+        with self.commit(**commits[-1].notes | commits[0].notes) as commit:
             for name in tables.keys() - key_lists:
                 commit.write(name, self.read(name), tables[name]["format"])
 
-    def _current(self) -> list[Commit]:
+    def current(self) -> list[Commit]:
+        """The commits that make up the current contents, newest first."""
         current = []
         for commit in self.commits():
             current.append(commit)

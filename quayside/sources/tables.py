@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.sources.filesystem import FileSystem
+
 SCHEMAS = {
     "passengers": (
         "passenger_id bigint, survived int, pclass int, name string, sex string, age double, sibsp int, parch int, "
@@ -15,6 +17,7 @@ SCHEMAS = {
         "body string"
     ),
     "scored_cases": "run_id bigint, candidate int, case_id bigint, actual int, probability double",
+    "cv_cases": "run_id bigint, candidate int, combo_no int, case_id bigint, fold int, actual int, probability double",
     "qa_entries": (
         "doc_id bigint, added_at timestamp, question string, answer string, background string, see_also_id bigint, "
         "embedding array<float>"
@@ -49,6 +52,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A value by which a rerun can tell whether a table is still the one that an earlier run read."""
+    return FileSystem(spark, data_dir).fingerprint(table_path(data_dir, name))
+
+
 def read_stored_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The files of one folder, from the table of whole files."""
     files = read_table(spark, data_dir, "stored_files")

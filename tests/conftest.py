@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from quayside.runtime import build_session
+from quayside.runtime import build_session, session_settings
 from quayside.sources.store import Store
 from tests import odd_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,7 +46,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def no_broadcasts(spark):
-    with settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,7 +1,7 @@
 """Reading, writing and comparing tables in tests."""
 
+import json
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -42,6 +42,20 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def strict_json(text, **options):
+    """The value of a complete JSON document, or None."""
+    try:
+        return json.loads(text.decode() if isinstance(text, bytes) else text or "", parse_constant=int, **options)
+    except ValueError:
+        return None
+
+
+def json_objects(text):
+    """The objects of a JSON array that holds nothing else, or None."""
+    value = strict_json(text)
+    return value if isinstance(value, list) and all(isinstance(each, dict) for each in value) else None
+
+
 def rows_of(df):
     return df.toArrow().to_pylist()
 
@@ -69,18 +83,6 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _sort_key(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, (float, list)) and value is not None]
     return exact, [f"{value:.6g}" for value in row.values() if isinstance(value, float)]

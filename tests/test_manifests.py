@@ -9,6 +9,7 @@ import pytest
 from quayside.operators.loading import ConstraintError, load_csv, load_csv_per_file, load_rows
 from quayside.plans import features, manifests
 from quayside.plans.passenger_table import PASSENGERS
+from quayside.runtime import session_settings
 from quayside.sources import csv_files
 from quayside.sources.csv_files import read_large_csv, read_records
 from quayside.sources.store import Store
@@ -233,6 +234,24 @@ def test_a_folder_loads_in_name_order(spark, tmp_path, store):
     assert sorted(commit.read("rows").select("file_id", "passenger_id").collect()) == [(1, 5), (2, 5), (2, 6)]
 
 
+def test_large_files_are_read_in_parts_by_many_tasks_with_equal_results(spark, tmp_path, monkeypatch):
+    rng, pieces = random.Random(9), ['"', '""', ",", ',"', "\n", "\r\n", "\n\n", "a", "é", "1"]
+    texts = [f"{rng.choice(['', BOM, chr(10)])}Name,Ticket\n{''.join(rng.choices(pieces, k=900))}x" for _ in range(12)]
+    for number, text in enumerate([*texts, "Name,Ticket,Cabin", "\n" * 20, "Name\nA"]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    (tmp_path / "z.csv").write_bytes(b"Name\nfine\ndamaged on purpose: \xff\n")
+
+    def read():
+        return rows_of(read_records(csv_files.as_csv_texts(spark, str(tmp_path)), PASSENGERS.fields))
+
+    whole = read()
+    assert [row["malformed"] for row in whole if row["file_id"] == 16] == [True, True]
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(csv_files, "PART_RECORDS", 7)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert_same_rows(read(), whole)
+
+
 def test_a_refused_load_keeps_the_previous_table(spark, tmp_path, store):
     path = tmp_path / "large.csv"
     path.write_text(

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from quayside.runtime import materialize, shared_folder
+from quayside.operators.joins import in_key_range
+from quayside.runtime import materialize, scratch, shared_folder
 from quayside.sources.store import Store, Upsert
 
 
@@ -57,6 +58,21 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scratch_block_leaves_only_what_it_keeps(spark):
+    with scratch(spark) as keep:
+        passing = materialize(spark.range(5))
+        kept = keep(passing.where("id > 2"))
+    assert kept.count() == 2
+    assert not any(Path(file.removeprefix("file://")).exists() for file in passing.inputFiles())
+
+
+def test_key_ranges_cover_a_batch_and_skip_the_gaps(spark):
+    keys = [-(2**63), -5, 3, 10**6, 10**6 + 9, 2**63 - 1, None]
+    batch = spark.createDataFrame([(key,) for key in keys], "id long")
+    assert batch.where(in_key_range(batch, "id", ranges=2)).count() == 6
+    assert spark.range(-9, 2 * 10**6).where(in_key_range(batch, "id")).count() == 12
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
