@@ -1,6 +1,6 @@
 """Jobs that prepare requests for language, vision and speech models, and jobs that send them.
 
-The sending jobs take their service from the session's settings, and make a dry run where none is set; see
+The sending jobs take their service from the session's settings, and refuse to run where none is set; see
 :mod:`quayside.sources.services`. Run again into the same ``out_dir``, they send only what is still unanswered.
 """
 
@@ -124,9 +124,9 @@ def synthesize_speech(
 ) -> DataFrame:
     """Fetch an audio file for every distinct clause of the books into ``audio``, recording its success and link."""
     store = Store(spark, out_dir)
+    service = configured_speech_service(spark, f"{store.path}/audio")
     manifest = clauses.speech_manifest(read_table(spark, data_dir, "books"), "book_id", lang)
     request = F.to_json(F.struct("lang", "encoded", "file_name"))
-    service = configured_speech_service(spark, f"{store.path}/audio")
     fetched = call_service(manifest, request, ["clause", "lang"], service, store)
     return fetched.selectExpr("clause", "lang", "service", "error IS NULL AS success", "answer AS link", "error")
 

@@ -6,14 +6,12 @@
 - ``spark.quayside.encoder.folder`` and ``.dimension``: a pretrained sentence encoder, and the length of its vectors.
 - ``spark.quayside.encoder.url``, ``.model`` and ``.keyVariable``: an embeddings endpoint to use instead of a folder.
 
-A job whose service is not set makes a dry run: it builds, sends and stores everything as usual, but a local stand-in
-answers, and every result row names that stand-in.
+A job whose service is not set raises :class:`ServiceNotSet` before it does any work.
 """
 
 from __future__ import annotations
 
 import json
-import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -22,14 +20,13 @@ from typing import Protocol
 import numpy as np
 from pyspark.sql import SparkSession
 
-from quayside.functions.encoders import BigramEncoder, Encode, Encoder, OnnxEncoder
+from quayside.functions.encoders import Encode, Encoder, OnnxEncoder
 from quayside.sources.files import Folder
 from quayside.sources.http import HttpClient, Response
 
-DRY_RUN = "dry-run"
 
-# One MPEG-1 Layer III frame of silence: 32 kbit/s, 44.1 kHz, mono.
-SILENT_MP3 = b"\xff\xfb\x10\xc0" + bytes(100)
+class ServiceNotSet(LookupError):
+    """A job needs a model service, and the session names none."""
 
 
 class Service(Protocol):
@@ -83,64 +80,44 @@ class RemoteEncoder:
         return encode
 
 
-@dataclass(frozen=True)
-class DryRunChatModel:
-    """Answers each request with a note of its size, to rehearse a job before paying for a model."""
-
-    name: str = DRY_RUN
-    connections: int = 1
-
-    def connect(self) -> Callable[[str], str]:
-        return lambda request: f"[dry run: {len(json.loads(request)['messages'])} messages, {len(request)} characters]"
-
-
 @dataclass(frozen=True)
 class SpeechService:
-    """Fetches the audio of a speech request into ``folder``, and answers with the path of the file."""
+    """Fetches the audio of a speech request into ``folder``, and answers with the URI of the file."""
 
     url: str
     name: str
-    folder: str
+    folder: Folder
     connections: int = 4
     fetch: Callable[[str], Response] = HttpClient()
 
     def connect(self) -> Callable[[str], str]:
-        folder = Folder(self.folder)
-
         def synthesize(request: str) -> str:
             clause = json.loads(request)
             audio = self.fetch(self.url.format(lang=clause["lang"], text=clause["encoded"])).content()
             # File names are hashes, so their first two characters deal them evenly into subfolders.
-            name = clause["file_name"]
-            folder.write(name, audio, subfolder=name[:2])
-            return f"{self.folder}/{name[:2]}/{name}"
+            name = f"{clause['file_name'][:2]}/{clause['file_name']}"
+            self.folder.write(name, audio)
+            return f"{self.folder.uri}/{name}"
 
         return synthesize
 
 
 def configured_chat_model(spark: SparkSession) -> Service:
-    if url := _service_setting(spark, "spark.quayside.chat.url"):
-        key_variable = spark.conf.get("spark.quayside.chat.keyVariable", None)
-        return ChatModel(url, spark.conf.get("spark.quayside.chat.model"), key_variable)
-    return DryRunChatModel()
+    url, model = (_required(spark, f"spark.quayside.chat.{name}") for name in ("url", "model"))
+    return ChatModel(url, model, spark.conf.get("spark.quayside.chat.keyVariable", None))
 
 
 def configured_speech_service(spark: SparkSession, folder: str) -> Service:
-    """A dry run writes a moment of silence for each request, into a subfolder of its own."""
-    if url := _service_setting(spark, "spark.quayside.speech.url"):
-        return SpeechService(url, url.partition("?")[0], folder)
-    return SpeechService("", DRY_RUN, f"{folder}/{DRY_RUN}", connections=1, fetch=lambda _: Response(200, SILENT_MP3))
+    url = _required(spark, "spark.quayside.speech.url")
+    return SpeechService(url, url.partition("?")[0], Folder.at(spark, folder))
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
-    """A dry run embeds with bigram counts, which do not recognize paraphrases."""
     prefix = "spark.quayside.encoder"
     if url := spark.conf.get(f"{prefix}.url", None):
-        model, key_variable = spark.conf.get(f"{prefix}.model"), spark.conf.get(f"{prefix}.keyVariable", None)
-        return RemoteEncoder(url, model, int(spark.conf.get(f"{prefix}.dimension")), key_variable)
-    if folder := _service_setting(spark, f"{prefix}.folder"):
-        return OnnxEncoder(folder, int(spark.conf.get(f"{prefix}.dimension")))
-    return BigramEncoder(name=DRY_RUN)
+        model, key_variable = _required(spark, f"{prefix}.model"), spark.conf.get(f"{prefix}.keyVariable", None)
+        return RemoteEncoder(url, model, int(_required(spark, f"{prefix}.dimension")), key_variable)
+    return OnnxEncoder(_required(spark, f"{prefix}.folder"), int(_required(spark, f"{prefix}.dimension")))
 
 
 def _json_headers(key_variable: str | None) -> dict[str, str]:
@@ -149,8 +126,7 @@ def _json_headers(key_variable: str | None) -> dict[str, str]:
     return {"Content-Type": "application/json", **authorization}
 
 
-def _service_setting(spark: SparkSession, name: str) -> str | None:
-    value = spark.conf.get(name, None)
-    if not value:
-        logging.getLogger(__name__).warning("%s is not set, so this is a dry run.", name)
-    return value
+def _required(spark: SparkSession, name: str) -> str:
+    if value := spark.conf.get(name, None):
+        return value
+    raise ServiceNotSet(f"This job needs a model that the library does not ship. Set {name}.")

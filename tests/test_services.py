@@ -12,15 +12,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.functions.encoders import OnnxEncoder
+from quayside.functions.encoders import BigramEncoder, OnnxEncoder
 from quayside.operators import model_requests
 from quayside.operators.model_requests import TextSettings, VisionSettings
 from quayside.operators.service_calls import call_service
 from quayside.plans import books_sql, chats_sql, generation, generation_sql, questions_sql
-from quayside.sources.files import FILE_SCHEMA
+from quayside.runtime import session_settings
+from quayside.sources.files import FILE_SCHEMA, Folder
 from quayside.sources.http import HttpClient, Response
-from quayside.sources.services import DRY_RUN, ChatModel, configured_chat_model, configured_encoder
-from tests.support import assert_same_rows, run_sql, settings, write_tables
+from quayside.sources.services import ChatModel, ServiceNotSet, SpeechService, configured_chat_model, configured_encoder
+from tests.support import assert_same_rows, run_sql, write_tables
 
 
 def shouting_service(log, refuses):
@@ -79,8 +80,8 @@ def test_the_chat_client_waits_out_rate_limits_but_not_refusals(monkeypatch):
 
 
 def test_settings_choose_the_chat_model(spark):
-    assert configured_chat_model(spark).name == DRY_RUN
-    with settings(spark, {"spark.quayside.chat.url": "https://chat.example/v1", "spark.quayside.chat.model": "small"}):
+    values = {"spark.quayside.chat.url": "https://chat.example/v1", "spark.quayside.chat.model": "small"}
+    with session_settings(spark, values):
         assert configured_chat_model(spark) == ChatModel("https://chat.example/v1", "small")
 
 
@@ -90,7 +91,7 @@ def test_the_remote_encoder_puts_vectors_in_the_order_of_its_texts(spark):
         return Response(200, json.dumps({"data": items[::-1]}).encode())
 
     values = {"url": "https://embed.example/v1", "model": "small", "dimension": "2"}
-    with settings(spark, {f"spark.quayside.encoder.{name}": value for name, value in values.items()}):
+    with session_settings(spark, {f"spark.quayside.encoder.{name}": value for name, value in values.items()}):
         encoder = replace(configured_encoder(spark), post=post)
     assert encoder.load()(["a", "abc"]).tolist() == [[1, 0], [3, 0]]
 
@@ -125,25 +126,39 @@ def test_request_bodies(spark):
         (generation.summarize_documents, "file_id", f"({generation_sql.SUMMARY_REQUESTS}) WHERE status = 'ready'"),
         (generation.describe_images, "file_id", f"({generation_sql.IMAGE_REQUESTS})"),
         (generation.generate_answers, "query_id", f"({generation_sql.PROMPT_REQUESTS})"),
-        (generation.synthesize_speech, "clause", f"({books_sql.SPEECH_MANIFEST})"),
     ],
-    ids=["replies", "summaries", "descriptions", "answers", "speech"],
+    ids=["replies", "summaries", "descriptions", "answers"],
 )
-def test_a_dry_run_answers_every_request_and_says_that_it_was_one(spark, odd_dir, job, keys, sql):
-    results = job(spark, odd_dir).selectExpr(*keys.split(", "), "service", "error")
-    assert_same_rows(results, run_sql(f"SELECT {keys}, '{DRY_RUN}' AS service, NULL AS error FROM {sql}", odd_dir))
+def test_every_request_is_sent_to_the_given_model_and_none_without_one(spark, odd_dir, tmp_path, job, keys, sql):
+    with pytest.raises(ServiceNotSet, match="spark.quayside.chat.url"):
+        job(spark, odd_dir)
+    results = job(spark, odd_dir, model=shouting_service(tmp_path / "calls.txt", set()))
+    expected = run_sql(f"SELECT {keys}, 'shouting' AS service, NULL AS error FROM {sql}", odd_dir)
+    assert_same_rows(results.select(*keys.split(", "), "service", "error"), expected)
+
+
+def test_no_clause_succeeds_without_audio(spark, odd_dir, tmp_path, monkeypatch):
+    with pytest.raises(ServiceNotSet, match="spark.quayside.speech.url"):
+        generation.synthesize_speech(spark, odd_dir)
+    mute = SpeechService("{text}", "mute", Folder.at(spark, str(tmp_path)), fetch=lambda _: Response(404, b""))
+    monkeypatch.setattr(generation, "configured_speech_service", lambda *_: mute)
+    expected = run_sql(f"SELECT clause, false AS success FROM ({books_sql.SPEECH_MANIFEST})", odd_dir)
+    assert_same_rows(generation.synthesize_speech(spark, odd_dir).select("clause", "success"), expected)
 
 
 def test_speech_is_fetched_into_a_folder(spark, tmp_path, store):
     (tmp_path / "zh-TW-早 安").write_bytes(b"audio")
     data_dir = write_tables(tmp_path, {"books": [{"book_id": 1, "text": "早 安，早 安。"}]})
-    with settings(spark, {"spark.quayside.speech.url": f"file://{tmp_path}/{{lang}}-{{text}}"}):
+    with session_settings(spark, {"spark.quayside.speech.url": f"file://{tmp_path}/{{lang}}-{{text}}"}):
         [row] = generation.synthesize_speech(spark, data_dir, store.path).collect()
-    assert row.success and row.link.startswith(f"{store.path}/audio/") and Path(row.link).read_bytes() == b"audio"
+    assert row.success and row.link.startswith(f"file://{store.path}/audio/")
+    assert Path(row.link.removeprefix("file://")).read_bytes() == b"audio"
 
 
-def test_embedding_without_a_model_is_a_marked_dry_run(spark, odd_dir):
-    embedded = generation.embed_with_language_model(spark, odd_dir).where(F.col("encoder") == DRY_RUN)
+def test_embedding_needs_an_encoder(spark, odd_dir):
+    with pytest.raises(ServiceNotSet, match="spark.quayside.encoder"):
+        generation.embed_with_language_model(spark, odd_dir)
+    embedded = generation.embed_with_language_model(spark, odd_dir, encoder=BigramEncoder())
     assert_same_rows(embedded.drop("encoder"), run_sql(questions_sql.FILE_INDEX, odd_dir))
 
 
