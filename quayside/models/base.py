@@ -39,6 +39,9 @@ class Learner(Protocol):
     name: str
     grid: list[Params]
 
+    def tie_key(self, params: Params) -> tuple:
+        """Of settings with equal scores the one with the smallest key wins, and then the first in the grid."""
+
     def fit(self, rows: DataFrame, task: Task, preparation: Preparation, params: Params) -> Model:
         """Fit one setting on all ``rows``."""
 

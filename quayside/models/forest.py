@@ -1,4 +1,4 @@
-"""MLlib's random forest, fed with pre-aggregated rows."""
+"""MLlib's random forest."""
 
 from __future__ import annotations
 
@@ -7,12 +7,10 @@ import random
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.models.base import Params
 from quayside.models.mllib import MLlibLearner
-from quayside.operators.features import BINS
+from quayside.operators.features import Preparation
 
 # MLlib's deepest tree, which stands for "unlimited".
 MAX_DEPTH = 30
@@ -20,9 +18,6 @@ MAX_DEPTH = 30
 # MLlib pauses the cluster between tree levels. Growing a lone forest as several groves at once fills those pauses.
 GROVES = 4
 
-# Beyond this many examples for one combination of bins and label, the bootstrap gains nothing from more.
-MAX_PARTS = 32
-
 
 class Grove(RandomForestClassificationModel):
     """MLlib's forest model, minus a costly side effect of its Python wrapper.
@@ -46,9 +41,12 @@ class _GroveGrower(RandomForestClassifier):
 
 
 class Forest(MLlibLearner):
-    """A random forest. A ``max_depth`` of None is unlimited; ``min_split`` is the fewest rows a node needs to split.
+    """A random forest, each of whose trees is grown on a bootstrap sample of the training rows.
 
-    MLlib bounds a split's children rather than its parent, so each child must have half of ``min_split``.
+    ``max_depth`` goes up to 30, MLlib's limit, which None also stands for. ``min_split`` is the fewest rows a node
+    needs to split; MLlib bounds a split's children rather than its parent, so each child must have half of it. Trees
+    read all their rows once per level, so a fit takes a uniform sample of about ``max_training_rows`` from a larger
+    table. None takes every row. Validation and scoring always do.
     """
 
     binned = True
@@ -59,37 +57,33 @@ class Forest(MLlibLearner):
         max_depth: Sequence[int | None] = (None, 5, 10),
         min_split: Sequence[int] = (2, 5, 10),
         seed: int = 42,
+        max_training_rows: int | None = 5_000_000,
     ) -> None:
         _check_range("trees", trees, 1)
-        _check_range("max_depth", [depth for depth in max_depth if depth is not None], 1)
+        _check_range("max_depth", [depth for depth in max_depth if depth is not None], 1, MAX_DEPTH)
         _check_range("min_split", min_split, 2)
-        estimator = _GroveGrower(
-            featureSubsetStrategy="sqrt", maxBins=BINS, weightCol="weight", cacheNodeIds=True, checkpointInterval=15
-        )
-        super().__init__("forest", estimator, {"trees": trees, "max_depth": max_depth, "min_split": min_split})
+        estimator = _GroveGrower(featureSubsetStrategy="sqrt", cacheNodeIds=True, checkpointInterval=15)
+        axes = {"trees": trees, "max_depth": max_depth, "min_split": min_split}
+        super().__init__("forest", estimator, axes, max_training_rows)
         self.seed = seed
 
-    def members(self, params: Params, training_rows: int, alone: bool) -> list[tuple[Params, int]]:
-        child_share = (math.ceil(params["min_split"] / 2) - 0.5) / max(training_rows, 1)
-        depth = min(params["max_depth"] or MAX_DEPTH, MAX_DEPTH)
-        limits = {"maxDepth": depth, "minWeightFractionPerNode": child_share} if child_share < 0.5 else {"maxDepth": 0}
+    def tie_key(self, params: Params) -> tuple:
+        return params["max_depth"] or math.inf, params["min_split"], params["trees"]
+
+    def members(self, params: Params, preparation: Preparation, alone: bool) -> list[tuple[Params, int]]:
+        limits = {
+            "maxDepth": params["max_depth"] or MAX_DEPTH,
+            "minInstancesPerNode": math.ceil(params["min_split"] / 2),
+            "maxBins": preparation.spec.bins,
+        }
+        if preparation.rows < params["min_split"]:
+            limits["maxDepth"] = 0
         seeds = random.Random(self.seed)
         groves = min(GROVES, params["trees"]) if alone else 1
         sizes = [(params["trees"] + grove) // groves for grove in range(groves)]
         return [(limits | {"numTrees": size, "seed": seeds.getrandbits(31)}, size) for size in sizes]
 
-    def weigh(self, examples: DataFrame) -> DataFrame:
-        """Merge the rows that trees cannot tell apart, so that a large table is read once and not once per tree level.
-
-        The bootstrap draws whole examples. To keep one draw from deciding a leaf, ``n`` equal rows become about
-        ``sqrt(n)`` examples whose weights add up to ``n``.
-        """
-        counts = examples.groupBy(*examples.columns).agg(F.count("*").alias("rows"))
-        parts = counts.withColumn("parts", F.expr(f"least(floor(sqrt(rows)), {MAX_PARTS})"))
-        weights = F.expr("explode(transform(sequence(0, parts - 1), part -> (rows + part) div parts))")
-        return parts.select(*examples.columns, weights.alias("weight"))
-
 
-def _check_range(name: str, values: Sequence[int], least: int) -> None:
-    if not all(isinstance(value, int) and value >= least for value in values):
-        raise ValueError(f"{name} takes whole numbers from {least} on, not {list(values)}.")
+def _check_range(name: str, values: Sequence[int], least: int, most: float = math.inf) -> None:
+    if not all(isinstance(value, int) and least <= value <= most for value in values):
+        raise ValueError(f"{name} takes whole numbers from {least} to {most}, not {list(values)}.")

@@ -66,6 +66,9 @@ class Logistic:
             raise ValueError(f"c must be positive and class_weight one of {CLASS_WEIGHTS}.")
         self.grid = expand_grid({"c": [float(value) for value in c], "class_weight": class_weight})
 
+    def tie_key(self, params: Params) -> tuple:
+        return ()
+
     def fit(self, rows: DataFrame, task: Task, preparation: Preparation, params: Params) -> LogisticModel:
         return self.fit_each(rows, task, preparation, [params])[0]
 

@@ -6,12 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from pkgutil import resolve_name
 from typing import Any, ClassVar
 
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.models.base import Params, expand_grid
@@ -70,54 +71,67 @@ class MLlibModel:
 
 
 class MLlibLearner:
-    """A ``pyspark.ml`` classifier with a grid over its own parameter names."""
+    """A ``pyspark.ml`` classifier with a grid over its own parameter names.
+
+    With ``max_training_rows``, a fit on more rows than that takes a uniform sample of about that size, by hash of key.
+    """
 
     binned = False
 
-    def __init__(self, name: str, estimator: ProbabilisticClassifier, axes: Mapping[str, Sequence[Any]]) -> None:
+    def __init__(
+        self,
+        name: str,
+        estimator: ProbabilisticClassifier,
+        axes: Mapping[str, Sequence[Any]],
+        max_training_rows: int | None = None,
+    ) -> None:
         self.name = name
         self.estimator = estimator
         self.grid = expand_grid(axes)
+        self.max_training_rows = max_training_rows
+
+    def tie_key(self, params: Params) -> tuple:
+        return ()
 
     def fit(self, rows: DataFrame, task: Task, preparation: Preparation, params: Params) -> MLlibModel:
-        examples = self._examples(rows, task, preparation, held_out=F.lit(False))
-        with cached(_arranged(examples)) as training:
-            return self._fit(training, preparation, params, alone=True)
+        with cached(self._arranged(rows.select(*task.columns), task, preparation.rows)) as training:
+            return self._fit(self._examples(training, task, preparation), preparation, params, alone=True)
 
     def cross_validate(self, rows: DataFrame, task: Task, preparations: Sequence[Preparation]) -> list[list[float]]:
-        def accuracy(model: MLlibModel, examples: DataFrame) -> float:
-            hits = F.sum(F.when(predicted_class() == F.col("label"), F.col("weight")).otherwise(0))
-            [(share,)] = model.apply(examples, "probability").agg(hits / F.sum("weight")).collect()
+        """All folds and settings train from one arranged copy of the rows."""
+
+        def accuracy(params: Params, fold: int) -> float:
+            preparation, is_held_out = preparations[fold], F.col("fold") == fold
+            model = self._fit(self._examples(training.where(~is_held_out), task, preparation), preparation, params)
+            held_out = rows.where(is_held_out).groupBy(preparation.vector(self.binned).alias("_numbers"), task.label)
+            hits = F.sum(F.when(predicted_class() == F.col(task.label), F.col("count")).otherwise(0))
+            [(share,)] = model.apply(held_out.count(), "probability").agg(hits / F.sum("count")).collect()
             return share
 
-        def validate(fold: int) -> list[float]:
-            examples = self._examples(rows, task, preparations[fold], held_out=F.col("fold") == fold)
-            with cached(_arranged(examples.where("NOT held_out"))) as training:
-
-                def trial(params: Params) -> float:
-                    return accuracy(self._fit(training, preparations[fold], params), examples.where("held_out"))
-
-                return concurrently(rows.sparkSession, [partial(trial, params) for params in self.grid], limit=2)
-
-        by_fold = concurrently(rows.sparkSession, [partial(validate, fold) for fold in range(len(preparations))])
-        return [list(scores) for scores in zip(*by_fold)]
+        size, folds = max(each.rows for each in preparations), range(len(preparations))
+        with cached(self._arranged(rows.select(*task.columns, "fold"), task, size)) as training:
+            trials = [partial(accuracy, params, fold) for params in self.grid for fold in folds]
+            return [list(scores) for scores in batched(concurrently(rows.sparkSession, trials), len(folds))]
 
-    def members(self, params: Params, training_rows: int, alone: bool) -> list[tuple[Params, int]]:
+    def members(self, params: Params, preparation: Preparation, alone: bool) -> list[tuple[Params, int]]:
         """The estimator's parameter values, and a weight, for each classifier that one setting of the grid averages.
 
         ``alone`` tells that no other fit keeps the cluster busy meanwhile.
         """
         return [(params, 1)]
 
-    def weigh(self, examples: DataFrame) -> DataFrame:
-        """Add to each example the ``weight``: the number of rows that it stands for."""
-        return examples.withColumn("weight", F.lit(1))
+    def _arranged(self, rows: DataFrame, task: Task, size: int) -> DataFrame:
+        """Lay the training rows out by their keys alone. MLlib's sampling follows the layout, so fits are repeatable.
 
-    def _examples(self, rows: DataFrame, task: Task, preparation: Preparation, held_out: Column) -> DataFrame:
-        numbers = {f"x{place}": number for place, number in enumerate(preparation.numbers(self.binned))}
-        prepared = rows.select(held_out, task.label, *numbers.values()).toDF("held_out", "label", *numbers)
-        vector = F.array(*numbers).cast("array<double>")
-        return materialize(self.weigh(prepared).select("held_out", "label", vector.alias("_numbers"), "weight"))
+        Every partition sends statistics for every part of a model, so their number grows slower than the data.
+        """
+        wanted = min(size, self.max_training_rows or size)
+        drawn = rows.where(F.pmod(F.xxhash64(task.key), F.lit(max(size, 1))) < wanted)
+        return drawn.repartition(max(2, math.isqrt(wanted // 4000)), task.key).sortWithinPartitions(task.key)
+
+    def _examples(self, rows: DataFrame, task: Task, preparation: Preparation) -> DataFrame:
+        features = array_to_vector(preparation.vector(self.binned)).alias("_features")
+        return rows.select(features, F.col(task.label).alias("label", metadata=_BINARY_LABEL))
 
     def _fit(self, training: DataFrame, preparation: Preparation, params: Params, alone: bool = False) -> MLlibModel:
         def fit(settings: Params) -> ProbabilisticClassificationModel:
@@ -125,21 +139,10 @@ class MLlibLearner:
             fitted = self.estimator.fit(training, {self.estimator.getParam(name): values[name] for name in values})
             return fitted.setRawPredictionCol("").setPredictionCol("")
 
-        members = self.members(params, preparation.rows, alone)
+        members = self.members(params, preparation, alone)
         classifiers = concurrently(training.sparkSession, [partial(fit, settings) for settings, _ in members])
         return MLlibModel(preparation, classifiers, [weight for _, weight in members], self.binned)
 
 
 def _folder(run: Commit, place: int) -> str:
     return run.folder(f"model/classifier-{place}")
-
-
-def _arranged(examples: DataFrame) -> DataFrame:
-    """Lay examples out by their contents alone. MLlib's sampling follows the layout, so this makes fits repeatable.
-
-    Every partition sends statistics for every part of a model, so the number of partitions grows slower than the data.
-    """
-    partitions = max(2, math.isqrt(examples.count() // 2500))
-    arranged = examples.repartition(partitions, "_numbers").sortWithinPartitions("_numbers", "label", "weight")
-    featured = arranged.select(array_to_vector("_numbers").alias("_features"), "label", "weight")
-    return featured.withMetadata("label", _BINARY_LABEL)

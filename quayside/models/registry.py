@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.models.base import Model
 from quayside.models.logistic import LogisticModel
@@ -19,6 +20,11 @@ from quayside.sources.store import Commit, Store
 MODEL_FILE = "model/model.json"
 MODEL_KINDS = {model.kind: model for model in (LogisticModel, MLlibModel)}
 RUN_SCHEMA = "run_id int, status string, started_at timestamp, finished_at timestamp, error string"
+STATUS_SCHEMA = (
+    "status string, latest_run int, started_at timestamp, finished_at timestamp, error string, report_run int, "
+    "candidate string, n_samples bigint, n_test bigint, best_params string, cv_score double, test_accuracy double, "
+    "auc double, roc_points array<struct<fpr: double, tpr: double>>"
+)
 
 
 class NoModelError(LookupError):
@@ -38,9 +44,9 @@ class Registry:
         self.store = store
 
     @contextmanager
-    def run(self) -> Iterator[Commit]:
+    def run(self, **notes: Any) -> Iterator[Commit]:
         """Record a run's start, its end and any error. The block saves the model and writes the table ``report``."""
-        with self.store.commit() as run:
+        with self.store.commit(**notes) as run:
             self.store.files.create_json(run.folder("started.json"), {"started_at": _now()})
             try:
                 yield run
@@ -54,8 +60,10 @@ class Registry:
         saved = {"kind": model.kind, "preparation": model.preparation.to_dict(), "model": model.save(run)}
         self.store.files.create_json(run.folder(MODEL_FILE), saved)
 
-    def has_model(self) -> bool:
-        return self._latest_good_run() is not None
+    def has_model(self, **notes: Any) -> bool:
+        """Whether a model is in use, and was saved with these ``notes``."""
+        run = self._latest_good_run()
+        return run is not None and run.has(**notes)
 
     def current(self) -> SavedRun:
         """Load the model in use, and its report, from storage."""
@@ -68,14 +76,35 @@ class Registry:
 
     def runs(self) -> DataFrame:
         """One row per run. Its status is ``done``, ``error``, or ``training`` while it has not recorded an end."""
-        files, finished = self.store.files, {commit.number: commit.notes for commit in self.store.commits()}
-        rows = []
-        for number in self.store.attempts():
-            row = {"run_id": number, "status": "training"} | finished.get(number, {})
-            for path in (f"{self.store.folder(number)}/{name}.json" for name in ("started", "failed")):
-                row |= files.read_json(path) if files.exists(path) else {}
-            rows.append(row | {name: datetime.fromisoformat(row[name]) for name in row if name.endswith("_at")})
-        return small_table(self.store.spark, rows, RUN_SCHEMA)
+        return small_table(self.store.spark, [self._describe(number) for number in self.store.attempts()], RUN_SCHEMA)
+
+    def status(self) -> DataFrame:
+        """One row, from storage alone: how the latest run stands, and the report on the model that is in use.
+
+        The status is ``idle`` before the first run. A run that is going on or has failed leaves the report as it was.
+        """
+        row = {"status": "idle"}
+        if attempts := self.store.attempts():
+            row = self._describe(attempts[0]) | {"latest_run": attempts[0]}
+        if run := self._latest_good_run():
+            row |= run.read("report").where("is_best").first().asDict() | {"report_run": run.number}
+            if "roc" in run.tables:
+                curve = run.read("roc").where(F.col("candidate") == row["candidate"]).select("slot", "fpr", "tpr")
+                row["roc_points"] = [point[1:] for point in sorted(curve.collect())]
+        return small_table(self.store.spark, [row], STATUS_SCHEMA)
+
+    def report(self) -> dict[str, DataFrame]:
+        """The tables of the run whose model is in use: ``report``, ``cv_results``, ``confusion`` and ``roc``."""
+        run = self._latest_good_run()
+        return {name: run.read(name) for name in run.tables} if run else {}
+
+    def _describe(self, number: int) -> dict[str, Any]:
+        files = self.store.files
+        notes = next((commit.notes for commit in self.store.commits() if commit.number == number), {})
+        row = {"run_id": number, "status": "training"} | notes
+        for path in (f"{self.store.folder(number)}/{name}.json" for name in ("started", "failed")):
+            row |= files.read_json(path) if files.exists(path) else {}
+        return row | {name: datetime.fromisoformat(row[name]) for name in row if name.endswith("_at")}
 
     def _latest_good_run(self) -> Commit | None:
         def is_whole(run: Commit) -> bool:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from statistics import fmean
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class Search:
 
 
 def grid_search(rows: DataFrame, task: Task, learners: Sequence[Learner], folds: int = DEFAULT_FOLDS) -> list[Search]:
-    """Choose each learner's setting by mean accuracy over stratified folds, the first on a tie, and refit on all rows.
+    """Choose each learner's setting by mean accuracy over stratified folds, then by its tie key, and refit on all rows.
 
     Features are prepared anew for every fold, so no validation row influences the model that is judged on it.
     """
@@ -53,7 +54,7 @@ def grid_search(rows: DataFrame, task: Task, learners: Sequence[Learner], folds:
     def search(learner: Learner) -> Search:
         fold_scores = learner.cross_validate(folded, task, per_fold)
         means = [fmean(scores) for scores in fold_scores]
-        best = means.index(max(means))
+        best = min(range(len(means)), key=lambda number: (-means[number], learner.tie_key(learner.grid[number])))
         results = [
             {
                 "candidate": learner.name,
@@ -71,9 +72,9 @@ def grid_search(rows: DataFrame, task: Task, learners: Sequence[Learner], folds:
     return concurrently(rows.sparkSession, [partial(search, learner) for learner in learners])
 
 
-def train(rows: DataFrame, task: Task, learner: Learner, params: Params, registry: Registry) -> Model:
-    """Fit one setting on all ``rows`` and save it as the model in use."""
-    with registry.run() as run:
+def train(rows: DataFrame, task: Task, learner: Learner, params: Params, registry: Registry, **notes: Any) -> Model:
+    """Fit one setting on all ``rows`` and save it, with any ``notes``, as the model in use."""
+    with registry.run(**notes) as run:
         rows = require_columns(rows, task.columns)
         model = learner.fit(rows, task, learn_preparation(rows, task.features), params)
         registry.save_model(run, model)

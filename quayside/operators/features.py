@@ -13,15 +13,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import nan_to_null
-from quayside.operators.ordering import group_total, sum_before, with_running
+from quayside.operators.joins import lookup_join
+from quayside.operators.ordering import group_total, rows_before, sum_before, with_running, with_running_by
 from quayside.runtime import concurrently, materialize, shuffle_width
 from quayside.schema import FeatureSpec
 
-MAX_CATEGORIES = 1000
-
-# Continuous features are offered to tree models in this many bins of about equal size, as is MLlib's default.
-BINS = 32
-
 Statistics = dict[tuple[int, str], list[Row]]
 
 
@@ -75,18 +71,43 @@ class Preparation:
 
     @classmethod
     def from_dict(cls, saved: dict[str, Any]) -> Preparation:
-        spec = FeatureSpec(**{role: tuple(names) for role, names in saved["spec"].items()})
+        spec = FeatureSpec(**saved["spec"]).only(saved["fills"])
         return cls(spec, saved["fills"], saved["categories"], saved["edges"], saved["rows"])
 
 
 def learn_preparation(df: DataFrame, spec: FeatureSpec) -> Preparation:
     """Learn exact medians, most frequent values (the smallest on a tie) and sorted categories, ignoring null and NaN.
 
-    Columns without any known value are left out of the result's ``spec``.
+    Columns without any known value are left out of the result's ``spec``. The result lists every category, as any model
+    on these features does; :func:`category_table` and :func:`one_hot` keep them in Spark instead.
     """
     return _learn(df, spec, [F.lit(True)])[0]
 
 
+def learn_fills(df: DataFrame, spec: FeatureSpec) -> Preparation:
+    """Only the fill values of :func:`learn_preparation`, which are few however many categories there are."""
+    return _learn(df, spec, [F.lit(True)], with_categories=False)[0]
+
+
+def learn_fold_fills(df: DataFrame, spec: FeatureSpec, folds: int) -> list[Preparation]:
+    """In one scan, for each ``fold`` the :func:`learn_fills` of all other folds."""
+    return _learn(df, spec, [F.col("fold") != fold for fold in range(folds)], with_categories=False)
+
+
+def category_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each ``feature``'s distinct non-null values as ``category``, with their ``place`` in code point order."""
+    values = df.unpivot([], list(columns), "feature", "category").dropna().distinct()
+    return materialize(with_running_by(values, ["category"], ["feature"], place=rows_before()))
+
+
+def one_hot(df: DataFrame, categories: DataFrame, name: str, key: str) -> DataFrame:
+    """Add ``<name>_indicators``: one 0/1 value per category of the column, and all zeros for any other value."""
+    places = categories.where(F.col("feature") == name).select("category", "place").toDF(name, "_place")
+    zeros = F.array_repeat(F.lit(0), places.count())
+    indicators = F.transform(zeros, lambda _, place: place.eqNullSafe(F.col("_place")).cast("int"))
+    return lookup_join(df, places, [name], salt_by=key).select(*df.columns, indicators.alias(f"{name}_indicators"))
+
+
 def learn_fold_preparations(df: DataFrame, spec: FeatureSpec, folds: int) -> tuple[list[Preparation], Preparation]:
     """In one scan: for each ``fold`` the preparation learned from all other folds, and that learned from all rows."""
     *held_out, whole = _learn(df, spec, [*[F.col("fold") != fold for fold in range(folds)], F.lit(True)])
@@ -115,9 +136,10 @@ def _known_number(name: str) -> Column:
     return nan_to_null(F.col(name).cast("double"))
 
 
-def _learn(df: DataFrame, spec: FeatureSpec, subsets: list[Column]) -> list[Preparation]:
+def _learn(df: DataFrame, spec: FeatureSpec, subsets: list[Column], with_categories: bool = True) -> list[Preparation]:
     counts = materialize(_value_counts(df, spec, subsets))
-    steps = [partial(step, counts, spec) for step in (_modes, _quantiles, _categories)]
+    listed = spec.categorical if with_categories else ()
+    steps = [partial(_modes, counts), partial(_quantiles, counts, spec), partial(_categories, counts, listed)]
     modes, quantiles, categories = concurrently(df.sparkSession, steps)
 
     def fill_value(subset: int, name: str) -> Any:
@@ -129,11 +151,10 @@ def _learn(df: DataFrame, spec: FeatureSpec, subsets: list[Column]) -> list[Prep
 
     def preparation(subset: int) -> Preparation:
         fills = {name: fill_value(subset, name) for name in spec.columns}
-        known = {role: tuple(name for name in names if fills[name] is not None) for role, names in asdict(spec).items()}
         return Preparation(
-            FeatureSpec(**known),
+            spec.only([name for name, fill in fills.items() if fill is not None]),
             fills,
-            {name: sorted(row.text for row in categories[subset, name]) for name in spec.categorical},
+            {name: sorted(row.text for row in categories[subset, name]) for name in listed},
             {name: sorted(row.number for row in quantiles[subset, name] if row.ends_bin) for name in spec.continuous},
             sum(row.rows for row in modes[subset, spec.columns[0]]),
         )
@@ -157,7 +178,7 @@ def _value_counts(df: DataFrame, spec: FeatureSpec, subsets: list[Column]) -> Da
     return counts.select("feature", "number", "text", F.posexplode("sizes").alias("subset", "size")).where("size > 0")
 
 
-def _modes(counts: DataFrame, spec: FeatureSpec) -> Statistics:
+def _modes(counts: DataFrame) -> Statistics:
     rank = "if(number IS NULL AND text IS NULL, NULL, struct(-size, number, text))"
     mode = F.expr(f"min_by(struct(number, text), {rank}) AS mode")
     return _by_feature(counts.groupBy("subset", "feature").agg(mode, F.sum("size").alias("rows")).collect())
@@ -171,26 +192,20 @@ def _quantiles(counts: DataFrame, spec: FeatureSpec) -> Statistics:
     ranked = with_running(
         known, by=["subset", "feature"], order="number", below=sum_before("size"), total=group_total("size")
     )
+    bins = spec.bins
     marked = ranked.selectExpr(
         "subset",
         "feature",
         "number",
         "total BETWEEN 2 * below AND 2 * (below + size) AS is_middle",
-        f"below + size < total AND {BINS} * below div total < {BINS} * (below + size) div total AS ends_bin",
+        f"below + size < total AND {bins} * below div total < {bins} * (below + size) div total AS ends_bin",
     )
     return _by_feature(marked.where("is_middle OR ends_bin").collect())
 
 
-def _categories(counts: DataFrame, spec: FeatureSpec) -> Statistics:
-    if not spec.categorical:
-        return _by_feature([])
-    texts = counts.where("text IS NOT NULL").groupBy("feature", "text").agg(F.collect_list("subset").alias("subsets"))
-    rows = texts.orderBy("feature", "text").limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(spec.categorical)} have more than {MAX_CATEGORIES} categories between them.")
-    return _by_feature(
-        [Row(subset=subset, feature=row.feature, text=row.text) for row in rows for subset in row.subsets]
-    )
+def _categories(counts: DataFrame, columns: Sequence[str]) -> Statistics:
+    texts = counts.where("text IS NOT NULL").select("subset", "feature", "text")
+    return _by_feature(texts.collect() if columns else [])
 
 
 def _by_feature(rows: list[Row]) -> Statistics:

@@ -1,36 +1,37 @@
-"""Class-balanced holdouts and cross-validation folds with exact quotas."""
+"""Class-balanced holdouts and cross-validation folds with exact quotas, for any number of classes.
 
-from __future__ import annotations
+Quotas are worked out on a table with one row per class, and joined to the rows. Labels must not be null.
+"""
 
-from itertools import accumulate
-from typing import Any
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import hash_slices, rows_before, with_running
+from quayside.runtime import materialize
 
-MAX_CLASSES = 1000
 DEFAULT_FOLDS = 5
 
 
-def class_sizes(df: DataFrame, label: str) -> dict[Any, int]:
-    """The number of rows of each class, in ascending label order."""
-    sizes = dict(df.groupBy(label).count().orderBy(label).limit(MAX_CLASSES + 1).collect())
-    if None in sizes or len(sizes) > MAX_CLASSES:
-        raise ValueError(f"'{label}' must never be null and have at most {MAX_CLASSES} classes.")
-    return sizes
+def class_sizes(df: DataFrame, label: str) -> DataFrame:
+    """Each ``label`` with the ``size`` of its class."""
+    size = F.when(F.isnotnull(label), F.count("*")).otherwise(F.raise_error(f"'{label}' must never be null."))
+    return df.groupBy(label).agg(size).toDF("label", "size")
 
 
-def holdout_quotas(sizes: dict[Any, int], test_pct: int) -> dict[Any, int]:
-    """Share a holdout of ``test_pct`` percent, taken upwards, among the classes by largest remainder."""
-    total = sum(sizes.values())
-    places = -(-total * test_pct // 100)
-    quotas = {label: places * size // total for label, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda label: (-(places * sizes[label] % total), label))
-    for label in by_remainder[: places - sum(quotas.values())]:
-        quotas[label] += 1
-    return quotas
+def holdout_quotas(sizes: DataFrame, test_pct: int) -> DataFrame:
+    """Each ``label``'s ``quota`` of a holdout of ``test_pct`` percent, taken upwards, by largest remainder."""
+    shares = (
+        sizes.withColumn("total", F.sum("size").over(Window.partitionBy()))
+        .withColumn("places", F.expr(f"(total * {test_pct} + 99) div 100"))
+        .withColumn("claim", F.expr("CAST(places AS decimal(18)) * CAST(size AS decimal(18))"))
+        .withColumn("whole", F.expr("claim div total"))
+    )
+    left_over = F.col("places") - F.sum("whole").over(Window.partitionBy())
+    rank = F.row_number().over(Window.orderBy(F.expr("claim % total").desc(), "label"))
+    return shares.select("label", (F.col("whole") + (rank <= left_over).cast("int")).alias("quota"))
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test_pct: int = 20, seed: int = 42) -> DataFrame:
@@ -38,15 +39,12 @@ def stratified_split(df: DataFrame, label: str, key: str, test_pct: int = 20, se
 
     Rows are drawn in the order of a seeded hash of their key, so the choice does not depend on how ``df`` is laid out.
     """
-    quotas = holdout_quotas(class_sizes(df, label), test_pct)
+    quotas = materialize(holdout_quotas(class_sizes(df, label), test_pct).toDF(label, "class_quota"))
     draw = F.xxhash64(F.lit(seed), key)
     slices = hash_slices(df.sparkSession, draw)
-    drawn = with_running(df, by=[label], order=F.struct(draw, key), slices=slices, earlier=rows_before())
-    return (
-        drawn.withColumn("class_quota", _per_class(label, quotas, "bigint"))
-        .withColumn("split", F.expr("if(earlier < class_quota, 'test', 'train')"))
-        .drop("earlier")
-    )
+    drawn = with_running(df, by=[label], order=F.struct(draw, key), slices=slices, _earlier=rows_before())
+    split = F.expr("if(_earlier < class_quota, 'test', 'train') AS split")
+    return lookup_join(drawn, quotas, [label], salt_by=key).select(*df.columns, "class_quota", split)
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, folds: int = DEFAULT_FOLDS) -> DataFrame:
@@ -54,15 +52,14 @@ def stratified_folds(df: DataFrame, label: str, key: str, folds: int = DEFAULT_F
 
     Quotas come from dealing the sorted labels to the folds in turn. Each class then fills its quotas in key order.
     """
-    fold_ends, dealt = {}, 0
-    for value, size in class_sizes(df, label).items():
-        fold_ends[value] = list(accumulate(len(range((fold - dealt) % folds, size, folds)) for fold in range(folds)))
-        dealt += size
-    ranked = with_running(df, by=[label], order=key, earlier=rows_before())
-    filled = F.filter(_per_class(label, fold_ends, "array<bigint>"), lambda end: end <= F.col("earlier"))
-    return ranked.withColumn("fold", F.size(filled)).drop("earlier")
-
-
-def _per_class(label: str, values: dict[Any, Any], kind: str) -> Column:
-    choices = [F.when(F.col(label) == each, F.lit(value).cast(kind)) for each, value in values.items()]
-    return F.coalesce(*choices, F.lit(None).cast(kind))
+
+    def dealt(rows: str) -> str:
+        """How many of the first ``rows`` sorted labels go to the first ``n`` folds."""
+        return f"(({rows}) div {folds} * n + least(({rows}) % {folds}, n))"
+
+    classes = class_sizes(df, label).withColumn("stop", F.sum("size").over(Window.orderBy("label")))
+    ends = F.expr(f"transform(sequence(1, {folds}), n -> {dealt('stop')} - {dealt('stop - size')})")
+    fold_ends = materialize(classes.select("label", ends).toDF(label, "_ends"))
+    ranked = with_running(df, by=[label], order=key, _earlier=rows_before())
+    fold = F.expr("size(filter(_ends, end -> end <= _earlier)) AS fold")
+    return lookup_join(ranked, fold_ends, [label], salt_by=key).select(*df.columns, fold)

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from quayside.models.uploads import read_uploads
 from quayside.operators import splits
 from quayside.operators.constraints import coerce_bodies, normalize_missing
-from quayside.operators.features import Preparation, approx_medians, learn_fold_preparations, learn_preparation
+from quayside.operators.features import (
+    Preparation,
+    approx_medians,
+    category_table,
+    learn_fills,
+    learn_fold_fills,
+    learn_preparation,
+    one_hot,
+)
 from quayside.plans.passenger_table import KEY, PREDICTION_FIELDS, read_csv_texts, read_passengers, read_requests
 from quayside.plans.survival_model import FEATURES, SURVIVAL
-from quayside.runtime import small_table
+from quayside.runtime import materialize, small_table
 from quayside.schema import FeatureSpec
 from quayside.sources.store import Store
 
@@ -51,7 +59,7 @@ def approx_median_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing categories and counts of uploaded records with the passengers' most frequent values."""
     spec = FeatureSpec(categorical=FEATURES.categorical, discrete=FEATURES.discrete)
-    modes = learn_preparation(read_passengers(spark, data_dir), spec)
+    modes = learn_fills(read_passengers(spark, data_dir), spec)
     records = read_uploads(read_csv_texts(spark, data_dir, "upload"), PREDICTION_FIELDS).where("reason IS NULL")
     gaps = sum(F.isnull(name).cast("int") for name in spec.columns)
     return modes.fill(records.select("file_id", "record_no", *spec.columns, gaps.alias("filled_count")))
@@ -59,11 +67,13 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the sex and port of prediction requests as indicators over the categories that passengers have."""
-    names = FEATURES.categorical
-    learned = learn_preparation(read_passengers(spark, data_dir), FeatureSpec(categorical=names))
-    requests = learned.fill(coerce_predict_requests(spark, data_dir).where("accepted"))
-    indicators = [F.array(*learned.indicators(name)).cast("array<int>").alias(f"{name}_indicators") for name in names]
-    return requests.select("seq", *names, *indicators)
+    names, passengers = FEATURES.categorical, read_passengers(spark, data_dir)
+    accepted = coerce_predict_requests(spark, data_dir).where("accepted").select("seq", *names)
+    requests = materialize(learn_fills(passengers, FeatureSpec(categorical=names)).fill(accepted))
+    categories = category_table(passengers, names)
+    for name in names:
+        requests = one_hot(requests, categories, name, "seq")
+    return requests
 
 
 def build_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +87,7 @@ def fold_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the fill values that each cross-validation fold gets from the other four."""
     passengers = read_passengers(spark, data_dir).select(*SURVIVAL.columns)
     folded = splits.stratified_folds(passengers, SURVIVAL.label, KEY)
-    per_fold, _ = learn_fold_preparations(folded, FEATURES, splits.DEFAULT_FOLDS)
+    per_fold = learn_fold_fills(folded, FEATURES, splits.DEFAULT_FOLDS)
     titles = {name: f"{name}_{'median' if name in FEATURES.continuous else 'mode'}" for name in FEATURES.columns}
     rows = [
         {"fold": fold, "train_rows": each.rows} | {titles[name]: value for name, value in each.fills.items()}

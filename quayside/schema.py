@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 
@@ -49,17 +50,23 @@ class FeatureSpec:
     """A model's input columns, by the way they are prepared.
 
     Gaps in ``continuous`` columns take the median. Gaps in ``categorical`` (string) and ``discrete`` (integer) columns
-    take the most frequent value, and categorical columns then become one indicator per category.
+    take the most frequent value, and categorical columns then become one indicator per category. Tree models see each
+    continuous column cut into ``bins`` of about equal size.
     """
 
     continuous: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     discrete: tuple[str, ...] = ()
+    bins: int = 32
 
     @property
     def columns(self) -> list[str]:
         return [*self.continuous, *self.categorical, *self.discrete]
 
+    def only(self, names: Collection[str]) -> FeatureSpec:
+        roles = self.continuous, self.categorical, self.discrete
+        return FeatureSpec(*(tuple(name for name in role if name in names) for role in roles), self.bins)
+
 
 @dataclass(frozen=True)
 class Task:

@@ -1,10 +1,11 @@
 """Splits and learned statistics."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quayside.operators import splits
-from quayside.operators.features import Preparation, learn_preparation
+from quayside.operators.features import Preparation, category_table, learn_fills, learn_preparation, one_hot
 from quayside.plans import features
 from quayside.plans.passenger_table import read_passengers
 from quayside.schema import FeatureSpec
@@ -15,13 +16,24 @@ from tests.support import assert_same_rows, read_rows, rows_of
     ("sizes", "quotas"),
     [([549, 342], [110, 69]), ([1, 1], [1, 0]), ([1, 2], [0, 1]), ([15], [3]), ([7, 7, 7], [2, 2, 1])],
 )
-def test_holdout_quotas(sizes, quotas):
-    assert splits.holdout_quotas(dict(enumerate(sizes)), 20) == dict(enumerate(quotas))
+def test_holdout_quotas(spark, sizes, quotas):
+    assert quotas_of(spark, sizes) == dict(enumerate(quotas))
+
+
+def quotas_of(spark, sizes):
+    return dict(splits.holdout_quotas(spark.createDataFrame(enumerate(sizes), "label int, size long"), 20).collect())
+
+
+def test_folds_by_hand(spark):
+    # Sorted, the labels are aaaabbb. Dealing them to three folds gives a the quotas 2, 1, 1 and b the quotas 1, 1, 1.
+    rows = spark.createDataFrame(enumerate("babaaba"), "key int, label string")
+    folded = splits.stratified_folds(rows, "label", "key", 3)
+    assert [row.fold for row in sorted(folded.collect())] == [0, 0, 1, 0, 1, 2, 2]
 
 
 def test_split_fills_its_quotas_whatever_the_layout(spark, data_dir):
     rows = rows_of(features.stratified_split(spark, data_dir))
-    quotas = splits.holdout_quotas({y: sum(row["survived"] == y for row in rows) for y in (0, 1)}, 20)
+    quotas = quotas_of(spark, [sum(row["survived"] == y for row in rows) for y in (0, 1)])
     assert all(row["class_quota"] == quotas[row["survived"]] for row in rows)
     assert {y: sum(row["survived"] == y and row["split"] == "test" for row in rows) for y in (0, 1)} == quotas
     shuffled = read_passengers(spark, data_dir).repartition(7, "name").select("passenger_id", "survived")
@@ -52,12 +64,26 @@ def test_statistics_by_hand(spark):
     ]
 
 
-def test_unbounded_categories_and_classes_are_refused(spark):
-    rows = spark.range(5000).withColumn("kind", F.col("id").cast("string"))
-    with pytest.raises(ValueError, match="categories"):
-        learn_preparation(rows, FeatureSpec(categorical=("kind",)))
-    with pytest.raises(ValueError, match="classes"):
-        splits.stratified_folds(rows, "kind", "id")
+def test_thousands_of_classes(spark):
+    rows = spark.range(25_000).selectExpr("id", "string(id % 5000) AS kind")
+    held_out = splits.stratified_split(rows, "kind", "id").where("split = 'test'")
+    assert sorted(int(row.kind) for row in held_out.collect()) == list(range(5000))
+    assert splits.stratified_folds(rows, "kind", "id").select("kind", "fold").distinct().count() == 25_000
+    with pytest.raises(SparkRuntimeException, match="never be null"):
+        splits.stratified_folds(rows.withColumn("kind", F.nullif("kind", F.lit("7"))), "kind", "id")
+
+
+def test_thousands_of_categories(spark):
+    rows, spec = spark.range(5001).selectExpr("id", "string(id % 5000) AS kind"), FeatureSpec(categorical=("kind",))
+    assert learn_fills(rows, spec).fills == {"kind": "0"}
+    assert len(learn_preparation(rows, spec).names) == 5000
+    asked = spark.createDataFrame([(1, "999"), (2, "unseen"), (3, None)], "id int, kind string")
+    encoded = sorted(one_hot(asked, category_table(rows, ["kind"]), "kind", "id").collect())
+    assert [row.kind_indicators for row in encoded] == [[0] * 4999 + [1], [0] * 5000, [0] * 5000]
+
+
+def test_the_number_of_bins_is_a_setting(spark):
+    assert learn_preparation(spark.range(100), FeatureSpec(("id",), bins=4)).edges == {"id": [24, 49, 74]}
 
 
 def test_a_saved_preparation_gives_the_same_vectors(spark, odd_dir, store):
