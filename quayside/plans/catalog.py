@@ -19,9 +19,13 @@ from quayside.plans import (
     questions,
     streams,
     survival,
+    workflow,
 )
 
-MODULES = (manifests, passengers, features, survival, evaluation, questions, chats, generation, feeds, books, streams)
+MODULES = (
+    *(manifests, passengers, features, survival, workflow, evaluation),
+    *(questions, chats, generation, feeds, books, streams),
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.changes import parse_changes
+from quayside.operators.stored_table import StoredTable
 from quayside.runtime import materialize
 from quayside.schema import Field, TableSpec
+from quayside.sources.store import Store
 from quayside.sources.tables import read_table
 
 KEY = "passenger_id"
@@ -42,7 +44,10 @@ PREDICTION_FIELDS = (
 )
 
 
-def read_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_passengers(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The table that another job has stored in ``table_dir``, or else the one among the input tables."""
+    if table_dir:
+        return StoredTable(Store(spark, table_dir), PASSENGERS).rows()
     return read_table(spark, data_dir, "passengers")
 
 

@@ -1,51 +1,63 @@
-"""Jobs that search, page, export and change the stored passenger table."""
+"""Jobs that search, page, export and change the passenger table.
+
+They start from the table among the inputs, or with ``table_dir`` from the one that another job has stored there. The
+changing jobs write a changed copy to ``out_dir``, except :func:`change_stored_table`, which works in place.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators import changes, paging, search
 from quayside.operators.changes import WRITE_OPS, Changed
 from quayside.operators.joins import lookup
+from quayside.operators.stored_table import StoredTable
 from quayside.plans.passenger_table import KEY, PASSENGERS, read_changes, read_passengers, read_requests
 from quayside.sources.store import Commit, Store
 
 
-def search_passenger_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_passenger_pages(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Answer every name search with its page of passengers and its total number of matches."""
     requests = read_requests(spark, data_dir, ("list",), "term", "page_no", "per_page")
-    return search.search_pages(read_passengers(spark, data_dir), "name", KEY, requests)
+    return search.search_pages(read_passengers(spark, data_dir, table_dir), "name", KEY, requests)
 
 
-def search_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_page_counts(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Count the matches and pages of every name search, including those that find nobody."""
     requests = read_requests(spark, data_dir, ("list",), "term", "per_page")
-    return search.count_matches(read_passengers(spark, data_dir), "name", KEY, requests)
+    return search.count_matches(read_passengers(spark, data_dir, table_dir), "name", KEY, requests)
 
 
-def paginate_passengers(spark: SparkSession, data_dir: str, per_page: int = paging.DEFAULT_PER_PAGE) -> DataFrame:
+def paginate_passengers(
+    spark: SparkSession, data_dir: str, per_page: int = paging.DEFAULT_PER_PAGE, table_dir: str | None = None
+) -> DataFrame:
     """Lay the whole table out on numbered pages in key order."""
-    return paging.number_pages(read_passengers(spark, data_dir).select(KEY, "name"), KEY, per_page)
+    return paging.number_pages(read_passengers(spark, data_dir, table_dir).select(KEY, "name"), KEY, per_page)
 
 
-def lookup_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_passengers(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Fetch the stored passenger of every get request, reporting unknown keys."""
     requests = read_requests(spark, data_dir, ("get",), KEY)
-    found = lookup(requests, read_passengers(spark, data_dir), KEY, request_id="seq")
+    found = lookup(requests, read_passengers(spark, data_dir, table_dir), KEY, request_id="seq")
     return found.select("seq", "outcome", *PASSENGERS.columns)
 
 
-def lookups_between_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookups_between_changes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Give every get request the passenger as it stood at that point of the change log."""
     reads = read_requests(spark, data_dir, ("get",), KEY)
     log = read_changes(spark, data_dir, WRITE_OPS)
-    return changes.read_as_of(read_passengers(spark, data_dir), log, reads, PASSENGERS)
+    return changes.read_as_of(read_passengers(spark, data_dir, table_dir), log, reads, PASSENGERS)
 
 
-def export_passengers_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_passengers_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Export the table as JSON records with explicit nulls, and read it back with each record's number of fields."""
-    records = read_passengers(spark, data_dir).toDF(*[field.external for field in PASSENGERS.fields])
+    records = read_passengers(spark, data_dir, table_dir).toDF(*[field.external for field in PASSENGERS.fields])
     with Store(spark, out_dir).commit() as commit:
         commit.write("records", records, "json")
     parsed = spark.read.text(commit.folder("records")).select(
@@ -54,37 +66,63 @@ def export_passengers_json(spark: SparkSession, data_dir: str, out_dir: str | No
     return parsed.select("record.*", "field_count").toDF(*PASSENGERS.columns, "field_count")
 
 
-def insert_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def insert_passengers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Add the valid insert requests to the table under the next free ids, and report on each request."""
     inserts = read_changes(spark, data_dir, ("insert",))
-    commit = _store(spark, out_dir, changes.insert_rows(read_passengers(spark, data_dir), inserts, PASSENGERS))
-    return commit.read("outcomes").drop("reason")
+    changed = changes.insert_rows(read_passengers(spark, data_dir, table_dir), inserts, PASSENGERS)
+    return _store(spark, out_dir, changed).read("outcomes").drop("reason")
 
 
-def update_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def update_passengers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Apply the update requests and return the updated table. Unknown keys are reported, never inserted."""
     updates = read_changes(spark, data_dir, ("update",))
-    commit = _store(spark, out_dir, changes.update_rows(read_passengers(spark, data_dir), updates, PASSENGERS))
-    return commit.read("rows")
+    changed = changes.update_rows(read_passengers(spark, data_dir, table_dir), updates, PASSENGERS)
+    return _store(spark, out_dir, changed).read("rows")
 
 
-def delete_passengers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_passengers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Apply the delete requests, and report on each one along with the size of the remaining table."""
     deletes = read_requests(spark, data_dir, ("delete",), KEY)
-    commit = _store(spark, out_dir, changes.delete_rows(read_passengers(spark, data_dir), deletes, KEY))
+    commit = _store(spark, out_dir, changes.delete_rows(read_passengers(spark, data_dir, table_dir), deletes, KEY))
     return commit.read("outcomes").withColumn("rows_left", F.lit(commit.read("rows").count()).cast("bigint"))
 
 
-def apply_passenger_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_passenger_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Merge the ordered log of inserts, updates and deletes into the table, and return the merged table."""
     log = read_changes(spark, data_dir, WRITE_OPS)
-    return _store(spark, out_dir, changes.apply_changes(read_passengers(spark, data_dir), log, PASSENGERS)).read("rows")
+    changed = changes.apply_changes(read_passengers(spark, data_dir, table_dir), log, PASSENGERS)
+    return _store(spark, out_dir, changed).read("rows")
+
+
+def change_stored_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ops: Sequence[str] = WRITE_OPS
+) -> DataFrame:
+    """Change the table in ``out_dir`` in place by the requests that it has not seen yet, one kind after the other.
+
+    Each of ``ops`` is one batch, and inserts get the next free ids. An empty store starts from the input table.
+    """
+    table = StoredTable(Store(spark, out_dir), PASSENGERS)
+    if table.store.latest() is None:
+        table.store.replace(rows=read_passengers(spark, data_dir))
+    log = read_changes(spark, data_dir, tuple(ops))
+    steps = {"insert": table.insert, "update": table.update, "delete": table.delete}
+    outcomes = [steps[op](log.where(F.col("op") == op)).withColumn("op", F.lit(op)) for op in ops]
+    return reduce(DataFrame.union, outcomes).select("seq", "op", KEY, "outcome", "reason")
 
 
-def passenger_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def passenger_change_outcomes(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Tell what each logged change does to the table, without writing the table."""
     log = read_changes(spark, data_dir, WRITE_OPS)
-    return changes.judge_changes(read_passengers(spark, data_dir), log, PASSENGERS).select("seq", "op", KEY, "outcome")
+    judged = changes.judge_changes(read_passengers(spark, data_dir, table_dir), log, PASSENGERS)
+    return judged.select("seq", "op", KEY, "outcome")
 
 
 def _store(spark: SparkSession, out_dir: str | None, changed: Changed) -> Commit:

@@ -1,4 +1,7 @@
-"""Jobs that train, tune and apply survival models. Runs are saved in the folder ``models`` of ``out_dir``."""
+"""Jobs that train, tune and apply survival models. Runs are saved in the folder ``models`` of ``out_dir``.
+
+With ``table_dir``, a job reads the passenger table that another job has stored there.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from quayside.models.registry import Registry
 from quayside.models.uploads import score_uploads
 from quayside.operators.features import learn_preparation
 from quayside.operators.loading import load_csv
-from quayside.operators.splits import DEFAULT_FOLDS, class_sizes, stratified_split
+from quayside.operators.splits import DEFAULT_FOLDS, stratified_split
 from quayside.plans.passenger_table import KEY, PASSENGERS, PREDICTION_FIELDS, read_csv_texts, read_passengers
 from quayside.plans.passengers import apply_passenger_changes
 from quayside.plans.survival_model import (
@@ -25,10 +28,12 @@ from quayside.plans.survival_model import (
     LOGISTIC_PARAMS,
     RULE_OF_THUMB,
     SURVIVAL,
+    has_both_classes,
     saved_forest,
 )
 from quayside.runtime import concurrently, materialize, small_table, spread
 from quayside.sources.store import Store
+from quayside.sources.tables import table_fingerprint
 
 # The values to try for each setting of a learner. Settings that are left out take the learner's default values.
 Grid = Mapping[str, Sequence]
@@ -45,30 +50,33 @@ def train_and_report(
     forest_grid: Grid | None = REPORT_FOREST_GRID,
     logistic_grid: Grid | None = None,
     select_by: str = "test_accuracy",
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Tune a forest and a logistic model, compare them on a holdout, and save the better one with its report.
 
     A ``forest_grid`` of None tries all 27 default combinations instead of the two quick ones.
     """
     learners = [Forest(**(forest_grid or {})), Logistic(**(logistic_grid or {}))]
-    passengers = read_passengers(spark, data_dir)
+    passengers = read_passengers(spark, data_dir, table_dir)
     return training.train_and_report(passengers, SURVIVAL, learners, _registry(spark, out_dir), select_by)
 
 
-def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_dir: str | None = None
+) -> DataFrame:
     """Fit and save a random forest on the training rows, and score both those and the holdout."""
-    passengers = read_passengers(spark, data_dir).select(*SURVIVAL.columns)
+    passengers = read_passengers(spark, data_dir, table_dir).select(*SURVIVAL.columns)
     split = materialize(stratified_split(passengers, SURVIVAL.label, KEY))
     model = training.train(split.where("split = 'train'"), SURVIVAL, Forest(), FOREST_PARAMS, _registry(spark, out_dir))
     return score(model, spread(split, KEY)).select(KEY, SURVIVAL.label, "split", "probability", "predicted")
 
 
 def train_logistic_regression(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, c: float = 0.1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, c: float = 0.1, table_dir: str | None = None
 ) -> DataFrame:
     """Fit logistic regression with and without balanced class weights, save the coefficients, and score everyone."""
-    passengers = read_passengers(spark, data_dir)
-    if not _has_both_classes(passengers):
+    passengers = read_passengers(spark, data_dir, table_dir)
+    if not has_both_classes(passengers):
         return small_table(spark, [], f"class_weight string, {KEY} bigint, probability double")
     learner = Logistic(c=[c])
     fitted = learner.fit_each(passengers, SURVIVAL, learn_preparation(passengers, FEATURES), learner.grid)
@@ -87,21 +95,29 @@ def train_logistic_regression(
 
 
 def grid_search_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid | None = SEARCH_FOREST_GRID
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Grid | None = SEARCH_FOREST_GRID,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Score a grid of forest settings by five-fold cross-validated accuracy, and save the best refit."""
     forest = Forest(**(grid or {}))
-    results = training.tune(read_passengers(spark, data_dir), SURVIVAL, forest, _registry(spark, out_dir))
+    results = training.tune(read_passengers(spark, data_dir, table_dir), SURVIVAL, forest, _registry(spark, out_dir))
     parsed = results.withColumn("params", F.from_json("params", "trees int, max_depth int, min_split int"))
     return parsed.select("params.*", "n_samples", "fold_scores", "cv_score", "is_best")
 
 
 def grid_search_logistic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: Grid | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    grid: Grid | None = None,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Choose logistic regression's penalty and class weighting by cross-validation, and save the best refit."""
-    passengers = read_passengers(spark, data_dir)
-    if _has_both_classes(passengers, at_least=DEFAULT_FOLDS):
+    passengers = read_passengers(spark, data_dir, table_dir)
+    if has_both_classes(passengers, at_least=DEFAULT_FOLDS):
         results = training.tune(passengers, SURVIVAL, Logistic(**(grid or {})), _registry(spark, out_dir))
     else:
         results = small_table(spark, [], training.CV_SCHEMA)
@@ -110,10 +126,15 @@ def grid_search_logistic(
 
 
 def score_with_given_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: Model = RULE_OF_THUMB
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model: Model = RULE_OF_THUMB,
+    table_dir: str | None = None,
 ) -> DataFrame:
     """Score the whole table with an already fitted model and store it, keeping every column."""
-    return Store(spark, out_dir).replace(scored=score(model, read_passengers(spark, data_dir))).read("scored")
+    scored = score(model, read_passengers(spark, data_dir, table_dir))
+    return Store(spark, out_dir).replace(scored=scored).read("scored")
 
 
 def predict_csv_uploads(
@@ -132,41 +153,44 @@ def predict_csv_uploads(
 def load_train_predict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go from raw manifests to a validated table, a trained forest and scored uploads.
 
-    Each stage commits its own output, so a run into the same ``out_dir`` goes on after the last finished stage.
+    Each stage commits its own output with a fingerprint of the input. A run into the same ``out_dir`` goes on after the
+    last stage that was finished for that very input, and starts anew if the input has changed.
     """
-    store = Store(spark, out_dir)
+    store, source = Store(spark, out_dir), table_fingerprint(spark, data_dir, "csv_files")
     table, scores = store.child("table"), store.child("scores")
-    loaded = table.latest() or load_csv(read_csv_texts(spark, data_dir, "manifest"), PASSENGERS, table)
-    model = saved_forest(loaded.read("rows"), store.child("models"))
-    uploads = read_csv_texts(spark, data_dir, "upload")
-    scored = scores.latest() or score_uploads(uploads, PREDICTION_FIELDS, model, scores)
+    manifests, uploads = (read_csv_texts(spark, data_dir, kind) for kind in ("manifest", "upload"))
+    loaded = table.made_with(source=source) or load_csv(manifests, PASSENGERS, table, source=source)
+    model = saved_forest(loaded.read("rows"), store.child("models"), source=source)
+    scored = scores.made_with(source=source) or score_uploads(uploads, PREDICTION_FIELDS, model, scores, source=source)
     predictions = scored.read("predictions").withColumn("trained_on", F.lit(model.preparation.rows).cast("bigint"))
     return predictions.select("file_id", "record_no", "sex", "pclass", "trained_on", "probability", "predicted")
 
 
 def retrain_after_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the change log, retrain the logistic model on the result, and show each passenger's old and new score."""
-    store = Store(spark, out_dir)
+    """Apply the change log, retrain the logistic model on the result, and show each passenger's old and new score.
+
+    The old model serves only the comparison and is never saved, so a failed run leaves the model in use as it was.
+    """
+    store, passengers = Store(spark, out_dir), read_passengers(spark, data_dir)
 
-    def fit(rows: DataFrame) -> Model | None:
-        if not _has_both_classes(rows):
+    def fit_old() -> Model | None:
+        if not has_both_classes(passengers):
             return None
-        return training.train(rows, SURVIVAL, Logistic(), LOGISTIC_PARAMS, Registry(store.child("models")))
+        return Logistic().fit(passengers, SURVIVAL, learn_preparation(passengers, FEATURES), LOGISTIC_PARAMS)
 
-    fit_old = partial(fit, read_passengers(spark, data_dir))
     change_table = partial(apply_passenger_changes, spark, data_dir, store.child("table").path)
     old, table = concurrently(spark, [fit_old, change_table])
-    new = fit(table)
-    if old is None or new is None:
+    if old is None or not has_both_classes(table):
         return small_table(spark, [], f"{KEY} bigint, changed boolean, old_probability double, new_probability double")
+    new = training.train(table, SURVIVAL, Logistic(), LOGISTIC_PARAMS, Registry(store.child("models")))
     scored = new.with_probability(old.with_probability(table, "old_probability"), "new_probability")
     return scored.select(KEY, F.isnotnull("last_seq").alias("changed"), "old_probability", "new_probability")
 
 
-def _registry(spark: SparkSession, out_dir: str | None) -> Registry:
-    return Registry(Store(spark, out_dir).child("models"))
+def training_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tell how the latest training run into ``out_dir`` stands, with the report on the model that is in use."""
+    return _registry(spark, out_dir).status()
 
 
-def _has_both_classes(passengers: DataFrame, at_least: int = 1) -> bool:
-    sizes = class_sizes(passengers, SURVIVAL.label)
-    return min(sizes.get(0, 0), sizes.get(1, 0)) >= at_least
+def _registry(spark: SparkSession, out_dir: str | None) -> Registry:
+    return Registry(Store(spark, out_dir).child("models"))

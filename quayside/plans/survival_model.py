@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 
 from quayside.models.base import Model
@@ -42,9 +44,14 @@ RULE_OF_THUMB = LogisticModel(
 )
 
 
-def saved_forest(passengers: DataFrame, models: Store) -> Model:
-    """The survival model in use, as loaded from storage. If there is none yet, a forest is trained and saved first."""
+def has_both_classes(passengers: DataFrame, at_least: int = 1) -> bool:
+    [sizes] = passengers.selectExpr(*(f"count_if({SURVIVAL.label} = {label})" for label in (0, 1))).collect()
+    return min(sizes) >= at_least
+
+
+def saved_forest(passengers: DataFrame, models: Store, **notes: Any) -> Model:
+    """The model in use, as loaded from storage. Unless there is one with these ``notes``, a forest is trained first."""
     registry = Registry(models)
-    if not registry.has_model():
-        train(passengers, SURVIVAL, Forest(), FOREST_PARAMS, registry)
+    if not registry.has_model(**notes):
+        train(passengers, SURVIVAL, Forest(), FOREST_PARAMS, registry, **notes)
     return registry.current().model

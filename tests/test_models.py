@@ -18,11 +18,11 @@ from quayside.models.mllib import MLlibLearner
 from quayside.models.registry import NoModelError, Registry
 from quayside.models.uploads import score_uploads
 from quayside.operators.features import learn_preparation
-from quayside.plans import features, features_sql, passengers_sql, streams, survival
+from quayside.plans import features, features_sql, manifests, passengers_sql, streams, survival, workflow
 from quayside.plans.passenger_table import PREDICTION_FIELDS, read_csv_texts, read_passengers
 from quayside.plans.survival_model import FEATURES, LOGISTIC_PARAMS, RULE_OF_THUMB, SURVIVAL
 from quayside.sources.store import Store
-from tests.support import assert_same_rows, read_rows, rows_of, run_sql
+from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 from tests.test_manifests import scorable_uploads
 
 SMALL_FOREST = {"trees": 60, "max_depth": 4, "min_split": 10}
@@ -186,6 +186,55 @@ def test_forest_grid_search(spark, sample_dir, store):
     assert Registry(store.child("models")).current().model.preparation.rows == best["n_samples"] == 4000
 
 
+def test_a_tied_grid_picks_the_shallowest_forest(spark, odd_dir, store):
+    rows = read_passengers(spark, odd_dir).where("survived > 0")
+    results = training.tune(rows, SURVIVAL, Forest([2], [None, 3], [4, 2]), Registry(store))
+    assert json.loads(results.where("is_best").first().params) == {"trees": 2, "max_depth": 3, "min_split": 2}
+
+
+def test_a_bounded_sample_still_predicts_every_row(spark, sample_dir, store):
+    rows = read_passengers(spark, sample_dir)
+    forests = [Forest(max_training_rows=most) for most in (1000, None)]
+    models = [training.train(rows, SURVIVAL, forest, SMALL_FOREST, Registry(store)) for forest in forests]
+    sampled, whole = (rows_of(score(model, rows).orderBy("passenger_id")) for model in models)
+    assert sampled != whole and len(sampled) == 4000 and area_under_curve(sampled) >= 0.8
+
+
+def test_a_failed_retraining_keeps_the_model_in_use(spark, odd_dir, store, monkeypatch):
+    survival.retrain_after_changes(spark, odd_dir, store.path)
+    registry = Registry(store.child("models"))
+    before = registry.current().model
+    monkeypatch.setattr(survival, "apply_passenger_changes", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        survival.retrain_after_changes(spark, odd_dir, store.path)
+    assert registry.current()[:2] == (1, before)
+    status = survival.training_status(spark, odd_dir, store.path).first()
+    assert (status.status, status.report_run, status.n_samples) == ("done", 1, before.preparation.rows)
+    assert status.started_at <= status.finished_at and list(registry.report()) == ["report"]
+
+
+def test_loading_inserting_searching_and_training_share_one_table(spark, sample_dir, tmp_path, store):
+    workflow.work_on_stored_table(spark, sample_dir, store.path)
+    answers = workflow.work_on_stored_table(spark, sample_dir, store.path)
+    table, requests = rows_of(manifests.load_passenger_table(spark, sample_dir)), read_rows(sample_dir, "api_requests")
+    batch_of = dict.fromkeys((row["passenger_id"] for row in table), 0)
+    for batch_no, is_early in ((1, True), (2, False)):
+        batch = [row for row in requests if (row["sent_at"].timetuple()[:3] < (2025, 3, 16)) == is_early]
+        created = f"SELECT * EXCLUDE (seq, outcome) FROM ({passengers_sql.INSERT_OUTCOMES}) WHERE outcome = 'created'"
+        added = run_sql(created, write_tables(tmp_path, {"passengers": table, "api_requests": batch}))
+        table, batch_of = table + added, batch_of | {row["passenger_id"]: batch_no for row in added}
+    chances = dict(zip(batch_of, fit_logistic(table)(table)))
+    pages = f"SELECT seq, total, pos, passenger_id, name FROM ({passengers_sql.SEARCH_PAGES})"
+    expected = [
+        row | {"batch_no": batch_of[key], "trained_on": len(table), "probability": chances[key]}
+        for row in run_sql(pages, write_tables(tmp_path, {"passengers": table, "api_requests": requests}))
+        for key in [row["passenger_id"]]
+    ]
+    assert_same_rows(answers, expected)
+    assert store.child("table").read("quarantine").count() > 0
+    assert store.child("table").read("requests").where("reason IS NOT NULL").count() > 0
+
+
 def test_grids_are_checked():
     assert len(Forest().grid) == 27
     assert [params["trees"] for params in Forest([30, 10, 30], [None], [2]).grid] == [30, 10]
@@ -193,6 +242,8 @@ def test_grids_are_checked():
     for wrong in [{"trees": range(1, 8)}, {"trees": [0]}, {"trees": []}, {"min_split": [1]}, {"max_depth": [2.5]}]:
         with pytest.raises(ValueError):
             Forest(**wrong)
+    with pytest.raises(ValueError, match="max_depth"):
+        Forest(max_depth=[31])
     for wrong in [{"c": [0]}, {"class_weight": ["heavy"]}]:
         with pytest.raises(ValueError):
             Logistic(**wrong)
@@ -257,8 +308,8 @@ def test_uploads_and_streamed_requests_share_the_saved_forest(spark, sample_dir,
 
 
 def test_scored_uploads_keep_every_column(spark, store):
-    header = "Note,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked,Note,Empty"
-    good = f'{header}\n"é ""x""",1,other,NA,0,0,9.5,,second,\n1,x\n1,2,3,4,5,6,7,8,9,0,1'
+    header = "Note,Pclass,Sex,Age,SibSp,Parch,Fare,Embarked,Note,Empty,predicted,input_predicted"
+    good = f'{header}\n"é ""x""",1,other,NA,0,0,9.5,,second,,yes,no\n1,x\n1,2,3,4,5,6,7,8,9,0,1,2,3'
     texts = spark.createDataFrame(
         [(1, good), (2, "Pclass,Age,SibSp,Parch,Embarked\n1,2,0,0,S")], "file_id bigint, csv_text string"
     )
@@ -266,6 +317,7 @@ def test_scored_uploads_keep_every_column(spark, store):
     [record] = [json.loads(row.value) for row in commit.read("records").collect()]
     assert record.pop("probability") == commit.read("predictions").first().probability
     features = {"Pclass": 1, "Sex": "other", "Age": None, "SibSp": 0, "Parch": 0, "Fare": 9.5, "Embarked": None}
+    assert (record.pop("input_predicted"), record.pop("input_input_predicted")) == ("yes", "no")
     assert record == {"file_id": 1, "record_no": 1, "predicted": 1, "Note": 'é "x"', "Empty": None} | features
     assert commit.read("refused_files").collect() == [(2, "Sex, Fare")]
     assert sorted(commit.read("quarantine").collect()) == [
@@ -293,3 +345,11 @@ def test_load_train_predict_goes_on_after_a_stop(spark, sample_dir, store, monke
     assert {row["trained_on"] for row in predictions} == {len(loaded)}
     assert len(predictions) == len(scorable_uploads(sample_dir))
     assert_calibrated(predictions, loaded)
+
+
+def test_changed_input_is_never_answered_from_an_old_stage(spark, odd_dir, tmp_path, store):
+    files = read_rows(odd_dir, "csv_files")
+    for offered in (files[::2], files):
+        predictions = survival.load_train_predict(spark, write_tables(tmp_path, {"csv_files": offered}), store.path)
+        assert predictions.count() == len(scorable_uploads(tmp_path))
+    assert [store.child(stage).attempts() for stage in ("table", "models", "scores")] == [[2, 1]] * 3

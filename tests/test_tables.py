@@ -12,8 +12,9 @@ from quayside.operators.search import search
 from quayside.plans import passengers, passengers_sql
 from quayside.runtime import materialize
 from quayside.schema import Field, TableSpec
+from quayside.sources.store import Store
 from tests.odd_tables import text_of
-from tests.support import assert_same_rows, plan_of, read_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, plan_of, read_rows, rows_of, run_sql, strict_json, write_tables
 
 COUNTERS = TableSpec(Field("id", "Id", "bigint"), (Field("size", "Size", "int", required=True, minimum=0),))
 
@@ -71,6 +72,8 @@ def test_json_must_be_complete_and_numbers_keep_their_text(spark):
         '{"a":true,"b":{"c":[1.5]}}': ("true", '{"c":[1.5]}'),
         '{"a":1,"a":null,"b":2,"b":3,"B":4}': (None, "3"),
         r'{"a":"\"b\":1.50","b":":1.50"}': ('"b":1.50', ":1.50"),
+        r'{"a":{"b":1.5},"\u0062":0.0001}': ('{"b":1.5}', "0.0001"),
+        **dict.fromkeys(['{"a":1}],"x":[1', '{"a":1}],"values":[{},{"a":2}', '{"a":1},{}]}', '{1.5:"a"}', '{"a":"']),
         **dict.fromkeys(['{"a":1} x', '{"a":1}}', '{"a":1}]}', '{"a":1},{"a":2}', '[{"a":1}]', "null", "", '""', "7"]),
         **dict.fromkeys(['{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":NaN}', "{'a':1}", '{"a":1,}', '{"a":"\t"}']),
     }
@@ -80,6 +83,28 @@ def test_json_must_be_complete_and_numbers_keep_their_text(spark):
     assert arrays.collect() == [('[{"a":1}]',)]
 
 
+def test_damaged_json_is_judged_as_a_strict_parser_does(spark):
+    # Valid texts with pieces inserted and removed at random, so most of them are broken on purpose.
+    rng = random.Random(7)
+    values = ["1.50", "-0", "2E+3", "-0.0e-1", "12", "true", "null", '"x\\"1.5"', '"\\\\"', '{"a":[0.10,{}]}', "[]"]
+    pieces = [*'{}[],:"\\ .-+e01\n', '],"x":[', '],"values":[', "NaN", "/**/", "\0"]
+    texts = set()
+    for _ in range(6000):
+        text = "{" + ",".join(f'"{rng.choice("abc")}":{rng.choice(values)}' for _ in range(rng.randrange(4))) + "}"
+        for _ in range(rng.randrange(3)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice(pieces) * rng.randrange(2) + text[place + rng.randrange(2) :]
+        texts.add(text)
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    for text, parsed in table.select("text", parse_json("text", text_record("ab"))).collect():
+        spelled = strict_json(text, parse_float=str, parse_int=str)
+        assert (parsed is not None) == isinstance(spelled, dict), text
+        for name, value in zip("ab", parsed or ()):
+            is_nested = isinstance(spelled.get(name), (bool, list, dict))
+            value = strict_json(value, parse_float=str, parse_int=str) if is_nested else value
+            assert value == spelled.get(name), text
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_changes_equal_a_replay(spark, seed):
     rng = random.Random(seed)
@@ -122,6 +147,19 @@ def test_inserting_again_adds_no_row_twice(spark, odd_dir, store):
     assert_same_rows(store.read("rows"), read_rows(odd_dir, "passengers") + created)
 
 
+def test_changing_a_stored_table_in_place_equals_a_chain_of_copies(spark, odd_dir, store):
+    inserted, updated, deleted = (Store(spark) for _ in range(3))
+    passengers.insert_passengers(spark, odd_dir, inserted.path)
+    passengers.update_passengers(spark, odd_dir, updated.path, table_dir=inserted.path)
+    passengers.delete_passengers(spark, odd_dir, deleted.path, table_dir=updated.path)
+    expected = [rows_of(each.read("outcomes").select("seq", "outcome")) for each in (inserted, updated, deleted)]
+    assert {row["outcome"] for row in expected[1]} == {"updated", "not_found", "rejected"}
+    for _ in range(2):
+        outcomes = passengers.change_stored_table(spark, odd_dir, store.path)
+        assert_same_rows(outcomes.select("seq", "outcome"), sum(expected, []))
+    assert_same_rows(store.read("rows"), deleted.read("rows"))
+
+
 def test_scans_read_only_what_a_job_needs(spark, sample_dir):
     plan = plan_of(passengers.search_page_counts(spark, sample_dir))
     assert "ReadSchema: struct<passenger_id:bigint,name:string>" in plan
