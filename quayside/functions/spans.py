@@ -1,49 +1,93 @@
 """Column functions for spans of text: half-open ranges of code points, counted from 0.
 
-Spark has no function that returns the offsets of all matches, and whether a span survives depends on the fate of the
-spans before it. Those two steps run in Python, on Arrow batches and in time linear in the text.
+Literals and ranges are found in the JVM. Spark has no function that returns the offsets of all matches of a pattern,
+and whether a span survives depends on the fate of the spans before it, so those two steps run on Arrow batches.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Mapping, Sequence
+from itertools import groupby
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from quayside.functions.arrays import running_sums
+from quayside.functions.binding import let
+from quayside.functions.patterns import find_matches, is_valid
+from quayside.functions.strings import fold_case, fold_case_of
+
 SPAN_FIELDS = "rule_id bigint, span_start int, span_stop int, css_class string"
 
+_SPANS = f"array<struct<{SPAN_FIELDS}, matched string>>"
+
 Rule = Mapping[str, Any]
-Finder = Callable[[str, str], Iterable[tuple[int, int]]]
 
 
-def find_spans(text: Column | str, rules: Sequence[Rule] | Column) -> Column:
-    """The non-empty spans that ``rules`` mark in the text, by rule and then position, with the text ``matched``.
+def literal_spans(text: Column | str, rules: Column) -> Column:
+    """The occurrences of each rule's non-empty, case-folded ``term``, with the text ``matched``.
 
-    ``rules`` are rows of a rules table in ``rule_id`` order: a list for all texts, or an array column for each.
+    Splitting at a term gives the stretches between its occurrences, and their running lengths are the offsets.
     """
-    kind = f"array<struct<{SPAN_FIELDS}, matched string>>"
-    arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
-    def by_own_rules(texts: pa.Array, rule_lists: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), rule_lists)
-        return pa.array([_spans_of(each, _finders(own.as_py())) for each, own in pairs], arrow_type)
+    def spans_in(folded: Column, points: Column) -> Column:
+        def occurrences(rule: Column) -> Column:
+            size = F.length(rule["term"])
+            quoted = F.regexp_replace(rule["term"], r"\p{Punct}", r"\\$0")
+            stops = running_sums(F.transform(F.split(folded, quoted), lambda between: F.length(between) + size))
+
+            def span(stop: Column) -> Column:
+                # In UTF-32 a cut needs no scan. The mark in front keeps the decoder from swallowing one of the text's.
+                piece = F.concat(F.unhex(F.lit("0000FEFF")), F.substring(points, 4 * (stop - size) + 1, 4 * size))
+                return _span(rule, stop - size, stop, F.decode(piece, "UTF-32"))
+
+            return let(stops, lambda each: F.transform(F.slice(each, 1, F.size(each) - 1), span))
+
+        return F.flatten(F.transform(F.filter(rules, lambda rule: folded.contains(rule["term"])), occurrences))
+
+    return let(fold_case(text), lambda folded: let(F.encode(text, "UTF-32"), lambda points: spans_in(folded, points)))
+
+
+def range_spans(text: Column | str, rules: Column) -> Column:
+    """What each rule's range from ``range_start`` to ``range_stop`` covers of the text, unless that is nothing."""
+
+    def spans_in(length: Column) -> Column:
+        def clipped(rule: Column) -> Column:
+            start, stop = (F.least(F.greatest(rule[end], F.lit(0)), length) for end in ("range_start", "range_stop"))
+            return F.when(start < stop, _span(rule, start, stop, F.substr(text, start + 1, stop - start)))
+
+        return F.array_compact(F.transform(rules, clipped))
+
+    return let(F.length(text), spans_in)
+
+
+def pattern_spans(text: Column | str, rules: Sequence[Rule] | Column) -> Column:
+    """The non-empty spans of each rule's pattern ``term``: ``all_matches`` or the first. Invalid patterns mark nothing.
+
+    ``rules`` are a list for all texts, or an array column in which a first ``rule_id`` stands for the whole array.
+    """
+    arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
 
     def by_shared_rules(texts: pa.Array) -> pa.Array:
-        finders = _finders(rules)
-        return pa.array([_spans_of(each, finders) for each in texts.to_pylist()], arrow_type)
+        return _pattern_spans(texts, rules, arrow_type)
+
+    def by_own_rules(texts: pa.Array, rule_lists: pa.Array) -> pa.Array:
+        firsts = [own[0]["rule_id"] if own else 0.5 for own in pc.list_slice(rule_lists, 0, 1).to_pylist()]
+        order = sorted(range(len(firsts)), key=firsts.__getitem__)
+        groups = (list(rows) for _, rows in groupby(order, firsts.__getitem__))
+        found = [_pattern_spans(texts.take(rows), rule_lists[rows[0]].as_py(), arrow_type) for rows in groups]
+        return pa.concat_arrays(found).take(np.argsort(order))
 
     if isinstance(rules, Column):
-        return F.arrow_udf(by_own_rules, kind)(text, rules)
-    return F.arrow_udf(by_shared_rules, kind)(text)
+        return F.arrow_udf(by_own_rules, _SPANS)(text, rules)
+    return F.arrow_udf(by_shared_rules, _SPANS)(text)
 
 
 def flag_kept(spans: Column | str) -> Column:
@@ -80,58 +124,23 @@ def locate_phrases(text: Column | str, phrases: Column | str) -> Column:
     return locate(text, phrases)
 
 
-def _fold_case(text: str) -> str:
-    """Lower-case code point by code point, so that offsets stay put. Only these two letters need help for that."""
-    return text.replace("İ", "i").replace("Σ", "σ").lower()
-
-
-def _finders(rules: Iterable[Rule]) -> list[tuple[Rule, Finder]]:
-    makers = {"literal": _literal_finder, "regex": _pattern_finder, "range": _range_finder}
-    made = [(rule, makers[rule["kind"]](rule)) for rule in rules if rule["kind"] in makers]
-    return [(rule, finder) for rule, finder in made if finder]
-
-
-def _literal_finder(rule: Rule) -> Finder | None:
-    term = _fold_case(rule["term"] or "")
-
-    def find(text: str, folded: str) -> Iterator[tuple[int, int]]:
-        stop = 0
-        while (start := folded.find(term, stop)) >= 0:
-            stop = start + len(term)
-            yield start, stop
-
-    return find if term else None
-
-
-def _pattern_finder(rule: Rule) -> Finder | None:
-    if not rule["term"]:
-        return None
-    try:
-        pattern = re.compile(rule["term"], re.ASCII)
-        if pattern.match(""):
-            # An atomic group makes an empty match final, as in Java and JavaScript; Python would look for a longer one.
-            pattern = re.compile(f"(?>{rule['term']})", re.ASCII)
-    except (re.error, OverflowError):
-        return None
-    limit = None if rule["all_matches"] else 1
-    return lambda text, folded: map(re.Match.span, filter(re.Match.group, islice(pattern.finditer(text), limit)))
-
-
-def _range_finder(rule: Rule) -> Finder | None:
-    start, stop = rule["range_start"], rule["range_stop"]
-    return None if None in (start, stop) else lambda text, folded: [(max(start, 0), min(stop, len(text)))]
+def _span(rule: Column, start: Column, stop: Column, matched: Column) -> Column:
+    fields = {"rule_id": rule["rule_id"], "span_start": start, "span_stop": stop, "css_class": rule["css_class"]}
+    return F.struct(*(value.alias(name) for name, value in fields.items()), matched.alias("matched"))
 
 
-def _spans_of(text: str | None, finders: list[tuple[Rule, Finder]]) -> list[tuple]:
-    if not text:
-        return []
-    folded = _fold_case(text)
-    return [
-        (rule["rule_id"], start, stop, rule["css_class"], text[start:stop])
-        for rule, find in finders
-        for start, stop in find(text, folded)
-        if start < stop
-    ]
+def _pattern_spans(texts: pa.Array, rules: Sequence[Rule], kind: pa.ListType) -> pa.Array:
+    owners, spans = [np.zeros(0, np.int64)], [pa.array([], kind.value_type)]
+    for rule in (rule for rule in rules if is_valid(rule["term"])):
+        rows, starts, stops, matched = find_matches(texts, rule["term"])
+        taken = (starts < stops) & (bool(rule["all_matches"]) | (np.diff(rows, prepend=-1) > 0))
+        rule_id, css_class = (pa.repeat(rule[name], taken.sum()) for name in ("rule_id", "css_class"))
+        columns = rule_id, pa.array(starts[taken]), pa.array(stops[taken]), css_class, matched.filter(taken)
+        owners.append(rows[taken])
+        spans.append(pa.StructArray.from_arrays(columns, kind.value_type.names).cast(kind.value_type))
+    rows = np.concatenate(owners)
+    offsets = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(texts))))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(spans).take(np.argsort(rows, kind="stable")), kind)
 
 
 def _kept(spans: np.ndarray) -> list[bool]:
@@ -156,14 +165,14 @@ def _locate(text: str, phrases: list[str], anchor_length: int = 256) -> list[tup
         places[phrase].append(place)
     found = [(phrase, own, []) for phrase, own in places.items()]
     for phrase, _, starts in found:
-        term = _fold_case(phrase)
+        term = fold_case_of(phrase)
         by_anchor[term[:anchor_length]].append((term, starts))
     # The automaton stays shallow by holding only the opening of each phrase; the whole phrase is then compared.
     automaton = ahocorasick.Automaton()
     for anchor, terms in by_anchor.items():
         automaton.add_word(anchor, (len(anchor) - 1, terms))
     automaton.make_automaton()
-    folded = _fold_case(text)
+    folded = fold_case_of(text)
     for end, (reach, terms) in automaton.iter(folded):
         start = end - reach
         for term, starts in terms:

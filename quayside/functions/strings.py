@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import string
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.binding import let
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -29,6 +33,16 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def fold_case_of(text: str) -> str:
+    """Lower-case code point by code point, so that offsets stay put. Only these two letters need help for that."""
+    return text.replace("İ", "i").replace("Σ", "σ").lower()
+
+
+def fold_case(text: Column | str) -> Column:
+    """:func:`fold_case_of` for a column."""
+    return F.translate(text, _capitals(), fold_case_of(_capitals()))
+
+
 def decode_utf8(content: str) -> Column:
     """The named binary column as text, or null if it is not valid UTF-8."""
     return F.try_validate_utf8(F.col(content).cast("string"))
@@ -49,6 +63,24 @@ def escape_html(text: Column | str) -> Column:
     return _replace_all(text, _HTML_ESCAPES)
 
 
+def json_string(text: Column | str) -> Column:
+    """``text`` as a JSON value, with only quotes, backslashes and control characters escaped, in lower-case hex."""
+    common = {character: json.dumps(character)[1:-1] for character in '\\"\n'}
+    rare = {character: json.dumps(character)[1:-1] for character in map(chr, range(32))}
+
+    def finish(part: Column) -> Column:
+        return F.when(part.rlike(r"[\x00-\x1f]"), _replace_all(part, rare)).otherwise(part)
+
+    escaped = let(_replace_all(text, common), finish)
+    return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit("null"))
+
+
+@cache
+def _capitals() -> str:
+    """Every character that has a lower case. All of them lie in the first two planes."""
+    return "".join(character for character in map(chr, range(2 << 16)) if character != character.lower())
+
+
 def _replace_all(text: Column | str, replacements: dict[str, str]) -> Column:
     for old, new in replacements.items():
         text = F.replace(text, F.lit(old), F.lit(new))

@@ -7,36 +7,38 @@ to ``range_stop``. A document's spans stay together in an array column, so the w
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from quayside.functions.binding import once
-from quayside.functions.spans import find_spans, flag_kept
+from quayside.functions.spans import flag_kept, literal_spans, pattern_spans, range_spans
+from quayside.functions.strings import fold_case
 from quayside.operators.joins import lookup_join
 from quayside.runtime import spread
 
 # Rule tables up to about this size travel with the tasks. Larger ones are joined to the documents block by block.
 RULE_BLOCK_BYTES = 1 << 22
 
+_FINDERS = {"literal": literal_spans, "range": range_spans, "regex": pattern_spans}
+
 
 def rule_spans(docs: DataFrame, key: str, rules: DataFrame, block_bytes: int = RULE_BLOCK_BYTES) -> DataFrame:
     """One row per span that a rule marks in a document, with its ``css_class`` and the text ``matched``."""
-    prepared, spans = _spans_by_rules(docs, key, rules, block_bytes)
-    return prepared.select(key, F.inline(spans))
+    return _spans_by_rules(docs, key, rules, block_bytes).select(key, F.inline("spans"))
 
 
 def resolve_rule_spans(docs: DataFrame, key: str, rules: DataFrame, block_bytes: int = RULE_BLOCK_BYTES) -> DataFrame:
     """One row per span that a rule marks, and whether it is ``kept`` or crosses a kept span of an earlier rule."""
-    prepared, spans = _spans_by_rules(docs, key, rules, block_bytes)
-    return prepared.select(key, F.inline(flag_kept(spans)))
+    return _spans_by_rules(docs, key, rules, block_bytes).select(key, F.inline(flag_kept("spans")))
 
 
 def highlight(docs: DataFrame, key: str, rules: DataFrame, block_bytes: int = RULE_BLOCK_BYTES) -> DataFrame:
     """Each document's ``html`` with the kept spans of all rules marked up, and their ``mark_count``."""
-    prepared, spans = _spans_by_rules(docs, key, rules, block_bytes)
-    return _marked_up(prepared, key, spans)
+    return _marked_up(_spans_by_rules(docs, key, rules, block_bytes), key)
 
 
 def resolve_spans(spans: DataFrame, key: str) -> DataFrame:
@@ -46,7 +48,7 @@ def resolve_spans(spans: DataFrame, key: str) -> DataFrame:
 
 def annotate(docs: DataFrame, key: str, spans: DataFrame) -> DataFrame:
     """Like :func:`highlight`, for a table of spans from anywhere, as :func:`resolve_spans` takes it."""
-    return _marked_up(docs.join(_gathered(spans, key), key, "left"), key, F.col("spans"))
+    return _marked_up(docs.join(_gathered(spans, key), key, "left"), key)
 
 
 def _gathered(spans: DataFrame, key: str, *more: str) -> DataFrame:
@@ -54,26 +56,35 @@ def _gathered(spans: DataFrame, key: str, *more: str) -> DataFrame:
     return spans.groupBy(key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
-def _spans_by_rules(docs: DataFrame, key: str, rules: DataFrame, block_bytes: int) -> tuple[DataFrame, Column]:
-    """The documents, and an expression over them for their spans in the order in which they are visited."""
+def _spans_by_rules(docs: DataFrame, key: str, rules: DataFrame, block_bytes: int) -> DataFrame:
+    """The documents with their ``spans``, in the order in which those are visited."""
     css_class = F.expr("nullif(array_join(array_remove(class_names, ''), ' '), '') AS css_class")
-    rules = rules.select("rule_id", "kind", "term", "all_matches", "range_start", "range_stop", css_class)
+    term = F.when(F.col("kind") == "literal", fold_case("term")).otherwise(F.col("term")).alias("term")
+    usable = rules.where("if(kind = 'range', range_start < range_stop, term != '')")
+    rules = usable.select("rule_id", "kind", term, "all_matches", "range_start", "range_stop", css_class)
     [(size,)] = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
-    docs = spread(docs.select(key, "text"), key)
+    docs, text = spread(docs.select(key, "text"), key), F.make_valid_utf8(F.coalesce("text", F.lit("")))
     if (size or 0) <= block_bytes:
-        return docs, find_spans("text", [rule.asDict() for rule in sorted(rules.collect())])
+        known = [rule.asDict() for rule in rules.collect()]
+
+        def shared(kind: str) -> list[dict] | Column:
+            own = [rule for rule in known if rule["kind"] == kind]
+            return own if kind == "regex" else F.from_json(F.lit(json.dumps(own)), ArrayType(rules.schema))
+
+        kinds = [kind for kind in _FINDERS if any(rule["kind"] == kind for rule in known)] or ["range"]
+        spans = F.sort_array(F.concat(*(_FINDERS[kind](text, shared(kind)) for kind in kinds)))
+        return docs.withColumn("spans", once(spans))
 
     block_count = math.ceil(size / block_bytes)
-    blocks = rules.groupBy(F.expr(f"pmod(xxhash64(rule_id), {block_count}) AS block")).agg(
-        F.collect_list(F.struct(*rules.columns)).alias("rules")
-    )
+    lists = [F.collect_list(F.when(F.col("kind") == kind, F.struct(*rules.columns))).alias(kind) for kind in _FINDERS]
+    blocks = rules.groupBy(F.expr(f"pmod(xxhash64(rule_id), {block_count}) AS block")).agg(*lists)
     visits = docs.withColumn("block", F.expr(f"explode(sequence(0L, {block_count - 1}))"))
     visits = lookup_join(visits, blocks, ["block"], salt_by=key, how="inner")
-    spans = visits.select(key, F.inline(find_spans("text", F.col("rules"))))
-    return docs.join(_gathered(spans, key, "matched"), key, "left"), F.col("spans")
+    spans = visits.select(key, F.inline(F.concat(*(find(text, F.col(kind)) for kind, find in _FINDERS.items()))))
+    return docs.join(_gathered(spans, key, "matched"), key, "left")
 
 
-def _marked_up(docs: DataFrame, key: str, spans: Column) -> DataFrame:
+def _marked_up(docs: DataFrame, key: str) -> DataFrame:
     # At one offset closing tags come first. Then longer spans open before shorter, and later rules before earlier.
     tags = """sort_array(concat(
         transform(marks, s -> (s.span_stop AS at, 0 AS opens, 0 AS reach, 0L AS rule, '</mark>' AS tag)),
@@ -87,7 +98,7 @@ def _marked_up(docs: DataFrame, key: str, spans: Column) -> DataFrame:
     pieces = f"transform(tags, (t, i) -> replace(replace({piece}, '<', '&lt;'), '>', '&gt;') || t.tag)"
     html = f"transform(array(encode(text, 'UTF-32')), points -> array_join({pieces}, ''))[0]"
     return (
-        docs.withColumn("marks", once(F.filter(flag_kept(spans), lambda span: span["kept"])))
+        docs.withColumn("marks", once(F.filter(flag_kept("spans"), lambda span: span["kept"])))
         .withColumn("tags", once(F.expr(tags)))
         .select(key, F.size("marks").alias("mark_count"), F.expr(f"if(text IS NULL, NULL, {html}) AS html"))
     )

@@ -4,7 +4,8 @@ In a term, ``%`` stands for any run of characters and ``_`` for one code point;
 letters ignore case. A null or empty term matches every row.
 
 Terms are never tried against every row. Each distinct term is anchored by a literal stretch that all its matches must
-contain, rows are joined to the anchors among their substrings, and only those pairs are tested.
+contain, rows are joined to the anchors among their substrings, and only those pairs are tested. A term of nothing but
+wildcards asks only for a least length, and is joined on that.
 """
 
 from __future__ import annotations
@@ -43,12 +44,12 @@ def count_matches(rows: DataFrame, column: str, key: str, requests: DataFrame) -
 def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) -> DataFrame:
     """Answer each request (``seq``, ``term``, ``page_no``, ``per_page``) with its page of matches in key order.
 
-    A first pass only counts matches per term and key range. The second shuffles and ranks just the ranges that the
-    requested pages reach, so a term that matches the whole table costs little more than a rare one.
+    Rows are matched once, by their key and ``column`` alone, and counted per term and key range. Only the ranges that
+    the requested pages reach are shuffled and ranked, and the other columns are fetched for the rows on those pages.
     """
     asked = _with_defaults(requests).where("per_page >= 1").withColumn("page_no", F.expr("greatest(page_no, 1)"))
-    sliced = spread(rows, key).transform(range_slices(rows, key))
-    found = _matches(sliced, column, key, _anchored_patterns(asked))
+    matches = _matches(spread(rows.select(key, column), key), column, key, _anchored_patterns(asked))
+    found = materialize(matches.select("pattern", key)).transform(range_slices(rows, key))
     ranges = _count_by_range(found)
 
     totals = ranges.where("before = 0").select("pattern", "total")
@@ -61,10 +62,13 @@ def search_pages(rows: DataFrame, column: str, key: str, requests: DataFrame) ->
 
     rank = F.col("before") + F.row_number().over(Window.partitionBy("pattern", "_slice").orderBy(key)) - 1
     needed = found.join(_reached_ranges(ranges, pages), ["pattern", "_slice"])
-    ranked = needed.select("pattern", rank.alias("rank"), F.struct(*rows.columns).alias("row"))
+    ranked = needed.select("pattern", rank.alias("rank"), key)
     places = explode_range(pages, F.col("start"), F.col("stop"), "rank")
-    answers = lookup_join(places, ranked, ["pattern", "rank"], salt_by="seq", how="inner")
-    return answers.selectExpr("seq", "page_no", "per_page", "total", "int(rank - start + 1) AS pos", "row.*")
+    keys = lookup_join(places, ranked, ["pattern", "rank"], salt_by="seq", how="inner")
+    keys = materialize(keys.selectExpr("seq", "page_no", "per_page", "total", "int(rank - start + 1) AS pos", key))
+    whole = rows.select(key, F.struct(*rows.columns).alias("row"))
+    answers = lookup_join(keys, whole, [key], salt_by="seq", how="inner")
+    return answers.select(*keys.drop(key).columns, "row.*")
 
 
 def _count_by_range(found: DataFrame) -> DataFrame:
@@ -110,26 +114,33 @@ def _anchored_patterns(asked: DataFrame) -> DataFrame:
     longest = "array_max(transform(split(pattern, '[%_]'), piece -> (octet_length(piece) AS size, piece AS text))).text"
     width = f"array_max(filter({ANCHOR_WIDTHS}, width -> width <= octet_length(_piece)))"
     pieces = asked.select("pattern").distinct().withColumns({"_regex": _regex("pattern"), "_piece": F.expr(longest)})
-    anchor = F.expr("xxhash64(substring(binary(_piece), -_width, _width))")
+    anchor = F.expr("if(_width = 0, length(replace(pattern, '%')), xxhash64(substring(binary(_piece), -_width)))")
     return materialize(pieces.withColumn("_width", F.expr(width)).withColumn("_anchor", anchor))
 
 
 def _matches(rows: DataFrame, column: str, key: str, patterns: DataFrame) -> DataFrame:
     """One row per matching pair of row and ``pattern``. Anchors are joined by hash, which is several times faster."""
+    used = "array_sort(collect_set(_width))", "array_sort(collect_set(if(_width = 0, int(_anchor), NULL)))"
+    widths, lengths = (F.lit(each).cast("array<int>") for each in patterns.selectExpr(*used).collect()[0])
+    reached = F.filter(lengths, lambda least: least <= F.length("_text"))
+    ends = F.when(F.col("_size") == 0, F.col("_reached")).otherwise(F.sequence("_size", F.octet_length("_text")))
+    anchor = F.expr("if(_size = 0, _end, xxhash64(substring(binary(_text), _end - _size + 1, _size)))")
     substrings = (
         rows.withColumn("_text", once(ascii_lower(F.coalesce(column, F.lit("")))))
-        .withColumn("_size", F.expr(f"explode({ANCHOR_WIDTHS})"))
+        .withColumn("_reached", reached)
+        .withColumn("_size", F.explode(widths))
         .where("_size <= octet_length(_text)")
-        .withColumn("_end", F.expr("explode(sequence(_size, if(_size = 0, 0, octet_length(_text))))"))
-        .withColumn("_anchor", F.expr("xxhash64(substring(binary(_text), _end - _size + 1, _size))"))
+        .withColumn("_end", F.explode(ends))
+        .withColumn("_anchor", anchor)
     )
     if not fits_broadcast(patterns):
         substrings = _likely_anchors(substrings, patterns)
     candidates = lookup_join(substrings, patterns, ["_anchor"], salt_by=key, how="inner")
     # A row meets a pattern once per occurrence of the anchor. Keeping only the one that ends the first occurrence of
     # the whole piece avoids a shuffle to drop repeats.
-    is_first = F.expr("(_end, _size) = (octet_length(substring_index(_text, _piece, 1) || _piece), _width)")
-    matched = F.expr("pattern = _piece OR _text RLIKE _regex")
+    first_end = "octet_length(substring_index(_text, _piece, 1) || _piece)"
+    is_first = F.expr(f"_size = _width AND (_width = 0 OR _end = {first_end})")
+    matched = F.expr("_width = 0 OR pattern = _piece OR _text RLIKE _regex")
     return candidates.where(is_first & matched).select(*rows.columns, "pattern")
 
 
