@@ -1,73 +1,103 @@
 """Approximate nearest neighbours by inner product, for corpora too large to weigh in full for every query.
 
-Entries (of unit length, or zero) are filed in the cell of their closest k-means centre, and a query is compared only
-with the entries of its closest few cells. How many cells that takes is measured, not assumed: a sample of the queries
-is answered exactly, and the search probes as many cells as that sample needed.
+Entries (of unit length, or zero) are filed once in the cell of their closest k-means centre, and stored that way. A
+query is compared only with the entries of its closest few cells.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.matrices import from_matrix, to_matrix
 from quayside.functions.ranking import INNER_PRODUCT, Ranking
 from quayside.operators.neighbours import BLOCK_NUMBERS, merge_hits, nearest, search_tiles, table_shape
-from quayside.runtime import concurrently, materialize, spread
+from quayside.runtime import materialize, small_table, spread
+from quayside.sources.store import Store
 
-CALIBRATION_QUERIES = 1000
-TRAINING_ROWS_PER_CELL = 64
-MIN_TILE_ROWS = 1024
-
-
-def approx_nearest(
-    queries: DataFrame, entries: DataFrame, ranking: Ranking, recall: float = 0.96, block_numbers: int = BLOCK_NUMBERS
-) -> DataFrame:
-    """Like :func:`~quayside.operators.neighbours.nearest`, finding about the share ``recall`` of the true hits.
-
-    Every query still gets ``k`` hits if there are that many entries, and every score is the pair's true score.
-    """
-    if ranking.metric != INNER_PRODUCT:
-        raise ValueError("Approximate search ranks by inner product only.")
-    spark = queries.sparkSession
-    entries = materialize(_without_surplus_copies(entries, ranking))
-    entry_count, dimension = table_shape(entries)
-    block_rows = max(1, block_numbers // dimension)
-    cell_count = min(2 * math.isqrt(entry_count), block_rows)
-    if cell_count <= 2 * ranking.depth:
-        return nearest(queries, entries, ranking, block_numbers)
-
-    (centres, filed), truth = concurrently(
-        spark,
-        [lambda: _file_entries(entries, entry_count, cell_count), lambda: _sampled_truth(queries, entries, ranking)],
-    )
-    probes = max(ranking.depth, _probes_needed(truth, filed, centres.value, recall))
-    probing = materialize(spread(queries, "id").withColumn("cells", _closest_cells(centres, probes)))
-    probing = probing.select("id", "vector", F.explode("cells").alias("cell"))
-
-    # An ordinary cell is one tile. A crowded or much-probed one is cut into several.
-    tile_rows = min(block_rows, max(MIN_TILE_ROWS, 4 * entry_count // cell_count))
+# Centres are broadcast, so an index whose centres would hold more numbers than this (512 MB) is refused.
+MAX_CENTRE_NUMBERS = 1 << 26
 
-    def blocks(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-
-    # One row per cell, and there are at most block_rows cells.
-    layout = F.broadcast(blocks(probing, "query_blocks").join(blocks(filed, "entry_blocks"), "cell"))
-    return merge_hits(search_tiles(probing.join(layout, "cell"), filed.join(layout, "cell"), ranking), ranking)
+MIN_TILE_ROWS = 1024
 
 
-def _without_surplus_copies(entries: DataFrame, ranking: Ranking) -> DataFrame:
-    """Of equal vectors only the lowest ids can be hits. Dropping the rest, map side first, keeps their cell small."""
-    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
-    return entries.withColumn("copy_no", copy_no).where(F.col("copy_no") <= ranking.depth).drop("copy_no")
+class CellIndex:
+    """A store with every one of the ``entries`` (``id``, ``vector``) filed in one of its ``cells``."""
+
+    def __init__(self, store: Store) -> None:
+        self.store = store
+
+    def build(self, entries: DataFrame, cells: int | None = None, sample_per_cell: int = 64, **notes: Any) -> None:
+        """Replace the index. ``cells`` defaults to the square root of the number of entries.
+
+        The centres are fitted on about ``sample_per_cell`` entries each, chosen by hash. Every entry is then filed.
+        """
+        spark, entries = self.store.spark, materialize(entries)
+        count, dimension = table_shape(entries)
+        cells = max(cells or math.isqrt(count), 2)
+        if cells * dimension > MAX_CENTRE_NUMBERS:
+            raise ValueError(f"{cells} centres of length {dimension} are too large to broadcast; ask for fewer cells.")
+        sample = _hash_sample(entries, sample_per_cell * cells, count)
+        centres = _fit_centres(sample, cells) if count else np.zeros((1, 1))
+        shared = spark.sparkContext.broadcast((np.arange(len(centres)), centres))
+        filed = spread(entries, "id").withColumn("cell", F.get(_closest_cells(shared, 1), 0))
+        rows = [{"cell": cell, "centre": centre} for cell, centre in enumerate(centres)]
+        with self.store.commit(**notes) as commit:
+            sizes = commit.write("entries", filed).groupBy("cell").agg(F.count("*").alias("size"))
+            commit.write("cells", sizes.join(small_table(spark, rows, "cell bigint, centre array<double>"), "cell"))
+
+    def search(
+        self, queries: DataFrame, ranking: Ranking, probes: int | None = None, block_numbers: int = BLOCK_NUMBERS
+    ) -> DataFrame:
+        """Like :func:`~quayside.operators.neighbours.nearest`, within each query's closest ``probes`` cells.
+
+        The default is twice the square root of the number of cells, which suits clustered vectors; for others, measure
+        :meth:`probes_for_recall`. Every query gets ``k`` hits if there are that many entries, with their true scores.
+        """
+        if ranking.metric != INNER_PRODUCT:
+            raise ValueError("Approximate search ranks by inner product only.")
+        stored = self.store.latest()
+        cells = stored.read("cells").toArrow().sort_by("cell")
+        if not len(cells):
+            return nearest(queries, stored.read("entries"), ranking)
+        centres = to_matrix(cells["centre"])
+        shared = self.store.spark.sparkContext.broadcast((cells["cell"].to_numpy(), centres))
+        probes = max(probes or math.ceil(2 * math.sqrt(len(cells))), ranking.depth)
+        probing = materialize(spread(queries, "id").withColumn("cells", _closest_cells(shared, probes)))
+        probing = probing.select("id", "vector", F.explode("cells").alias("cell"))
+
+        # An ordinary cell is one tile. A crowded or much-probed one is cut into several.
+        usual_rows = max(MIN_TILE_ROWS, int(4 * cells["size"].to_numpy().mean()))
+        tile_rows = max(1, min(block_numbers // centres.shape[1], usual_rows))
+        asked = probing.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("query_blocks"))
+        filled = stored.read("cells").select("cell", F.ceil(F.col("size") / tile_rows).alias("entry_blocks"))
+        # Three numbers per cell, and so less than the centres.
+        layout = F.broadcast(asked.join(filled, "cell"))
+        tiles = search_tiles(probing.join(layout, "cell"), stored.read("entries").join(layout, "cell"), ranking)
+        return merge_hits(tiles, ranking)
+
+    def probes_for_recall(self, queries: DataFrame, ranking: Ranking, recall: float = 0.96, sample: int = 1000) -> int:
+        """How many probes find the share ``recall`` of the true hits, by an exact search for ``sample`` queries."""
+        directed = queries.where(F.exists("vector", lambda element: element != 0))
+        sampled, filed = materialize(_hash_sample(directed, sample, directed.count())), self.store.read("entries")
+        hits = nearest(sampled, filed, ranking).join(sampled.withColumnRenamed("id", "query_id"), "query_id")
+        hits = hits.join(filed.selectExpr("id AS entry_id", "cell"), "entry_id").toArrow()
+        if not len(hits):
+            return 1
+        cells = self.store.read("cells").toArrow().sort_by("cell")
+        centres, homes = to_matrix(cells["centre"]), np.searchsorted(cells["cell"], hits["cell"])
+        closeness = (centres @ vector for vector in to_matrix(hits["vector"]))
+        places = [np.sum(scores >= scores[home]) for scores, home in zip(closeness, homes)]
+        return int(np.quantile(places, recall, method="higher"))
 
 
 def _hash_sample(vectors: DataFrame, wanted: int, total: int) -> DataFrame:
@@ -75,45 +105,26 @@ def _hash_sample(vectors: DataFrame, wanted: int, total: int) -> DataFrame:
     return vectors.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(max(total, 1))) < wanted)
 
 
-def _file_entries(entries: DataFrame, entry_count: int, cell_count: int) -> tuple[Broadcast, DataFrame]:
-    """The broadcast centres, and the entries with their ``cell``. The centre of an empty cell is NaN."""
-    context = entries.sparkSession.sparkContext
-    sample = _hash_sample(entries, TRAINING_ROWS_PER_CELL * cell_count, entry_count)
-    sample = sample.repartition(max(2, cell_count // 32), "id").sortWithinPartitions("id")
-    k_means = KMeans(k=cell_count, initMode="random", maxIter=5, solver="block", seed=42)
-    model = k_means.fit(sample.select(array_to_vector("vector").alias("features")))
+def _fit_centres(sample: DataFrame, cells: int) -> np.ndarray:
+    """MLlib's k-means needs more distinct vectors than centres. Fewer than that are their own centres."""
+    distinct = materialize(sample.groupBy("vector").agg(F.min("id").alias("id")))
+    if distinct.count() > cells:
+        arranged = distinct.repartition(max(2, cells // 32), "id").sortWithinPartitions("id")
+        k_means = KMeans(k=cells, initMode="random", maxIter=5, solver="block", seed=42)
+        centres = np.array(k_means.fit(arranged.select(array_to_vector("vector").alias("features"))).clusterCenters())
+    else:
+        centres = np.array(sorted(row.vector for row in distinct.collect()))
     # Cutting off the last digits hides the order in which partial sums were added, so reruns get the same cells.
-    centres = np.array(model.clusterCenters())
-    centres = np.round(centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12), 6)
-    cell = F.get(_closest_cells(context.broadcast(centres), 1), 0)
-    filed = materialize(spread(entries, "id").withColumn("cell", cell))
-    used = filed.select("cell").distinct().toArrow()["cell"].to_numpy()
-    return context.broadcast(np.where(np.isin(np.arange(len(centres)), used)[:, None], centres, np.nan)), filed
-
-
-def _sampled_truth(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
-    """The exact hits of a bounded sample of the queries: the entry's ``id`` and the query's ``vector``."""
-    directed = queries.where(F.exists("vector", lambda element: element != 0))
-    sample = materialize(_hash_sample(directed, CALIBRATION_QUERIES, directed.count()))
-    hits = nearest(sample, entries, ranking).join(sample.withColumnRenamed("id", "query_id"), "query_id")
-    return materialize(hits.select(F.col("entry_id").alias("id"), "vector"))
-
-
-def _probes_needed(truth: DataFrame, filed: DataFrame, centres: np.ndarray, recall: float) -> int:
-    """How many cells, closest first, hold the share ``recall`` of the sampled true hits."""
-    hits = truth.join(filed.select("id", "cell"), "id").toArrow()
-    closeness = (centres @ vector for vector in to_matrix(hits["vector"]))
-    places = [np.sum(scores >= scores[cell]) for scores, cell in zip(closeness, hits["cell"].to_numpy())]
-    return int(np.quantile(places, recall, method="higher")) if places else 1
+    return np.round(centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12), 6)
 
 
 def _closest_cells(centres: Broadcast, count: int) -> Column:
-    """The cells of the ``count`` centres closest to each ``vector``, never an empty cell."""
+    """The ``count`` cells closest to each ``vector``, out of broadcast cell numbers and their centres."""
 
     @F.arrow_udf("array<bigint>")
     def closest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cells = np.flatnonzero(~np.isnan(centres.value[:, 0]))
-        away, taken, step = -centres.value[cells].T, min(count, len(cells)), max(1, BLOCK_NUMBERS // len(cells))
+        cells, points = centres.value
+        away, taken, step = -points.T, min(count, len(cells)), max(1, BLOCK_NUMBERS // len(cells))
         for column in columns:
             parts = np.split(to_matrix(column), range(step, len(column), step))
             yield from_matrix(np.vstack([cells[np.argpartition(part @ away, taken - 1)[:, :taken]] for part in parts]))

@@ -11,17 +11,21 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.ranking import HIT_SCHEMA, Block, Ranking
 from quayside.functions.vectors import cosine
 from quayside.operators.joins import lookup_join
-from quayside.runtime import fits_broadcast, materialize, spread
+from quayside.runtime import fits_broadcast, materialize, shuffle_width, spread, task_slots
 
 # The most numbers in a block of vectors, whether it is broadcast or one side of a tile: 32 MB of doubles.
 BLOCK_NUMBERS = 1 << 22
 
+TILES_PER_SLOT = 4
+
+_TILE = ["tile_cell", "query_block", "entry_block"]
+
 
 def vector_table(df: DataFrame, id_column: str, vector: Column | str) -> DataFrame:
     """Project ``df`` to the ``id`` and ``vector`` that the searches take."""
@@ -44,10 +48,14 @@ def nearest(queries: DataFrame, entries: DataFrame, ranking: Ranking, block_numb
     block_rows = max(1, block_numbers // dimension)
     if query_count <= block_rows:
         return merge_hits(_scan(queries, entries, ranking), ranking)
+    # Blocks are as large as memory allows, unless that would leave task slots without a tile.
+    entry_count = max(entries.count(), 1)
+    tiles = TILES_PER_SLOT * task_slots(queries.sparkSession)
+    side = max(1, min(block_rows, math.isqrt(query_count * entry_count // tiles)))
     layout = {
         "cell": F.lit(0),
-        "query_blocks": F.lit(math.ceil(query_count / block_rows)),
-        "entry_blocks": F.lit(max(1, math.ceil(entries.count() / block_rows))),
+        "query_blocks": F.lit(math.ceil(query_count / side)),
+        "entry_blocks": F.lit(math.ceil(entry_count / side)),
     }
     return merge_hits(search_tiles(queries.withColumns(layout), entries.withColumns(layout), ranking), ranking)
 
@@ -55,21 +63,21 @@ def nearest(queries: DataFrame, entries: DataFrame, ranking: Ranking, block_numb
 def search_tiles(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
     """Partial hits among the entries of each query's ``cell``, cut into ``query_blocks`` by ``entry_blocks`` tiles."""
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         blocks = {
             own: F.expr(f"pmod(xxhash64(id), {own}_blocks) AS {own}_block"),
             other: F.expr(f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block"),
         }
-        return side.select(F.col("cell").alias("tile_cell"), blocks["query"], blocks["entry"], "id", "vector")
+        tiles = side.select(F.col("cell").alias("tile_cell"), blocks["query"], blocks["entry"], "id", "vector")
+        # A tile's cost is its arithmetic and not its bytes, so the number of tasks is fixed against Spark's merging.
+        return tiles.repartition(shuffle_width(side.sparkSession), *_TILE).groupBy(*_TILE)
 
     def search(tile_queries: pa.Table, tile_entries: pa.Table) -> pa.Table:
         if not tile_queries.num_rows or not tile_entries.num_rows:
             return pa.table({})
         return ranking.search(Block.of(tile_queries), Block.of(tile_entries))
 
-    tile = ["tile_cell", "query_block", "entry_block"]
-    sides = tiled(queries, "query", "entry").groupBy(*tile).cogroup(tiled(entries, "entry", "query").groupBy(*tile))
-    return sides.applyInArrow(search, HIT_SCHEMA)
+    return tiled(queries, "query", "entry").cogroup(tiled(entries, "entry", "query")).applyInArrow(search, HIT_SCHEMA)
 
 
 def merge_hits(hits: DataFrame, ranking: Ranking) -> DataFrame:

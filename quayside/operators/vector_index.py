@@ -46,6 +46,12 @@ class VectorIndex:
         latest = self.store.latest()
         return latest and latest.notes["dimension"]
 
+    @property
+    def loads(self) -> int:
+        """How many loads of files the index has taken."""
+        latest = self.store.latest()
+        return latest.notes.get("loads", 0) if latest else 0
+
     def entries(self) -> DataFrame:
         return self.store.read("entries")
 
@@ -74,20 +80,26 @@ class VectorIndex:
 
         Ids number all records by file and position. Files that cannot be read are listed in ``unreadable_files``.
         """
-        files = as_files(self.store.spark, source, "*.json")
-        arrays = materialize(read_json_arrays(spread(files, "file_id"), list(QA_FIELDS)))
-        readable = arrays.where("records IS NOT NULL").select("file_id", "records")
-        numbered = with_running(readable, order="file_id", first_id=sum_before(F.size("records")))
-        elements = numbered.select("file_id", "first_id", F.posexplode("records").alias("pos", "record"))
-        texts = [f"record.{field} AS {name}" for field, name in QA_FIELDS.items()]
-        records = elements.selectExpr("first_id + pos AS doc_id", "file_id", "pos", *texts)
-        # Encoding is the costly step, so the questions of one large file are shared out first.
-        questions = records.where("question IS NOT NULL").repartition("doc_id")
-        entries = questions.withColumn("embedding", embed("question", encoder, batch_size))
-        with self.store.commit(dimension=encoder.dimension, encoder=encoder.name) as commit:
-            commit.write_all(
-                entries=entries.withColumn("embedding", unit("embedding")), unreadable_files=unreadable_files(arrays)
-            )
+        with self.store.commit(dimension=encoder.dimension, encoder=encoder.name, loads=1) as commit:
+            self._index_files(commit, as_files(self.store.spark, source, "*.json"), encoder, batch_size, 0)
+        return commit
+
+    def append_files(self, source: DataFrame | str, encoder: Encoder, batch_size: int = DEFAULT_BATCH_SIZE) -> Commit:
+        """Like :meth:`build_from_files`, for the files that no earlier load has seen. Ids go on from the largest one.
+
+        A table's files are recognized by their id. Those of a folder have no lasting id, and go by their name.
+        """
+        self._check_dimension(encoder.dimension)
+        files, first_id = as_files(self.store.spark, source, "*.json"), 0
+        if self.loads:
+            identity = "file_name" if isinstance(source, str) else "file_id"
+            files = files.join(self.store.read("files").select(identity), identity, "left_anti")
+            [(first_id,)] = self.entries().selectExpr("coalesce(max(doc_id) + 1, 0)").collect()
+        elif self.store.latest():
+            raise ValueError("The index holds ready vectors, and cannot take files as well.")
+        notes = {"dimension": encoder.dimension, "encoder": encoder.name, "loads": self.loads + 1}
+        with self.store.commit(append=True, **notes) as commit:
+            self._index_files(commit, files, encoder, batch_size, first_id)
         return commit
 
     def search(self, queries: DataFrame, columns: Sequence[str], ranking: Ranking) -> DataFrame:
@@ -101,6 +113,23 @@ class VectorIndex:
         embedded = spread(queries, "query_id").select("query_id", embed("text", encoder).alias("embedding"))
         return self.search(materialize(embedded), columns, ranking)
 
+    def _index_files(self, commit: Commit, files: DataFrame, encoder: Encoder, batch_size: int, first_id: int) -> None:
+        arrays = materialize(read_json_arrays(spread(files, "file_id"), list(QA_FIELDS)))
+        readable = arrays.where("records IS NOT NULL").select("file_id", "records")
+        numbered = with_running(readable, order="file_id", earlier=sum_before(F.size("records")))
+        elements = numbered.select("file_id", "earlier", F.posexplode("records").alias("pos", "record"))
+        texts = [f"record.{field} AS {name}" for field, name in QA_FIELDS.items()]
+        ids = f"{first_id}L + earlier + pos AS doc_id", f"{commit.notes['loads']} AS load_no"
+        records = elements.selectExpr(*ids, "file_id", "pos", *texts)
+        # Encoding is the costly step, so the questions of one large file are shared out first.
+        questions = records.where("question IS NOT NULL").repartition("doc_id")
+        entries = questions.withColumn("embedding", embed("question", encoder, batch_size))
+        commit.write_all(
+            entries=entries.withColumn("embedding", unit("embedding")),
+            files=arrays.select("file_id", "file_name"),
+            unreadable_files=unreadable_files(arrays),
+        )
+
     def _check_dimension(self, dimension: int) -> None:
         if self.dimension not in (None, dimension):
             raise ValueError(f"The index holds vectors of length {self.dimension}, not {dimension}.")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from quayside.functions.encoders import DEFAULT_BATCH_SIZE, BigramEncoder, Encoder, embed
 from quayside.functions.ranking import SQUARED_DISTANCE, Ranking
 from quayside.functions.vectors import measure, unit
-from quayside.operators.approximate import approx_nearest
+from quayside.operators.approximate import CellIndex
 from quayside.operators.neighbours import attach_entries, nearest, pair_cosine, vector_table
 from quayside.operators.vector_index import VectorIndex, answer, split_usable
-from quayside.runtime import concurrently, materialize, spread
+from quayside.runtime import concurrently, spread
 from quayside.sources.store import Store
-from quayside.sources.tables import read_stored_files, read_table
+from quayside.sources.tables import read_stored_files, read_table, table_fingerprint
 
 # The length of the embedding service's vectors.
 DIMENSION = 64
@@ -68,6 +68,26 @@ def build_qa_index(
     return index.entries().select("doc_id", "file_id", "pos", "question", "embedding")
 
 
+def append_qa_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    encoder: Encoder = BigramEncoder(),
+    second_load_from: datetime = SECOND_LOAD_FROM,
+) -> DataFrame:
+    """Add the question-and-answer files that the index has not seen yet, embedding only those and keeping earlier ids.
+
+    ``folder`` names a folder of JSON files to offer. Without it, a new index first takes the stored files from before
+    ``second_load_from``, and is then offered all of them.
+    """
+    index, offered = VectorIndex(Store(spark, out_dir)), folder or read_stored_files(spark, data_dir, "qa")
+    if not folder and not index.loads:
+        index.append_files(offered.where(F.col("modified_at") < second_load_from), encoder)
+    index.append_files(offered, encoder)
+    return index.entries().drop("background")
+
+
 def search_qa_index(
     spark: SparkSession,
     data_dir: str,
@@ -113,18 +133,34 @@ def answer_questions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return answers
 
 
-def approx_answer_questions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Answer each query from the few clusters of the corpus that are closest to it."""
-    (entries, _), (queries, _) = _entries(spark, data_dir), _queries(spark, data_dir)
-    vectors = vector_table(entries, "doc_id", unit("embedding"))
-    hits = approx_nearest(vector_table(queries, "query_id", "embedding"), vectors, Ranking(k))
+def approx_answer_questions(
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    k: int = 3,
+    cells: int | None = None,
+    probes: int | None = None,
+) -> DataFrame:
+    """Answer each query from the ``probes`` closest of the corpus's ``cells``.
+
+    The cells are kept in ``index_dir``, and built only if they are not there for this corpus yet.
+    """
+    queries = vector_table(_queries(spark, data_dir)[0], "query_id", "embedding")
+    hits = _cell_index(spark, data_dir, index_dir, cells).search(queries, Ranking(k), probes)
     return attach_entries(hits, read_table(spark, data_dir, "qa_entries").select("doc_id", "answer"), "doc_id")
 
 
-def approx_related_questions(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Suggest for every entry about the most similar other questions, without comparing all pairs."""
-    vectors = materialize(vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding")))
-    hits = approx_nearest(vectors, vectors, Ranking(k, exclude_self=True))
+def approx_related_questions(
+    spark: SparkSession,
+    data_dir: str,
+    index_dir: str | None = None,
+    k: int = 3,
+    cells: int | None = None,
+    probes: int | None = None,
+) -> DataFrame:
+    """Suggest for every entry about the most similar other questions, from the cells of the approximate answers."""
+    index = _cell_index(spark, data_dir, index_dir, cells)
+    hits = index.search(index.store.read("entries").drop("cell"), Ranking(k, exclude_self=True), probes)
     return hits.toDF("doc_id", "hit_rank", "related_id", "cosine")
 
 
@@ -143,6 +179,13 @@ def knn_self_join(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return nearest(vectors, vectors, Ranking(k, exclude_self=True)).toDF("vec_id", "hit_rank", "neighbour_id", "score")
 
 
+def _cell_index(spark: SparkSession, data_dir: str, index_dir: str | None, cells: int | None) -> CellIndex:
+    index, source = CellIndex(Store(spark, index_dir)), [table_fingerprint(spark, data_dir, "qa_entries"), cells]
+    if not index.store.made_with(source=source):
+        index.build(vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding")), cells, source=source)
+    return index
+
+
 def _entries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return split_usable(read_table(spark, data_dir, "qa_entries"), "doc_id", DIMENSION)
 

@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force, and the stored index."""
 
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
@@ -8,13 +9,14 @@ from pyspark.errors import PythonException
 
 from quayside.functions.encoders import BigramEncoder, embed
 from quayside.functions.ranking import INNER_PRODUCT, SQUARED_DISTANCE, Block, Ranking
-from quayside.operators.approximate import approx_nearest
+from quayside.operators.approximate import CellIndex
 from quayside.operators.neighbours import nearest
 from quayside.operators.vector_index import VectorIndex
 from quayside.plans import questions
-from quayside.runtime import small_table
+from quayside.runtime import session_settings, small_table
+from quayside.sources.store import Store
 from quayside.sources.tables import read_table
-from tests.support import assert_same_rows, read_rows, rows_of, settings
+from tests.support import assert_same_rows, json_objects, read_rows, rows_of
 
 
 def brute_force(queries, entries, ranking):
@@ -29,11 +31,11 @@ def brute_force(queries, entries, ranking):
             yield {"query_id": query_id, "hit_rank": rank, "entry_id": key, "score": scores[key]}
 
 
-def tied_vectors(count, seed):
+def tied_vectors(size, seed):
     """Few distinct values, so that copies, zero vectors and tied scores abound."""
     rng = np.random.default_rng(seed)
     return dict(
-        zip(rng.permutation(count).tolist(), rng.integers(-1, 2, (count, 4)) * rng.choice([0.1, 3.0], (count, 1)))
+        zip(rng.permutation(size).tolist(), rng.integers(-1, 2, (size, 4)) * rng.choice([0.1, 3.0], (size, 1)))
     )
 
 
@@ -77,7 +79,7 @@ def test_block_search(metric, exclude_self, size):
 @pytest.mark.parametrize("size", [0, 2, 150])
 def test_both_ways_of_joining_are_exact(spark, block_numbers, size):
     queries, entries, ranking = tied_vectors(120, 3), tied_vectors(size, 4), Ranking(exclude_self=True)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         hits = rows_of(nearest(as_table(spark, queries), as_table(spark, entries), ranking, block_numbers))
     assert_same_rows(hits, list(brute_force(queries, entries, ranking)))
 
@@ -97,13 +99,60 @@ def test_approximate_search_keeps_its_recall_without_clusters_and_repeats_itself
     points = np.random.default_rng(5).normal(size=(500, 16))
     vectors = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
     ranking, table = Ranking(exclude_self=True), as_table(spark, vectors)
-    first, second = (
-        approx_nearest(each, each, ranking, block_numbers=320).collect() for each in (table, table.repartition(3))
-    )
+
+    def search(rows):
+        index = CellIndex(Store(spark))
+        index.build(rows)
+        return index.search(rows, ranking, index.probes_for_recall(rows, ranking), block_numbers=320).collect()
+
+    first, second = search(table), search(table.repartition(3))
     assert_good_approximation(first, vectors, vectors, ranking)
     assert sorted(first) == sorted(second)
 
 
+def test_cells_are_built_once_per_corpus(spark, odd_dir, empty_dir, store):
+    for data_dir in (odd_dir, odd_dir, empty_dir):
+        answers = questions.approx_answer_questions(spark, data_dir, store.path)
+    assert store.attempts() == [2, 1] and answers.isEmpty()
+
+
+def test_unusable_vectors_are_reported(spark, odd_dir, store):
+    questions.answer_questions(spark, odd_dir, store.path)
+    for name, key in (("entries", "doc_id"), ("queries", "query_id")):
+        given = {row[key] for row in read_rows(odd_dir, f"qa_{name}")}
+        expected = given - usable(odd_dir, f"qa_{name}", key, False).keys()
+        assert sorted(row[key] for row in store.read(f"unusable_{name}").collect()) == sorted(expected) != []
+
+
+def test_appended_files_keep_earlier_ids_and_are_taken_once(spark, data_dir, store):
+    files = [row for row in read_rows(data_dir, "stored_files") if row["folder"] == "qa"]
+    files = sorted((row for row in files if row["file_name"].endswith(".json")), key=lambda row: row["file_id"])
+    expected, unreadable = [], []
+    for load_no, is_early in ((1, True), (2, False)):
+        ids = count(max((row[0] + 1 for row in expected), default=0))
+        for file in (row for row in files if (row["modified_at"].timetuple()[:3] < (2025, 3, 16)) == is_early):
+            records = json_objects(file["content"])
+            unreadable += [file["file_id"]] * (records is None)
+            numbered = [(next(ids), load_no, file["file_id"], pos) for pos in range(len(records or ()))]
+            expected += [row for row, record in zip(numbered, records or ()) if record.get("Q") is not None]
+    for _ in range(2):
+        entries = questions.append_qa_files(spark, data_dir, store.path)
+        assert sorted(row[:4] for row in entries.collect()) == expected
+    assert sorted(row.file_id for row in store.read("unreadable_files").collect()) == sorted(unreadable)
+    at_once = questions.build_qa_index(spark, data_dir).drop("doc_id")
+    assert_same_rows(entries.select(*at_once.columns), at_once)
+    with pytest.raises(ValueError, match="length 64, not 32"):
+        questions.append_qa_files(spark, data_dir, store.path, encoder=BigramEncoder(32))
+
+
+def test_a_growing_folder_is_appended_by_file_name(spark, empty_dir, tmp_path, store):
+    (tmp_path / "qa").mkdir()
+    for name in "ba":
+        (tmp_path / "qa" / f"{name}.json").write_text(f'[{{"Q": "{name}?"}}]')
+        entries = questions.append_qa_files(spark, empty_dir, store.path, str(tmp_path / "qa"))
+    assert sorted(entries.select("doc_id", "load_no", "question").collect()) == [(0, 1, "b?"), (1, 2, "a?")]
+
+
 def test_offering_the_corpus_again_adds_nothing(spark, odd_dir, store):
     questions.append_vector_index(spark, odd_dir, store.path)
     index, corpus = VectorIndex(store), read_table(spark, odd_dir, "qa_entries")
