@@ -106,6 +106,17 @@ def merge_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Data
     return surviving.unionByName(born.join(surviving, key, "left_anti"))
 
 
+def decisive_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The changes that :func:`merge_changes` can still depend on, whatever others are added to the log.
+
+    They are a key's last delete, its last valid update, and its valid inserts after that delete.
+    """
+    valid = changes.where("fault IS NULL")
+    marked = lookup_join(valid, _last_changes(valid, spec), [spec.key.name], salt_by="seq", how="inner")
+    is_last = "seq IN (last_delete, last_update.last_seq)"
+    return marked.where(f"{is_last} OR op = 'insert' AND (seq < last_delete) IS NOT TRUE").select(*changes.columns)
+
+
 def apply_changes(table: DataFrame, changes: DataFrame, spec: TableSpec) -> Changed:
     """:func:`merge_changes` together with the outcomes of :func:`judge_changes`."""
     outcomes = judge_changes(table, changes, spec).select("seq", "op", spec.key.name, "outcome", "reason")

@@ -93,6 +93,16 @@ def replay_history(turns: DataFrame, requests: DataFrame) -> DataFrame:
     return _append(saved, recent, range_slices(requests, "request_id")).select(*TURN)
 
 
+def number_exchanges(lengths: DataFrame, requests: DataFrame, slices: Slices) -> DataFrame:
+    """The two turns of each answered prompt, numbered on from the ``length`` that its conversation has so far."""
+    answered = requests.where("prompt IS NOT NULL AND reply IS NOT NULL")
+    exchanges = answered.selectExpr(*REQUEST, "prompt", "reply", "2L AS length")
+    # The earlier turns enter the running count as one row without a request, which sorts first.
+    timeline = exchanges.unionByName(lengths, allowMissingColumns=True)
+    numbered = with_running(timeline, by=["conv_id"], order="request_id", slices=slices, earlier=sum_before("length"))
+    return _as_turns(numbered.where("request_id IS NOT NULL"), F.col("earlier"))
+
+
 def chat_requests(turns: DataFrame, requests: DataFrame, only_unanswered: bool = False) -> DataFrame:
     """For each prompt, the ``messages`` to send: the conversation's whole history at that moment, then the prompt.
 
@@ -142,11 +152,5 @@ def _as_turns(exchanges: DataFrame, first_turn: Column, *keep: str) -> DataFrame
 
 
 def _append(turns: DataFrame, requests: DataFrame, slices: Slices) -> DataFrame:
-    answered = requests.where("prompt IS NOT NULL AND reply IS NOT NULL")
-    exchanges = answered.selectExpr(*REQUEST, "prompt", "reply", "2L AS width")
-    # The saved turns enter the running count as one row without a request, which sorts first.
-    saved = turns.groupBy("conv_id").agg((F.max("turn") + 1).alias("width"))
-    timeline = exchanges.unionByName(saved, allowMissingColumns=True)
-    numbered = with_running(timeline, by=["conv_id"], order="request_id", slices=slices, earlier=sum_before("width"))
-    added = _as_turns(numbered.where("request_id IS NOT NULL"), F.col("earlier"))
-    return turns.select(*TURN).unionByName(added, allowMissingColumns=True)
+    lengths = turns.groupBy("conv_id").agg((F.max("turn") + 1).alias("length"))
+    return turns.select(*TURN).unionByName(number_exchanges(lengths, requests, slices), allowMissingColumns=True)

@@ -22,7 +22,7 @@ from quayside.streaming.source import stream_table
 def stream_passenger_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the passenger table current while inserts, updates and deletes arrive."""
     store = Store(spark, out_dir)
-    requests = stream_table(data_dir, "api_requests", "sent_at", store.child("staging"))
+    requests = stream_table(data_dir, "api_requests", store.child("staging"))
     return changes.stream_changes(read_passengers(spark, data_dir), requests, PASSENGERS, store)
 
 
@@ -30,34 +30,34 @@ def stream_predict_requests(spark: SparkSession, data_dir: str, out_dir: str | N
     """Score prediction requests as they arrive with the saved model, which is first trained if there is none."""
     store = Store(spark, out_dir)
     model = saved_forest(read_passengers(spark, data_dir), store.child("models"))
-    requests = stream_table(data_dir, "api_requests", "sent_at", store.child("staging")).where("op = 'predict'")
+    requests = stream_table(data_dir, "api_requests", store.child("staging")).where("op = 'predict'")
     return scoring.stream_predictions(requests, PREDICTION_FIELDS, model, store)
 
 
 def stream_replies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Buffer reply chunks as they arrive and store each reply once, when it is complete."""
     store = Store(spark, out_dir)
-    return chats.stream_replies(stream_table(data_dir, "chat_events", "sent_at", store.child("staging")), store)
+    return chats.stream_replies(stream_table(data_dir, "chat_events", store.child("staging")), store)
 
 
 def stream_chat_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the stored chat histories current while prompts, reply chunks and clears arrive."""
     store = Store(spark, out_dir)
-    events = stream_table(data_dir, "chat_events", "sent_at", store.child("staging"))
+    events = stream_table(data_dir, "chat_events", store.child("staging"))
     return chats.stream_history(read_table(spark, data_dir, "chat_turns"), events, store)
 
 
 def stream_cafe_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the cafe table current as feed responses arrive: each newer good one replaces its city's whole list."""
     store = Store(spark, out_dir)
-    responses = stream_table(data_dir, "feed_responses", "fetched_at", store.child("staging")).where("feed = 'cafes'")
+    responses = stream_table(data_dir, "feed_responses", store.child("staging")).where("feed = 'cafes'")
     return feeds.stream_keyed_feed(responses, CAFE_FIELDS, store)
 
 
 def stream_index_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add question vectors to the stored index as entries arrive, and report what became of each entry."""
     index = VectorIndex(Store(spark, out_dir))
-    entries = stream_table(data_dir, "qa_entries", "added_at", index.store.child("staging"))
+    entries = stream_table(data_dir, "qa_entries", index.store.child("staging"))
     vectors.stream_into_index(entries.select("doc_id", "embedding"), index, DIMENSION)
     indexed = index.entries().selectExpr("doc_id", "'indexed' AS status", "embedding")
     return indexed.unionByName(index.quarantine().withColumnRenamed("problem", "status"), allowMissingColumns=True)
@@ -68,5 +68,5 @@ def stream_answer_questions(spark: SparkSession, data_dir: str, out_dir: str | N
     store, texts = Store(spark, out_dir), ["question", "answer"]
     index = VectorIndex(store.child("index"))
     index.append(read_table(spark, data_dir, "qa_entries").select("doc_id", "embedding", *texts), DIMENSION)
-    queries = stream_table(data_dir, "qa_queries", "asked_at", store.child("staging"))
+    queries = stream_table(data_dir, "qa_queries", store.child("staging"))
     return vectors.stream_answers(queries, index, texts, store)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.changes import WRITE_OPS, merge_changes, parse_changes
-from quayside.operators.joins import lookup_join, unseen
+from quayside.operators.changes import WRITE_OPS, decisive_changes, merge_changes, parse_changes
+from quayside.operators.joins import in_key_range, lookup_join, unseen
+from quayside.runtime import materialize
 from quayside.schema import TableSpec
 from quayside.sources.store import Commit, Store, Upsert
 from quayside.streaming.sink import run_stream
@@ -15,21 +16,23 @@ from quayside.streaming.sink import run_stream
 def stream_changes(table: DataFrame, requests: DataFrame, spec: TableSpec, store: Store) -> DataFrame:
     """Keep the store's ``rows`` equal to ``table`` with all requests so far merged in, and return them.
 
-    A late change can alter what later ones did, so every change is kept in the table ``log``, invalid ones with their
-    ``fault``. A batch works out anew just the keys that it touches, and writes only those.
+    Every change is kept in the table ``log``, invalid ones with their ``fault``. A late change can alter what later
+    ones did, so the few per key that still matter are also kept in ``decisive``. A batch works out anew just the keys
+    that it touches, from those, and reads only the stretches of the sorted tables in which its keys lie.
     """
     key = spec.key.name
     if store.latest() is None:
         store.replace(rows=table.withColumn("last_seq", F.lit(None).cast("bigint")))
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        log = store.find("log")
-        changes = commit.write("log", parse_changes(unseen(batch, log, "seq"), spec))
-        touched = changes.where("fault IS NULL").select(key).dropna().distinct()
-        if log is not None:
-            changes = changes.unionByName(lookup_join(log, touched, [key], salt_by="seq", how="left_semi"))
-        rows = merge_changes(table.join(touched, key, "left_semi"), changes, spec)
-        commit.write_all(rows=Upsert(rows, keys=touched))
+        changes = commit.write("log", parse_changes(unseen(batch, store.find("log"), "seq"), spec))
+        touched, nearby = changes.where("fault IS NULL").select(key).dropna().distinct(), in_key_range(changes, key)
+        if (earlier := store.find("decisive")) is not None:
+            earlier = lookup_join(earlier.where(nearby), touched, [key], salt_by="seq", how="left_semi")
+            changes = materialize(changes.unionByName(earlier))
+        rows = merge_changes(table.where(nearby).join(touched, key, "left_semi"), changes, spec)
+        decisive = decisive_changes(changes, spec).sortWithinPartitions(key)
+        commit.write_all(rows=Upsert(rows, touched), decisive=Upsert(decisive, touched))
 
     run_stream(requests.where(F.col("op").isin(*WRITE_OPS)).select("seq", "op", key, "body"), store, write_batch)
     return store.read("rows")

@@ -14,10 +14,11 @@ from quayside.operators.conversations import (
     RUN_LENGTH,
     TURN,
     assemble_replies,
-    replay_history,
+    number_exchanges,
     summarize_requests,
 )
 from quayside.operators.joins import in_key_range, lookup_join
+from quayside.operators.ordering import explode_range, range_slices
 from quayside.runtime import materialize
 from quayside.sources.store import Commit, Store, Upsert
 from quayside.streaming.sink import run_stream
@@ -38,26 +39,22 @@ def stream_replies(events: DataFrame, store: Store) -> DataFrame:
 def stream_history(turns: DataFrame, events: DataFrame, store: Store) -> DataFrame:
     """Keep the store's ``turns`` equal to the saved ``turns`` with all finished requests applied, and return them.
 
-    A late exchange renumbers the turns after it, so a batch rebuilds the conversations that it touches, and only those.
+    The table ``heads`` holds each conversation's length and last clear, so requests that arrive in order are simply
+    appended. A late one renumbers only the turns after it. No batch reads or rewrites a conversation's earlier turns.
     """
     if store.latest() is None:
-        store.replace(turns=turns.select(*TURN))
+        lengths = turns.groupBy("conv_id").agg((F.max("turn") + 1).alias("length"))
+        store.replace(turns=_with_place(turns), heads=lengths.withColumn("cleared_at", F.lit(None).cast("bigint")))
 
     def finished(known: DataFrame) -> DataFrame:
         requests = summarize_requests(known).where("is_clear OR (prompt IS NOT NULL AND reply IS NOT NULL)")
         return requests.select(*REQUEST, "is_clear", "prompt", "reply")
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        requests = _settle(batch, finished, "requests", store, commit)
-        touched = requests.select("conv_id").distinct()
-        if (earlier := store.find("requests")) is not None:
-            earlier = lookup_join(earlier, touched, ["conv_id"], salt_by="request_id", how="left_semi")
-            requests = materialize(requests.unionByName(earlier))
-        saved = lookup_join(turns, touched, ["conv_id"], salt_by="turn", how="left_semi")
-        commit.write_all(turns=Upsert(replay_history(saved, requests), keys=touched))
+        _extend_histories(_settle(batch, finished, "requests", store, commit), store, commit)
 
     run_stream(events, store, write_batch, _bundle)
-    return store.read("turns")
+    return store.read("turns").select(*TURN)
 
 
 def completed_replies(events: DataFrame, max_delay: str) -> DataFrame:
@@ -95,6 +92,43 @@ def completed_replies(events: DataFrame, max_delay: str) -> DataFrame:
     )
 
 
+def _with_place(turns: DataFrame) -> DataFrame:
+    return turns.select(*TURN, F.struct("conv_id", "turn").alias("place"))
+
+
+def _extend_histories(arrived: DataFrame, store: Store, commit: Commit) -> None:
+    """Cut each touched history back to the ``kept`` turns before its earliest new request, and add what follows."""
+    heads = store.read("heads").join(arrived.select("conv_id").distinct(), "conv_id", "left_semi")
+    arrived = lookup_join(arrived, heads, ["conv_id"], salt_by="request_id")
+    arrived = arrived.where("cleared_at IS NULL OR request_id > cleared_at")
+    touched = materialize(
+        arrived.groupBy("conv_id").agg(
+            F.expr("min(request_id) AS since"),
+            F.expr("bool_or(is_clear) AS starts_anew"),
+            F.expr("max(if(is_clear, request_id, cleared_at)) AS cleared_at"),
+            F.expr("zeroifnull(max(length)) AS length"),
+        )
+    )
+    requests = commit.read("requests").withColumn("is_stored", F.lit(False))
+    if (stored := store.find("requests")) is not None:
+        [(earliest,)] = touched.agg(F.min("since")).collect()
+        recent = stored.where(F.col("request_id") > F.lit(earliest))
+        requests = requests.unionByName(recent.withColumn("is_stored", F.lit(True)))
+    follows = "NOT is_clear AND request_id >= greatest(since, cleared_at)"
+    tail = materialize(lookup_join(requests, touched, ["conv_id"], salt_by="request_id", how="inner").where(follows))
+
+    sizes = tail.groupBy("conv_id").agg(F.expr("2 * count_if(is_stored) AS moved"), F.expr("2 * count(*) AS added"))
+    kept = F.expr("if(starts_anew, 0, length - zeroifnull(moved))")
+    cuts = materialize(touched.join(sizes, "conv_id", "left").withColumn("kept", kept))
+    replaced = explode_range(cuts.select("conv_id", "kept", "length"), F.col("kept"), F.col("length"), "turn")
+    turns = number_exchanges(cuts.selectExpr("conv_id", "kept AS length"), tail, range_slices(tail, "request_id"))
+    heads = cuts.selectExpr("conv_id", "kept + zeroifnull(added) AS length", "cleared_at")
+    commit.write_all(
+        turns=Upsert(_with_place(turns), replaced.select(F.struct("conv_id", "turn").alias("place"))),
+        heads=Upsert(heads, cuts.select("conv_id")),
+    )
+
+
 def _bundle(events: DataFrame) -> DataFrame:
     """A request's distinct ``events`` in bundles of bounded size, so that joins see few rows and no hot key."""
     bundles = events.groupBy(*REQUEST, F.expr(f"seq div {RUN_LENGTH} AS bundle"))
@@ -106,14 +140,17 @@ def _settle(
 ) -> DataFrame:
     """Append to the table ``name``, and return, the requests that are ``finished`` now that ``bundles`` have arrived.
 
-    The events of all other requests wait in the table ``pending``. An event may be any number of days late, so what has
-    to be remembered grows for ever; in tables, that costs storage and not executor memory.
+    The events of all other requests wait in the table ``pending``, until their request is finished. An event may be any
+    number of days late, so nothing there expires; in a table, that costs storage and not executor memory.
     """
-    known = fresh = bundles
+    fresh = bundles.withColumn("request", F.struct(*REQUEST))
+    waiting = fresh.limit(0)
     if (settled := store.find(name)) is not None:
         nearby = in_key_range(bundles, "request_id")
-        fresh = bundles.join(settled.where(nearby), REQUEST, "left_anti")
-        known = fresh.unionByName(store.read("pending").where(nearby).join(fresh, REQUEST, "left_semi"))
-    newly_settled = commit.write(name, finished(known.select(*REQUEST, F.inline("events"))))
-    commit.write("pending", fresh.join(newly_settled, REQUEST, "left_anti"))
+        fresh = fresh.join(settled.where(nearby), REQUEST, "left_anti")
+        waiting = materialize(store.read("pending").where(nearby).join(bundles, REQUEST, "left_semi"))
+    known = fresh.unionByName(waiting).select(*REQUEST, F.inline("events"))
+    newly_settled = commit.write(name, finished(known).sortWithinPartitions("request_id"))
+    released = waiting.join(newly_settled, REQUEST, "left_semi").select("request")
+    commit.write_all(pending=Upsert(fresh.join(newly_settled, REQUEST, "left_anti"), released))
     return newly_settled

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from quayside.runtime import materialize
+from quayside.runtime import materialize, scratch
 from quayside.sources.store import Commit, Store
 
 
@@ -21,15 +21,21 @@ def run_stream(
     Each commit records its batch number, so a batch that Spark repeats after a stop is recognized and skipped. The
     stream ends when it has used up its input, unless the setting ``spark.quayside.stream.interval`` (such as
     ``1 minute``) tells it to keep polling. Either way, the next run goes on where this one stopped.
+
+    A batch's intermediate tables are removed when it ends. Once the store consists of
+    ``spark.quayside.stream.compactAfter`` commits they are folded into one, so that reading it stays cheap.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch is computed, because that is what brings the stream's own state up to date.
-        rows = materialize(condense(batch) if condense else batch, store.spark)
-        latest = store.latest()
-        if latest is None or latest.notes.get("batch_id", -1) < batch_id:
-            with store.commit(append=True, batch_id=batch_id) as commit:
-                write_batch(commit, rows)
+        with scratch(store.spark, free_shuffles=False):
+            # Even a repeated batch is computed, because that is what brings the stream's own state up to date.
+            rows = materialize(condense(batch) if condense else batch, store.spark)
+            latest = store.latest()
+            if latest is None or latest.notes.get("batch_id", -1) < batch_id:
+                with store.commit(append=True, batch_id=batch_id) as commit:
+                    write_batch(commit, rows)
+        if len(store.current()) >= int(store.spark.conf.get("spark.quayside.stream.compactAfter", "64")):
+            store.compact()
 
     interval = store.spark.conf.get("spark.quayside.stream.interval", None)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.path}/progress")

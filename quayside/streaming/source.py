@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.runtime import shuffle_width
+from quayside.runtime import estimated_bytes, shuffle_width
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.store import Store
-from quayside.sources.tables import SCHEMAS, read_table, table_path
+from quayside.sources.tables import SCHEMAS, read_table, table_fingerprint, table_path
 
 DEFAULT_BATCHES = 3
+STAGED_FILE_BYTES = 1 << 25
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -17,16 +21,32 @@ def stream_folder(spark: SparkSession, folder: str, schema: str, files_per_batch
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def stream_table(data_dir: str, name: str, arrival: str, staging: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_table(data_dir: str, name: str, staging: Store, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """An input table as a stream, whose backlog comes in ``batches`` batches, or more if it is large.
 
     A folder of files is followed where it lies. A stream cannot follow a single file, or take less than a file at a
-    time, so such a table is first cut up by its ``arrival`` time, once, into ``staging``.
+    time, so such a table is copied to ``staging`` in parts, in its stored order.
     """
     spark, folder = staging.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
     if not FileSystem(spark, folder).is_folder(folder):
-        staged = staging.latest() or staging.replace(rows=table.repartitionByRange(batches, arrival))
-        table, folder = staged.read("rows"), staged.folder("rows")
-    files_per_batch = min(max(1, len(table.inputFiles()) // batches), shuffle_width(spark))
-    return stream_folder(spark, folder, SCHEMAS[name], files_per_batch)
+        folder = _stage(read_table(spark, data_dir, name), table_fingerprint(spark, data_dir, name), staging, batches)
+    file_count = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
+    return stream_folder(spark, folder, SCHEMAS[name], min(max(1, file_count // batches), shuffle_width(spark)))
+
+
+def _stage(table: DataFrame, source: str, staging: Store, parts: int) -> str:
+    """The pattern of the folders that hold the rows of ``table``. If it has changed, its new rows are added to them."""
+    pattern, latest = f"{staging.path}/*/part_*", staging.latest()
+    if latest and latest.has(source=source):
+        return pattern
+    with staging.commit(append=True, source=source) as commit:
+        if latest:
+            commit.write("part_0", table.exceptAll(staging.spark.read.schema(table.schema).parquet(pattern)))
+        else:
+            # A stream takes files by their age, so the parts are written one after the other.
+            size, place = math.ceil(table.count() / parts), F.col("_metadata.row_index")
+            files = math.ceil(estimated_bytes(table) / parts / STAGED_FILE_BYTES)
+            for part in range(parts):
+                rows = table.where(place.between(part * size, (part + 1) * size - 1))
+                commit.write(f"part_{part}", rows.coalesce(files))
+    return pattern

@@ -1,21 +1,26 @@
 """Streams that get their rows in random order, crash twice, and must still end where the batch jobs do."""
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.operators.conversations import summarize_requests
-from quayside.plans import chats_sql, feeds_sql, passengers_sql, questions_sql, streams
+from quayside.operators.conversations import read_requests, replay_history, summarize_requests
+from quayside.plans import chats_sql, features_sql, feeds, feeds_sql, passengers_sql, questions_sql, streams
+from quayside.runtime import session_settings
 from quayside.sources.store import Store
 from quayside.sources.tables import SCHEMAS, read_table
-from quayside.streaming.chats import completed_replies
+from quayside.streaming.chats import completed_replies, stream_history
 from quayside.streaming.source import stream_folder
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql, write_rows, write_tables
+from tests.support import assert_same_rows, rows_of, run_sql, write_rows, write_tables
+
+ACCEPTED_REQUESTS = f"SELECT seq FROM ({features_sql.COERCED_REQUESTS}) WHERE accepted"
 
 STREAMS = {
     streams.stream_passenger_changes: ("api_requests", passengers_sql.MERGED_TABLE),
@@ -24,6 +29,7 @@ STREAMS = {
     streams.stream_cafe_refresh: ("feed_responses", feeds_sql.CAFES),
     streams.stream_index_entries: ("qa_entries", questions_sql.INDEX_STATUSES),
     streams.stream_answer_questions: ("qa_queries", questions_sql.BEST_ANSWERS),
+    streams.stream_predict_requests: ("api_requests", ACCEPTED_REQUESTS),
 }
 
 
@@ -50,7 +56,8 @@ def test_a_stream_survives_crashes(spark, odd_dir, tmp_path, store, monkeypatch,
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             job(spark, data_dir, store.path)
-    assert_same_rows(job(spark, data_dir, store.path), run_sql(sql, odd_dir))
+    result = job(spark, data_dir, store.path)
+    assert_same_rows(result.select("seq") if sql == ACCEPTED_REQUESTS else result, run_sql(sql, odd_dir))
     assert [commit.notes["batch_id"] for commit in store.commits() if commit.appends] == [2, 1, 0]
 
 
@@ -67,6 +74,65 @@ def test_a_stream_goes_on_after_compaction(spark, odd_dir, tmp_path, store):
     assert_same_rows(store.read("rows"), expected)
 
 
+def exchange(request_id, conv_id=1):
+    """The events of a made-up prompt and its reply."""
+    key = {"conv_id": conv_id, "request_id": request_id}
+    return [
+        key | {"seq": 0, "kind": "prompt", "text": f" q{request_id} ", "done": False},
+        key | {"seq": 1, "kind": "chunk", "text": f"a{request_id}", "done": True},
+    ]
+
+
+def test_replay_by_hand(spark, tmp_path):
+    saved = [{"conv_id": key, "turn": 0, "role": "system", "text": "saved"} for key in (1, 2)]
+    clear = {"conv_id": 1, "request_id": 5, "seq": 0, "kind": "clear", "done": False}
+    events = [*exchange(7), clear, *exchange(3), exchange(8)[0], *exchange(4, conv_id=2) * 2]
+    folder = write_tables(tmp_path, {"chat_turns": saved, "chat_events": events})
+    requests = read_requests(read_table(spark, folder, "chat_events"))
+    assert sorted(replay_history(read_table(spark, folder, "chat_turns"), requests).collect()) == [
+        *[(1, 0, "user", "q7"), (1, 1, "model", "a7")],
+        *[(2, 0, "system", "saved"), (2, 1, "user", "q4"), (2, 2, "model", "a4")],
+    ]
+
+
+def test_a_hot_conversation_costs_each_batch_the_same(spark, tmp_path, store):
+    # Each batch has ten exchanges. The reply to the last but one comes a batch late.
+    folder, batches = tmp_path / "chat_events.parquet", 20
+    folder.mkdir()
+    for batch in range(batches):
+        events = [event for request in range(10 * batch, 10 * batch + 10) for event in exchange(request)]
+        del events[-3]
+        write_rows(folder / f"{batch}.parquet", "chat_events", events + exchange(10 * batch - 2)[1:] * (batch > 0))
+        os.utime(folder / f"{batch}.parquet", (batch + 1, batch + 1))
+    turns = spark.createDataFrame([], SCHEMAS["chat_turns"])
+    with session_settings(spark, {"spark.quayside.stream.compactAfter": "8"}):
+        history = stream_history(turns, stream_folder(spark, str(folder), SCHEMAS["chat_events"], 1), store)
+
+    finished = [request for request in range(10 * batches) if request != 10 * batches - 2]
+    assert [row.text for row in sorted(history.collect())] == [f"{side}{each}" for each in finished for side in "qa"]
+    written = [commit.read("turns").count() for commit in store.commits() if commit.appends]
+    assert written == [22] * (batches - 1) + [18]
+    assert store.read("pending").count() == 1 and len(store.current()) < 8
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/passing-*"))
+
+
+def test_a_single_file_is_streamed_in_stored_order_and_may_grow(spark, tmp_path, store):
+    events = [exchange(request)[1] for request in (9, 2, 7, 5)]
+    for known in (3, 4, 4):
+        replies = streams.stream_replies(spark, write_tables(tmp_path, {"chat_events": events[:known]}), store.path)
+        assert replies.count() == known
+    by_batch = [row.reply for commit in store.commits() for row in commit.read("replies").collect()]
+    assert by_batch[::-1] == ["a9", "a2", "a7", "a5"]
+
+
+def test_failed_responses_are_quarantined_as_in_the_batch_job(spark, odd_dir, store):
+    streams.stream_cafe_refresh(spark, odd_dir, store.path)
+    feeds.ingest_cafe_feed(spark, odd_dir, store.child("batch").path)
+    expected = rows_of(store.child("batch").read("quarantine"))
+    assert expected
+    assert_same_rows(store.read("quarantine"), expected)
+
+
 def test_replies_do_not_depend_on_the_run_length(spark, odd_dir):
     events = read_table(spark, odd_dir, "chat_events")
     assert_same_rows(summarize_requests(events, run_length=2), summarize_requests(events))
