@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.arrays import ordered_list
 from quayside.functions.numbers import divide_up
 from quayside.operators.joins import lookup_join
 from quayside.operators.ordering import (
@@ -85,6 +86,22 @@ def best_candidate(results: DataFrame, by: Sequence[str], candidate: str, metric
     return best.select(*by, "best.*", "candidates_compared")
 
 
+def cv_scores(cases: DataFrame, by: Sequence[str], folds: int) -> DataFrame:
+    """Each model's ``cv_score``, the plain mean of its accuracies by ``fold``. Models that lack a fold are left out."""
+    accuracies = classification_metrics(cases.where(F.col("fold").between(0, folds - 1)), [*by, "fold"])
+    listed = accuracies.groupBy(*by).agg(ordered_list(F.col("accuracy"), "fold").alias("accuracies"))
+    mean = F.aggregate("accuracies", F.lit(0.0), lambda total, each: total + each) / folds
+    return listed.where(F.size("accuracies") == folds).select(*by, mean.alias("cv_score"))
+
+
+def best_setting(scores: DataFrame, by: Sequence[str], candidate: str, setting: str) -> DataFrame:
+    """Per group, the highest ``cv_score`` to nine decimals. The lowest ``candidate``, then ``setting``, wins a tie."""
+    rank = F.struct(-F.round("cv_score", 9), candidate, setting, "cv_score")
+    best = scores.groupBy(*by).agg(F.min(rank).alias("best"), F.count_distinct(candidate).cast("int").alias("compared"))
+    winner = [F.col("best")[name].alias(name) for name in (candidate, setting, "cv_score")]
+    return best.select(*by, *winner, F.col("compared").alias("candidates_compared"))
+
+
 def roc_auc(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact area under the ROC curve, ties counting half; null if a class is absent.
 

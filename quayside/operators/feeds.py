@@ -11,6 +11,8 @@ count, and those that failed, are kept for the steps after that.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,37 @@ from quayside.schema import Field
 PAGE_SIZE = 1000
 
 
-class KeyedFeed:
+class Feed:
+    """The responses of a feed that count, and those that failed."""
+
+    fields: Sequence[Field]
+    _kept: DataFrame
+
+    def followed_by(self, later: Self) -> Self:
+        """This feed together with ``later`` responses to requests that it has no good response to."""
+        both = copy(self)
+        both._kept = self._kept.unionByName(later._kept)
+        return both
+
+    def requests(self) -> DataFrame:
+        """For a fetched feed, each request's ``attempts``, any good response, and the first field of its records.
+
+        ``page_no`` is 0 for a request that asks for no page, and a request for the count lists no records.
+        """
+        first, is_good = self.fields[0], F.isnull("problem")
+        ids = F.transform("records", lambda record: parse_text(record[first.external], first.type).cast("string"))
+        requests = self._kept.select(
+            "feed_key",
+            F.col("page_no") if "page_no" in self._kept.columns else F.lit(0).alias("page_no"),
+            "attempt",
+            F.when(is_good, F.col("response_id")).alias("response_id"),
+            F.when(is_good & ~F.col("page_limit").eqNullSafe(1), ids).alias("ids"),
+        ).groupBy("feed_key", "page_no")
+        summary = requests.agg(F.max("attempt"), F.max("response_id"), F.first("ids", ignorenulls=True))
+        return summary.toDF("feed_key", "page_no", "attempts", "response_id", "record_ids")
+
+
+class KeyedFeed(Feed):
     """The current list of records of every key of a feed."""
 
     def __init__(self, responses: DataFrame, fields: Sequence[Field]) -> None:
@@ -54,7 +86,7 @@ class KeyedFeed:
         return self.quarantine().select("feed_key").distinct().join(self.lists(), "feed_key", "left_anti")
 
 
-class PagedFeed:
+class PagedFeed(Feed):
     """The current count and pages of every data set of a feed. Without ``fields``, no records are kept."""
 
     def __init__(self, responses: DataFrame, fields: Sequence[Field] = (), page_size: int = PAGE_SIZE) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import ordered_list
+from quayside.functions.strings import json_string
+from quayside.operators.conversations import read_requests, replay_history
 from quayside.runtime import materialize, spread
 from quayside.sources.files import as_files, write_files
 from quayside.sources.json_files import read_json_arrays, unreadable_files
@@ -30,11 +32,28 @@ def load_histories(source: DataFrame | str, store: Store) -> Commit:
     return commit
 
 
-def to_history_files(turns: DataFrame, key: str) -> DataFrame:
-    """Any table of turns as a table of file bytes, one file ``<key>.json`` per conversation."""
-    histories = turns.groupBy(key).agg(ordered_list(F.struct("role", "text"), "turn").alias("records"))
-    files = histories.select(key, F.format_string("%s.json", key), _as_json("records"))
-    return files.toDF("file_id", "file_name", "content")
+def to_history_files(turns: DataFrame, key: str, conversations: DataFrame | None = None) -> DataFrame:
+    """Any table of turns as a table of file bytes, one indented file ``<key>.json`` per conversation.
+
+    The keys in ``conversations`` get a file even if they have no turns.
+    """
+    role, text = json_string("role"), json_string("text")
+    record = F.concat(F.lit('  {\n    "role": '), role, F.lit(',\n    "text": '), text, F.lit("\n  }"))
+    records = turns.select(key, "turn", record.alias("record"))
+    if conversations is not None:
+        records = records.unionByName(conversations.select(key), allowMissingColumns=True)
+    histories = records.groupBy(key).agg(F.concat_ws(",\n", ordered_list(F.col("record"), "turn")).alias("body"))
+    content = F.expr(r"binary(if(body = '', '[]', '[\n' || body || '\n]'))")
+    return histories.select(key, F.format_string("%s.json", key), content).toDF("file_id", "file_name", "content")
+
+
+def save_histories(turns: DataFrame, events: DataFrame, folder: str) -> None:
+    """Apply ``events`` to the saved ``turns``, and write or replace each conversation's file in ``folder``.
+
+    A conversation that ends with a clear gets an empty history, so that its earlier file does not outlive it.
+    """
+    requests = read_requests(events)
+    write_files(to_history_files(replay_history(turns, requests), "conv_id", requests.where("is_clear")), folder)
 
 
 def _as_json(records: str) -> Column:

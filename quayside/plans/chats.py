@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import conversations
-from quayside.operators.history_files import load_histories
+from quayside.operators.history_files import load_histories, save_histories
+from quayside.sources.files import read_files
 from quayside.sources.store import Store
 from quayside.sources.tables import read_stored_files, read_table
 
@@ -62,6 +63,18 @@ def load_history_files(
     return load_histories(source, Store(spark, out_dir)).read("turns").drop("file_name")
 
 
+def save_chat_histories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the histories up to date, save each as ``<conv_id>.json`` in ``out_dir``, and read the files back."""
+    folder = Store(spark, out_dir).path
+    save_histories(_turns(spark, data_dir), _events(spark, data_dir), folder)
+    return read_files(spark, folder, "*.json").selectExpr(
+        "try_cast(substring_index(file_name, '.', 1) AS bigint) AS conv_id",
+        "file_name",
+        "bigint(json_array_length(string(content))) AS turn_count",
+        "string(content) AS content",
+    )
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chat_events")
 

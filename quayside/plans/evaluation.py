@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import evaluation
+from quayside.operators.splits import DEFAULT_FOLDS
 from quayside.sources.tables import read_table
 
 MODEL = ["run_id", "candidate"]
@@ -34,6 +35,16 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_candidate(accuracies, ["run_id"], "candidate")
 
 
+def select_by_cv_score(spark: SparkSession, data_dir: str, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Pick each run's best model by cross-validation alone, so that its holdout accuracy is an unbiased estimate."""
+    cases = evaluation.usable_cases(read_table(spark, data_dir, "cv_cases")).distinct()
+    scores = evaluation.cv_scores(cases, [*MODEL, "combo_no"], folds)
+    winners = evaluation.best_setting(scores, ["run_id"], "candidate", "combo_no")
+    metrics = classification_metrics(spark, data_dir)
+    holdouts = metrics.selectExpr(*MODEL, "cases AS test_cases", "accuracy AS test_accuracy")
+    return winners.join(holdouts, MODEL, "left").fillna({"test_cases": 0})
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact area under each model's ROC curve."""
     return evaluation.roc_auc(_cases(spark, data_dir), MODEL)

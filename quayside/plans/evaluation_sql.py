@@ -82,3 +82,19 @@ SELECT run_id, candidate, target_pct, point_no, fpr, tpr
 FROM thinned, unnest([0, 1, 5, 10, 25, 50, 100]) AS _(target_pct)
 QUALIFY row_number() OVER (
     PARTITION BY run_id, candidate, target_pct ORDER BY abs(100 * fp - target_pct * negatives), point_no) = 1"""
+
+CV_WINNERS = f"""
+WITH {_CASES},
+folds AS (
+    SELECT run_id, candidate, combo_no, fold, avg((actual = (probability > 0.5)::INT)::INT) AS accuracy
+    FROM (SELECT DISTINCT * FROM cv_cases)
+    WHERE actual IN (0, 1) AND {known("probability")} IS NOT NULL AND fold BETWEEN 0 AND 4 GROUP BY ALL
+),
+scores AS (
+    SELECT run_id, candidate, combo_no, avg(accuracy) AS cv_score FROM folds
+    GROUP BY run_id, candidate, combo_no HAVING count(*) = 5
+)
+SELECT scores.*, (count(DISTINCT candidate) OVER (PARTITION BY run_id))::INT AS candidates_compared,
+       coalesce(cases, 0) AS test_cases, (tp + tn) / cases AS test_accuracy
+FROM scores LEFT JOIN counts USING (run_id, candidate)
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY round(cv_score, 9) DESC, candidate, combo_no) = 1"""

@@ -1,19 +1,21 @@
 """Jobs that read two JSON feeds: one list of cafes per city, and paged data sets of route stops.
 
-They read the recorded responses by default. To read a live feed, pass as ``responses`` what
-:mod:`quayside.sources.feeds` fetches.
+They read recorded responses: the table of them, or any ``responses`` of that shape. :func:`fetch_live_feed` asks URLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.feeds import KeyedFeed, PagedFeed
+from quayside.operators.feeds import Feed, KeyedFeed, PagedFeed
 from quayside.operators.points import popup_label, to_points
+from quayside.runtime import concurrently, small_table
 from quayside.schema import Field
+from quayside.sources.feeds import DEFAULT_ATTEMPTS, OverHttp, Recorded, Transport, fetch_keyed_feed, fetch_paged_feed
 from quayside.sources.store import Store, Upsert
 from quayside.sources.tables import read_table
 
@@ -26,6 +28,56 @@ STOP_FIELDS = (
     *(Field(name, name, "string") for name in ("district", "route", "arrives", "latitude", "longitude")),
 )
 
+# Where a feed without a URL of its own is answered from the recorded responses.
+RECORDED_URL = "recorded:{key}?offset={offset}&limit={limit}"
+
+
+def fetch_live_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cafe_url: str | None = None,
+    route_url: str | None = None,
+    cities: Sequence[str] | None = None,
+    route_keys: Sequence[str] | None = None,
+    cafe_fields: Sequence[Field] = CAFE_FIELDS,
+    stop_fields: Sequence[Field] = STOP_FIELDS,
+    attempts: int = DEFAULT_ATTEMPTS,
+    transport: Transport = OverHttp(),
+) -> DataFrame:
+    """Fetch both feeds through their URLs, with retries, store their records, and report on every request.
+
+    ``cafe_url`` holds ``{key}``, and ``route_url`` also ``{offset}`` and ``{limit}``. A feed without a URL replays its
+    recorded responses, and one without keys takes the recorded keys. One commit replaces the tables ``cafes``,
+    ``routes``, ``failed_attempts``, ``failed_requests`` and ``requests``, so a rerun stores nothing twice.
+    """
+
+    def fetch(name: str, how: Callable, url: str | None, keys: Sequence[str] | None, fields: Sequence[Field]) -> Feed:
+        recorded = partial(_responses, spark, data_dir, name, None)
+        named = [{"feed_key": key} for key in keys or ()]
+        asked = recorded() if keys is None else small_table(spark, named, "feed_key string")
+        if url is None:
+            return how(asked, RECORDED_URL, fields, attempts, Recorded(recorded(), RECORDED_URL, attempts))
+        return how(asked, url, fields, attempts, transport)
+
+    fetch_cafes = partial(fetch, "cafes", fetch_keyed_feed, cafe_url, cities, cafe_fields)
+    fetch_routes = partial(fetch, "routes", fetch_paged_feed, route_url, route_keys, stop_fields)
+    cafes, routes = concurrently(spark, [fetch_cafes, fetch_routes])
+
+    def both(of_cafes: DataFrame, of_routes: DataFrame) -> DataFrame:
+        return of_cafes.selectExpr("'cafes' AS feed", "*").unionByName(of_routes.selectExpr("'routes' AS feed", "*"))
+
+    with Store(spark, out_dir).commit() as commit:
+        commit.write_all(
+            cafes=cafes.records(),
+            routes=routes.records(),
+            failed_attempts=both(cafes.quarantine(), routes.quarantine()),
+            requests=both(cafes.requests(), routes.requests()),
+        )
+        failed = commit.read("requests").where("response_id IS NULL")
+        commit.write("failed_requests", failed.drop("response_id", "record_ids"))
+    return commit.read("requests")
+
 
 def ingest_cafe_feed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, responses: DataFrame | None = None

@@ -1,64 +1,127 @@
-"""Fetching JSON feeds in parallel. The result has the shape of a table of recorded responses, and is read like one."""
+"""Fetching JSON feeds in parallel, with retries.
+
+Requests are rows. Each round sends those that have no good response yet and stores what came back, so reading a feed
+again never asks its source again. Failed attempts stay in the feed's quarantine with their ``url`` and ``attempt``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.strings import decode_utf8, percent_encode
-from quayside.operators.feeds import PAGE_SIZE, PagedFeed
+from quayside.operators.feeds import PAGE_SIZE, Feed, KeyedFeed, PagedFeed
 from quayside.operators.ordering import explode_range
 from quayside.runtime import materialize, task_slots
+from quayside.schema import Field
 from quayside.sources.http import HttpClient, Response
 
-Fetch = Callable[[str], Response]
+# Answers a table of requests, which have a ``url``, at the given attempt. It adds the columns ``RESPONSE`` to them.
+Transport = Callable[[DataFrame, int], DataFrame]
+
+SomeFeed = TypeVar("SomeFeed", bound=Feed)
+
+REQUEST = ["feed_key", "page_offset", "page_limit"]
+RESPONSE = ["response_id", "fetched_at", "http_status", "body"]
+DEFAULT_ATTEMPTS = 3
+
+
+@dataclass(frozen=True)
+class OverHttp:
+    """Fetches URLs from the executors, with a growing pause before each further round."""
+
+    fetch: Callable[[str], Response] = HttpClient(timeout_seconds=60, attempts=1)
+    connections_per_task: int = 4
+    pause_seconds: float = 2
 
-CONNECTIONS_PER_TASK = 4
+    def __call__(self, requests: DataFrame, attempt: int) -> DataFrame:
+        fetch, connections = self.fetch, self.connections_per_task
 
+        @F.arrow_udf("http_status int, content binary")
+        def get(urls: pa.Array) -> pa.Array:
+            with ThreadPoolExecutor(connections) as pool:
+                responses = [tuple(response) for response in pool.map(fetch, urls.to_pylist())]
+            return pa.array(responses, pa.struct({"http_status": pa.int32(), "content": pa.binary()}))
+
+        time.sleep(self.pause_seconds * (2 ** (attempt - 1) - 1))
+        shared_out = requests.repartition(task_slots(requests.sparkSession), "url")
+        fetched = shared_out.withColumn("response", get.asNondeterministic()("url")).select(
+            *requests.columns,
+            F.xxhash64("url", F.lit(attempt), F.current_timestamp()).alias("response_id"),
+            F.current_timestamp().alias("fetched_at"),
+            "response.http_status",
+            decode_utf8("response.content").alias("body"),
+        )
+        return materialize(fetched)
 
-def fetch_keyed_feed(keys: DataFrame, url_template: str, fetch: Fetch = HttpClient()) -> DataFrame:
-    """One response for each distinct ``feed_key``, which takes the place of ``{key}`` in the URL."""
+
+class Recorded:
+    """Replays ``responses``: a URL's nth attempt gets the nth one recorded for it, and times out if there is none."""
+
+    def __init__(self, responses: DataFrame, url_template: str, attempts: int = DEFAULT_ATTEMPTS) -> None:
+        turn = F.row_number().over(Window.partitionBy("url").orderBy("fetched_at", "response_id"))
+        addressed = responses.select(_url(url_template).alias("url"), *RESPONSE)
+        self._turns = materialize(addressed.withColumn("turn", turn).where(F.col("turn") <= attempts))
+
+    def __call__(self, requests: DataFrame, attempt: int) -> DataFrame:
+        return requests.join(self._turns.where(F.col("turn") == attempt).drop("turn"), "url", "left")
+
+
+def fetch_keyed_feed(
+    keys: DataFrame,
+    url_template: str,
+    fields: Sequence[Field],
+    attempts: int = DEFAULT_ATTEMPTS,
+    transport: Transport = OverHttp(),
+) -> KeyedFeed:
+    """Fetch the list of each distinct ``feed_key``, which takes the place of ``{key}`` in the URL."""
     requests = keys.selectExpr("feed_key", "bigint(NULL) AS page_offset", "int(NULL) AS page_limit").distinct()
-    return _fetch_all(requests, url_template, fetch)
+    return _fetch(requests, url_template, partial(KeyedFeed, fields=fields), attempts, transport)
 
 
 def fetch_paged_feed(
-    keys: DataFrame, url_template: str, fetch: Fetch = HttpClient(), page_size: int = PAGE_SIZE
-) -> DataFrame:
+    keys: DataFrame,
+    url_template: str,
+    fields: Sequence[Field],
+    attempts: int = DEFAULT_ATTEMPTS,
+    transport: Transport = OverHttp(),
+    page_size: int = PAGE_SIZE,
+) -> PagedFeed:
     """Fetch each data set's count, then all of its pages. The URL has ``{key}``, ``{offset}`` and ``{limit}``."""
+    read = partial(PagedFeed, fields=fields, page_size=page_size)
     count_requests = keys.selectExpr("feed_key", "0L AS page_offset", "1 AS page_limit").distinct()
-    counts = _fetch_all(count_requests, url_template, fetch)
-    sizes = PagedFeed(counts, page_size=page_size).counts()
-    pages = explode_range(sizes, F.lit(0).cast("bigint"), F.col("page_count"), "page")
+    counts = _fetch(count_requests, url_template, read, attempts, transport)
+    pages = explode_range(counts.counts(), F.lit(0).cast("bigint"), F.col("page_count"), "page")
     requests = pages.selectExpr("feed_key", f"page * {page_size} AS page_offset", f"{page_size} AS page_limit")
-    return counts.unionByName(_fetch_all(requests, url_template, fetch))
+    return counts.followed_by(_fetch(requests, url_template, read, attempts, transport))
+
 
+def _fetch(
+    requests: DataFrame, url_template: str, read: Callable[[DataFrame], SomeFeed], attempts: int, transport: Transport
+) -> SomeFeed:
+    def send(pending: DataFrame, attempt: int) -> SomeFeed:
+        return read(transport(pending.select(*REQUEST, "url"), attempt).withColumn("attempt", F.lit(attempt)))
 
-def _fetch_all(requests: DataFrame, url_template: str, fetch: Fetch) -> DataFrame:
-    """Responses are materialized at once, so that reading them again never asks the feed again."""
+    feed = latest = send(requests.withColumn("url", _url(url_template)), 1)
+    for attempt in range(2, attempts + 1):
+        if latest.quarantine().isEmpty():
+            break
+        latest = send(latest.quarantine(), attempt)
+        feed = feed.followed_by(latest)
+    return feed
 
-    @F.arrow_udf("http_status int, content binary")
-    def get(urls: pa.Array) -> pa.Array:
-        with ThreadPoolExecutor(CONNECTIONS_PER_TASK) as pool:
-            responses = [tuple(response) for response in pool.map(fetch, urls.to_pylist())]
-        return pa.array(responses, pa.struct({"http_status": pa.int32(), "content": pa.binary()}))
 
-    url = F.lit(url_template)
+def _url(template: str) -> Column:
+    url = F.lit(template)
     values = {"offset": F.col("page_offset"), "limit": F.col("page_limit"), "key": percent_encode("feed_key")}
     for name, value in values.items():
         url = F.replace(url, F.lit(f"{{{name}}}"), F.coalesce(value.cast("string"), F.lit("")))
-    shared_out = requests.repartition(task_slots(requests.sparkSession), *requests.columns)
-    fetched = shared_out.withColumn("response", get.asNondeterministic()(url))
-    return materialize(
-        fetched.select(
-            F.xxhash64(*requests.columns, F.current_timestamp()).alias("response_id"),
-            *requests.columns,
-            F.current_timestamp().alias("fetched_at"),
-            "response.http_status",
-            decode_utf8("response.content").alias("body"),
-        )
-    )
+    return url

@@ -18,7 +18,7 @@ NAME_PARTS += ["𠮟", " ", "\n"]
 def build(seed=7):
     rng = random.Random(seed)
     makers = [passengers, csv_files, api_requests, scored_cases, qa_entries, qa_queries, embeddings, documents]
-    makers += [chat_turns, chat_events, feed_responses, books, highlight_rules, stored_files]
+    makers += [chat_turns, chat_events, feed_responses, books, highlight_rules, stored_files, cv_cases]
     return {make.__name__: make(rng) for make in makers}
 
 
@@ -149,6 +149,12 @@ def scored_cases(rng):
     return with_repeats(rng, rows)
 
 
+def cv_cases(rng):
+    """Some runs lack a fold or a holdout, one fold is out of range, and the two settings of a candidate tie."""
+    cases = [row | {"run_id": row["run_id"] * 2, "fold": row["case_id"] % 6} for row in scored_cases(rng)]
+    return [row | {"combo_no": combo_no} for row in cases for combo_no in (3, 1)]
+
+
 def vector(rng):
     fresh = [rng.gauss(0, 1) for _ in range(64)]
     odd = [None, [], [0.0] * 64, fresh[:10], fresh + [NAN], [None, *fresh[1:]], [*fresh[1:], NAN], [INF, *fresh[1:]]]

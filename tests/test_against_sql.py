@@ -25,7 +25,8 @@ from quayside.plans import (
     survival,
     survival_sql,
 )
-from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql, settings
+from quayside.runtime import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_sql
 
 JOBS = {
     passengers.search_passenger_pages: passengers_sql.SEARCH_PAGES,
@@ -50,6 +51,7 @@ JOBS = {
     evaluation.classification_metrics: evaluation_sql.CLASSIFICATION_METRICS,
     evaluation.operating_point: evaluation_sql.OPERATING_POINT,
     evaluation.best_candidate: evaluation_sql.BEST_CANDIDATE,
+    evaluation.select_by_cv_score: evaluation_sql.CV_WINNERS,
     evaluation.roc_auc: evaluation_sql.ROC_AUC,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.thin_roc_curve: evaluation_sql.THINNED_ROC_CURVE,
@@ -95,7 +97,7 @@ JOBS = {
 def runs(request, spark):
     """The outcome of every job on one set of tables. The jobs mostly wait for Spark, so they run side by side."""
     data_dir = request.getfixturevalue(request.param)
-    with settings(spark, AS_IF_LARGE if request.param == "odd_dir" else {}), ThreadPoolExecutor(6) as pool:
+    with session_settings(spark, AS_IF_LARGE if request.param == "odd_dir" else {}), ThreadPoolExecutor(6) as pool:
         futures = {job: pool.submit(lambda each: rows_of(each(spark, data_dir)), job) for job in reversed(JOBS)}
     return data_dir, futures
 

@@ -24,6 +24,15 @@ def test_threshold_metrics(spark):
     assert evaluation.operating_point(cases, []).first() == (110, 69, 12 / 110, 44 / 69)
 
 
+def test_ties_between_models_go_to_the_first(spark):
+    rows = [(1, 2, 0, 0.8), (1, 1, 1, 0.8), (1, 0, 0, 0.7), (2, 1, 0, 0.5 + 1e-12), (2, 0, 3, 0.5)]
+    scores = spark.createDataFrame(rows, "run int, candidate int, setting int, cv_score double")
+    best = evaluation.best_candidate(scores, ["run"], "candidate", "cv_score")
+    assert sorted(best.collect()) == [(*rows[1], 3), (*rows[3], 2)]
+    rounded = evaluation.best_setting(scores, ["run"], "candidate", "setting")
+    assert sorted(rounded.collect()) == [(*rows[1], 3), (*rows[4], 2)]
+
+
 def test_curve_and_area(spark):
     groups = [map(int, group.split("/")) for group in SCORE_GROUPS.split()]
     rows = [

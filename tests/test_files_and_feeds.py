@@ -1,22 +1,30 @@
 """Folders of files, and feeds fetched through ``file:`` URLs. All their contents are made up for the tests."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from quayside.functions.strings import json_string
 from quayside.operators.history_files import load_histories, to_history_files
 from quayside.operators.points import popup_label
-from quayside.plans import feeds, generation, questions
-from quayside.sources.feeds import fetch_keyed_feed, fetch_paged_feed
-from quayside.sources.http import HttpClient
+from quayside.plans import chats, chats_sql, feeds, generation, questions
+from quayside.sources.feeds import OverHttp, fetch_paged_feed
+from quayside.sources.files import Folder, read_files
 from quayside.sources.store import Store
 from quayside.sources.tables import read_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, json_objects, read_rows, run_sql, strict_json
+
+AT_ONCE = OverHttp(pause_seconds=0)
 
 
 def folder_of(tmp_path, files):
     folder = tmp_path / "files"
     folder.mkdir()
     for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
     return str(folder)
 
@@ -64,33 +72,98 @@ def test_jobs_take_folders(spark, tmp_path, empty_dir):
     assert questions.build_qa_index(spark, empty_dir, folder=folder).drop("embedding").collect() == [(1, 1, 1, "ab")]
 
 
+def test_every_file_of_a_folder_gives_one_row(spark, tmp_path, empty_dir, store):
+    names = [".b.jpg", "_a.jpg", "day=1/a.jpg", "day=2/_deep.jpg", "day=2/a.jpg", "empty.jpg", "x y/é+%41.jpg"]
+    files = {name: b"" if name == "empty.jpg" else name.encode() for name in names}
+    folder = folder_of(tmp_path, files | {"_other.txt": b"no", "_temporary/a.jpg": b"no"})
+    expected = [(number, *file) for number, file in enumerate(files.items(), 1)]
+    assert sorted(read_files(spark, folder, "*.jpg").collect()) == expected
+    generation.build_image_requests(spark, empty_dir, store.path, folder)
+    assert store.read("empty_files").collect() == [(6, "empty.jpg")]
+
+
+def test_tasks_write_where_spark_would(spark, tmp_path):
+    folder = Folder.at(spark, str(tmp_path / "a b"))
+    assert folder.uri == f"file://{tmp_path}/a%20b"
+    folder.write("c/d.txt", b"new")
+    assert [path.read_bytes() for path in (tmp_path / "a b" / "c").iterdir()] == [b"new"]
+    with pytest.raises(ValueError):
+        folder.write("../e.txt", b"")
+
+
 def test_a_live_keyed_feed(spark, tmp_path, empty_dir, store):
     folder = folder_of(tmp_path, {"old town": [{"id": 1}, {"id": 2, "name": "B"}], "port": {"error": "quota"}})
-    keys = feed_keys(spark, "old town", "old town", "port", "gone")
-    responses = fetch_keyed_feed(keys, f"file://{folder}/{{key}}", HttpClient(attempts=1))
-    cafes = feeds.ingest_cafe_feed(spark, empty_dir, store.path, responses)
-    assert sorted(cafes.select("feed_key", "pos", "id", "name").collect()) == [
+    cities, url = ["old town", "old town", "port", "gone"], f"file://{folder}/{{key}}"
+    feeds.fetch_live_feed(spark, empty_dir, store.path, url, cities=cities, attempts=2, transport=AT_ONCE)
+    assert sorted(store.read("cafes").select("feed_key", "pos", "id", "name").collect()) == [
         ("old town", 0, "1", None),
         ("old town", 1, "2", "B"),
     ]
-    problems = store.read("quarantine").select("feed_key", "problem")
-    assert dict(problems.collect()) == {"port": "unreadable_body", "gone": "no_response"}
-    assert sorted(store.read("failed_keys").collect()) == [("gone",), ("port",)]
+    assert sorted(store.read("failed_attempts").select("url", "attempt", "http_status", "problem").collect()) == [
+        *((f"file://{folder}/gone", attempt, None, "no_response") for attempt in (1, 2)),
+        *((f"file://{folder}/port", attempt, 200, "unreadable_body") for attempt in (1, 2)),
+    ]
+    assert sorted(store.read("failed_requests").collect()) == [("cafes", "gone", 0, 2), ("cafes", "port", 0, 2)]
 
 
-def test_a_live_paged_feed_reports_what_is_missing(spark, tmp_path, empty_dir, store):
+def test_a_live_paged_feed_reports_what_is_missing(spark, tmp_path):
     def page(offset, limit):
         stops = [{"stop_id": number} for number in range(offset, min(offset + limit, 5001))]
         return f"stops-{offset}-{limit}", {"result": {"count": 5001, "results": stops}}
 
     folder = folder_of(tmp_path, dict([page(0, 1), page(1000, 1000), page(4000, 1000)]))
     template = f"file://{folder}/{{key}}-{{offset}}-{{limit}}"
-    responses = fetch_paged_feed(feed_keys(spark, "stops", "gone"), template, HttpClient(attempts=1))
-    assert responses.count() == 2 + 6
-    stops = feeds.ingest_route_feed(spark, empty_dir, store.path, responses)
-    assert sorted(row.stop_id for row in stops.collect()) == [*range(1000, 2000), *range(4000, 5000)]
-    assert sorted(store.read("missing_pages").collect()) == [("stops", 1, 1), ("stops", 3, 4), ("stops", 6, 6)]
-    assert store.read("keys_without_count").collect() == [("gone",)]
+    feed = fetch_paged_feed(feed_keys(spark, "stops", "gone"), template, feeds.STOP_FIELDS, attempts=1)
+    assert feed.requests().count() == 2 + 6
+    assert sorted(row.stop_id for row in feed.records().collect()) == [*range(1000, 2000), *range(4000, 5000)]
+    assert sorted(feed.missing_pages().collect()) == [("stops", 1, 1), ("stops", 3, 4), ("stops", 6, 6)]
+    assert feed.keys_without_count().collect() == [("gone",)]
+
+
+def test_fetching_replays_the_recorded_responses_in_order(spark, sample_dir):
+    responses = sorted(read_rows(sample_dir, "feed_responses"), key=lambda row: (row["fetched_at"], row["response_id"]))
+    expected = []
+
+    def read(feed, body):
+        if feed == "cafes":
+            return json_objects(body), 0
+        result = (strict_json(body) if isinstance(strict_json(body), dict) else {}).get("result") or {}
+        return result.get("results"), result.get("count")
+
+    def request(feed, key, page_no, *page):
+        asked = itemgetter("feed", "feed_key", "page_offset", "page_limit")
+        own = [row for row in responses if asked(row) == (feed, key, *page)]
+        for attempt, row in enumerate(own[:3], 1):
+            records, count = read(feed, row["body"])
+            if row["http_status"] == 200 and records is not None:
+                ids = [each.get("id" if feed == "cafes" else "stop_id") for each in records]
+                ids = None if page == (0, 1) else [each if each is None else str(each) for each in ids]
+                expected.append((feed, key, page_no, attempt, row["response_id"], ids))
+                return int(count)
+        expected.append((feed, key, page_no, 3, None, None))
+        return 0
+
+    for feed, key in {(row["feed"], row["feed_key"]) for row in responses}:
+        for offset in range(0, request(feed, key, 0, *((None, None) if feed == "cafes" else (0, 1))), 1000):
+            request(feed, key, offset // 1000 + 1, offset, 1000)
+    assert sorted(feeds.fetch_live_feed(spark, sample_dir).collect()) == sorted(expected)
+
+
+def test_saved_histories_replace_earlier_files(spark, data_dir, tmp_path):
+    events = read_rows(data_dir, "chat_events")
+    histories = {row["conv_id"]: [] for row in events if (row["kind"], row["seq"]) == ("clear", 0)}
+    for row in run_sql(f"{chats_sql.CURRENT_HISTORIES} ORDER BY turn", data_dir):
+        histories.setdefault(row["conv_id"], []).append({"role": row["role"], "text": row["text"]})
+    folder = folder_of(tmp_path, {f"{key}.json": b"outdated" * 1000 for key in histories})
+    expected = [
+        (key, f"{key}.json", len(own), json.dumps(own, ensure_ascii=False, indent=2)) for key, own in histories.items()
+    ]
+    assert sorted(chats.save_chat_histories(spark, data_dir, folder).collect()) == sorted(expected)
+
+
+def test_only_what_must_be_is_escaped_in_json(spark):
+    text = "".join(map(chr, range(160))) + "\u2028𠮟\\u001F"
+    assert spark.range(1).select(json_string(F.lit(text))).first()[0] == json.dumps(text, ensure_ascii=False)
 
 
 def test_points_replace_only_the_cities_that_answered(spark, empty_dir, store):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from quayside.functions.arrays import running_sums
 from quayside.operators import ordering
 from quayside.operators.joins import lookup_join
-from tests.support import assert_same_rows, plan_of, settings
+from quayside.runtime import session_settings
+from tests.support import assert_same_rows, plan_of
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -49,7 +50,7 @@ def test_slices_are_balanced_however_the_keys_cluster(spark):
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, no_broadcasts):
     rows = spark.range(30_000).selectExpr("id AS request", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
     table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
-    with settings(spark, UNCOALESCED):
+    with session_settings(spark, UNCOALESCED):
         joined = lookup_join(rows, table, ["key"], salt_by="request")
         assert largest_share(joined) < 0.25 < largest_share(rows.join(table, "key", "left"))
     assert "Broadcast" not in plan_of(joined)
