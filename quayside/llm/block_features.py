@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import accumulate
 
 from quayside.llm.html_blocks import Block, Element, Page
 
 NAMES = (
     *("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("is_heading", "is_bare", "in_furniture", "in_article", "in_story", "in_densest", "after_headline"),
+    *("is_stray", "has_copyright", "zone"),
 )
 
+# A block's zone, from the least to the most promising.
+_FURNITURE, _OUTSIDE, _STORY, _FLAT_BODY, _BODY = range(5)
+
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_NAMES = frozenset(
@@ -24,33 +28,53 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _HEADER_NAMES = frozenset("head header".split())
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# How much more the prose of a container counts if such a heading opens it or stands just before it.
+_HEADLINE_WEIGHTS = {"h1": 8, "h2": 2}
+
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset(["", *"article body center div main section td".split()])
 _NO_BLOCK = Block("", 0, 0.0, 0)
 
 
 def block_features(page: Page) -> list[tuple[float, ...]]:
-    """The features ``NAMES`` of each block. Those that ask for a landmark are 0.5 on a page that lacks it."""
-    blocks, elements = page.blocks, page.elements
+    """The features ``NAMES`` of each block.
+
+    The *body* is the container with the most prose and the sections like it, or the ``article`` around it. The *story*
+    is the body with its headline, and a page is flat if that is all of it. A stray block is loose text on a page that
+    has its prose in paragraphs.
+    """
+    blocks, elements, containers = page.blocks, page.elements, _containers(page)
     prose = [block.words * (1 - block.link_density) for block in blocks]
-    in_furniture, in_article = _regions(page, list(accumulate(prose, initial=0)))
+    in_furniture, is_marked_content = _regions(page, list(accumulate(prose, initial=0)))
     free = [place for place, block in enumerate(blocks) if not in_furniture[block.element]]
-    inside = [place for place in free if in_article[blocks[place].element]]
-    densest = _densest(page, inside or free, prose)
-    titles = [place for place in inside or free if elements[blocks[place].element].tag == "h1"]
-    headline = max((place for place in titles if place <= densest.first), default=min(titles, default=None))
-    story = None if headline is None else _story(page, headline, free)
+    likely = [place for place in free if is_marked_content[blocks[place].element]] or free
+    tags = [elements[block.element].tag for block in blocks]
+    titles = {place: tags[place] for place in free if tags[place] in _HEADLINE_WEIGHTS}
+    totals = Counter({0: 0.0})
+    for place in likely:
+        totals[containers[blocks[place].element]] += prose[place] * (tags[place] not in _SUBHEADINGS)
+    body = _body(page, totals, titles)
+    story, headline = _story(page, body, titles)
+    loose = sum(prose[place] * (1 if tags[place] in _CONTAINERS else -1) for place in likely if place not in titles)
+
+    def zone(place: int, block: Block) -> int:
+        if in_furniture[block.element]:
+            return _FURNITURE
+        if not headline <= place < story.stop:
+            return _OUTSIDE
+        if story.tag == "article" or (is_marked_content[block.element] and place < body.stop):
+            return _BODY
+        home = elements[containers[block.element]]
+        is_section = _kind(home) == _kind(body) and totals[containers[block.element]] > 0
+        if not (place < body.stop or is_section or home is story):
+            return _STORY
+        return _FLAT_BODY if any(each.stop - each.first == len(blocks) for each in (home, body)) else _BODY
 
     def features(place: int, previous: Block, block: Block, following: Block) -> tuple[float, ...]:
-        tag = elements[block.element].tag
         return (
             *(block.words, block.link_density),
             *(previous.words, previous.link_density, following.words, following.link_density),
-            *(tag in _HEADINGS, tag in _CONTAINERS, in_furniture[block.element]),
-            in_article[block.element] if inside else 0.5,
-            story.first <= place < story.stop if story else 0.5,
-            densest.first <= place < densest.stop,
-            place >= headline if story else 0.5,
+            *(tags[place] in _CONTAINERS and loose < 0, "©" in block.text, zone(place, block)),
         )
 
     return list(map(features, range(len(blocks)), [_NO_BLOCK, *blocks], blocks, [*blocks[1:], _NO_BLOCK]))
@@ -73,7 +97,7 @@ def _regions(page: Page, prose_before: list[float]) -> tuple[list[bool], list[bo
     for number, each in enumerate(elements[1:], 1):
         names = frozenset() if each.tag == "body" else each.names | {each.tag}
         is_article = in_article[each.parent] or not names.isdisjoint(_ARTICLE_NAMES)
-        is_header = not is_article and not names.isdisjoint(_HEADER_NAMES)
+        is_header = not is_article and "page" not in names and not names.isdisjoint(_HEADER_NAMES)
         is_marked = is_header or each.tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
         has_most = not is_header and 2 * (prose_before[each.stop] - prose_before[each.first]) > prose_before[-1]
         is_frame = has_main[number] or (has_headline[number] and has_most)
@@ -82,21 +106,45 @@ def _regions(page: Page, prose_before: list[float]) -> tuple[list[bool], list[bo
     return in_furniture, in_article
 
 
-def _densest(page: Page, places: list[int], prose: list[float]) -> Element:
-    """The container whose own paragraphs hold the most words outside links."""
-    containers, totals = [], [0.0] * len(page.elements)
+def _kind(element: Element) -> tuple:
+    return element.parent, element.tag, element.names
+
+
+def _containers(page: Page) -> list[int]:
+    """Per element, the nearest container of several blocks. Sections in a row are only parts of their parent."""
+    containers: list[int] = []
+    sections = Counter(_kind(each) for each in page.elements if each.tag == "section")
     for number, each in enumerate(page.elements):
-        is_container = number == 0 or (each.tag in _CONTAINERS and each.stop - each.first > 1)
+        is_group = each.tag in _CONTAINERS and each.stop - each.first > 1
+        is_part = is_group and sections[_kind(each)] > 1 and page.elements[page.blocks[each.first].element].tag != "h1"
+        is_container = each.tag in ("", "article") or (is_group and not is_part)
         containers.append(number if is_container else containers[each.parent])
-    for place in places:
-        totals[containers[page.blocks[place].element]] += prose[place]
-    return page.elements[totals.index(max(totals))]
-
-
-def _story(page: Page, headline: int, free: list[int]) -> Element:
-    """The smallest element around the headline and the first block after it that is not mostly links."""
-    lead = next((place for place in free if place > headline and page.blocks[place].link_density < 0.5), headline)
-    element = page.elements[page.blocks[headline].element]
-    while element.stop <= lead:
-        element = page.elements[element.parent]
-    return element
+    return containers
+
+
+def _body(page: Page, totals: Counter[int], titles: dict[int, str]) -> Element:
+    def merit(number: int) -> float:
+        first = page.elements[number].first
+        return totals[number] * max(_HEADLINE_WEIGHTS.get(titles.get(place), 1) for place in (first - 1, first))
+
+    return page.elements[max(totals, key=merit)]
+
+
+def _story(page: Page, body: Element, titles: dict[int, str]) -> tuple[Element, int]:
+    """The ``article`` around the body, or else the smallest element around it and its headline, and where that begins.
+
+    A headline that shares nothing but the whole page with a body that has a heading of its own names the site.
+    """
+    around = [body]
+    while around[-1] is not page.elements[0]:
+        around.append(page.elements[around[-1].parent])
+    headlines = [place for place, tag in titles.items() if tag == "h1" and place < body.stop]
+    headline = min((place for place in headlines if place >= body.first), default=max(headlines, default=body.first))
+    story = next(each for each in around if each.first <= headline)
+    article = next((each for each in around if each.tag == "article"), None)
+    if article and article.first <= headline:
+        return article, article.first
+    own = article or body
+    if story.stop - story.first == len(page.blocks) and headline < own.first - (own.first not in titles):
+        return own, own.first
+    return page.elements[story.parent] if story.tag == "section" and not story.names else story, headline

@@ -21,7 +21,7 @@ Tree = Split | bool
 
 
 def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Of equally good splits the first feature's wins, and an evenly divided or empty leaf is false."""
+    """A subtree stays only if it corrects ``min_leaf`` rows per leaf. An evenly divided or empty leaf is false."""
     count, positives = len(labels), int(labels.sum())
     cuts = (_best_cut(column, labels, min_leaf) for column in features.T) if max_depth and 0 < positives < count else ()
     options = [(cut[0], feature, cut[1]) for feature, cut in enumerate(cuts) if cut]
@@ -30,7 +30,19 @@ def grow_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf
     _, feature, threshold = min(options)
     is_low = features[:, feature] <= threshold
     low, high = (grow_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
+    split = Split(feature, threshold, low, high)
+    corrected = min(positives, count - positives) - np.sum(classify(split, features) != labels)
+    return split if corrected >= min_leaf * _leaves(split) else 2 * positives > count
+
+
+def grow_tree_by(feature: int, features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
+    """A tree that first tells all values of one ``feature`` apart, so that no rule for one of them reaches another."""
+    values = np.unique(features[:, feature])
+    if len(values) < 2:
+        return grow_tree(features, labels, max_depth, min_leaf)
+    sides = features[:, feature] == values[0], features[:, feature] > values[0]
+    low, high = (grow_tree_by(feature, features[side], labels[side], max_depth, min_leaf) for side in sides)
+    return Split(feature, float(values[:2].mean()), low, high)
 
 
 def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
@@ -40,6 +52,10 @@ def classify(tree: Tree, features: np.ndarray) -> np.ndarray:
     return np.where(is_low, classify(tree.low, features), classify(tree.high, features))
 
 
+def _leaves(tree: Tree) -> int:
+    return 1 if isinstance(tree, bool) else _leaves(tree.low) + _leaves(tree.high)
+
+
 def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float] | None:
     """The least impurity that a threshold on ``values`` leaves, and that threshold."""
     distinct, groups = np.unique(values, return_inverse=True)

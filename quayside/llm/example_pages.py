@@ -1,7 +1,8 @@
 """A small labelled table of pages, for training a block classifier where no labelled crawl is at hand.
 
-The pages combine the usual parts of a site in the three ways in which sites mark them: semantic tags, class names, or
-not at all. The classifier never sees the wording, so the text is filler, and only its length and links vary.
+The pages combine the usual parts of a site in the ways in which sites mark them: by semantic tags, by class names, by
+plain containers, or not even by a container around the article. The classifier never sees the wording, so the text is
+filler, and only its length and links vary.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ _MARKS = {
 }
 
 
-def example_pages(spark: SparkSession, count: int = 450, seed: int = 1) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 750, seed: int = 1) -> DataFrame:
     """``count`` pages as ``html``, each with its main ``text``."""
     draw = random.Random(seed)
-    styles = ("tags", "classes", "plain")
+    styles = ("tags", "classes", "plain", "flat", "flat")
     pages = [_Author(draw, styles[number % len(styles)]).page() for number in range(count)]
     return small_table(spark, pages, "html string, text string")
 
@@ -39,32 +40,48 @@ class _Author:
     """Writes one page and notes its main blocks."""
 
     def __init__(self, draw: random.Random, style: str) -> None:
-        self.draw, self.style = draw, style
+        self.draw, self.style, self.is_marked = draw, style, style in ("tags", "classes")
         self.main: list[str] = []
 
     def page(self) -> dict[str, str]:
-        above = [self.header(), self.menu(), *self.some(self.notice, self.advert, self.sidebar)]
-        below = self.some(self.advert, self.comments, self.sidebar, self.signup, self.menu)
+        parts = self.flat_layout() if self.style == "flat" else self.nested_layout()
+        return {"html": f"<html><body>{''.join(parts)}</body></html>", "text": "\n\n".join(self.main)}
+
+    def flat_layout(self) -> list[str]:
+        below = self.draw.choice([[*self.some(self.menu, self.advert), self.footer()], []])
+        return [*self.some(self.menu, self.notice), self.content("h1", 1, 14), self.body(), *below]
+
+    def nested_layout(self) -> list[str]:
+        above = [*self.some(self.header, self.menu), *self.some(self.notice, self.advert, self.sidebar)]
+        beside = "".join(self.some(self.advert, self.comments, self.sidebar, self.signup, self.menu, self.teaser))
         headline = self.content(self.draw.choice(["h1"] * 5 + ["h2"]), 1, 14) if self.draw.random() < 0.95 else ""
-        outside, inside = (headline, "") if "<h1>" in headline and self.draw.random() < 0.2 else ("", headline)
-        article = self.part("article", inside + self.body())
-        article = f"<div>{outside}{article}</div>" if outside else article
-        html = "".join(["<html><body>", *above, article, *below, self.footer(), "</body></html>"])
-        return {"html": html, "text": "\n\n".join(self.main)}
+        body, comments = self.body(), self.draw.choice([self.comments(), ""])
+        layouts = [self.part("article", headline + body) + beside] * 3
+        if "<h1>" in headline:
+            layouts.append(f"<div>{headline}{self.part('article', body)}{comments}</div>{beside}")
+        if self.style != "plain":
+            layouts.append(self.part("article", headline + body + self.part("comments", self.remarks(), 0)) + beside)
+        return [*above, self.draw.choice(layouts), *self.some(self.footer)]
 
     def body(self) -> str:
         tag = self.draw.choice(["p"] * 7 + ["div"])
         kinds = {
-            lambda: self.content(tag, 15, 150, self.draw.choice([0, 0, 0.1, 0.3])): 10,
+            lambda: self.content(tag, 15, 150, self.draw.choice([0, 0, 0, 0.1, 0.3, 0.8])): 10,
             lambda: self.content(tag, 1, 14, self.draw.choice([0, 0, 0, 0.6])): 4,
             lambda: self.content("h2", 1, 9) + self.content(tag, 5, 90): 2,
             lambda: f"<ul>{''.join(self.content('li', 1, 16) for _ in range(3))}</ul>": 1,
             lambda: f"<table><tr>{''.join(self.content('td', 1, 4) for _ in range(3))}</tr></table>": 0.5,
             lambda: self.content("blockquote", 4, 50): 1,
+            lambda: self.content("div", 10, 60): 0.3,
+            lambda: f"<p>{self.words(1, 2)} {self.link(6, 12)}</p>": 0.5,
             self.menu: 0.7,
-            self.menu if self.style == "plain" else self.advert: 0.7,
+            self.advert if self.is_marked else self.menu: 0.7,
         }
-        return "".join(kind() for kind in self.draw.choices(list(kinds), kinds.values(), k=self.draw.randint(1, 12)))
+
+        def run() -> str:
+            return "".join(kind() for kind in self.draw.choices(list(kinds), kinds.values(), k=self.draw.randint(1, 8)))
+
+        return run() if self.draw.random() < 0.75 else "".join(f"<section>{run()}</section>" for _ in range(3))
 
     def content(self, tag: str, fewest: int, most: int, linked_share: float = 0) -> str:
         words = self.words(fewest, most).split()
@@ -73,8 +90,8 @@ class _Author:
         return f"<{tag}><a href='/'>{' '.join(words[:linked])}</a> {' '.join(words[linked:])}</{tag}>"
 
     def header(self) -> str:
-        tag = self.draw.choice(["div", "div", "h1"])
-        return self.part("header", f"<{tag}>{self.link(1, 3)}</{tag}><p>{self.words(0, 9)}</p>")
+        tag, name = self.draw.choice(["div", "div", "h1"]), self.draw.choice([self.link, self.words])(1, 3)
+        return self.part("header", f"<{tag}>{name}</{tag}><p>{self.words(0, 9)}</p>")
 
     def menu(self) -> str:
         return self.part("menu", self.links(1, 3))
@@ -83,26 +100,33 @@ class _Author:
         return self.part("notice", f"<p>{self.words(8, 45)} {self.link(0, 3)}</p>")
 
     def advert(self) -> str:
-        return self.part("advert", f"{self.words(2, 25)} {self.link(0, 5)}")
+        return self.part("advert", f"{self.words(2, 25)} {self.link(0, 5)}", 0)
 
     def sidebar(self) -> str:
-        return self.part("sidebar", f"<h3>{self.words(1, 3)}</h3><p>{self.words(0, 50)}</p>{self.links(2, 10)}")
+        return self.part("sidebar", f"<h3>{self.words(1, 3)}</h3><p>{self.words(0, 80)}</p>{self.links(2, 10)}")
 
     def signup(self) -> str:
         return self.part("signup", f"<p>{self.words(4, 25)}</p><label>{self.words(1, 3)}</label><input>")
 
+    def teaser(self) -> str:
+        return f"<div>{self.part('article', f'<h3>{self.link(3, 8)}</h3><p>{self.words(5, 25)}</p>')}</div>"
+
     def comments(self) -> str:
+        return self.part("comments", self.remarks())
+
+    def remarks(self) -> str:
         count = self.draw.randint(1, 4)
-        remarks = (f"<div><div>{self.link(1, 2)}</div><p>{self.words(3, 70)}</p></div>" for _ in range(count))
-        return self.part("comments", f"<h3>{self.words(1, 2)}</h3>{''.join(remarks)}")
+        return "".join(f"<div><div>{self.link(1, 2)}</div><p>{self.words(3, 150)}</p></div>" for _ in range(count))
 
     def footer(self) -> str:
-        return self.part("footer", self.draw.choice([self.links(1, 2), ""]) + f"<p>{self.words(3, 35)}</p>")
+        tag, sign = self.draw.choice([("p", "© "), ("div", "© "), ("div", "")])
+        line = f"<{tag}>{sign}{self.words(3, 25)}</{tag}>"
+        return self.part("footer", self.draw.choice([self.links(1, 2), ""]) + line)
 
-    def part(self, kind: str, inner: str) -> str:
+    def part(self, kind: str, inner: str, unmarked_share: float = 0.2) -> str:
         """Even a well-marked page leaves some of its furniture unmarked."""
         tag, name = _MARKS[kind]
-        if self.style == "plain" or (kind not in ("article", "advert") and self.draw.random() < 0.2):
+        if not self.is_marked or (kind != "article" and self.draw.random() < unmarked_share):
             return f"<div>{inner}</div>"
         return f"<{tag}>{inner}</{tag}>" if self.style == "tags" else f'<div class="{name}">{inner}</div>'
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import matrix_rows, small_batches
 from quayside.llm.block_features import NAMES, block_features
-from quayside.llm.decision_tree import Tree, classify, grow_tree
+from quayside.llm.decision_tree import Tree, classify, grow_tree_by
 from quayside.llm.example_pages import example_pages
 from quayside.llm.html_blocks import Page
 from quayside.runtime import spread
@@ -44,7 +44,8 @@ def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:
 def fit_block_classifier(labelled: DataFrame, max_blocks: int = 50_000, max_depth: int = 8, min_leaf: int = 10) -> Tree:
     """Train on pages with their ``html`` and their main ``text``, in the form that extraction gives it.
 
-    Spark labels the blocks. The tree is grown on at most ``max_blocks`` of them, chosen by hash.
+    Spark labels the blocks. The tree is grown on at most ``max_blocks`` of them, chosen by hash. It first asks for a
+    block's zone, since the same counts mean different things inside an article and on a page without structure.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,7 +59,8 @@ def fit_block_classifier(labelled: DataFrame, max_blocks: int = 50_000, max_dept
     blocks = pages.mapInArrow(label, "features array<double>, label boolean")
     sample = blocks.orderBy(F.xxhash64("features", "label")).limit(max_blocks).collect()
     features = np.array([row.features for row in sample]).reshape(len(sample), len(NAMES))
-    return grow_tree(features, np.array([row.label for row in sample], bool), max_depth, min_leaf)
+    labels = np.array([row.label for row in sample], bool)
+    return grow_tree_by(NAMES.index("zone"), features, labels, max_depth, min_leaf)
 
 
 def _readable(column: str) -> Column:

@@ -26,6 +26,9 @@ LAYOUTS = [
     f"<div><b>Sam</b><p>{OTHER}</p></div><div><b>Kim</b><p>{OTHER}</p></div></div><div>All rights reserved.</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}<td><p>{OTHER}</p>{LINKS}</table><center>Made by hand</center>",
     f"<body class=comments-open><form>{LINKS}<article>{STORY}<form><p>Sign up today</p></form></article></form>",
+    f"<div>{LINKS}</div>{STORY}<hr><p>© Somebody, all rights reserved</p>",
+    f"<article>{STORY}</article><div><article><h3><a href=/b>Next story</a></h3><p>{OTHER}</p></article></div>",
+    f"<div>{LINKS}</div><div><section>{STORY.replace('<h2>', '</section><section><h2>')}</section></div><p>Imprint",
 ]
 
 
@@ -43,6 +46,11 @@ def test_the_article_is_found_in_unseen_layouts(spark, tree):
     assert texts_of(spark, tree, LAYOUTS) == [TEXT] * len(LAYOUTS)
 
 
+def test_the_smallest_articles_are_kept(spark, tree):
+    pages = ["<div class=ad>Buy</div><article>Yes.</article><p>Imprint", "<main><p>Cut<p>off", "Just text"]
+    assert texts_of(spark, tree, pages) == ["Yes.", "Cut\n\noff", "Just text"]
+
+
 def test_held_out_pages(spark, tree):
     pages = example_pages(spark, 150, seed=2).withColumnRenamed("text", "expected")
     rows = extract_main_text(pages, tree).collect()
