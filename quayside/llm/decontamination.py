@@ -29,9 +29,9 @@ def find_contamination(
     Per row of ``docs``: ``doc_id``, ``n_words``, the word ranges ``hits``, the number ``n_hit`` of words inside them,
     and the sorted ``item_ids``. ASCII letters are compared without case, and ASCII punctuation separates words. An item
     with fewer words is one window. Null and blank texts have no words, and texts of any length count in full. Rows of
-    ``docs`` without an id are searched like the others, repeated rows get equal results, and items without an id are
-    ignored. Other columns are ignored too. An empty benchmark hits nothing, and no documents give an empty result.
-    ``shingle_words`` affects only the number of candidates.
+    ``docs`` without an id are searched like the others, repeated rows get equal results, and items without an id hit
+    words but are not listed. Other columns are ignored. An empty benchmark hits nothing, and no documents give an empty
+    result. ``shingle_words`` affects only the number of candidates.
     """
     if min(window_words, shingle_words) < 1:
         raise ValueError("Windows and shingles need at least one word.")
@@ -65,7 +65,7 @@ def _same_text(left: str, right: str) -> list[Column]:
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
     """The distinct windows, each with the items that have it and the ``width`` of its shingles."""
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", _words()).where("size(words) > 0")
+    items = benchmark.select("item_id", _words()).where("size(words) > 0")
     starts = places(F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     cut = F.transform(starts, lambda start: F.slice("words", start + 1, window_words))
     windows = items.select("item_id", F.explode(cut).alias("window")).groupBy("window")

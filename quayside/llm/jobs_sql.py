@@ -34,7 +34,7 @@ CONTAMINATION_REPORT = f"""
 WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words FROM documents),
 items AS (
     SELECT item_id, regexp_extract_all({_LOWERED}, {_BARE_WORD}) AS words, least(len(words), 10) AS size
-    FROM benchmark WHERE item_id IS NOT NULL
+    FROM benchmark
 ),
 wanted AS (
     SELECT item_id,
@@ -50,7 +50,7 @@ phrases AS (
 ),
 hits AS (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place FROM phrases JOIN wanted USING (phrase)),
 found AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS ids
     FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,

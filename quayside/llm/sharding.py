@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.ordering import Running, group_total, rows_before, sum_before, with_running
+from quayside.operators.ordering import group_total, rows_before, sum_before, with_running_by
 from quayside.runtime import materialize, scratch, shuffle_width
 
 _ADDED = ("curve_index", "shard", "slot")
@@ -53,7 +53,7 @@ def hilbert_shards(
         )
         indexed = packed.withColumn("curve_index", hilbert_index(_levels(packed, axes, bits), bits)).drop(*axes)
         running = {"place": rows_before(), "before": sum_before("weight"), "total": group_total("weight")}
-        ordered = _in_order(indexed, ["curve_index", "ties"], **running)
+        ordered = with_running_by(indexed, ["curve_index", "ties"], **running)
         shard = F.expr(f"int(least(CAST(before AS decimal(28)) * {shards} div greatest(total, 1), {shards - 1}))")
         placed = materialize(ordered.select("row", "curve_index", "place", shard.alias("shard")))
         firsts = materialize(placed.groupBy("shard").agg(F.min("place").alias("first")))
@@ -116,7 +116,7 @@ def _levels(rows: DataFrame, axes: list[str], bits: int) -> list[Column]:
     """
     values = rows.groupingSets([[axis] for axis in axes], *axes)
     values = values.agg(F.grouping_id().alias("which"), F.count("*").alias("count"))
-    ranked = _in_order(values, axes, ["which"], before=sum_before("count"), total=group_total("count"))
+    ranked = with_running_by(values, axes, ["which"], before=sum_before("count"), total=group_total("count"))
     levels = ranked.groupBy(F.expr(f"int(before * {1 << bits} div total) AS level"))
     starts = levels.agg(*(F.min(axis).alias(axis) for axis in axes)).collect()
 
@@ -136,10 +136,3 @@ def _count_up_to(bounds: Column, value: Column, bits: int) -> Column:
         return F.when(F.get(bounds, passed + stride - 1) <= value, passed + stride).otherwise(passed)
 
     return F.aggregate(F.lit([1 << power for power in range(bits, -1, -1)]), F.lit(0), advance)
-
-
-def _in_order(rows: DataFrame, order: list[str], by: Sequence[str] = (), **columns: Running) -> DataFrame:
-    """Running values in an order of any types. Its slices are stored, so that a retried task finds the same ones."""
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *by, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    return with_running(sliced, order=F.struct(*order), by=by, slices=lambda same: same, **columns)

@@ -16,13 +16,13 @@ def brute_force(rows, items):
     windows = {}
     for item_id, text in items:
         words = bare_words(text)
-        for start in range(max(len(words) - 9, 1) if words and item_id is not None else 0):
+        for start in range(max(len(words) - 9, 1) if words else 0):
             windows.setdefault(words[start : start + 10], set()).add(item_id)
     for doc_id, text in rows:
         words = bare_words(text)
         ranges = ((start, start + size) for size in set(map(len, windows)) for start in range(len(words) - size + 1))
         hits = sorted((start, stop) for start, stop in ranges if words[start:stop] in windows)
-        found = {item for start, stop in hits for item in windows[words[start:stop]]}
+        found = {item for start, stop in hits for item in windows[words[start:stop]]} - {None}
         yield doc_id, len(words), hits, len({at for hit in hits for at in range(*hit)}), sorted(found)
 
 
