@@ -6,16 +6,17 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from types import ModuleType
 from typing import Any
 
-from quayside.plans.catalog import jobs
+from quayside.plans.catalog import MODULES, jobs
 from quayside.runtime import build_session
 from quayside.sources.store import Store
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parsed = _parser().parse_args(arguments)
-    job, options = jobs()[parsed.job], dict(parsed.options)
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
+    parsed = _parser(modules).parse_args(arguments)
+    job, options = jobs(modules)[parsed.job], dict(parsed.options)
     spark = build_session(parsed.master)
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, parsed.data, out_dir=parsed.out, **options)
@@ -24,10 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(parsed.show)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Run one job and store what it produces.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", required=True, help="the folder of the input tables")

@@ -181,8 +181,8 @@ def knn_self_join(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def _cell_index(spark: SparkSession, data_dir: str, index_dir: str | None, cells: int | None) -> CellIndex:
     index, source = CellIndex(Store(spark, index_dir)), [table_fingerprint(spark, data_dir, "qa_entries"), cells]
-    if not index.store.made_with(source=source):
-        index.build(vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding")), cells, source=source)
+    if not index.store.made_with(made_from=source):
+        index.build(vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding")), cells, made_from=source)
     return index
 
 

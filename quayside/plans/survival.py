@@ -156,12 +156,12 @@ def load_train_predict(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each stage commits its own output with a fingerprint of the input. A run into the same ``out_dir`` goes on after the
     last stage that was finished for that very input, and starts anew if the input has changed.
     """
-    store, source = Store(spark, out_dir), table_fingerprint(spark, data_dir, "csv_files")
+    store, origin = Store(spark, out_dir), {"made_from": table_fingerprint(spark, data_dir, "csv_files")}
     table, scores = store.child("table"), store.child("scores")
     manifests, uploads = (read_csv_texts(spark, data_dir, kind) for kind in ("manifest", "upload"))
-    loaded = table.made_with(source=source) or load_csv(manifests, PASSENGERS, table, source=source)
-    model = saved_forest(loaded.read("rows"), store.child("models"), source=source)
-    scored = scores.made_with(source=source) or score_uploads(uploads, PREDICTION_FIELDS, model, scores, source=source)
+    loaded = table.made_with(**origin) or load_csv(manifests, PASSENGERS, table, **origin)
+    model = saved_forest(loaded.read("rows"), store.child("models"), **origin)
+    scored = scores.made_with(**origin) or score_uploads(uploads, PREDICTION_FIELDS, model, scores, **origin)
     predictions = scored.read("predictions").withColumn("trained_on", F.lit(model.preparation.rows).cast("bigint"))
     return predictions.select("file_id", "record_no", "sex", "pclass", "trained_on", "probability", "predicted")
 

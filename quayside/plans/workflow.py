@@ -33,8 +33,8 @@ def work_on_stored_table(
     """
     store = Store(spark, out_dir)
     table, source = StoredTable(store.child("table"), PASSENGERS), table_fingerprint(spark, data_dir, "csv_files")
-    if not table.store.made_with(source=source):
-        load_csv(read_csv_texts(spark, data_dir, "manifest"), PASSENGERS, table.store, source=source)
+    if not table.store.made_with(made_from=source):
+        load_csv(read_csv_texts(spark, data_dir, "manifest"), PASSENGERS, table.store, made_from=source)
 
     inserts = read_requests(spark, data_dir, ("insert",), "op", KEY, "body", "sent_at")
     is_early = F.col("sent_at") < second_batch_from

@@ -37,9 +37,9 @@ def stream_table(data_dir: str, name: str, staging: Store, batches: int = DEFAUL
 def _stage(table: DataFrame, source: str, staging: Store, parts: int) -> str:
     """The pattern of the folders that hold the rows of ``table``. If it has changed, its new rows are added to them."""
     pattern, latest = f"{staging.path}/*/part_*", staging.latest()
-    if latest and latest.has(source=source):
+    if latest and latest.has(made_from=source):
         return pattern
-    with staging.commit(append=True, source=source) as commit:
+    with staging.commit(append=True, made_from=source) as commit:
         if latest:
             commit.write("part_0", table.exceptAll(staging.spark.read.schema(table.schema).parquet(pattern)))
         else:
