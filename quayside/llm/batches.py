@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -70,6 +70,15 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1
             yield batch.slice(start, stop - start)
 
 
+def first_rows(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row for each ``key`` of a partition, so that a row repeated any number of times leaves its task once."""
+    seen: set[tuple] = set()
+    for batch in batches:
+        places = {each: place for place, each in enumerate(zip(*(batch[name].to_pylist() for name in key)))}
+        yield batch.take(pa.array([place for each, place in places.items() if each not in seen], pa.int64()))
+        seen.update(places)
+
+
 def raw_values(strings: pa.Array, dtype: type = np.uint8) -> Ragged:
     """The bytes of a string or binary array without nulls, read as numbers of ``dtype``."""
     wide = strings.cast(pa.large_binary())

@@ -31,7 +31,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and ``more``, so that nothing can clash with a working name. Null texts become empty."""
+    """Only ``doc_id``, ``text`` and ``more``, so that nothing clashes with a working name. Null texts are empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
 
@@ -41,10 +41,14 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return texts_of(docs, *more).withColumn("version", F.hash("text"))
 
 
-def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """Mark a materialized table of narrow rows for broadcast, if it is short enough and the session allows any."""
+def broadcast_if_few(table: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Mark a materialized table of narrow rows for broadcast, if it is short enough and the session allows any.
+
+    For a table of lists, the rows that count are the ``entries`` that the lists were made from.
+    """
     allowed = not table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(table) if allowed and table.count() <= MAX_BROADCAST_ROWS else table
+    counted = table if entries is None else entries
+    return F.broadcast(table) if allowed and counted.count() <= MAX_BROADCAST_ROWS else table
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

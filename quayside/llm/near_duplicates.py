@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.binding import streamed
-from quayside.llm.batches import Ragged, matrix_rows, raw_values, small_batches
+from quayside.llm.batches import Ragged, first_rows, matrix_rows, raw_values, small_batches
 from quayside.llm.components import connected_components
 from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, keyed_texts
 from quayside.llm.minhash import MinHash, merge_labels
@@ -48,15 +48,14 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_weight:
         representatives = materialize(linkable.agg(first).select("digest", "first.*"))
 
         members = _circles(representatives, block_weight)
-        involved = broadcast_if_few(members.select(*TEXT_KEY))
-        sets = materialize(_full_sets(texts.join(involved, TEXT_KEY, "left_semi"), minhash).dropDuplicates(TEXT_KEY))
-        roots = connected_components(_links(_tiles_within_blocks(members), sets, minhash))
+        sets = materialize(_full_sets(texts, members, minhash))
+        roots = connected_components(_links(_tiles_within_blocks(sets), minhash))
 
-        crowded = members.where("blocks > 1")
-        if not crowded.isEmpty():
-            hopeful = crowded.join(_loners(crowded, sets, minhash), TEXT_KEY, "left_anti")
-            across = _links(_tiles_across_blocks(hopeful, roots, block_weight), sets, minhash)
-            roots = connected_components(roots.union(across))
+        if not (crowded := members.where("blocks > 1")).isEmpty():
+            sets = sets.where("array_max(circles.blocks) > 1")
+            hopeful = crowded.join(_loners(sets, minhash), TEXT_KEY, "left_anti")
+            across = _tiles_across_blocks(hopeful, roots, block_weight).join(sets, TEXT_KEY)
+            roots = connected_components(roots.union(_links(across, minhash)))
 
         classes = _labelled(representatives, roots).select("digest", "label")
         component = F.coalesce("label", "doc_id")
@@ -80,16 +79,20 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return sketches.withColumn("digest", F.expr("if(doc_id IS NOT NULL AND n_shingles > 0, digest, NULL)"))
 
 
-def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _full_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each member's ``signature`` and ``shingles``, stored with its ``circles`` so that the bulky sets need no join."""
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(first_rows(batches, TEXT_KEY), "text"):
             sets = minhash.shingle_sets(batch["text"])
             signatures = matrix_rows(minhash.signatures(sets)).to_binary()
             shingles = Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
-            columns = [batch["doc_id"], batch["version"], signatures, shingles]
-            yield pa.record_batch(columns, [*TEXT_KEY, "signature", "shingles"])
+            yield batch.drop_columns("text").append_column("signature", signatures).append_column("shingles", shingles)
 
-    return texts.mapInArrow(describe, "doc_id long, version int, signature binary, shingles array<long>")
+    seats = members.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("leader", "blocks")).alias("circles"))
+    seated = texts.join(broadcast_if_few(materialize(seats), entries=members), TEXT_KEY)
+    added = {"signature": F.lit(None).cast("binary"), "shingles": F.lit(None).cast("array<long>")}
+    return seated.mapInArrow(describe, seated.drop("text").withColumns(added).schema)
 
 
 def _circles(representatives: DataFrame, block_weight: int) -> DataFrame:
@@ -107,20 +110,20 @@ def _blocks_for(counted: Column, block_weight: int) -> Column:
     return F.ceil(F.sum(F.when(counted, weight)) / block_weight)
 
 
-def _tiles_within_blocks(members: DataFrame) -> DataFrame:
+def _tiles_within_blocks(sets: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("leader", *TEXT_KEY), "blocks"))
     tiles = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
     placed = {"circle": F.col("leader"), "label": F.col("doc_id"), "block": F.lit(0), "tiles": tiles}
-    return members.withColumns(placed).select(*TEXT_KEY, *placed)
+    return sets.select("*", F.inline(streamed("circles"))).withColumns(placed)
 
 
-def _loners(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members with too many shingles of their own to reach the threshold with any other.
+def _loners(sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The sets with too many shingles of their own to reach the threshold with any other.
 
     This empties the circles that only a common passage has brought together, in linear time.
     """
-    theirs = sets.join(members, TEXT_KEY, "left_semi")
-    shingles = theirs.select(*TEXT_KEY, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    shingles = sized.select(*TEXT_KEY, "size", F.explode("shingles").alias("shingle"))
     holder = [F.max(name).alias(name) for name in (*TEXT_KEY, "size")]
     private = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where("holders = 1")
     counted = private.groupBy(*TEXT_KEY, "size").count()
@@ -136,8 +139,8 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_weight: int
     unsettled = materialize(unsettled.select(*TEXT_KEY, "n_shingles", "circle", "label").distinct())
 
     is_outsider, outer, inner = F.col("label") != F.col("circle"), F.col("outer"), F.col("inner")
-    needed = _blocks_for(is_outsider, block_weight).alias("outer"), _blocks_for(~is_outsider, block_weight).alias("inner")
-    sizes = broadcast_if_few(materialize(unsettled.groupBy("circle").agg(*needed)))
+    needed = _blocks_for(is_outsider, block_weight), _blocks_for(~is_outsider, block_weight)
+    sizes = broadcast_if_few(materialize(unsettled.groupBy("circle").agg(*needed).toDF("circle", "outer", "inner")))
     draw = F.xxhash64(*TEXT_KEY)
     block = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
@@ -151,7 +154,7 @@ def _labelled(documents: DataFrame, roots: DataFrame) -> DataFrame:
     return rooted.withColumn("label", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _links(placed: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(placed: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between labels: at most one per document and tile."""
     agreement = minhash.least_agreement()
 
@@ -162,5 +165,6 @@ def _links(placed: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
         merged = merge_labels(minhash, agreement, labels, tile["block"].to_numpy(), signatures, full)
         return pa.table({"node": labels[merged != labels], "root": merged[merged != labels]})
 
-    dealt = placed.join(sets, TEXT_KEY).withColumn("tile", F.explode(streamed("tiles"))).drop("tiles", *TEXT_KEY)
+    copies = placed.withColumn("tile", F.explode(streamed("tiles")))
+    dealt = copies.select("circle", "tile", "label", "block", "signature", "shingles")
     return dealt.groupBy("circle", "tile").applyInArrow(compare, "node long, root long")
