@@ -39,9 +39,6 @@ class StoredTable:
     def delete(self, batch: DataFrame) -> DataFrame:
         return self._change(batch, partial(changes.delete_rows, key=self.spec.key.name))
 
-    def apply(self, batch: DataFrame) -> DataFrame:
-        return self._change(batch, partial(changes.apply_changes, spec=self.spec))
-
     def _change(self, batch: DataFrame, operator: Callable[[DataFrame, DataFrame], Changed]) -> DataFrame:
         key = self.spec.key.name
         table, outcomes = operator(self.rows(), materialize(unseen(batch, self.store.find("requests"), "seq")))
