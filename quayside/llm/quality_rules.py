@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.binding import let, once
 from quayside.llm.corpus import texts_of
-from quayside.llm.expressions import count_covered, places, shingle_hash, split_words
+from quayside.llm.expressions import count_covered, split_words
 from quayside.operators.joins import lookup_join
 from quayside.runtime import scratch, spread
 
-_SPACE = r"\x20\x09-\x0D"
+_SPACE = r"\s"
 _SYMBOLS = r"#*$%&|<>"
 
 # Letters without upper case, white space, capitals, digits and the punctuation of prose. A last class takes the rest.
@@ -40,7 +40,8 @@ class Rules:
     """The limits for a document, and what a language needs to have a reference.
 
     A histogram of few items is far from its reference by chance alone. So each limit on a distance is widened by
-    ``noise_allowance`` times the divergence that a true sample of the document's size is expected to have.
+    ``noise_allowance`` times the divergence that a true sample of the document's size is expected to have. Common words
+    are the most frequent short words of letters alone. References are learned from the documents that are long enough.
     """
 
     min_words: int = 50
@@ -49,7 +50,9 @@ class Rules:
     max_word_distance: float = 0.2
     noise_allowance: float = 1.5
     common_words: int = 16
+    max_common_word_chars: int = 6
     min_reference_documents: int = 10
+    min_reference_chars: int = 300
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: DataFrame | None = None) -> DataFrame:
@@ -90,19 +93,19 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
 
 def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``lang``: ``character_shares``, ``common_words``, and their ``word_shares`` with the rest's share last."""
-    n_words = F.size("words")
-    texts = _with_words(_texts(docs)).where(n_words >= max(rules.min_words, 1))
+    texts = _texts(docs).where(F.length("text") >= max(rules.min_reference_chars, 1))
 
     def median_share(number: int) -> Column:
         return F.median(F.floor(F.col("character_counts")[number] / F.col("length") * _CHARACTER_UNITS))
 
     medians = F.array(*map(median_share, range(len(_CHARACTER_CLASSES) + 1)))
-    languages = _with_character_counts(texts).withColumn("length", F.length("text")).groupBy("lang")
+    languages = _with_character_counts(texts).groupBy("lang")
     languages = languages.agg(F.count("*").alias("documents"), _normalized(medians).alias("character_shares"))
 
-    words = texts.select("lang", n_words.alias("n_words"), F.explode("words").alias("word"))
-    words = words.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).groupBy("lang", "word")
-    words = words.agg((F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS).alias("share"))
+    words = _with_words(texts).withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
+    short = words.where(F.length("word") <= rules.max_common_word_chars).groupBy("lang", "word")
+    share = F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS
+    words = short.agg(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), share).alias("share")).where("share > 0")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
     common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
     common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))
@@ -149,57 +152,74 @@ def _with_words(texts: DataFrame) -> DataFrame:
 
 
 def _with_character_counts(texts: DataFrame) -> DataFrame:
-    """Strip one class after the other, the largest first, so that only the first pattern reads the whole text."""
-    lengths = [F.length("text")]
-    stripped = texts.withColumn("rest", F.col("text"))
+    """Strip one class after the other. Plain letters and spaces go first, so the Unicode classes read little text."""
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    rest = F.regexp_replace("text", "[a-z ]+", "")
+    stripped = texts.withColumns({"length": F.length("text"), "spaces": spaces, "rest": rest})
+    lengths = []
     for number, members in enumerate(_CHARACTER_CLASSES):
-        stripped = stripped.withColumn("rest", F.regexp_replace("rest", f"[{members}]+", ""))
         stripped = stripped.withColumn(f"length_{number}", F.length("rest"))
+        stripped = stripped.withColumn("rest", F.regexp_replace("rest", f"[{members}]+", ""))
         lengths.append(F.col(f"length_{number}"))
-    counts = [before - after for before, after in pairwise([*lengths, 0])]
-    return stripped.select(*texts.columns, "rest", F.array(*counts).alias("character_counts"))
+    letters, blanks, *others = (before - after for before, after in pairwise([*lengths, F.length("rest"), 0]))
+    counts = letters + F.col("length") - lengths[0] - F.col("spaces"), blanks + F.col("spaces"), *others
+    return stripped.select(*texts.columns, "length", "rest", F.array(*counts).alias("character_counts"))
 
 
 def _measure(texts: DataFrame) -> DataFrame:
-    """Reduce each text to numbers. Only phrases whose hash recurs, as sorting plain integers shows, are compared."""
-    n_words = F.size("words")
+    """Reduce each text to numbers."""
 
-    def tagged(place: Column) -> Column:
-        hashed = F.shiftrightunsigned(shingle_hash("words", place, _REPEAT_WORDS), 2)
-        return hashed - hashed % n_words + place
-
-    def spelled(tag: Column) -> Column:
-        place = (tag % n_words).cast("int")
-        phrase = F.concat_ws(" ", *(F.get("words", place + step) for step in range(_REPEAT_WORDS)))
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
+    def no_longer_than(size: Column) -> Column:
+        return F.filter("words", lambda word: F.octet_length(word) <= size)
 
     def count_of(word: Column) -> Column:
         rest = F.replace("spaced", F.concat(F.lit(" "), word, F.lit(" ")))
         return (F.octet_length("spaced") - F.octet_length(rest)) / (F.octet_length(word) + 2)
 
-    tags = texts.select("*", once(F.transform(places(n_words - _REPEAT_WORDS + 1), tagged)).alias("tags"))
-    tags = tags.withColumn("tags", F.sort_array("tags"))
-    suspects = F.transform(_recurring("tags", lambda tag: tag - tag % n_words), spelled)
-    parts = tags.withColumns(
+    short_words = let(F.array_max(F.transform("common_words", F.octet_length)), no_longer_than)
+    parts = _with_repeats(texts).withColumns(
         {
-            "suspects": F.sort_array(suspects),
-            "lines": F.filter(F.split("text", r"\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
-            "spaced": F.concat(F.lit(" "), F.concat_ws("  ", "words"), F.lit(" ")),
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]")),
+            "spaced": F.concat(F.lit(" "), F.concat_ws("  ", short_words), F.lit(" ")),
         }
     )
-    repeats = F.sort_array(_recurring("suspects", lambda each: each["phrase"])["place"])
     counts = {
-        "n_words": n_words,
-        "word_chars": F.length("text") - F.col("character_counts")[_CHARACTER_CLASSES.index(_SPACE)],
+        "n_words": F.size("words"),
+        "word_chars": F.col("length") - F.col("character_counts")[_CHARACTER_CLASSES.index(_SPACE)],
         "n_symbols": F.length(F.regexp_replace("rest", f"[^{_SYMBOLS}]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": count_covered(repeats, lambda place: (place, place + _REPEAT_WORDS)),
+        "n_repeat_words": count_covered("repeats", lambda place: (place, place + _REPEAT_WORDS)),
     }
     numbers = [count.cast("long").alias(name) for name, count in counts.items()]
     numbers = F.struct(*numbers, F.transform("common_words", count_of).alias("word_counts"))
     return parts.select("doc_id", "character_counts", "character_shares", "word_shares", F.inline(F.array(numbers)))
 
 
-def _recurring(ordered: str, key: Callable[[Column], Column]) -> Column:
-    """The elements of a sorted array that share their ``key`` with a neighbour."""
-    return F.filter(ordered, lambda each, at: key(each).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+def _with_repeats(texts: DataFrame) -> DataFrame:
+    """Add ``repeats``, the ascending places of the phrases that a text has more than once.
+
+    A tag is a phrase's hash above its place. Sorting those plain integers shows which phrases are worth comparing.
+    """
+
+    def tag(word: Column, place: Column) -> Column:
+        hashed = F.xxhash64(word, *(F.get("words", place + step) for step in range(1, _REPEAT_WORDS)))
+        return F.shiftleft(hashed, 32).bitwiseOR(place.cast("long"))
+
+    def spelled(suspect: Column) -> Column:
+        place = suspect.bitwiseAND((1 << 32) - 1).cast("int")
+        phrase = F.concat_ws(" ", *(F.get("words", place + step) for step in range(_REPEAT_WORDS)))
+        return F.struct(phrase.alias("phrase"), place.alias("place"))
+
+    tagged = texts.withColumn("tags", once(F.transform("words", tag))).withColumn("tags", F.sort_array("tags"))
+    suspects = _alike("tags", lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0, lambda same: same)
+    compared = tagged.withColumn("suspects", once(F.transform(suspects, spelled))).drop("tags")
+    compared = compared.withColumn("suspects", F.sort_array("suspects"))
+    repeats = _alike("suspects", lambda one, other: one["phrase"] == other["phrase"], lambda each: each["place"])
+    return compared.withColumn("repeats", F.sort_array(repeats)).drop("suspects")
+
+
+def _alike(ordered: str, match: Callable[[Column, Column], Column], value: Callable[[Column], Column]) -> Column:
+    """The ``value`` of each element of a sorted array that has a ``match`` in one of its neighbours."""
+    following = F.slice(ordered, 2, F.size(ordered))
+    pairs = F.zip_with(ordered, following, lambda a, b: F.when(match(a, b), F.array(value(a), value(b))))
+    return F.array_distinct(F.flatten(F.array_compact(pairs)))
