@@ -53,8 +53,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_weight:
 
         if not (crowded := members.where("blocks > 1")).isEmpty():
             sets = sets.where("array_max(circles.blocks) > 1")
-            hopeful = crowded.join(_loners(sets, minhash), TEXT_KEY, "left_anti")
-            across = _tiles_across_blocks(hopeful, roots, block_weight).join(sets, TEXT_KEY)
+            across = _tiles_across_blocks(_hopeful(crowded, sets, minhash), roots, block_weight).join(sets, TEXT_KEY)
             roots = connected_components(roots.union(_links(across, minhash)))
 
         classes = _labelled(representatives, roots).select("digest", "label")
@@ -96,12 +95,13 @@ def _full_sets(texts: DataFrame, members: DataFrame, minhash: MinHash) -> DataFr
 
 
 def _circles(representatives: DataFrame, block_weight: int) -> DataFrame:
-    """A row per circle, named by its ``leader``, and member, with the number of ``blocks`` that the circle needs."""
+    """A row per circle, named by its ``leader``, and member, with the circle's ``blocks`` and ``smallest`` set."""
     banded = representatives.select(*TEXT_KEY, "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
     shared = materialize(buckets.where("size > 1").drop("size"))
     members = materialize(banded.join(broadcast_if_few(shared), "bucket").drop("bucket").distinct())
-    sizes = materialize(members.groupBy("leader").agg(_blocks_for(F.lit(True), block_weight).alias("blocks")))
+    blocks = _blocks_for(F.lit(True), block_weight).alias("blocks")
+    sizes = materialize(members.groupBy("leader").agg(blocks, F.min("n_shingles").alias("smallest")))
     return materialize(members.join(broadcast_if_few(sizes), "leader"))
 
 
@@ -117,17 +117,18 @@ def _tiles_within_blocks(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.inline(streamed("circles"))).withColumns(placed)
 
 
-def _loners(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The sets with too many shingles of their own to reach the threshold with any other.
+def _hopeful(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that would be linked if the smallest set of their circle had every shingle that they share at all.
 
-    This empties the circles that only a common passage has brought together, in linear time.
+    In linear time, this empties the circles that only a common passage has brought together, and rids a group of near
+    copies of those that were edited too much.
     """
-    sized = sets.withColumn("size", F.size("shingles"))
-    shingles = sized.select(*TEXT_KEY, "size", F.explode("shingles").alias("shingle"))
-    holder = [F.max(name).alias(name) for name in (*TEXT_KEY, "size")]
-    private = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).where("holders = 1")
-    counted = private.groupBy(*TEXT_KEY, "size").count()
-    return counted.where(100 * F.col("count") > (100 - minhash.percent) * F.col("size").cast("long"))
+    shingles = sets.select(*TEXT_KEY, F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = shingles.agg(F.count("*").alias("holders"), *(F.max(name).alias(name) for name in TEXT_KEY))
+    private = holders.where("holders = 1").groupBy(*TEXT_KEY).agg(F.count("*").alias("private"))
+    shared = F.col("n_shingles") - F.zeroifnull("private")
+    union = F.zeroifnull("private") + F.greatest("smallest", shared)
+    return members.join(private, TEXT_KEY, "left").where(100 * shared >= minhash.percent * union)
 
 
 def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
