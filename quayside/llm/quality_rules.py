@@ -92,7 +92,10 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
 
 
 def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``lang``: ``character_shares``, ``common_words``, and their ``word_shares`` with the rest's share last."""
+    """Per ``lang``: ``character_shares``, ``common_words``, and their ``word_shares`` with the rest's share last.
+
+    Copies count as often as they occur. Where one text makes up most of a language, deduplicate before learning.
+    """
     texts = _texts(docs).where(F.length("text") >= max(rules.min_reference_chars, 1))
 
     def median_share(number: int) -> Column:
