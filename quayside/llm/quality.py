@@ -105,7 +105,7 @@ def fit_quality(
         examples = materialize(examples.select("statistics", "label"))
         features = _draw_features(examples, n_features, bandwidth, seed)
         gram, moments = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+        inverse = invert_positive_definite(gram + penalty * np.eye(len(gram)))
         weights = inverse @ moments
         scores, labels, counts = _left_out_scores(examples, features, inverse, weights)
     calibration = isotonic(scores, labels, counts) if len(scores) else (np.zeros(1), np.full(1, 0.5))
@@ -123,6 +123,20 @@ def isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return score_sums / totals, np.clip(label_sums / totals, 0, 1)
 
 
+def invert_positive_definite(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination, which needs no pivoting here.
+
+    The threaded factorization behind ``numpy.linalg.inv`` can deadlock in a process that has forked, as one does to
+    start Spark.
+    """
+    both = np.hstack((matrix, np.eye(len(matrix))))
+    for place in range(len(matrix)):
+        pivot = both[place] / both[place, place]
+        both -= np.outer(both[:, place], pivot)
+        both[place] = pivot
+    return both[:, len(matrix) :]
+
+
 def _draw_features(examples: DataFrame, count: int, bandwidth: float, seed: int) -> FourierFeatures:
     """The kernel depends only on differences, so standardizing needs no means."""
     spreads = [F.zeroifnull(F.stddev_pop(F.col("statistics")[place])) for place in range(len(NAMES))]
