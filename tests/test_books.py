@@ -1,10 +1,13 @@
 """Highlights and playlists, compared with direct, quadratic versions of the same rules."""
 
 import re
+import time
 from urllib.parse import quote
 
+import pyarrow as pa
 import pytest
 
+from quayside.functions.patterns import find_matches
 from quayside.operators import highlights
 from quayside.plans import books
 from quayside.sources.store import Store
@@ -88,6 +91,18 @@ def test_spans(spark, data_dir, job, kind):
     assert_same_rows(job(spark, data_dir), expected)
 
 
+def test_a_pattern_does_not_backtrack_through_a_long_word():
+    start = time.process_time()
+    found = find_matches(pa.array(["a" * 1_000_000 + " 🍵fifth"]), "[a-z]+th")
+    assert (found.start.tolist(), found.matched.to_pylist()) == ([1_000_002], ["fifth"])
+    assert time.process_time() - start < 5
+
+
+def test_look_arounds_still_work():
+    found = find_matches(pa.array(["ab", "é ab cb"]), "(?<=a)b")
+    assert (found.row.tolist(), found.start.tolist(), found.stop.tolist()) == ([0, 1], [1, 3], [2, 4])
+
+
 def test_resolved_spans(spark, data_dir):
     expected = [
         span_row(book, rule, start, stop) | {"kept": kept, "css_class": css_class(rule)}

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.operators.conversations import read_requests, replay_history, summarize_requests
+from quayside.operators.conversations import chat_requests, read_requests, replay_history, summarize_requests
 from quayside.plans import chats_sql, features_sql, feeds, feeds_sql, passengers_sql, questions_sql, streams
 from quayside.runtime import session_settings
 from quayside.sources.store import Store
@@ -83,7 +83,7 @@ def exchange(request_id, conv_id=1):
     ]
 
 
-def test_replay_by_hand(spark, tmp_path):
+def test_replay_and_requests_by_hand(spark, tmp_path):
     saved = [{"conv_id": key, "turn": 0, "role": "system", "text": "saved"} for key in (1, 2)]
     clear = {"conv_id": 1, "request_id": 5, "seq": 0, "kind": "clear", "done": False}
     events = [*exchange(7), clear, *exchange(3), exchange(8)[0], *exchange(4, conv_id=2) * 2]
@@ -93,6 +93,13 @@ def test_replay_by_hand(spark, tmp_path):
         *[(1, 0, "user", "q7"), (1, 1, "model", "a7")],
         *[(2, 0, "system", "saved"), (2, 1, "user", "q4"), (2, 2, "model", "a4")],
     ]
+    sent = chat_requests(read_table(spark, folder, "chat_turns"), requests).select("request_id", "messages")
+    assert dict(sent.collect()) == {
+        3: [("system", "saved"), ("user", "q3")],
+        4: [("system", "saved"), ("user", "q4")],
+        7: [("user", "q7")],
+        8: [("user", "q7"), ("assistant", "a7"), ("user", "q8")],
+    }
 
 
 def test_a_hot_conversation_costs_each_batch_the_same(spark, tmp_path, store):
