@@ -333,7 +333,7 @@ def test_odd_uploads_are_scored_or_quarantined(spark, odd_dir, store):
 
 
 def test_load_train_predict_goes_on_after_a_stop(spark, sample_dir, store, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
