@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.corpus import read_corpus, without
 from quayside.llm.decontamination import find_contamination
-from quayside.llm.jobs import training_labels
+from quayside.llm.holdout import training_labels
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.quality import score_quality
 from quayside.llm.repeated_bytes import remove_repeated_bytes

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.copied_passages import remove_copied_passages
 from quayside.llm.corpus import read_corpus
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.extraction import extract_main_text
+from quayside.llm.holdout import is_held_out, training_labels
 from quayside.llm.near_duplicates import near_duplicates
 from quayside.llm.quality import score_quality
 from quayside.llm.quality_rules import apply_quality_rules
@@ -21,15 +22,6 @@ from quayside.llm.vocabulary import load_vocabulary
 _ID_BYTES = 8
 
 
-def is_held_out() -> Column:
-    """A fixed fifth of all ids, whose labels are never learned from and so can measure the classifier."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus(spark, data_dir, "labels").where(~is_held_out())
-
-
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its group of near duplicates, and keep the one with the smallest id."""
     return near_duplicates(read_corpus(spark, data_dir, "documents"))

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from quayside.cli import main
 from quayside.llm import jobs, jobs_sql
 from quayside.llm.corpus import SCHEMAS
 from quayside.llm.segmentation import decode
@@ -77,6 +78,11 @@ def test_every_document_gets_a_shard(spark, sample_dir, texts):
     assert set(Counter(row.shard for row in rows).values()) == {len(texts) // 24, len(texts) // 24 + 1}
 
 
+def test_the_command_line_stores_a_result_that_decodes(sample_dir, texts, store):
+    main(["encode_documents", "--data", sample_dir, "--out", store.path], [jobs])
+    assert dict(store.read("result").select("doc_id", decode("ids", load_vocabulary())).collect()) == texts
+
+
 def write_corpus(spark, folder, **tables):
     for name, rows in tables.items():
         documents(spark, rows, SCHEMAS[name]).write.parquet(str(folder / f"{name}.parquet"))
