@@ -51,6 +51,11 @@ def broadcast_if_few(table: DataFrame, entries: DataFrame | None = None) -> Data
     return F.broadcast(table) if allowed and counted.count() <= MAX_BROADCAST_ROWS else table
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table of lists that grows with the corpus, whose size on disk says little about its size in memory."""
+    return table.hint("merge")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` with all their columns, except the rows whose ``doc_id`` is in ``rejected``. Rows without an id stay."""
     ids = broadcast_if_few(materialize(rejected.select("doc_id")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.binding import once
 from quayside.functions.strings import ascii_lower
-from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, keyed_texts
+from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, keyed_texts, never_broadcast
 from quayside.llm.expressions import count_covered, places, shingle_hash, split_words
 from quayside.runtime import materialize, scratch, spread
 
@@ -41,7 +41,7 @@ def find_contamination(
         candidates = keep(_candidates(texts, windows))
 
     nothing = F.array().cast(candidates.schema["candidates"].dataType)
-    joined = texts.alias("own").join(candidates.alias("found"), _same_text("own", "found"), "left")
+    joined = texts.alias("own").join(never_broadcast(candidates).alias("found"), _same_text("own", "found"), "left")
     tokenized = joined.select("own.doc_id", F.coalesce("candidates", nothing).alias("candidates"), _words())
     verified = once(F.flatten(F.transform("candidates", _occurrences)))
     found = tokenized.select("doc_id", F.size("words").cast("long").alias("n_words"), verified.alias("found"))

@@ -55,7 +55,7 @@ def shared_fragments(texts: DataFrame, winnowing: Winnowing, is_shared: Column,
     anchors = materialize(_anchors(spread(texts, "doc_id"), winnowing))
     seeds = materialize(anchors.groupBy("seed").agg(is_shared.alias("shared")).where("shared").select("seed"))
     extents = F.collect_list(F.struct("start", "seed", "lead", "length"))
-    wanted = anchors.join(broadcast_if_few(seeds), "seed", "left_semi").groupBy(*TEXT_KEY)
+    wanted = anchors.join(seeds, "seed", "left_semi").groupBy(*TEXT_KEY)
     wanted = materialize(wanted.agg(F.sort_array(extents).alias("extents")))
     fragments = materialize(_with_digest(_cut(texts.join(wanted, TEXT_KEY), winnowing)))
 

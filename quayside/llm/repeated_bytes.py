@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import raw_values, small_batches
-from quayside.llm.corpus import TEXT_KEY, keyed_texts, merge_spans
+from quayside.llm.corpus import TEXT_KEY, keyed_texts, merge_spans, never_broadcast
 from quayside.llm.fragments import Fragment, scan_buckets, shared_fragments
 from quayside.llm.suffix_arrays import maximal_repeats
 from quayside.llm.winnowing import Winnowing
@@ -85,7 +85,8 @@ def remove_repeated_bytes(
     except that the one named by ``carry`` is passed on as ``carried``. ``bucket_size`` only divides the work.
     """
     carried = [F.col(carry).alias("carried")] if carry else []
-    marked = keyed_texts(docs, *carried).join(repeated_spans(docs, min_length, bucket_size), TEXT_KEY, "left")
+    spans = never_broadcast(repeated_spans(docs, min_length, bucket_size))
+    marked = keyed_texts(docs, *carried).join(spans, TEXT_KEY, "left")
     marked = marked.select(
         "doc_id",
         *["carried"] * len(carried),
