@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.runtime import materialize
+from quayside.runtime import materialize, session_settings
 from quayside.sources.tables import table_path
 
 SCHEMAS = {
@@ -41,6 +41,12 @@ def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return texts_of(docs, *more).withColumn("version", F.hash("text"))
 
 
+def materialize_in_small_batches(df: DataFrame) -> DataFrame:
+    """:func:`materialize` for a step that sends whole texts to Python, as workers keep their largest batch's memory."""
+    with session_settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 22)}):
+        return materialize(df)
+
+
 def broadcast_if_few(table: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Mark a materialized table of narrow rows for broadcast, if it is short enough and the session allows any.
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm.batches import small_batches
-from quayside.llm.corpus import TEXT_KEY, broadcast_if_few
+from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, materialize_in_small_batches
 from quayside.llm.winnowing import Winnowing
 from quayside.runtime import materialize, shuffle_width, spread
 
@@ -52,12 +52,12 @@ def shared_fragments(texts: DataFrame, winnowing: Winnowing, is_shared: Column,
     if bucket_size < 1:
         raise ValueError("bucket_size must be positive.")
     texts = texts.where("doc_id IS NOT NULL")
-    anchors = materialize(_anchors(spread(texts, "doc_id"), winnowing))
+    anchors = materialize_in_small_batches(_anchors(spread(texts, "doc_id"), winnowing))
     seeds = materialize(anchors.groupBy("seed").agg(is_shared.alias("shared")).where("shared").select("seed"))
     extents = F.collect_list(F.struct("start", "seed", "lead", "length"))
     wanted = anchors.join(seeds, "seed", "left_semi").groupBy(*TEXT_KEY)
     wanted = materialize(wanted.agg(F.sort_array(extents).alias("extents")))
-    fragments = materialize(_with_digest(_cut(texts.join(wanted, TEXT_KEY), winnowing)))
+    fragments = materialize_in_small_batches(_with_digest(_cut(texts.join(wanted, TEXT_KEY), winnowing)))
 
     settled = []
     for stride in _SPLIT_STRIDES:

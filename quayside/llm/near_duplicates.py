@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quayside.functions.binding import streamed
 from quayside.llm.batches import Ragged, first_rows, matrix_rows, raw_values, small_batches
 from quayside.llm.components import connected_components
-from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, keyed_texts
+from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, keyed_texts, materialize_in_small_batches
 from quayside.llm.minhash import MinHash, merge_labels
 from quayside.runtime import materialize, scratch, spread
 
@@ -42,13 +42,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_weight:
     """
     texts = spread(keyed_texts(docs), "doc_id")
     with scratch(docs.sparkSession) as keep:
-        sketches = materialize(_sketches(texts, minhash))
+        sketches = materialize_in_small_batches(_sketches(texts, minhash))
         linkable = sketches.where("digest IS NOT NULL").groupBy("digest")
         first = F.min(F.struct(*TEXT_KEY, "n_shingles", "buckets")).alias("first")
         representatives = materialize(linkable.agg(first).select("digest", "first.*"))
 
         members = _circles(representatives, block_weight)
-        sets = materialize(_full_sets(texts, members, minhash))
+        sets = materialize_in_small_batches(_full_sets(texts, members, minhash))
         roots = connected_components(_links(_tiles_within_blocks(sets), minhash))
 
         if not (crowded := members.where("blocks > 1")).isEmpty():

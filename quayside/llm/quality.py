@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.batches import matrix_of, matrix_rows, small_batches
-from quayside.llm.corpus import texts_of
+from quayside.llm.corpus import materialize_in_small_batches, texts_of
 from quayside.llm.text_statistics import NAMES, describe
 from quayside.runtime import materialize, scratch, spread
 
@@ -87,7 +87,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     With a single class every score is that class, and without labels 0.5. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    statistics = materialize(text_statistics(docs))
+    statistics = materialize_in_small_batches(text_statistics(docs))
     quality = F.col("quality").cast("double")
     known = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg(F.avg(quality).alias("label"))
     scored = statistics.select("doc_id", fit_quality(statistics.join(known, "doc_id")).score().alias("score"))
