@@ -61,6 +61,12 @@ def matrix_of(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 
+def byte_slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[memoryview]:
+    """The bytes of so many ``values`` from each of ``starts``, without copying them."""
+    bounds = (starts * values.itemsize).tolist(), ((starts + lengths) * values.itemsize).tolist()
+    return map(memoryview(values.view(np.uint8)).__getitem__, map(slice, *bounds))
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``size`` bytes of ``column``, which bounds the working arrays. Rows are never cut."""
     for batch in batches:

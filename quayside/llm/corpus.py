@@ -58,7 +58,7 @@ def broadcast_if_few(table: DataFrame, entries: DataFrame | None = None) -> Data
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark a table of lists that grows with the corpus, whose size on disk says little about its size in memory."""
+    """Mark a table that grows with the corpus, and whose size on disk says little about its size in memory."""
     return table.hint("merge")
 
 

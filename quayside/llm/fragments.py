@@ -2,7 +2,8 @@
 
 Every window of a text lies in exactly one winnowed fragment, and equal windows lie in fragments with the same seed. So
 a search for repeats needs only the fragments whose seed is shared, and may look at one seed at a time. Equal fragments
-are counted instead of gathered, and a seed with too many different fragments is divided by longer seeds.
+are recognized by their hashes and only the earliest is cut out, so a further copy costs a few numbers and not its
+content. A seed with too many different fragments is divided by longer seeds.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quayside.llm.batches import small_batches
-from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, materialize_in_small_batches
-from quayside.llm.winnowing import Winnowing
-from quayside.runtime import materialize, shuffle_width, spread
+from quayside.llm.batches import byte_slices, first_rows, small_batches
+from quayside.llm.corpus import TEXT_KEY, broadcast_if_few, materialize_in_small_batches, never_broadcast
+from quayside.llm.winnowing import Anchors, Winnowing
+from quayside.runtime import materialize, scratch, shuffle_width, spread
+
+# Two 64-bit hashes identify a fragment.
+_FRAGMENT_KEY = ["seed", "digest"]
 
 # A crowded bucket's fragments are cut into runs of so many windows, and those that remain crowded into single ones.
 _SPLIT_STRIDES = (12, 1)
@@ -32,47 +36,60 @@ _ROWS_PER_BATCH = 10_000
 
 
 class Fragment(NamedTuple):
-    """One distinct fragment, with the number of its ``copies``, the earliest of them, and the last one's document."""
+    """One distinct fragment, with its earliest occurrence and the document of its last one."""
 
     seed: int
     digest: int
     lead: int
     content: bytes
-    copies: int
+    is_repeated: bool
     first_id: int
     first_start: int
     last_id: int
 
 
-def shared_fragments(texts: DataFrame, winnowing: Winnowing, is_shared: Column, bucket_size: int) -> DataFrame:
-    """Every occurrence of a fragment whose seed ``is_shared``, which is an aggregate over the seed's occurrences.
+class Fragments(NamedTuple):
+    """The ``distinct`` ones as rows of :class:`Fragment`, and the ``TEXT_KEY`` and ``start`` of all ``occurrences``."""
+
+    distinct: DataFrame
+    occurrences: DataFrame
+
+    def join(self, seeds: DataFrame, how: str) -> Fragments:
+        return Fragments(*(table.join(seeds, "seed", how) for table in self))
+
+    def union(self, other: Fragments) -> Fragments:
+        return Fragments(*map(DataFrame.unionByName, self, other))
+
+
+def shared_fragments(texts: DataFrame, winnowing: Winnowing, is_shared: Column, bucket_size: int) -> Fragments:
+    """The fragments whose seed ``is_shared``, which is an aggregate over the seed's occurrences.
 
     No seed of the result has more than ``bucket_size`` different fragments.
     """
     if bucket_size < 1:
         raise ValueError("bucket_size must be positive.")
     texts = texts.where("doc_id IS NOT NULL")
-    anchors = materialize_in_small_batches(_anchors(spread(texts, "doc_id"), winnowing))
-    seeds = materialize(anchors.groupBy("seed").agg(is_shared.alias("shared")).where("shared").select("seed"))
-    extents = F.collect_list(F.struct("start", "seed", "lead", "length"))
-    wanted = anchors.join(seeds, "seed", "left_semi").groupBy(*TEXT_KEY)
-    wanted = materialize(wanted.agg(F.sort_array(extents).alias("extents")))
-    fragments = materialize_in_small_batches(_with_digest(_cut(texts.join(wanted, TEXT_KEY), winnowing)))
+    with scratch(texts.sparkSession) as keep:
+        anchors = materialize_in_small_batches(_anchors(spread(texts, "doc_id"), winnowing))
+        seeds = materialize(anchors.groupBy("seed").agg(is_shared.alias("shared")).where("shared").select("seed"))
+        shared = keep(anchors.join(never_broadcast(seeds), "seed", "left_semi"))
+    sources = texts.join(never_broadcast(materialize(_earliest_extents(shared))), TEXT_KEY)
+    distinct = materialize_in_small_batches(_cut(sources, winnowing))
+    fragments = Fragments(distinct, shared.select(*_FRAGMENT_KEY, *TEXT_KEY, "start"))
 
     settled = []
     for stride in _SPLIT_STRIDES:
-        sizes = fragments.groupBy("seed").agg(F.count_distinct("digest").alias("size"))
-        crowded = materialize(sizes.where(F.col("size") > bucket_size).select("seed"))
+        sizes = fragments.distinct.groupBy("seed").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_size).select("seed"))
         if crowded.isEmpty():
             break
         crowded = broadcast_if_few(crowded)
-        settled.append(fragments.join(crowded, "seed", "left_anti"))
-        runs = _split(fragments.join(crowded, "seed", "left_semi"), winnowing, min(stride, winnowing.window))
-        fragments = materialize(_with_digest(runs))
-    return reduce(DataFrame.unionByName, settled, fragments)
+        settled.append(fragments.join(crowded, "left_anti"))
+        fragments = _split(fragments.join(crowded, "left_semi"), winnowing, min(stride, winnowing.window))
+    return reduce(Fragments.union, settled, fragments)
 
 
-def scan_buckets(fragments: DataFrame, scan: Callable[[list[Fragment]], Iterable[tuple]], more: str = "") -> DataFrame:
+def scan_buckets(fragments: Fragments, scan: Callable[[list[Fragment]], Iterable[tuple]], more: str = "") -> DataFrame:
     """Let ``scan`` find spans in the distinct fragments of each seed, and place them in every occurrence.
 
     ``scan`` yields a fragment, an offset into it, a length, and values for the further columns that ``more`` declares.
@@ -83,19 +100,17 @@ def scan_buckets(fragments: DataFrame, scan: Callable[[list[Fragment]], Iterable
 
     def scan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(map(Fragment, *map(_values, batch.columns)) for batch in batches)
-        spans = chain.from_iterable(scan(list(bucket)) for _, bucket in groupby(rows, attrgetter("seed")))
+        # Where Spark has shared out a much repeated row among several tasks, each of them has cut its fragments.
+        buckets = (list(dict.fromkeys(bucket)) for _, bucket in groupby(rows, attrgetter("seed")))
+        spans = chain.from_iterable(map(scan, buckets))
         for some in batched(((found.seed, found.digest, *span) for found, *span in spans), _ROWS_PER_BATCH):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=arrow_schema)
 
-    first = F.min(F.struct(F.col("doc_id").alias("first_id"), F.col("start").alias("first_start")))
-    distinct = fragments.groupBy("seed", "digest", "lead", "content").agg(
-        F.count("*").alias("copies"), first.alias("first"), F.max("doc_id").alias("last_id")
-    )
-    distinct = distinct.select("*", "first.*").select(*Fragment._fields)
-    buckets = distinct.repartition(shuffle_width(fragments.sparkSession), "seed").sortWithinPartitions("seed")
-    found = materialize(buckets.mapInArrow(scan_all, schema))
+    distinct = fragments.distinct.select(*Fragment._fields)
+    by_seed = distinct.repartition(shuffle_width(distinct.sparkSession), "seed").sortWithinPartitions("seed")
+    found = materialize(by_seed.mapInArrow(scan_all, schema))
     start = F.col("start") + F.col("offset")
-    placed = fragments.join(found, ["seed", "digest"])
+    placed = fragments.occurrences.join(never_broadcast(found), _FRAGMENT_KEY)
     return placed.select(*TEXT_KEY, start.alias("start"), (start + F.col("length")).alias("stop"), *schema.names[4:])
 
 
@@ -111,33 +126,54 @@ def _anchors(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
         for batch in small_batches(batches, "text"):
             rows, *extents = winnowing.anchors(batch["text"])
             keys = batch.select(TEXT_KEY).take(rows).columns
-            yield pa.record_batch([*keys, *extents], [*TEXT_KEY, "seed", "start", "lead", "length"])
+            yield pa.record_batch([*keys, *extents], [*TEXT_KEY, *Anchors._fields[1:]])
+
+    return texts.mapInArrow(winnow, "doc_id long, version int, seed long, digest long, start int, lead int, length int")
 
-    return texts.mapInArrow(winnow, "doc_id long, version int, seed long, start int, lead int, length int")
+
+def _earliest_extents(anchors: DataFrame) -> DataFrame:
+    """Per text, the ``extents`` of the fragments that occur in it for the first time."""
+    distinct = anchors.groupBy(*_FRAGMENT_KEY, "lead", "length").agg(
+        (F.count("*") > 1).alias("is_repeated"),
+        F.min(F.struct("doc_id", "start", "version")).alias("first"),
+        F.max("doc_id").alias("last_id"),
+    )
+    first = F.col("first.doc_id").alias("first_id"), F.col("first.start").alias("first_start")
+    extents = F.collect_list(F.struct(*first, *distinct.drop("first").columns))
+    return distinct.groupBy("first.doc_id", "first.version").agg(F.sort_array(extents).alias("extents"))
 
 
 def _cut(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """One row with its ``content`` for each of a text's ``extents``."""
-    width = winnowing.unit_bytes
+    """Each of a text's ``extents`` as a row, with its ``content`` in place of its ``length``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            units = winnowing.split(batch["text"])
-            data, extents = units.values.tobytes(), batch["extents"].flatten()
-            owners = np.repeat(np.arange(len(batch)), batch["extents"].value_lengths().to_numpy())
+        for batch in small_batches(first_rows(batches, TEXT_KEY), "text"):
+            units, extents = winnowing.split(batch["text"]), batch["extents"].flatten()
+            origins = np.repeat(units.offsets[:-1], batch["extents"].value_lengths().to_numpy())
             for first in range(0, len(extents), _ROWS_PER_BATCH):
-                rows = owners[first : first + _ROWS_PER_BATCH]
-                start, seed, lead, length = extents.slice(first, _ROWS_PER_BATCH).flatten()
-                begins = (units.offsets[rows] + start.to_numpy()) * width
-                bounds = zip(begins.tolist(), (begins + length.to_numpy() * width).tolist())
-                content = pa.array([data[begin:end] for begin, end in bounds], pa.binary())
-                columns = [*batch.select(TEXT_KEY).take(rows).columns, start, seed, lead, content]
-                yield pa.record_batch(columns, [*TEXT_KEY, "start", "seed", "lead", "content"])
-
-    return texts.mapInArrow(cut, "doc_id long, version int, start int, seed long, lead int, content binary")
+                some = pa.RecordBatch.from_struct_array(extents.slice(first, _ROWS_PER_BATCH))
+                starts = origins[first : first + len(some)] + some["first_start"].to_numpy()
+                contents = byte_slices(units.values, starts, some["length"].to_numpy())
+                yield some.append_column("content", pa.array(map(bytes, contents), pa.binary()))
+
+    schema = texts.select(F.inline("extents"), F.lit(b"").alias("content")).schema
+    return texts.mapInArrow(cut, schema).drop("length")
+
+
+def _split(fragments: Fragments, winnowing: Winnowing, stride: int) -> Fragments:
+    """The :func:`_runs` of ``fragments`` as fragments of their own. A run occurs wherever one of its parents does."""
+    runs = materialize(_runs(fragments.distinct, winnowing, stride))
+    distinct = runs.groupBy(*_FRAGMENT_KEY, "lead", "content").agg(
+        ((F.count("*") > 1) | F.bool_or("is_repeated")).alias("is_repeated"),
+        F.min(F.struct("first_id", F.expr("first_start + offset AS first_start"))).alias("first"),
+        F.max("last_id").alias("last_id"),
+    )
+    parents = fragments.occurrences.select(F.struct(*_FRAGMENT_KEY).alias("parent"), *TEXT_KEY, "start")
+    occurrences = parents.join(runs, "parent").selectExpr(*_FRAGMENT_KEY, *TEXT_KEY, "start + offset AS start")
+    return Fragments(materialize(distinct.select("*", "first.*").drop("first")), materialize(occurrences))
 
 
-def _split(fragments: DataFrame, winnowing: Winnowing, stride: int) -> DataFrame:
+def _runs(distinct: DataFrame, winnowing: Winnowing, stride: int) -> DataFrame:
     """Cut fragments into runs of up to ``stride`` windows, whose new seed is all that such a run's windows share.
 
     Runs are aligned on the old seed, which equal windows hold at equal offsets, so equal windows stay together.
@@ -150,18 +186,15 @@ def _split(fragments: DataFrame, winnowing: Winnowing, stride: int) -> DataFrame
     def units(first: Column, count: Column) -> Column:
         return F.substring("content", first * width + 1, count * width)
 
-    runs = fragments.withColumn("run", F.explode(F.sequence(last_lead - last_lead % stride, lead, F.lit(stride))))
+    runs = distinct.withColumn("run", F.explode(F.sequence(last_lead - last_lead % stride, lead, F.lit(stride))))
     return runs.select(
-        *TEXT_KEY,
-        (F.col("start") + lead - high).alias("start"),
+        F.struct(*_FRAGMENT_KEY).alias("parent"),
+        (lead - high).alias("offset"),
         F.xxhash64("seed", run, units(lead - run, F.lit(window - stride + 1))).alias("seed"),
         high.alias("lead"),
         units(lead - high, window + high - low).alias("content"),
-    )
-
-
-def _with_digest(fragments: DataFrame) -> DataFrame:
-    return fragments.withColumn("digest", F.xxhash64("lead", "content"))
+        *("is_repeated", "first_id", "first_start", "last_id"),
+    ).withColumn("digest", F.xxhash64("lead", "content"))
 
 
 def _values(column: pa.Array) -> list:

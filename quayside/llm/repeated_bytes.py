@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import raw_values, small_batches
 from quayside.llm.corpus import TEXT_KEY, keyed_texts, merge_spans, never_broadcast
-from quayside.llm.fragments import Fragment, scan_buckets, shared_fragments
+from quayside.llm.fragments import Fragment, Fragments, scan_buckets, shared_fragments
 from quayside.llm.suffix_arrays import maximal_repeats
 from quayside.llm.winnowing import Winnowing
 from quayside.runtime import materialize, scratch
@@ -97,7 +97,7 @@ def remove_repeated_bytes(
     return marked.mapInArrow(_cut_spans, marked.withColumn("text", F.lit("")).schema)
 
 
-def _fragments(docs: DataFrame, min_length: int, bucket_size: int) -> DataFrame:
+def _fragments(docs: DataFrame, min_length: int, bucket_size: int) -> Fragments:
     winnowing = Winnowing(raw_values, unit_bytes=1, window=min_length, seed=max(min_length * 2 // 5, 1))
     return shared_fragments(keyed_texts(docs), winnowing, F.count("*") > 1, bucket_size)
 

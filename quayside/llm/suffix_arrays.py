@@ -51,7 +51,7 @@ def maximal_repeats(bucket: list[Fragment], min_length: int) -> Iterator[Repeat]
     for reach, first, stop in lcp_intervals(contexts):
         tails = ((each.content[each.lead - reach :], each) for each in fragments[first:stop])
         suffix_array = sorted(suffix for suffix in tails if len(suffix[0]) >= min_length)
-        if sum(each.copies for _, each in suffix_array) > 1:
+        if len(suffix_array) > 1 or any(each.is_repeated for _, each in suffix_array):
             yield from _left_diverse_intervals(*zip(*suffix_array), reach, min_length)
 
 
@@ -63,7 +63,7 @@ def _left_diverse_intervals(
     changes = list(accumulate((left != right for left, right in pairwise(preceding)), initial=0))
     unclaimed, seen = [], 0
     for length, first, stop in lcp_intervals(strings):
-        is_repeated = stop - first > 1 or suffixes[first].copies > 1
+        is_repeated = stop - first > 1 or suffixes[first].is_repeated
         is_diverse = preceding[first] is None or changes[stop - 1] > changes[first]
         if length >= min_length and is_repeated and is_diverse:
             unclaimed += range(seen, stop)

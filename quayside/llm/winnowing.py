@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from quayside.llm.batches import GOLDEN, Ragged, mixed
+from quayside.llm.batches import GOLDEN, Ragged, byte_slices, mixed
 
 # Windows are examined this many at a time, so that the working arrays stay in the processor's cache.
 _CHUNK = 1 << 14
@@ -19,10 +20,14 @@ _PLACE_MASK = np.uint64((1 << 24) - 1)
 
 
 class Anchors(NamedTuple):
-    """Fragments of a batch of texts. One covers ``length`` units from ``start``; its seed begins ``lead`` units in."""
+    """Fragments of a batch of texts. One covers ``length`` units from ``start``; its seed begins ``lead`` units in.
+
+    ``digest`` tells the different fragments of one seed apart.
+    """
 
     row: np.ndarray
     seed: np.ndarray
+    digest: np.ndarray
     start: np.ndarray
     lead: np.ndarray
     length: np.ndarray
@@ -59,8 +64,11 @@ class Winnowing:
         seeds = np.zeros(len(places), np.uint64)
         for step in self._steps():
             seeds = mixed(seeds, heads[places + step])
-        extents = starts - units.offsets[rows], places - starts, stops - starts + self.window - 1
-        return Anchors(rows, seeds.view(np.int64), *(each.astype(np.int32) for each in extents))
+        leads, lengths = places - starts, stops - starts + self.window - 1
+        contents = byte_slices(units.values, starts, lengths)
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents, leads.tolist()), np.uint64, len(rows))
+        extents = (each.astype(np.int32) for each in (starts - units.offsets[rows], leads, lengths))
+        return Anchors(rows, seeds.view(np.int64), digests.view(np.int64), *extents)
 
     def _heads(self, units: np.ndarray) -> np.ndarray:
         """The first eight bytes of the seed at every unit, or as many as a seed has, as one number."""

@@ -100,7 +100,13 @@ def test_a_passage_in_every_document_leaves_buckets_small(spark):
     rows = [(number, f"{prose(number, 40)} {prose(-1, 60)} {prose(-2 - number, 40)}") for number in range(2, 200)]
     texts = keyed_texts(documents(spark, rows))
     fragments = shared_fragments(texts, Winnowing(raw_values, 1, 200, 80), F.count("*") > 1, bucket_size=10)
-    assert max(size for _, size in fragments.groupBy("seed").agg(F.count_distinct("digest")).collect()) <= 10
+    assert max(size for _, size in fragments.distinct.groupBy("seed").count().collect()) <= 10
+
+
+def test_copies_add_occurrences_but_no_content(spark):
+    texts = keyed_texts(documents(spark, [(number // 2, prose(1, 300)) for number in range(100)]))
+    distinct, occurrences = shared_fragments(texts, Winnowing(raw_values, 1, 200, 80), F.count("*") > 1, bucket_size=10)
+    assert occurrences.count() == 100 * distinct.count() > 0
 
 
 def test_groups_are_maximal_and_list_every_occurrence(spark):
@@ -127,13 +133,15 @@ def test_passages_are_maximal_and_name_their_source(spark):
 
 @given(st.lists(st.text("ab", max_size=40), min_size=1, max_size=4), st.integers(1, 12), st.integers(0, 9))
 def test_every_window_lies_in_one_fragment_and_equal_windows_agree(texts, seed, slack):
-    window, choices, covered = seed + slack, defaultdict(set), []
-    for row, key, start, lead, length in zip(*Winnowing(raw_values, 1, window, seed).anchors(pa.array(texts))):
+    window, choices, covered, named = seed + slack, defaultdict(set), [], set()
+    for row, key, digest, start, lead, length in zip(*Winnowing(raw_values, 1, window, seed).anchors(pa.array(texts))):
+        named.add((digest, (lead, texts[row][start : start + length])))
         for step in range(length - window + 1):
             covered.append((row, start + step))
             choices[texts[row][start + step : start + step + window]].add((key, lead - step))
     assert covered == [(row, start) for row, text in enumerate(texts) for start in range(len(text) - window + 1)]
     assert all(len(choice) == 1 for choice in choices.values())
+    assert len(named) == len(dict(named)) == len({fragment for _, fragment in named})
 
 
 def test_intervals_come_children_first():
