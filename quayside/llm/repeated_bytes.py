@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import raw_values, small_batches
 from quayside.llm.corpus import TEXT_KEY, keyed_texts, merge_spans, never_broadcast
 from quayside.llm.fragments import Fragment, Fragments, scan_buckets, shared_fragments
-from quayside.llm.suffix_arrays import maximal_repeats
+from quayside.llm.suffix_arrays import essential_repeats, maximal_repeats
+from quayside.llm.whole_repeats import whole_repeats
 from quayside.llm.winnowing import Winnowing
 from quayside.runtime import materialize, scratch
 
@@ -25,34 +26,24 @@ _SPANS = "array<struct<start: int, stop: int>>"
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 200, bucket_size: int = 2048) -> DataFrame:
-    """All occurrences of all maximal repeats: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
+    """Maximal repeats with all their occurrences: ``group_id``, ``length``, ``n_occurrences``, ``doc_id``, ``start``.
 
-    Offsets and lengths count UTF-8 bytes. The pieces in which a long repeat is found are joined where they have the
-    same occurrences. So where a long stretch inside a repeat also occurs elsewhere, that stretch is a group of its own
-    with more occurrences, and the outer repeat may come as one group on either side of it. Odd rows count as in
+    Every repeated string of ``min_length`` bytes lies in the one group that has the same occurrences and cannot be
+    extended in either direction. A repeat that only strings such groups together, so that each of its windows also
+    occurs outside of it, is no group: near copies have quadratically many of those, whereas the rows here never
+    outnumber the repeated bytes. Offsets and lengths count UTF-8 bytes. Odd rows and ``bucket_size`` count as in
     :func:`remove_repeated_bytes`.
     """
 
     def occurrences(bucket: list[Fragment]) -> Iterator[tuple]:
-        for number, repeat in enumerate(maximal_repeats(bucket, min_length)):
+        for number, repeat in enumerate(essential_repeats(bucket, min_length)):
             for each in repeat.suffixes[repeat.interval]:
                 yield each, each.lead - repeat.reach, repeat.length, (each.seed, number)
 
     with scratch(docs.sparkSession) as keep:
         fragments = _fragments(docs, min_length, bucket_size)
-        found = materialize(scan_buckets(fragments, occurrences, "piece struct<seed: long, number: int>"))
-        firsts = materialize(found.groupBy("piece").agg(F.min(F.struct(*TEXT_KEY, "start", "stop")).alias("first")))
-        layout = F.sum(F.xxhash64(*TEXT_KEY, F.col("start") - F.col("first.start")).cast("decimal(38)"))
-        pieces = found.join(firsts, "piece").groupBy("piece", "first")
-        pieces = pieces.agg(layout.alias("layout"), F.count("*").alias("n_occurrences")).select("*", "first.*")
-        head = F.min_by("piece", "start").alias("piece")
-        groups = merge_spans(pieces, [*TEXT_KEY, "layout", "n_occurrences"], head).select(
-            "piece",
-            F.xxhash64(*TEXT_KEY, "start", "stop").alias("group_id"),
-            (F.col("stop") - F.col("start")).alias("length"),
-            "n_occurrences",
-        )
-        return keep(groups.join(found.select("piece", "doc_id", "start"), "piece").drop("piece"))
+        pieces = materialize(scan_buckets(fragments, occurrences, "piece struct<seed: long, number: int>"))
+        return keep(whole_repeats(pieces, keyed_texts(docs), first_step=max(min_length // 8, 1)))
 
 
 def repeated_spans(docs: DataFrame, min_length: int = 200, bucket_size: int = 2048) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -55,6 +56,23 @@ def maximal_repeats(bucket: list[Fragment], min_length: int) -> Iterator[Repeat]
             yield from _left_diverse_intervals(*zip(*suffix_array), reach, min_length)
 
 
+def essential_repeats(bucket: list[Fragment], min_length: int) -> Iterator[Repeat]:
+    """The :func:`maximal_repeats` with a window of ``min_length`` bytes that no more frequent repeat holds."""
+
+    def windows(repeat: Repeat, fragment: Fragment) -> int:
+        """One bit for each of the fragment's windows, set where the repeat covers it."""
+        return ((1 << (repeat.length - min_length + 1)) - 1) << (fragment.lead - repeat.reach)
+
+    claimed: dict[Fragment, int] = defaultdict(int)
+    repeats = maximal_repeats(bucket, min_length)
+    for repeat in sorted(repeats, key=lambda each: each.interval.stop - each.interval.start, reverse=True):
+        example = repeat.suffixes[repeat.interval.start]
+        if windows(repeat, example) & ~claimed[example]:
+            yield repeat
+            for each in repeat.suffixes[repeat.interval]:
+                claimed[each] |= windows(repeat, each)
+
+
 def _left_diverse_intervals(
     strings: Sequence[bytes], suffixes: Sequence[Fragment], reach: int, min_length: int
 ) -> Iterator[Repeat]:

@@ -45,6 +45,37 @@ def without_copied_words(rows, size):
         yield doc_id, len(words), len(removed), kept.decode()
 
 
+def maximal_repeats_of_windows(rows, size):
+    """Every repeated window, extended byte by byte for as long as all its occurrences agree."""
+    places = defaultdict(list)
+    for doc_id, data in ((doc_id, (text or "").encode()) for doc_id, text in rows if doc_id is not None):
+        for start in range(len(data) - size + 1):
+            places[data[start : start + size]].append((doc_id, start, data))
+
+    def agree(found, offset):
+        neighbours = {data[start + offset] if 0 <= start + offset < len(data) else None for _, start, data in found}
+        return len(neighbours) == 1 and None not in neighbours
+
+    groups = set()
+    for found in (found for found in places.values() if len(found) > 1):
+        (_, start, data), back, stop = found[0], 0, size
+        if agree(found, -1) and len(places[data[start - 1 : start - 1 + size]]) == len(found):
+            continue
+        while agree(found, -back - 1):
+            back += 1
+        while agree(found, stop):
+            stop += 1
+        groups.add((back + stop, len(found), *sorted((doc_id, start - back) for doc_id, start, _ in found)))
+    return sorted(groups)
+
+
+def groups_in(spark, rows, size, **options):
+    groups = defaultdict(list)
+    for row in repeat_groups(documents(spark, rows), size, **options).collect():
+        groups[row.group_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
+    return sorted((length, count, *sorted(places)) for (_, length, count), places in groups.items())
+
+
 def check_bytes(spark, rows, size, **options):
     result = remove_repeated_bytes(documents(spark, rows), size, **options).collect()
     actual = [(row.doc_id, row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept)) for row in result]
@@ -94,6 +125,7 @@ def test_tangled_repeats_however_buckets_are_divided(spark, no_broadcasts, bucke
 def test_empty_table(spark):
     check_bytes(spark, [], 200)
     check_words(spark, [], 50)
+    assert groups_in(spark, [], 200) == []
 
 
 def test_a_passage_in_every_document_leaves_buckets_small(spark):
@@ -110,18 +142,24 @@ def test_copies_add_occurrences_but_no_content(spark):
 
 
 def test_groups_are_maximal_and_list_every_occurrence(spark):
-    inner, tail, other = prose(1, 200), prose(2, 100), prose(3, 70)
-    rows = [(1, f"A{inner}+{tail}B"), (2, f"CC{inner}+{tail}D"), (3, f"{inner}E{other}F{other}")]
-    groups = defaultdict(list)
-    for row in repeat_groups(documents(spark, rows)).collect():
-        groups[row.group_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
-    found = {(length, count, *sorted(places)) for (_, length, count), places in groups.items()}
-    assert (len(inner), 3, (1, 1), (2, 2), (3, 0)) in found
-    assert (len(other), 2, (3, len(inner) + 1), (3, len(inner) + len(other) + 2)) in found
-    for length, _, *places in found:
-        [repeat] = {dict(rows)[doc_id][start : start + length] for doc_id, start in places}
-        assert sum(text.count(repeat) for _, text in rows) == len(places)
-    assert len(found) == 3
+    inner, other = prose(1, 200), prose(3, 70)
+    outer = f"{prose(4, 50)}-{inner}+{prose(2, 100)}"
+    rows, at = [(1, f"A{outer}B"), (2, f"CC{outer}D"), (3, f"{inner}E{other}F{other}")], outer.index(inner)
+    assert groups_in(spark, rows, 200) == [
+        (len(other), 2, (3, len(inner) + 1), (3, len(inner) + len(other) + 2)),
+        (len(inner), 3, (1, at + 1), (2, at + 2), (3, 0)),
+        (len(outer), 2, (1, 1), (2, 2)),
+    ]
+
+
+def test_groups_in_odd_rows(spark):
+    assert groups_in(spark, odd_rows(), 200) == maximal_repeats_of_windows(odd_rows(), 200)
+
+
+@pytest.mark.parametrize("bucket_size", [2048, 3])
+def test_tangled_groups_however_buckets_are_divided(spark, no_broadcasts, bucket_size):
+    rows = tangled_rows(3)
+    assert groups_in(spark, rows, 21, bucket_size=bucket_size) == maximal_repeats_of_windows(rows, 21)
 
 
 def test_passages_are_maximal_and_name_their_source(spark):
