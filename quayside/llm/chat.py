@@ -27,10 +27,12 @@ from quayside.functions.binding import let, once
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+TURNS_PER_PAGE = 256
+
 _RESTARTS = ("message", "edit", "regenerate", "delete")
 
 
-def format_chats(events: DataFrame, turns_per_page: int = 256, loss_role: str = "assistant") -> DataFrame:
+def format_chats(events: DataFrame, turns_per_page: int = TURNS_PER_PAGE, loss_role: str = "assistant") -> DataFrame:
     """Per ``conv_id`` and ``page``: ``n_turns``, the rendered ``text``, and its ``loss_spans``.
 
     The spans are ranges of code points in the page's text, and cover exactly what ``loss_role`` says. Messages follow
@@ -81,14 +83,19 @@ def join_pages(pages: DataFrame) -> DataFrame:
     return listed.select("conv_id", "n_turns", F.concat_ws("", "pages.text").alias("text"), spans.alias("loss_spans"))
 
 
-def fold_events(events: DataFrame, turns_per_page: int = 256) -> DataFrame:
+def page_of_turn(turns_per_page: int = TURNS_PER_PAGE) -> Column:
+    """The page of a row's ``turn``. A log that is already partitioned by ``conv_id`` and this is not shuffled again."""
+    if turns_per_page < 1:
+        raise ValueError("turns_per_page must be positive.")
+    return F.expr(f"coalesce(turn, {(1 << 63) - 1}) div {turns_per_page}")
+
+
+def fold_events(events: DataFrame, turns_per_page: int = TURNS_PER_PAGE) -> DataFrame:
     """The final messages as ``conv_id``, ``page``, ``turn``, ``message_id``, ``role`` and ``text``.
 
     A message is its last restart and the deltas after it, under the last role that any of its events named.
     """
-    if turns_per_page < 1:
-        raise ValueError("turns_per_page must be positive.")
-    page = F.expr(f"coalesce(turn, {(1 << 63) - 1}) div {turns_per_page}")
+    page = page_of_turn(turns_per_page)
     event = F.struct("seq", (F.col("kind") == "delta").alias("is_delta"), "kind", "role", "text")
     known = events.where(F.col("kind").isin("delta", *_RESTARTS))
     paged = known.select("conv_id", page.alias("page"), "turn", "message_id", event.alias("event"))

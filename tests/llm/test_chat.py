@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quayside.llm.chat import format_chats, join_pages, read_loss, read_turns
+from quayside.llm.chat import format_chats, join_pages, page_of_turn, read_loss, read_turns
 from tests.llm.support import documents
 
 EVENTS = "conv_id long, seq long, turn long, message_id long, kind string, role string, text string"
@@ -60,5 +60,11 @@ def test_any_text_and_role_survive_the_round_trip(spark, turns_per_page):
     assert row.text.count("<|") == 2 * len(turns)
 
 
+def test_a_log_that_lies_in_pages_is_not_shuffled_again(spark, capsys):
+    events = documents(spark, [(1, 1, 0, 0, "message", "user", "Hello")], EVENTS)
+    format_chats(events.repartition("conv_id", page_of_turn())).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_empty_log(spark):
     assert conversations(spark, []) == {}
