@@ -1,7 +1,7 @@
 """Command line: run one corpus job."""
 
 from quayside.cli import main
-from quayside.llm import jobs
+from quayside.llm import jobs, text_jobs
 
 if __name__ == "__main__":
-    main(modules=[jobs])
+    main(modules=[jobs, text_jobs])

@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "chat_log": "conv_id bigint, seq bigint, turn bigint, message_id bigint, kind string, role string, text string",
 }
 
 # What identifies a text while it is taken apart. ``version`` tells different texts under one id from each other.

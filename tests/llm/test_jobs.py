@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from quayside.cli import main
-from quayside.llm import jobs, jobs_sql
+from quayside.llm import jobs, jobs_sql, text_jobs
 from quayside.llm.corpus import SCHEMAS
 from quayside.llm.segmentation import decode
 from quayside.llm.vocabulary import load_vocabulary
@@ -89,6 +89,28 @@ def write_corpus(spark, folder, **tables):
     return str(folder)
 
 
+@pytest.mark.parametrize(
+    "job, option, columns, expected",
+    [
+        ("cut_repeated_bytes", "min_length=9", "doc_id text", [(1, "ab"), (2, "cd")]),
+        ("list_repeat_groups", "min_length=9", "doc_id start length", [(1, 1, 15), (2, 1, 15)]),
+        ("cut_copied_passages", "min_words=3", "doc_id text", [(1, "a one two three b"), (2, "c d")]),
+        ("list_copied_passages", "min_words=3", "doc_id start stop source_id", [(2, 1, 4, 1)]),
+        ("format_chat_log", "loss_role=user", "text loss_spans.start", [("<|im_start|>user\nHi<|im_end|>\n", [17])]),
+    ],
+)
+def test_the_command_line_stores_texts_and_passages(spark, tmp_path, store, job, option, columns, expected):
+    folder = write_corpus(
+        spark,
+        tmp_path,
+        documents=[(1, "a one two three b", "en", "s", 17), (2, "c one two three d", "en", "s", 17)],
+        # A chat turn that is made up for the test.
+        chat_log=[(1, 0, 0, 0, "message", "user", "H"), (1, 1, 0, 0, "delta", None, "i")],
+    )
+    main([job, "--data", folder, "--out", store.path, "--set", option], [text_jobs])
+    assert in_any_order(store.read("result").select(*columns.split()).collect()) == expected
+
+
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     passage, question = sentences(1000, words=70), sentences(1001, words=12)
     clean = {number: sentences(number, words=100 + 4 * number) for number in range(60)}
