@@ -41,7 +41,7 @@ class Rules:
 
     A histogram of few items is far from its reference by chance alone. So each limit on a distance is widened by
     ``noise_allowance`` times the divergence that a true sample of the document's size is expected to have. Common words
-    are the most frequent short words of letters alone. References are learned from the documents that are long enough.
+    are the most frequent words of letters alone. References are learned from the documents that are long enough.
     """
 
     min_words: int = 50
@@ -50,7 +50,6 @@ class Rules:
     max_word_distance: float = 0.2
     noise_allowance: float = 1.5
     common_words: int = 16
-    max_common_word_chars: int = 6
     min_reference_documents: int = 10
     min_reference_chars: int = 300
 
@@ -106,9 +105,9 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     languages = languages.agg(F.count("*").alias("documents"), _normalized(medians).alias("character_shares"))
 
     words = _with_words(texts).withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
-    short = words.where(F.length("word") <= rules.max_common_word_chars).groupBy("lang", "word")
+    by_word = words.groupBy("lang", "word")
     share = F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS
-    words = short.agg(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), share).alias("share")).where("share > 0")
+    words = by_word.agg(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), share).alias("share")).where("share > 0")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
     common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
     common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))

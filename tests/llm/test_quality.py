@@ -95,6 +95,23 @@ def test_references_are_distributions_of_each_language(spark, no_broadcasts):
     assert {row.doc_id for row in apply_quality_rules(others, references=references).collect() if row.kept} == {1}
 
 
+def test_common_words_may_have_any_length(spark):
+    # A language that is made up for the test. Its most frequent words have from 7 to 300 letters.
+    longer = dict(zip(COMMON["en"], ["kuitenk", "jälkeenpäin", "esimerkiksi", "ainoastaan", "toisaalta", "yz" * 150]))
+    plain = [sentences(seed, words=200 + seed) for seed in range(20)]
+    texts = [" ".join(longer.get(word, word) for word in text.split()) for text in plain] + [sentences(20)]
+    docs = documents(spark, [(number, text, "xx") for number, text in enumerate(texts)], WITH_LANGUAGE)
+    shares = Counter()
+    for words in map(str.split, texts):
+        shares.update({word: n / len(words) / len(texts) for word, n in Counter(words).items() if word.isalpha()})
+    expected = sorted(shares, key=lambda word: (-shares[word], word))[:16]
+
+    [reference] = language_references(docs).collect()
+    assert reference.common_words == expected and set(expected[:6]) == set(longer.values())
+    assert reference.word_shares[:-1] == pytest.approx([shares[word] for word in expected], abs=1e-5)
+    assert {row.doc_id for row in apply_quality_rules(docs).collect() if row.kept} == set(range(20))
+
+
 def test_jensen_shannon_distance(spark):
     pairs = [([2.0, 2.0], [0.5, 0.5]), ([3.0, 0.0], [0.0, 1.0]), ([4.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon(F.lit(counts), F.lit(shares)) for counts, shares in pairs))
