@@ -3,7 +3,8 @@
 Prose in one language has a steady mix of character classes, and of that language's most common words. Each language's
 two reference histograms are learned from all its documents, with equal weight per document. For characters that is the
 median share, which junk in the corpus does not shift. A document fails if either of its own histograms is too far from
-the reference by Jensen-Shannon distance, which runs from 0 to 1.
+the reference by Jensen-Shannon distance, which runs from 0 to 1. A language with too few documents for references of
+its own is held against the character classes of the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from quayside.functions.binding import let, once
 from quayside.llm.corpus import texts_of
 from quayside.llm.expressions import count_covered, split_words
 from quayside.operators.joins import lookup_join
-from quayside.runtime import scratch, spread
+from quayside.runtime import materialize, scratch, spread
 
 _SPACE = r"\s"
 _SYMBOLS = r"#*$%&|<>"
@@ -37,7 +38,7 @@ _WORD_UNITS = 1 << 24
 
 @dataclass(frozen=True)
 class Rules:
-    """The limits for a document, and what a language needs to have a reference.
+    """The limits for a document, and what a language needs to have references of its own.
 
     A histogram of few items is far from its reference by chance alone. So each limit on a distance is widened by
     ``noise_allowance`` times the divergence that a true sample of the document's size is expected to have. Common words
@@ -60,12 +61,15 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines that repeat an earlier one) and
     ``n_repeat_words`` (words in a three-word phrase that the text has twice). ``base_failed`` marks texts that are too
     short or too repetitive, which null and empty ones always are. ``kept`` also needs ``character_distance`` and
-    ``word_distance`` within their limits. Both are null, and no objection, for a text that is too short or a language
-    without a reference. A null language is a language of its own. Repeated rows get equal results, other columns are
-    ignored, and an empty table gives an empty result. ``references`` default to those of ``docs`` themselves.
+    ``word_distance`` within their limits. Both are null for a text that is too short. In a language without references
+    of its own, characters are compared with the whole corpus, and ``word_distance`` is null and no objection. A null
+    language is a language of its own. Repeated rows get equal results, other columns are ignored, and an empty table
+    gives an empty result. ``references`` default to those of ``docs`` themselves.
     """
     references = language_references(docs, rules) if references is None else references
-    texts = lookup_join(_texts(docs), references, ["lang"], salt_by="doc_id")
+    texts = lookup_join(_texts(docs), references.drop("corpus_shares"), ["lang"], salt_by="doc_id")
+    if (corpus := references.select("corpus_shares").first()) is not None:
+        texts = texts.withColumn("character_shares", F.coalesce("character_shares", F.lit(corpus.corpus_shares)))
     measured = _measure(_with_character_counts(_with_words(texts)))
 
     n_words, is_long_enough = F.col("n_words"), F.col("n_words") >= rules.min_words
@@ -93,18 +97,27 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules(), references: Dat
 def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per ``lang``: ``character_shares``, ``common_words``, and their ``word_shares`` with the rest's share last.
 
+    Languages with too few long documents get no row. For them every row has the same ``corpus_shares``, the character
+    shares of all texts with room for ``min_words``. If no language has a row, one with a null ``lang`` holds those.
+
     Copies count as often as they occur. Where one text makes up most of a language, deduplicate before learning.
     """
-    texts = _texts(docs).where(F.length("text") >= max(rules.min_reference_chars, 1))
+    texts, language_chars = _texts(docs), max(rules.min_reference_chars, 1)
+    corpus_chars = min(max(2 * rules.min_words - 1, 1), language_chars)
 
     def median_share(number: int) -> Column:
         return F.median(F.floor(F.col("character_counts")[number] / F.col("length") * _CHARACTER_UNITS))
 
     medians = F.array(*map(median_share, range(len(_CHARACTER_CLASSES) + 1)))
-    languages = _with_character_counts(texts).groupBy("lang")
-    languages = languages.agg(F.count("*").alias("documents"), _normalized(medians).alias("character_shares"))
-
-    words = _with_words(texts).withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
+    # One scan serves the languages and the whole corpus, whose key is null. No language's is.
+    whole = F.lit(None).cast("string")
+    keys = F.when(F.col("length") >= language_chars, F.array(whole, "lang")).otherwise(F.array(whole))
+    counted = _with_character_counts(texts.where(F.length("text") >= corpus_chars))
+    characters = counted.withColumn("lang", F.explode(keys)).groupBy("lang")
+    characters = characters.agg(F.count("*").alias("documents"), _normalized(medians).alias("character_shares"))
+
+    words = _with_words(texts.where(F.length("text") >= language_chars))
+    words = words.withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
     by_word = words.groupBy("lang", "word")
     share = F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS
     words = by_word.agg(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), share).alias("share")).where("share > 0")
@@ -112,11 +125,15 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
     common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))
 
-    known = languages.where(F.col("documents") >= rules.min_reference_documents).join(common, "lang", "left")
     word_shares = _completed(F.transform("common.share", lambda share: share / F.col("documents")), F.lit(1.0))
     histograms = "character_shares", F.col("common.word").alias("common_words"), word_shares.alias("word_shares")
     with scratch(docs.sparkSession) as keep:
-        return keep(known.select("lang", *histograms))
+        characters = materialize(characters)
+        corpus = characters.where("lang IS NULL").first()
+        corpus_shares = F.lit(corpus and corpus.character_shares).cast("array<double>").alias("corpus_shares")
+        known = characters.where(F.col("lang").isNotNull() & (F.col("documents") >= rules.min_reference_documents))
+        rows = characters.where("lang IS NULL") if known.isEmpty() else known
+        return keep(rows.join(common, "lang", "left").select("lang", *histograms, corpus_shares))
 
 
 def jensen_shannon(counts: Column | str, shares: Column | str) -> Column:

@@ -81,8 +81,8 @@ def test_rules_count_exactly_and_judge_by_language(spark):
     result = apply_quality_rules(documents(spark, clean + odd + far, WITH_LANGUAGE)).collect()
     expected = [(doc_id, *base_counts(text)) for doc_id, text, _ in clean + odd + far]
     assert in_any_order(row[:7] for row in result) == in_any_order(expected)
-    assert {row.doc_id for row in result if row.kept} == {*range(40), 57, 58}
-    assert {row.doc_id for row in result if not row.kept and not row.base_failed} == {60, 61, 62}
+    assert {row.doc_id for row in result if row.kept} == {*range(40), 57}
+    assert {row.doc_id for row in result if not row.kept and not row.base_failed} == {58, 60, 61, 62}
 
 
 def test_references_are_distributions_of_each_language(spark, no_broadcasts):
@@ -112,6 +112,26 @@ def test_common_words_may_have_any_length(spark):
     assert {row.doc_id for row in apply_quality_rules(docs).collect() if row.kept} == set(range(20))
 
 
+def test_rare_and_unseen_languages_are_held_against_the_corpus(spark, no_broadcasts):
+    clean = documents(spark, [(number, sentences(number), "en") for number in range(12)], WITH_LANGUAGE)
+    rows = [(20, sentences(1, "de"), "de"), (21, junk(0), "de"), (22, junk(1), None), (23, sentences(2), None)]
+    rare = documents(spark, rows, WITH_LANGUAGE)
+    learned = language_references(clean)
+    for judged in (apply_quality_rules(clean.union(rare)), apply_quality_rules(rare, references=learned)):
+        result = [row for row in judged.collect() if row.doc_id >= 20]
+        assert {row.doc_id for row in result if row.kept} == {20, 23}
+        assert not any(row.base_failed or row.character_distance is None for row in result)
+
+
+@pytest.mark.parametrize("letters", [3, 10], ids=["short", "long"])
+def test_junk_is_rejected_where_no_language_has_a_reference(spark, letters):
+    # Made up for the test, with one text deliberately put in capitals.
+    texts = [" ".join(word[:letters] for word in sentences(seed, words=70).split()) for seed in range(4)]
+    rows = [(number, text if number else text.upper(), "en") for number, text in enumerate(texts)]
+    result = apply_quality_rules(documents(spark, rows, WITH_LANGUAGE)).collect()
+    assert {row.doc_id for row in result if row.kept} == {1, 2, 3} and not any(row.base_failed for row in result)
+
+
 def test_jensen_shannon_distance(spark):
     pairs = [([2.0, 2.0], [0.5, 0.5]), ([3.0, 0.0], [0.0, 1.0]), ([4.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon(F.lit(counts), F.lit(shares)) for counts, shares in pairs))
