@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, for corpora too large to weigh in full for every query.
 
 Entries (of unit length, or zero) are filed once in the cell of their closest k-means centre, and stored that way. A
-query is compared only with the entries of its closest few cells.
+query is compared only with the entries of its closest cells. How many it needs is measured when the index is built.
 """
 
 from __future__ import annotations
@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 from quayside.functions.matrices import from_matrix, to_matrix
 from quayside.functions.ranking import INNER_PRODUCT, Ranking
 from quayside.operators.neighbours import BLOCK_NUMBERS, merge_hits, nearest, search_tiles, table_shape
-from quayside.runtime import materialize, small_table, spread
-from quayside.sources.store import Store
+from quayside.runtime import materialize, scratch, small_table, spread
+from quayside.sources.store import Commit, Store
 
 # Centres are broadcast, so an index whose centres would hold more numbers than this (512 MB) is refused.
 MAX_CENTRE_NUMBERS = 1 << 26
 
 MIN_TILE_ROWS = 1024
 
+# The share of the true hits that a search aims to find, and the number of queries on which that is measured.
+RECALL = 0.96
+RECALL_SAMPLE = 1000
+
 
 class CellIndex:
     """A store with every one of the ``entries`` (``id``, ``vector``) filed in one of its ``cells``."""
@@ -36,10 +40,13 @@ class CellIndex:
     def __init__(self, store: Store) -> None:
         self.store = store
 
-    def build(self, entries: DataFrame, cells: int | None = None, sample_per_cell: int = 64, **notes: Any) -> None:
+    def build(
+        self, entries: DataFrame, cells: int | None = None, sample_per_cell: int = 64, k: int = 3, **notes: Any
+    ) -> None:
         """Replace the index. ``cells`` defaults to the square root of the number of entries.
 
         The centres are fitted on about ``sample_per_cell`` entries each, chosen by hash. Every entry is then filed.
+        The number of probes that finds ``RECALL`` of the entries' own ``k`` nearest others is stored with the cells.
         """
         spark, entries = self.store.spark, materialize(entries)
         count, dimension = table_shape(entries)
@@ -54,14 +61,17 @@ class CellIndex:
         with self.store.commit(**notes) as commit:
             sizes = commit.write("entries", filed).groupBy("cell").agg(F.count("*").alias("size"))
             commit.write("cells", sizes.join(small_table(spark, rows, "cell bigint, centre array<double>"), "cell"))
+            commit.notes.update(k=k, probes=_probes_among_entries(commit, k))
 
     def search(
         self, queries: DataFrame, ranking: Ranking, probes: int | None = None, block_numbers: int = BLOCK_NUMBERS
     ) -> DataFrame:
         """Like :func:`~quayside.operators.neighbours.nearest`, within each query's closest ``probes`` cells.
 
-        The default is twice the square root of the number of cells, which suits clustered vectors; for others, measure
-        :meth:`probes_for_recall`. Every query gets ``k`` hits if there are that many entries, with their true scores.
+        The default is the number stored with the cells, which is measured anew if there is none for this ``k``. Since
+        queries may lie further from the centres than entries do, it is at least twice the square root of the number of
+        cells; for queries quite unlike the entries, measure :meth:`probes_for_recall`. Every query gets ``k`` hits if
+        there are that many entries, with their true scores.
         """
         if ranking.metric != INNER_PRODUCT:
             raise ValueError("Approximate search ranks by inner product only.")
@@ -71,7 +81,10 @@ class CellIndex:
             return nearest(queries, stored.read("entries"), ranking)
         centres = to_matrix(cells["centre"])
         shared = self.store.spark.sparkContext.broadcast((cells["cell"].to_numpy(), centres))
-        probes = max(probes or math.ceil(2 * math.sqrt(len(cells))), ranking.depth)
+        if not probes:
+            measured = stored.notes["probes"] if stored.has(k=ranking.k) else _probes_among_entries(stored, ranking.k)
+            probes = max(measured, math.ceil(2 * math.sqrt(len(cells))))
+        probes = max(probes, ranking.depth)
         probing = materialize(spread(queries, "id").withColumn("cells", _closest_cells(shared, probes)))
         probing = probing.select("id", "vector", F.explode("cells").alias("cell"))
 
@@ -85,19 +98,37 @@ class CellIndex:
         tiles = search_tiles(probing.join(layout, "cell"), stored.read("entries").join(layout, "cell"), ranking)
         return merge_hits(tiles, ranking)
 
-    def probes_for_recall(self, queries: DataFrame, ranking: Ranking, recall: float = 0.96, sample: int = 1000) -> int:
+    def probes_for_recall(
+        self, queries: DataFrame, ranking: Ranking, recall: float = RECALL, sample: int = RECALL_SAMPLE
+    ) -> int:
         """How many probes find the share ``recall`` of the true hits, by an exact search for ``sample`` queries."""
-        directed = queries.where(F.exists("vector", lambda element: element != 0))
-        sampled, filed = materialize(_hash_sample(directed, sample, directed.count())), self.store.read("entries")
-        hits = nearest(sampled, filed, ranking).join(sampled.withColumnRenamed("id", "query_id"), "query_id")
-        hits = hits.join(filed.selectExpr("id AS entry_id", "cell"), "entry_id").toArrow()
-        if not len(hits):
-            return 1
-        cells = self.store.read("cells").toArrow().sort_by("cell")
-        centres, homes = to_matrix(cells["centre"]), np.searchsorted(cells["cell"], hits["cell"])
-        closeness = (centres @ vector for vector in to_matrix(hits["vector"]))
-        places = [np.sum(scores >= scores[home]) for scores, home in zip(closeness, homes)]
-        return int(np.quantile(places, recall, method="higher"))
+        filed, cells = self.store.read("entries"), self.store.read("cells")
+        return _probes_for_recall(queries, filed, cells, ranking, recall, sample)
+
+
+def _probes_among_entries(index: Commit, k: int) -> int:
+    """The probes that entries need to find each other. Copies count once, as they always share their first cell."""
+    with scratch(index.spark, free_shuffles=False):
+        firsts = F.min("id").alias("id"), F.min_by("cell", "id").alias("cell")
+        distinct = materialize(index.read("entries").groupBy("vector").agg(*firsts))
+        queries, ranking = distinct.select("id", "vector"), Ranking(k, exclude_self=True)
+        return _probes_for_recall(queries, distinct, index.read("cells"), ranking, RECALL, RECALL_SAMPLE)
+
+
+def _probes_for_recall(
+    queries: DataFrame, filed: DataFrame, cells: DataFrame, ranking: Ranking, recall: float, sample: int
+) -> int:
+    directed = queries.where(F.exists("vector", lambda element: element != 0))
+    sampled = materialize(_hash_sample(directed, sample, directed.count()))
+    hits = nearest(sampled, filed, ranking).join(sampled.withColumnRenamed("id", "query_id"), "query_id")
+    hits = hits.join(filed.selectExpr("id AS entry_id", "cell"), "entry_id").toArrow()
+    if not len(hits):
+        return 1
+    ordered = cells.toArrow().sort_by("cell")
+    centres, homes = to_matrix(ordered["centre"]), np.searchsorted(ordered["cell"], hits["cell"])
+    closeness = (centres @ vector for vector in to_matrix(hits["vector"]))
+    places = [np.sum(scores >= scores[home]) for scores, home in zip(closeness, homes)]
+    return int(np.quantile(places, recall, method="higher"))
 
 
 def _hash_sample(vectors: DataFrame, wanted: int, total: int) -> DataFrame:

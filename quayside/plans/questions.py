@@ -146,7 +146,7 @@ def approx_answer_questions(
     The cells are kept in ``index_dir``, and built only if they are not there for this corpus yet.
     """
     queries = vector_table(_queries(spark, data_dir)[0], "query_id", "embedding")
-    hits = _cell_index(spark, data_dir, index_dir, cells).search(queries, Ranking(k), probes)
+    hits = _cell_index(spark, data_dir, index_dir, cells, k).search(queries, Ranking(k), probes)
     return attach_entries(hits, read_table(spark, data_dir, "qa_entries").select("doc_id", "answer"), "doc_id")
 
 
@@ -159,7 +159,7 @@ def approx_related_questions(
     probes: int | None = None,
 ) -> DataFrame:
     """Suggest for every entry about the most similar other questions, from the cells of the approximate answers."""
-    index = _cell_index(spark, data_dir, index_dir, cells)
+    index = _cell_index(spark, data_dir, index_dir, cells, k)
     hits = index.search(index.store.read("entries").drop("cell"), Ranking(k, exclude_self=True), probes)
     return hits.toDF("doc_id", "hit_rank", "related_id", "cosine")
 
@@ -179,10 +179,11 @@ def knn_self_join(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return nearest(vectors, vectors, Ranking(k, exclude_self=True)).toDF("vec_id", "hit_rank", "neighbour_id", "score")
 
 
-def _cell_index(spark: SparkSession, data_dir: str, index_dir: str | None, cells: int | None) -> CellIndex:
+def _cell_index(spark: SparkSession, data_dir: str, index_dir: str | None, cells: int | None, k: int) -> CellIndex:
     index, source = CellIndex(Store(spark, index_dir)), [table_fingerprint(spark, data_dir, "qa_entries"), cells]
     if not index.store.made_with(made_from=source):
-        index.build(vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding")), cells, made_from=source)
+        entries = vector_table(_entries(spark, data_dir)[0], "doc_id", unit("embedding"))
+        index.build(entries, cells, k=k, made_from=source)
     return index
 
 

@@ -103,13 +103,25 @@ def test_approximate_search_keeps_its_recall_without_clusters_and_repeats_itself
     def search(rows):
         index = CellIndex(Store(spark))
         index.build(rows)
-        return index.search(rows, ranking, index.probes_for_recall(rows, ranking), block_numbers=320).collect()
+        return index.search(rows, ranking, block_numbers=320).collect()
 
     first, second = search(table), search(table.repartition(3))
     assert_good_approximation(first, vectors, vectors, ranking)
     assert sorted(first) == sorted(second)
 
 
+def test_probes_are_stored_with_the_cells_and_not_misled_by_copies(spark, store, monkeypatch):
+    points = np.random.default_rng(6).normal(size=(600, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    queries, entries = dict(enumerate(points[:200])), dict(enumerate(np.repeat(points[200:], 4, axis=0)))
+    CellIndex(store).build(as_table(spark, entries))
+    reopened, table = CellIndex(Store(spark, store.path)), as_table(spark, queries)
+    assert_good_approximation(reopened.search(table, Ranking(12)).collect(), queries, entries, Ranking(12))
+
+    monkeypatch.setattr("quayside.operators.approximate.nearest", lambda *_: pytest.fail("An exact search ran."))
+    assert_good_approximation(reopened.search(table, Ranking()).collect(), queries, entries, Ranking())
+
+
 def test_cells_are_built_once_per_corpus(spark, odd_dir, empty_dir, store):
     for data_dir in (odd_dir, odd_dir, empty_dir):
         answers = questions.approx_answer_questions(spark, data_dir, store.path)
