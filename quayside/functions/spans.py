@@ -2,13 +2,14 @@
 
 Literals and ranges are found in the JVM. Spark has no function that returns the offsets of all matches of a pattern,
 and whether a span survives depends on the fate of the spans before it, so those two steps run on Arrow batches.
+Their working memory is many times their input, so they take a batch in slices and hand on each slice's result at once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import groupby
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,9 @@ SPAN_FIELDS = "rule_id bigint, span_start int, span_stop int, css_class string"
 
 _SPANS = f"array<struct<{SPAN_FIELDS}, matched string>>"
 
+# A pattern that matches at every offset needs over a hundred bytes of working memory for each byte of text.
+_SLICE_BYTES = 1 << 18
+
 Rule = Mapping[str, Any]
 
 
@@ -75,15 +79,15 @@ def pattern_spans(text: Column | str, rules: Sequence[Rule] | Column) -> Column:
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_SPANS))
 
-    def by_shared_rules(texts: pa.Array) -> pa.Array:
-        return _pattern_spans(texts, rules, arrow_type)
+    def by_shared_rules(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in _slices(pc.binary_length(texts), _SLICE_BYTES):
+                yield _pattern_spans(texts[rows], rules, arrow_type)
 
-    def by_own_rules(texts: pa.Array, rule_lists: pa.Array) -> pa.Array:
-        firsts = [own[0]["rule_id"] if own else 0.5 for own in pc.list_slice(rule_lists, 0, 1).to_pylist()]
-        order = sorted(range(len(firsts)), key=firsts.__getitem__)
-        groups = (list(rows) for _, rows in groupby(order, firsts.__getitem__))
-        found = [_pattern_spans(texts.take(rows), rule_lists[rows[0]].as_py(), arrow_type) for rows in groups]
-        return pa.concat_arrays(found).take(np.argsort(order))
+    def by_own_rules(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, rule_lists in batches:
+            for rows in _slices(pc.binary_length(texts), _SLICE_BYTES):
+                yield _own_pattern_spans(texts[rows], rule_lists[rows], arrow_type)
 
     if isinstance(rules, Column):
         return F.arrow_udf(by_own_rules, _SPANS)(text, rules)
@@ -129,6 +133,21 @@ def _span(rule: Column, start: Column, stop: Column, matched: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()), matched.alias("matched"))
 
 
+def _slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """All rows in runs whose ``sizes``, but for that of the last row, add up to less than ``limit``."""
+    known = sizes.fill_null(0).to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(known) - known) // limit, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(known)]))
+
+
+def _own_pattern_spans(texts: pa.Array, rule_lists: pa.Array, kind: pa.ListType) -> pa.Array:
+    firsts = [own[0]["rule_id"] if own else 0.5 for own in pc.list_slice(rule_lists, 0, 1).to_pylist()]
+    order = sorted(range(len(firsts)), key=firsts.__getitem__)
+    groups = (list(rows) for _, rows in groupby(order, firsts.__getitem__))
+    found = [_pattern_spans(texts.take(rows), rule_lists[rows[0]].as_py(), kind) for rows in groups]
+    return pa.concat_arrays(found).take(np.argsort(order))
+
+
 def _pattern_spans(texts: pa.Array, rules: Sequence[Rule], kind: pa.ListType) -> pa.Array:
     owners, spans = [np.zeros(0, np.int64)], [pa.array([], kind.value_type)]
     for rule in (rule for rule in rules if is_valid(rule["term"])):

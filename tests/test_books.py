@@ -2,11 +2,14 @@
 
 import re
 import time
+import tracemalloc
 from urllib.parse import quote
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from quayside.functions import spans as span_functions
 from quayside.functions.patterns import find_matches
 from quayside.operators import highlights
 from quayside.plans import books
@@ -80,6 +83,23 @@ def expected_pages(data_dir):
         yield {"book_id": book["book_id"], "mark_count": len(kept), "html": html}
 
 
+def limit_memory(monkeypatch, step, most_bytes):
+    """Make a ``step`` of the span functions fail in any task where one call takes more than ``most_bytes``."""
+    unlimited = getattr(span_functions, step)
+
+    def limited(*arguments):
+        tracemalloc.start()
+        try:
+            result, (_, peak) = unlimited(*arguments), tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        if peak > most_bytes:
+            raise MemoryError(f"{step} took {peak} bytes.")
+        return result
+
+    monkeypatch.setattr(span_functions, step, limited)
+
+
 @pytest.mark.parametrize(("job", "kind"), [(books.literal_spans, "literal"), (books.regex_spans, "regex")])
 def test_spans(spark, data_dir, job, kind):
     expected = [
@@ -98,6 +118,16 @@ def test_a_pattern_does_not_backtrack_through_a_long_word():
     assert time.process_time() - start < 5
 
 
+@pytest.mark.parametrize("as_column", [False, True])
+def test_patterns_need_little_memory_for_a_large_batch(spark, monkeypatch, as_column):
+    limit_memory(monkeypatch, "_pattern_spans", 50 << 20)
+    rule = {"rule_id": 1, "term": "#*", "all_matches": True, "css_class": "tag"}
+    rules = F.array(F.struct(*(F.lit(value).alias(name) for name, value in rule.items()))) if as_column else [rule]
+    texts = spark.range(2000, numPartitions=1).selectExpr("id", "repeat('é', int(id)) || '##.' AS text")
+    found = texts.select("id", F.inline(span_functions.pattern_spans("text", rules)))
+    assert found.collect() == [(start, 1, start, start + 2, "tag", "##") for start in range(2000)]
+
+
 def test_look_arounds_still_work():
     found = find_matches(pa.array(["ab", "é ab cb"]), "(?<=a)b")
     assert (found.row.tolist(), found.start.tolist(), found.stop.tolist()) == ([0, 1], [1, 3], [2, 4])
