@@ -7,11 +7,13 @@ query is compared only with the entries of its closest cells. How many it needs
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -19,15 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.matrices import from_matrix, to_matrix
-from quayside.functions.ranking import INNER_PRODUCT, Ranking
-from quayside.operators.neighbours import BLOCK_NUMBERS, merge_hits, nearest, search_tiles, table_shape
-from quayside.runtime import materialize, scratch, small_table, spread
+from quayside.functions.ranking import HIT_SCHEMA, INNER_PRODUCT, Block, Ranking
+from quayside.operators.neighbours import BLOCK_NUMBERS, TILES_PER_SLOT, merge_hits, nearest, table_shape
+from quayside.runtime import materialize, scratch, small_table, spread, task_slots
 from quayside.sources.store import Commit, Store
 
 # Centres are broadcast, so an index whose centres would hold more numbers than this (512 MB) is refused.
 MAX_CENTRE_NUMBERS = 1 << 26
 
-MIN_TILE_ROWS = 1024
+# The most numbers in the entries that one task holds while queries stream past them: 128 MB of doubles.
+SHELF_NUMBERS = 1 << 24
 
 # The share of the true hits that a search aims to find, and the number of queries on which that is measured.
 RECALL = 0.96
@@ -64,7 +67,7 @@ class CellIndex:
             commit.notes.update(k=k, probes=_probes_among_entries(commit, k))
 
     def search(
-        self, queries: DataFrame, ranking: Ranking, probes: int | None = None, block_numbers: int = BLOCK_NUMBERS
+        self, queries: DataFrame, ranking: Ranking, probes: int | None = None, block_numbers: int = SHELF_NUMBERS
     ) -> DataFrame:
         """Like :func:`~quayside.operators.neighbours.nearest`, within each query's closest ``probes`` cells.
 
@@ -86,17 +89,8 @@ class CellIndex:
             probes = max(measured, math.ceil(2 * math.sqrt(len(cells))))
         probes = max(probes, ranking.depth)
         probing = materialize(spread(queries, "id").withColumn("cells", _closest_cells(shared, probes)))
-        probing = probing.select("id", "vector", F.explode("cells").alias("cell"))
-
-        # An ordinary cell is one tile. A crowded or much-probed one is cut into several.
-        usual_rows = max(MIN_TILE_ROWS, int(4 * cells["size"].to_numpy().mean()))
-        tile_rows = max(1, min(block_numbers // centres.shape[1], usual_rows))
-        asked = probing.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("query_blocks"))
-        filled = stored.read("cells").select("cell", F.ceil(F.col("size") / tile_rows).alias("entry_blocks"))
-        # Three numbers per cell, and so less than the centres.
-        layout = F.broadcast(asked.join(filled, "cell"))
-        tiles = search_tiles(probing.join(layout, "cell"), stored.read("entries").join(layout, "cell"), ranking)
-        return merge_hits(tiles, ranking)
+        most_rows = max(1, block_numbers // centres.shape[1])
+        return merge_hits(_search_shelves(probing, stored.read("entries"), cells, ranking, most_rows), ranking)
 
     def probes_for_recall(
         self, queries: DataFrame, ranking: Ranking, recall: float = RECALL, sample: int = RECALL_SAMPLE
@@ -106,6 +100,74 @@ class CellIndex:
         return _probes_for_recall(queries, filed, cells, ranking, recall, sample)
 
 
+def _search_shelves(
+    probing: DataFrame, filed: DataFrame, cells: pa.Table, ranking: Ranking, most_rows: int
+) -> DataFrame:
+    """Partial hits among the entries of each query's ``cells``.
+
+    The cells are laid end to end and cut into a few equal shelves, so a crowded cell lies on several. A query travels
+    once to each shelf that it probes, and not once to each cell. A tile is a shelf with a block of its queries.
+    """
+    spark, numbers, sizes = probing.sparkSession, cells["cell"].to_numpy(), cells["size"].to_numpy()
+    stops, entry_count, query_count = np.cumsum(sizes), int(sizes.sum()), max(probing.count(), 1)
+    # Square tiles need the fewest copies.
+    tile_count = TILES_PER_SLOT * task_slots(spark)
+    shelf_count = max(1, min(tile_count, math.isqrt(tile_count * entry_count // query_count)))
+    shelf_rows = min(most_rows, math.ceil(entry_count / shelf_count))
+    starts = np.arange(0, entry_count, shelf_rows)
+    ends = np.column_stack([starts, np.minimum(starts + shelf_rows, entry_count) - 1])
+    ranges = F.from_json(F.lit(str(numbers[np.searchsorted(stops, ends, "right")].tolist())), "array<array<bigint>>")
+    query_blocks = max(math.ceil(tile_count / len(starts)), query_count // (2 * most_rows))
+
+    # Three numbers per cell, and so less than the centres.
+    layout = F.broadcast(spark.createDataFrame(pa.table({"cell": numbers, "start": stops - sizes, "size": sizes})))
+    entries = filed.join(layout, "cell").selectExpr(
+        f"(start + pmod(xxhash64(id), size)) div {shelf_rows} AS shelf",
+        f"explode(sequence(0L, {query_blocks - 1})) AS block",
+        "false AS is_query",
+        "id",
+        "vector",
+        "array(cell) AS cells",
+    )
+    queries = probing.select("*", F.posexplode(ranges).alias("shelf", "ends")).selectExpr(
+        "shelf",
+        f"pmod(xxhash64(id), {query_blocks}) AS block",
+        "true AS is_query",
+        "id",
+        "vector",
+        "filter(cells, cell -> cell >= ends[0] AND cell <= ends[1]) AS cells",
+    )
+    tile = F.expr(f"int(shelf * {query_blocks} + block) AS tile")
+    rows = entries.unionByName(queries.where("size(cells) > 0")).select(tile, "is_query", "id", "vector", "cells")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived, shelf = defaultdict(list), {}
+        for batch in batches:
+            for cell, block in _by_cell(batch.filter(pc.invert(batch["is_query"]))):
+                arrived[cell].append(block)
+            hits = []
+            for cell, block in _by_cell(batch.filter(batch["is_query"])):
+                if cell in arrived:
+                    shelf[cell] = Block(*map(np.concatenate, zip(*arrived.pop(cell))))
+                if cell in shelf:
+                    hits.append(ranking.search(block, shelf[cell]))
+            if hits:
+                yield from ranking.best(pa.concat_tables(hits)).to_batches()
+
+    # Every tile has a task to itself, in which its entries come first.
+    tiles = rows.repartitionById(len(starts) * query_blocks, "tile").sortWithinPartitions("is_query")
+    return tiles.mapInArrow(search, HIT_SCHEMA)
+
+
+def _by_cell(rows: pa.RecordBatch) -> Iterator[tuple[int, Block]]:
+    """Each cell that ``rows`` name in their ``cells``, with the rows that name it."""
+    block, owners = Block.of(rows), pc.list_parent_indices(rows["cells"]).to_numpy()
+    named = rows["cells"].flatten().to_numpy()
+    order = np.argsort(named, kind="stable")
+    cells, starts = np.unique(named[order], return_index=True)
+    return zip(cells.tolist(), map(block.take, np.split(owners[order], starts[1:])))
+
+
 def _probes_among_entries(index: Commit, k: int) -> int:
     """The probes that entries need to find each other. Copies count once, as they always share their first cell."""
     with scratch(index.spark, free_shuffles=False):

@@ -122,6 +122,31 @@ def test_probes_are_stored_with_the_cells_and_not_misled_by_copies(spark, store,
     assert_good_approximation(reopened.search(table, Ranking()).collect(), queries, entries, Ranking())
 
 
+@pytest.mark.parametrize("shelf_rows", [50, 1000])
+def test_probing_every_cell_is_exact_and_copies_no_vector_per_cell(spark, store, monkeypatch, shelf_rows):
+    points = np.random.default_rng(7).normal(size=(400, 8))
+    points[:120] = points[0]
+    vectors = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
+    index, ranking, table = CellIndex(store), Ranking(exclude_self=True), as_table(spark, vectors)
+    index.build(table, cells=100)
+    shuffled = []
+
+    def counting(shuffle):
+        def counted(rows, *arguments):
+            shuffled.append(rows.count())
+            return shuffle(rows, *arguments)
+
+        return counted
+
+    for name in ("repartition", "repartitionById"):
+        monkeypatch.setattr(type(table), name, counting(getattr(type(table), name)))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    hits = index.search(table, ranking, probes=100, block_numbers=8 * shelf_rows)
+    assert_same_rows(hits, list(brute_force(vectors, vectors, ranking)))
+    # One copy spreads the queries. Then come at most eight shelves and four blocks of queries.
+    assert 2 * len(vectors) <= sum(shuffled) <= (1 + 8 + 4) * len(vectors)
+
+
 def test_cells_are_built_once_per_corpus(spark, odd_dir, empty_dir, store):
     for data_dir in (odd_dir, odd_dir, empty_dir):
         answers = questions.approx_answer_questions(spark, data_dir, store.path)
