@@ -1,5 +1,9 @@
 """Forests on large tables, which are grown from the class counts of cells. All passengers are made up for the tests."""
 
+import json
+from datetime import datetime
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -10,12 +14,12 @@ from quayside.models.forest import Forest
 from quayside.models.mllib import MLlibLearner, MLlibModel
 from quayside.models.registry import Registry
 from quayside.operators.features import Preparation, learn_preparation
-from quayside.plans import survival
+from quayside.plans import streams, survival
 from quayside.plans.passenger_table import read_passengers
 from quayside.plans.survival_model import FEATURES, SURVIVAL
 from quayside.runtime import small_table
 from quayside.sources.tables import table_path
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 PASSENGERS = 160_000
 PARAMS = {"trees": 200, "max_depth": 4, "min_split": 10}
@@ -93,3 +97,14 @@ def test_counted_trees_are_the_same_whatever_the_layout_and_after_reloading(spar
 
 def test_a_forest_takes_every_row_by_default(spark, large_dir):
     assert Forest()._drawn(read_passengers(spark, large_dir), SURVIVAL, size=10**9).count() == PASSENGERS
+
+
+def test_streamed_requests_are_scored_by_counted_trees(spark, large_dir, no_fit_by_row):
+    body = {"Pclass": 1, "Age": None, "Parch": 0, "Embarked": "X"}
+    bodies = [body | {"Sex": sex, "SibSp": place, "Fare": place} for place, sex in enumerate(["female", "male"])]
+    requests = [
+        {"seq": seq, "sent_at": datetime(2025, 3, 1), "op": "predict", "body": json.dumps(bodies[seq])}
+        for seq in (0, 1, 0)
+    ]
+    streamed = streams.stream_predict_requests(spark, write_tables(Path(large_dir), {"api_requests": requests}))
+    assert [row.probability for row in streamed.orderBy("seq").collect()] == pytest.approx([6 / 7, 1 / 7], abs=0.05)
