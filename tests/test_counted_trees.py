@@ -108,3 +108,10 @@ def test_streamed_requests_are_scored_by_counted_trees(spark, large_dir, no_fit_
     ]
     streamed = streams.stream_predict_requests(spark, write_tables(Path(large_dir), {"api_requests": requests}))
     assert [row.probability for row in streamed.orderBy("seq").collect()] == pytest.approx([6 / 7, 1 / 7], abs=0.05)
+
+
+def test_uploads_are_scored_by_counted_trees(spark, large_dir, no_fit_by_row):
+    text = "Pclass,Sex,Age,SibSp,Parch,Fare,Embarked\n1,female,,0,0,0,S\n3,male,70,1,0,1,X"
+    upload = {"file_id": 1, "kind": "upload", "uploaded_at": datetime(2025, 3, 1), "csv_text": text}
+    scored = survival.predict_csv_uploads(spark, write_tables(Path(large_dir), {"csv_files": [upload]}))
+    assert [row.probability for row in scored.orderBy("record_no").collect()] == pytest.approx([6 / 7, 1 / 7], abs=0.05)
