@@ -31,6 +31,7 @@ _SPANS = f"array<struct<{SPAN_FIELDS}, matched string>>"
 
 # A pattern that matches at every offset needs over a hundred bytes of working memory for each byte of text.
 _SLICE_BYTES = 1 << 18
+_SLICE_SPANS = 1 << 14
 
 Rule = Mapping[str, Any]
 
@@ -101,13 +102,10 @@ def flag_kept(spans: Column | str) -> Column:
     """
 
     @F.arrow_udf(f"array<struct<{SPAN_FIELDS}, kept boolean>>")
-    def flag(span_lists: pa.Array) -> pa.Array:
-        flat, bounds = span_lists.flatten(), np.concatenate([[0], np.cumsum(span_lists.value_lengths().fill_null(0))])
-        ends = np.column_stack([flat.field("span_start"), flat.field("span_stop")])
-        kept = [each for own in np.split(ends, bounds[1:-1]) for each in _kept(own)]
-        fields = {name: flat.field(name) for name in ("rule_id", "span_start", "span_stop", "css_class")}
-        flagged = pa.StructArray.from_arrays([*fields.values(), pa.array(kept, pa.bool_())], [*fields, "kept"])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), flagged)
+    def flag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for span_lists in batches:
+            for rows in _slices(span_lists.value_lengths(), _SLICE_SPANS):
+                yield _flagged(span_lists[rows])
 
     return flag(spans)
 
@@ -162,6 +160,15 @@ def _pattern_spans(texts: pa.Array, rules: Sequence[Rule], kind: pa.ListType) ->
     return pa.ListArray.from_arrays(offsets, pa.concat_arrays(spans).take(np.argsort(rows, kind="stable")), kind)
 
 
+def _flagged(span_lists: pa.Array) -> pa.Array:
+    flat, bounds = span_lists.flatten(), np.concatenate([[0], np.cumsum(span_lists.value_lengths().fill_null(0))])
+    ends = np.column_stack([flat.field("span_start"), flat.field("span_stop")])
+    kept = [each for own in np.split(ends, bounds[1:-1]) for each in _kept(own)]
+    fields = {name: flat.field(name) for name in ("rule_id", "span_start", "span_stop", "css_class")}
+    flagged = pa.StructArray.from_arrays([*fields.values(), pa.array(kept, pa.bool_())], [*fields, "kept"])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), flagged)
+
+
 def _kept(spans: np.ndarray) -> list[bool]:
     """Kept spans always nest, so a span crosses none of them exactly if the same one is innermost at both its ends."""
     offsets, places = np.unique(spans.ravel(), return_inverse=True)

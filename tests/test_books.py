@@ -14,7 +14,7 @@ from quayside.functions.patterns import find_matches
 from quayside.operators import highlights
 from quayside.plans import books
 from quayside.sources.store import Store
-from quayside.sources.tables import read_table
+from quayside.sources.tables import SCHEMAS, read_table
 from tests.support import assert_same_rows, read_rows
 
 SPAN_SCHEMA = "doc int, rule_id int, span_start int, span_stop int, css_class string"
@@ -88,6 +88,8 @@ def limit_memory(monkeypatch, step, most_bytes):
     unlimited = getattr(span_functions, step)
 
     def limited(*arguments):
+        # A first call may import modules, which must not count.
+        unlimited(*arguments)
         tracemalloc.start()
         try:
             result, (_, peak) = unlimited(*arguments), tracemalloc.get_traced_memory()
@@ -146,6 +148,19 @@ def test_marked_up_books(spark, data_dir):
     assert_same_rows(books.highlight_books(spark, data_dir), list(expected_pages(data_dir)))
 
 
+def crowded_batch(spark):
+    """A single batch of 200 texts, and a rule that marks each of their 1,000 letters."""
+    texts = spark.range(200, numPartitions=1).selectExpr("0 * id AS doc", "repeat(chr(97 + id % 26), 1000) AS text")
+    return texts, spark.createDataFrame([(1, "regex", ".", True, None, None, None)], SCHEMAS["highlight_rules"])
+
+
+def test_marking_up_needs_little_memory_for_a_large_batch(spark, monkeypatch):
+    limit_memory(monkeypatch, "_flagged", 2 << 20)
+    texts, rules = crowded_batch(spark)
+    pages = highlights.highlight(texts, "doc", rules).select("mark_count", F.length("html"))
+    assert pages.collect() == [(1000, 1000 * len("<mark>a</mark>"))] * 200
+
+
 def test_rules_too_large_to_ship_are_joined_in_blocks(spark, odd_dir):
     texts, rules = read_table(spark, odd_dir, "books"), read_table(spark, odd_dir, "highlight_rules")
     assert_same_rows(highlights.highlight(texts, "book_id", rules, block_bytes=500), list(expected_pages(odd_dir)))
