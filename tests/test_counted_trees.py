@@ -115,3 +115,9 @@ def test_uploads_are_scored_by_counted_trees(spark, large_dir, no_fit_by_row):
     upload = {"file_id": 1, "kind": "upload", "uploaded_at": datetime(2025, 3, 1), "csv_text": text}
     scored = survival.predict_csv_uploads(spark, write_tables(Path(large_dir), {"csv_files": [upload]}))
     assert [row.probability for row in scored.orderBy("record_no").collect()] == pytest.approx([6 / 7, 1 / 7], abs=0.05)
+
+
+def test_a_large_table_is_split_counted_and_scored_in_full(spark, large_dir, store, no_fit_by_row):
+    scored = survival.train_random_forest(spark, large_dir, store.path)
+    assert scored.where("predicted = int(sex = 'female')").count() == PASSENGERS
+    assert Registry(store.child("models")).current().model.preparation.rows == 0.8 * PASSENGERS
