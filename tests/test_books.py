@@ -161,6 +161,14 @@ def test_marking_up_needs_little_memory_for_a_large_batch(spark, monkeypatch):
     assert pages.collect() == [(1000, 1000 * len("<mark>a</mark>"))] * 200
 
 
+def test_resolving_needs_little_memory_for_a_large_batch(spark, monkeypatch):
+    limit_memory(monkeypatch, "_pattern_spans", 50 << 20)
+    texts, rules = crowded_batch(spark)
+    longer = texts.withColumn("text", F.expr("repeat(text, 10) || '#'"))
+    spans = highlights.resolve_rule_spans(longer, "doc", rules.withColumn("term", F.lit("#*")))
+    assert spans.select("span_start", "span_stop", "kept").collect() == [(10_000, 10_001, True)] * 200
+
+
 def test_rules_too_large_to_ship_are_joined_in_blocks(spark, odd_dir):
     texts, rules = read_table(spark, odd_dir, "books"), read_table(spark, odd_dir, "highlight_rules")
     assert_same_rows(highlights.highlight(texts, "book_id", rules, block_bytes=500), list(expected_pages(odd_dir)))
