@@ -121,3 +121,11 @@ def test_a_large_table_is_split_counted_and_scored_in_full(spark, large_dir, sto
     scored = survival.train_random_forest(spark, large_dir, store.path)
     assert scored.where("predicted = int(sex = 'female')").count() == PASSENGERS
     assert Registry(store.child("models")).current().model.preparation.rows == 0.8 * PASSENGERS
+
+
+def test_a_report_on_a_large_table_tunes_its_forest_on_counts(spark, large_dir, no_fit_by_row):
+    forest_grid = {"trees": [30], "max_depth": [3], "min_split": [10]}
+    report = survival.train_and_report(spark, large_dir, None, forest_grid, {"c": [1], "class_weight": ["none"]})
+    forest, logistic = report.orderBy("candidate").collect()
+    assert (forest.n_samples, forest.is_best, forest.test_accuracy) == (PASSENGERS, True, logistic.test_accuracy)
+    assert forest.cv_score == pytest.approx(6 / 7, abs=0.01)
