@@ -1,5 +1,7 @@
 """Splits and learned statistics."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -100,3 +102,19 @@ def test_approximate_medians(spark, data_dir):
         assert (known, missing) == (len(values), len(passengers) - len(values))
         assert sum(value < fill_value for value in values) <= 0.501 * known
         assert sum(value > fill_value for value in values) <= 0.501 * known
+
+
+def scattered_rows(spark):
+    """Two classes of 5,000 rows, whose keys come twice each and are unrelated to their order by ``id``."""
+    return spark.range(10_000).selectExpr("id", "id div 4 * 7919 % 2500 AS key", "id % 2 AS label")
+
+
+def share_moved(rows):
+    return sum(after.id < before.id for before, after in pairwise(rows)) / len(rows)
+
+
+def test_folds_are_exact_without_sorting_whole_classes(spark):
+    rows = splits.stratified_folds(scattered_rows(spark).where("id >= 10"), "label", "key").collect()
+    by_key = sorted(rows, key=lambda row: (row.label, row.key, row.fold))
+    assert [row.fold for row in by_key] == [place // 999 for place in range(4995)] * 2
+    assert share_moved(rows) < 0.06
