@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quayside.models.base import Model, score
 from quayside.operators.constraints import coerce_bodies
 from quayside.operators.joins import unseen
+from quayside.runtime import task_slots
 from quayside.schema import Field
 from quayside.sources.store import Commit, Store
 from quayside.streaming.sink import run_stream
@@ -22,7 +23,9 @@ def stream_predictions(requests: DataFrame, fields: Sequence[Field], model: Mode
     """
 
     def write_batch(commit: Commit, batch: DataFrame) -> None:
-        typed = commit.write("requests", coerce_bodies(unseen(batch, store.find("requests"), "seq"), fields))
+        # Left to itself, Spark sizes this shuffle by its few bytes, and a single task may parse and score the batch.
+        fresh = unseen(batch.repartition(task_slots(store.spark), "seq"), store.find("requests"), "seq")
+        typed = commit.write("requests", coerce_bodies(fresh, fields))
         commit.write("predictions", score(model, typed.where("accepted").drop("accepted", "bad_fields")))
 
     run_stream(requests.select("seq", "body"), store, write_batch)

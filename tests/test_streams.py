@@ -12,10 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.operators.conversations import chat_requests, read_requests, replay_history, summarize_requests
 from quayside.plans import chats_sql, features_sql, feeds, feeds_sql, passengers_sql, questions_sql, streams
-from quayside.runtime import session_settings
+from quayside.plans.passenger_table import PREDICTION_FIELDS
+from quayside.plans.survival_model import RULE_OF_THUMB
+from quayside.runtime import session_settings, task_slots
 from quayside.sources.store import Store
 from quayside.sources.tables import SCHEMAS, read_table
 from quayside.streaming.chats import completed_replies, stream_history
+from quayside.streaming.scoring import stream_predictions
 from quayside.streaming.source import stream_folder
 from tests import odd_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_rows, write_tables
@@ -165,3 +168,15 @@ def test_state_buffers_chunks_across_restarts_and_expires(spark, tmp_path):
         writer = replies.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
         writer.start(str(tmp_path / "out")).awaitTermination()
     assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == [(1, 1, 3, "ac"), (1, 3, 1, "")]
+
+
+def test_every_core_shares_in_each_batch_of_predictions(spark, store, tmp_path):
+    """The requests are made up for the test, and each is delivered twice."""
+    body = '{"Pclass": 1, "Sex": "female", "Age": 30, "SibSp": 0, "Parch": 0, "Fare": 9.5, "Embarked": "S"}'
+    slots, folder = task_slots(spark), str(tmp_path / "requests")
+    deliveries = spark.range(200 * slots).selectExpr("id div 2 AS seq", f"'{body}' AS body")
+    deliveries.repartition(2 * slots).write.parquet(folder)
+    requests = stream_folder(spark, folder, "seq bigint, body string", slots)
+    predictions = stream_predictions(requests, PREDICTION_FIELDS, RULE_OF_THUMB, store)
+    assert sorted(row.seq for row in predictions.collect()) == list(range(100 * slots))
+    assert [len(commit.read("requests").inputFiles()) for commit in store.commits()] == [slots, slots]
