@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.binding import let
 from quayside.models.base import Model, score
 from quayside.operators.constraints import describe_violations, validate
 from quayside.runtime import concurrently, materialize
@@ -39,7 +40,7 @@ def score_uploads(source: DataFrame | str, fields: Sequence[Field], model: Model
     """
     texts = as_csv_texts(store.spark, source)
     records = materialize(read_uploads(texts, fields))
-    scored = materialize(score(model, records.where("reason IS NULL").drop("reason")))
+    scored = score(model, records.where("reason IS NULL").drop("reason"))
     files = file_headers(texts).select("file_id", F.array_join(absent_columns(fields), ", ").alias("missing_columns"))
     quarantine = records.where("reason IS NOT NULL").select("file_id", "record_no", "reason")
     with store.commit(**notes) as commit:
@@ -56,7 +57,7 @@ def score_uploads(source: DataFrame | str, fields: Sequence[Field], model: Model
 
 
 def _json_record(fields: Sequence[Field]) -> Column:
-    """Files differ in their columns, so a record is a map: features and results as numbers, the rest as text.
+    """One object of the typed results and features, followed by the file's other columns as text.
 
     An uploaded column with the name of a result, after any number of ``input_``, gets one more ``input_`` in front.
     """
@@ -66,6 +67,8 @@ def _json_record(fields: Sequence[Field]) -> Column:
     clashing = rf"\A(input_)*+({'|'.join(results)})\z"
     titles = F.transform(others, lambda name: F.regexp_replace(name, clashing, "input_$0"))
     texts = F.transform(others, lambda name: F.try_element_at("cells", F.array_position("header", name).cast("int")))
-    values = F.array(*[F.col(column).cast("variant") for column in typed.values()])
-    names = F.concat(F.lit(list(typed)), titles)
-    return F.to_json(F.map_from_arrays(names, F.concat(values, texts.cast("array<variant>"))))
+    known = F.to_json(F.struct(*[F.col(typed[name]).alias(name) for name in typed]), {"ignoreNullFields": "false"})
+    opening = let(known, lambda whole: F.left(whole, F.length(whole) - 1))
+    rest = F.to_json(F.map_from_arrays(titles, texts))
+    closing = let(rest, lambda whole: F.when(whole == "{}", "}").otherwise(F.overlay(whole, F.lit(","), 1)))
+    return F.concat(opening, closing)

@@ -21,6 +21,7 @@ from quayside.operators.features import learn_preparation
 from quayside.plans import features, features_sql, manifests, passengers_sql, streams, survival, workflow
 from quayside.plans.passenger_table import PREDICTION_FIELDS, read_csv_texts, read_passengers
 from quayside.plans.survival_model import FEATURES, LOGISTIC_PARAMS, RULE_OF_THUMB, SURVIVAL
+from quayside.runtime import materialize
 from quayside.sources.store import Store
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, write_tables
 from tests.test_manifests import scorable_uploads
@@ -327,6 +328,25 @@ def test_scored_uploads_keep_every_column(spark, store):
     ]
 
 
+def test_uploaded_records_are_staged_once_and_written_as_whole_objects(spark, store, monkeypatch):
+    """The uploads are made up for the test."""
+    staged = []
+    monkeypatch.setattr("quayside.models.uploads.materialize", lambda df: staged.append(df) or materialize(df))
+    header, line = "Pclass,Sex,Age,SibSp,Parch,Fare,Embarked", f"1,🍵{{,,0,0,{'9' * 400},}}"
+    files = [(1, f"{header}\n{line}"), (2, f'{header},,{{}}\n{line},"\\\n}}",')]
+    texts = spark.createDataFrame(files, "file_id bigint, csv_text string")
+    records = score_uploads(texts, PREDICTION_FIELDS, RULE_OF_THUMB, store).read("records")
+    shared = (
+        '"record_no":1,"predicted":1,"probability":1.0,'
+        '"Pclass":1,"Sex":"🍵{","Age":null,"SibSp":0,"Parch":0,"Fare":"Infinity","Embarked":"}"'
+    )
+    assert sorted(row.value for row in records.collect()) == [
+        '{"file_id":1,' + shared + "}",
+        '{"file_id":2,' + shared + r',"":"\\\n}","{}":null}',
+    ]
+    assert len(staged) == 1
+
+
 def test_odd_uploads_are_scored_or_quarantined(spark, odd_dir, store):
     commit = score_uploads(read_csv_texts(spark, odd_dir, "upload"), PREDICTION_FIELDS, RULE_OF_THUMB, store)
     assert_same_rows(commit.read("predictions").drop("probability", "predicted"), scorable_uploads(odd_dir))
