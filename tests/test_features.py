@@ -113,6 +113,14 @@ def share_moved(rows):
     return sum(after.id < before.id for before, after in pairwise(rows)) / len(rows)
 
 
+def test_a_holdout_is_exact_without_sorting_whole_classes(spark):
+    split = splits.stratified_split(scattered_rows(spark).where("id >= 10"), "label", "key")
+    rows = split.withColumn("draw", F.xxhash64(F.lit(42), "key")).collect()
+    drawn = sorted(rows, key=lambda row: (row.label, row.draw, row.split))
+    assert [row.split for row in drawn] == (["test"] * 999 + ["train"] * 3996) * 2
+    assert share_moved(rows) < 0.05
+
+
 def test_folds_are_exact_without_sorting_whole_classes(spark):
     rows = splits.stratified_folds(scattered_rows(spark).where("id >= 10"), "label", "key").collect()
     by_key = sorted(rows, key=lambda row: (row.label, row.key, row.fold))
