@@ -107,7 +107,8 @@ def flag_kept(spans: Column | str) -> Column:
             for rows in _slices(span_lists.value_lengths(), _SLICE_SPANS):
                 yield _flagged(span_lists[rows])
 
-    return flag(spans)
+    # Each span may have matched the whole text, so those copies stay in the JVM.
+    return flag(F.transform(spans, lambda span: span.dropFields("matched")))
 
 
 def locate_phrases(text: Column | str, phrases: Column | str) -> Column:

@@ -169,6 +169,21 @@ def test_resolving_needs_little_memory_for_a_large_batch(spark, monkeypatch):
     assert spans.select("span_start", "span_stop", "kept").collect() == [(10_000, 10_001, True)] * 200
 
 
+def test_resolving_holds_no_copies_of_the_matched_text(spark, monkeypatch):
+    unchecked = span_functions._flagged
+
+    def checked(span_lists):
+        if span_lists.nbytes > 100_000:
+            raise MemoryError(f"The spans took {span_lists.nbytes} bytes.")
+        return unchecked(span_lists)
+
+    monkeypatch.setattr(span_functions, "_flagged", checked)
+    texts = spark.createDataFrame([(1, "a" * 100_000)], "doc int, text string")
+    ranges = [(rule, "range", None, None, 0, 100_000, None) for rule in range(50)]
+    spans = highlights.resolve_rule_spans(texts, "doc", spark.createDataFrame(ranges, SCHEMAS["highlight_rules"]))
+    assert spans.select("rule_id", "span_stop", "kept").collect() == [(rule, 100_000, True) for rule in range(50)]
+
+
 def test_rules_too_large_to_ship_are_joined_in_blocks(spark, odd_dir):
     texts, rules = read_table(spark, odd_dir, "books"), read_table(spark, odd_dir, "highlight_rules")
     assert_same_rows(highlights.highlight(texts, "book_id", rules, block_bytes=500), list(expected_pages(odd_dir)))
