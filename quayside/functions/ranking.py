knn_euclidean: screen pairs in single precision first

Symptom: Ten times the queries and entries took 68 times the CPU, 2.2 s at 40,000 entries and 151.5 s at 400,000.
Evidence: 142 of those 152 s were Python, in the block search, which wrote a 16 MB matrix of doubles for every few hundred queries and passed over it four more times.
Fix: Large blocks are multiplied in single precision, in cache-sized pieces, and only pairs within the error bound of a query's best are scored in double precision. Queries with many ties or near copies take the former way, so hits and scores are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 352 -> 240 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 10616 -> 2300 s, shuffle 7.24 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 204 -> 36 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 370 -> 215 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from quayside.functions.matrices import to_matrix
+from quayside.functions.screening import LARGEST_NORM, SMALLEST_NORM, STRETCHES_PER_HIT, Screen
 
 INNER_PRODUCT = "inner_product"
 SQUARED_DISTANCE = "squared_distance"
@@ -29,6 +30,9 @@ class Block(NamedTuple):
     def take(self, places: np.ndarray | slice) -> Block:
         return Block(self.ids[places], self.vectors[places])
 
+    def norms(self) -> np.ndarray:
+        return np.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors))
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -55,9 +59,10 @@ class Ranking:
     def search(self, queries: Block, entries: Block) -> pa.Table:
         """Each query's hits among the ``entries``, in ``HIT_SCHEMA``. The lower a hit's ``cost``, the better."""
         entries = self._without_surplus_copies(entries)
+        hits, unsettled = self._screen(queries, entries)
         step = max(1, _WORK_CELLS // len(entries.ids))
-        parts = [queries.take(slice(start, start + step)) for start in range(0, len(queries.ids), step)]
-        hits = [self.best(self._score(part, entries, *self._shortlist(part, entries))) for part in parts]
+        parts = (queries.take(unsettled[start : start + step]) for start in range(0, len(unsettled), step))
+        hits += [self.best(self._score(part, entries, *self._shortlist(part, entries))) for part in parts]
         return pa.concat_tables(hits)
 
     def best(self, hits: pa.Table) -> pa.Table:
@@ -72,21 +77,48 @@ class Ranking:
         order = np.argsort(contents, kind="stable")
         return entries.take(np.sort(order[_among_first(contents[order], self.depth)]))
 
+    def _screen(self, queries: Block, entries: Block) -> tuple[list[pa.Table], np.ndarray]:
+        """The hits of the queries for which single precision leaves few entries to score, and the others' places."""
+        hits, unsettled = [], np.ones(len(queries.ids), bool)
+        if len(entries.ids) < (STRETCHES_PER_HIT * self.depth) ** 2 or len(entries.ids) * len(unsettled) < _WORK_CELLS:
+            return hits, np.flatnonzero(unsettled)
+        query_norms, entry_norms = queries.norms(), entries.norms()
+        if max(query_norms.max(), entry_norms.max()) > LARGEST_NORM:
+            return hits, np.flatnonzero(unsettled)
+        offsets = -(entry_norms**2) / 2 if self.metric == SQUARED_DISTANCE else np.zeros_like(entry_norms)
+        screen = Screen(entries.vectors, offsets, self.depth)
+        magnitude = self._magnitude(query_norms.clip(SMALLEST_NORM), max(entry_norms.max(), SMALLEST_NORM))
+        slack = self._slack(screen.precision, magnitude)
+        # A query takes room for its products with one stretch, and for the vectors of the few pairs that are scored.
+        step = max(1, _WORK_CELLS // (screen.width + 4 * self.depth * entries.vectors.shape[1]))
+        for start in range(0, len(unsettled), step):
+            part = slice(start, start + step)
+            rows, columns, unsettled[part] = screen.contenders(queries.vectors[part], slack[part])
+            hits.append(self.best(self._score(queries.take(part), entries, rows, columns)))
+        return hits, np.flatnonzero(unsettled)
+
+    def _magnitude(self, query_norms: np.ndarray, entry_norm: float) -> np.ndarray:
+        """How large each query's scores can be, among entries no longer than ``entry_norm``."""
+        return (query_norms + entry_norm) ** 2 if self.metric == SQUARED_DISTANCE else query_norms * entry_norm
+
+    def _slack(self, precision: float, magnitude: np.ndarray) -> np.ndarray:
+        """How far arithmetic of that relative ``precision``, and rounding to ``decimals``, can part equal merits."""
+        return precision * magnitude + (0 if self.decimals is None else 2 * 10.0**-self.decimals)
+
     def _shortlist(self, queries: Block, entries: Block) -> tuple[np.ndarray, np.ndarray]:
         """The (query, entry) places that a matrix product cannot rule out, allowing for its arithmetic error."""
         merit = queries.vectors @ entries.vectors.T
-        query_norms, entry_norms = np.linalg.norm(queries.vectors, axis=1), np.linalg.norm(entries.vectors, axis=1)
-        magnitude = query_norms * entry_norms.max()
+        query_norms, entry_norms = queries.norms(), entries.norms()
+        magnitude = self._magnitude(query_norms, entry_norms.max())
         if self.metric == SQUARED_DISTANCE:
             merit -= entry_norms**2 / 2
-            magnitude = (query_norms + entry_norms.max()) ** 2
         # All scores of a query without magnitude are exactly equal, so the lowest ids win.
         merit[magnitude == 0, self.depth :] = -np.inf
         # The best merits of some stretches of entries give a threshold that is cheap and never too high.
-        stretches = np.arange(0, merit.shape[1], max(1, merit.shape[1] // (16 * self.depth)))
+        stretches = np.arange(0, merit.shape[1], max(1, merit.shape[1] // (STRETCHES_PER_HIT * self.depth)))
         peaks = np.sort(np.maximum.reduceat(merit, stretches, axis=1), axis=1)
         threshold = peaks[:, -min(self.depth, len(stretches))]
-        slack = 1e-12 * magnitude + (0 if self.decimals is None else 2 * 10.0**-self.decimals)
+        slack = self._slack(1e-12, magnitude)
         contenders = merit >= np.where(magnitude == 0, 0, threshold - slack)[:, None]
         return np.divmod(np.flatnonzero(contenders), merit.shape[1])
 

@@ -75,6 +75,63 @@ def test_block_search(metric, exclude_self, size):
     assert_same_rows(hits.drop_columns("cost").to_pylist(), expected, tolerance=0)
 
 
+def awkward_points(kind, size=5000):
+    """Vectors that are made up for the test, most kinds of them to be hard on single precision."""
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(size, 8))
+    one_in = {number: (np.arange(size) % number == 0)[:, None] for number in (3, 900)}
+    return {
+        "plain": points,
+        "ties": np.round(points),
+        "zeros": np.where(one_in[3], 0, points),
+        "near_copies": np.where(one_in[3], points[0] + 1e-7 * points, points),
+        "small_groups": points[rng.integers(size // 8, size=size)] + 1e-8 * points,
+        "far_from_zero": points + 1e4,
+        "outliers": np.where(one_in[900], 1e9 * points, points),
+        "tiny": 1e-23 * points,
+        "huge": 1e25 * points,
+    }[kind]
+
+
+@pytest.mark.parametrize(
+    "ranking", [Ranking(3, SQUARED_DISTANCE), Ranking(3, exclude_self=True), Ranking(1, decimals=1)], ids=repr
+)
+@pytest.mark.parametrize(
+    "kind", ["plain", "ties", "zeros", "near_copies", "small_groups", "far_from_zero", "outliers", "tiny", "huge"]
+)
+def test_screening_a_large_block_loses_no_hit(ranking, kind):
+    points = awkward_points(kind)
+    entries = Block(np.random.default_rng(9).permutation(len(points)), points)
+    found = defaultdict(list)
+    for hit in ranking.search(entries.take(slice(2000)), entries).to_pylist():
+        found[hit["query_id"]].append((hit["entry_id"], hit["score"]))
+    for query_id, query in zip(*entries.take(slice(0, 2000, 20))):
+        scores = (query * points if ranking.metric == INNER_PRODUCT else (query - points) ** 2).sum(axis=1)
+        compared = scores if ranking.decimals is None else np.round(scores, ranking.decimals)
+        order = np.lexsort([entries.ids, -compared if ranking.metric == INNER_PRODUCT else compared])
+        best = (order[entries.ids[order] != query_id] if ranking.exclude_self else order)[: ranking.k]
+        assert found[query_id] == list(zip(entries.ids[best], scores[best]))
+
+
+@pytest.mark.parametrize("metric", [INNER_PRODUCT, SQUARED_DISTANCE])
+def test_few_pairs_of_a_large_block_need_double_precision(monkeypatch, metric):
+    points, shortlist, score, pairs = awkward_points("plain"), Ranking._shortlist, Ranking._score, []
+
+    def multiplied(ranking, queries, entries):
+        pairs.append(len(queries.ids) * len(entries.ids))
+        return shortlist(ranking, queries, entries)
+
+    def scored(ranking, queries, entries, rows, columns):
+        pairs.append(len(rows))
+        return score(ranking, queries, entries, rows, columns)
+
+    monkeypatch.setattr(Ranking, "_shortlist", multiplied)
+    monkeypatch.setattr(Ranking, "_score", scored)
+    block = Block(np.arange(len(points)), points)
+    assert Ranking(3, metric).search(block, block).num_rows == 3 * len(points)
+    assert sum(pairs) < 5 * len(points)
+
+
 @pytest.mark.parametrize("block_numbers", [160, 10**6], ids=["tiles", "broadcast"])
 @pytest.mark.parametrize("size", [0, 2, 150])
 def test_both_ways_of_joining_are_exact(spark, block_numbers, size):
