knn_euclidean: search a block of entries per task

Symptom: Ten times the queries and entries shuffled 29 times as much, 4.2 MB at 40,000 entries and 120.7 MB at 400,000.
Evidence: Every scan task emits k hits for every query, and small files gave 27 tasks instead of 4, so 4.8 million partial hits (93 MB) were shuffled for 177,000 results.
Fix: The scan merges small partitions, without a shuffle, into whole waves of tasks. Their number follows the table's estimated size, and entries still stream through a task batch by batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 352 -> 240 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 10616 -> 2300 s, shuffle 7.24 -> 7.24 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 204 -> 36 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 370 -> 215 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.ranking import HIT_SCHEMA, Block, Ranking
 from quayside.functions.vectors import cosine
 from quayside.operators.joins import lookup_join
-from quayside.runtime import fits_broadcast, materialize, shuffle_width, spread, task_slots
+from quayside.runtime import fits_broadcast, gather, materialize, shuffle_width, spread, task_slots
 
 # The most numbers in a block of vectors, whether it is broadcast or one side of a tile: 32 MB of doubles.
 BLOCK_NUMBERS = 1 << 22
@@ -114,4 +114,5 @@ def _scan(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame
         for hits in best:
             yield from hits.to_batches()
 
-    return spread(entries, "id").mapInArrow(search, HIT_SCHEMA)
+    # A task emits hits for every query, however few entries it reads. So it takes a block of floats, not a small file.
+    return gather(spread(entries, "id"), 4 * BLOCK_NUMBERS).mapInArrow(search, HIT_SCHEMA)

@@ -172,6 +172,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(task_slots(df.sparkSession), F.xxhash64(*keys))
 
 
+def gather(df: DataFrame, task_bytes: int) -> DataFrame:
+    """Merge small partitions, without a shuffle, into whole waves of tasks of up to ``task_bytes`` by estimate."""
+    slots = task_slots(df.sparkSession)
+    waves = estimated_bytes(df) // (slots * task_bytes) + 1
+    # A table of unknown size counts as huge, and so keeps its partitions.
+    return df.coalesce(min(waves * slots, (1 << 31) - 1))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = 8) -> list[T]:
     """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:

@@ -83,6 +83,20 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df):
+    """Run ``df``, and count the rows that it writes to shuffles."""
+
+    def below(node):
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row.values() if not isinstance(value, (float, list)) and value is not None]
     return exact, [f"{value:.6g}" for value in row.values() if isinstance(value, float)]

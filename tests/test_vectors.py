@@ -13,10 +13,10 @@ from quayside.operators.approximate import CellIndex
 from quayside.operators.neighbours import nearest
 from quayside.operators.vector_index import VectorIndex
 from quayside.plans import questions
-from quayside.runtime import session_settings, small_table
+from quayside.runtime import gather, materialize, session_settings, small_table
 from quayside.sources.store import Store
 from quayside.sources.tables import read_table
-from tests.support import assert_same_rows, json_objects, read_rows, rows_of
+from tests.support import assert_same_rows, json_objects, read_rows, rows_of, shuffled_rows
 
 
 def brute_force(queries, entries, ranking):
@@ -141,6 +141,23 @@ def test_both_ways_of_joining_are_exact(spark, block_numbers, size):
     assert_same_rows(hits, list(brute_force(queries, entries, ranking)))
 
 
+def test_partial_hits_do_not_multiply_with_small_files(spark, monkeypatch):
+    queries, entries, ranking = tied_vectors(20, 3), tied_vectors(300, 4), Ranking(3, SQUARED_DISTANCE)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    files = materialize(as_table(spark, entries).repartition(24))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        hits = nearest(as_table(spark, queries), files, ranking)
+        assert shuffled_rows(hits) == 2 * ranking.k * len(queries)
+        assert_same_rows(hits, list(brute_force(queries, entries, ranking)))
+
+
+def test_gathered_partitions_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    tables = [spark.range(rows, numPartitions=40) for rows in (100, 1100, 100_000)]
+    of_unknown_size = spark.createDataFrame(tables[0].rdd, "id bigint")
+    assert [gather(table, 800).rdd.getNumPartitions() for table in (*tables, of_unknown_size)] == [2, 12, 40, 40]
+
+
 def test_approximate_answers(spark, data_dir):
     queries, entries = usable(data_dir, "qa_queries", "query_id", False), usable(data_dir, "qa_entries", "doc_id", True)
     assert_good_approximation(questions.approx_answer_questions(spark, data_dir).collect(), queries, entries, Ranking())
