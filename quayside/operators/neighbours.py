knn_self_join: use that both sides are one table

Symptom: A table of 21 MB shuffled 18.6 MB, and one of 63 MB shuffled 383 MB, each written and read.
Evidence: On the smaller one, each of six tasks emitted hits for every vector. On the larger one every vector went to ten tiles, as blocks A and B met once as A-B and again as B-A.
Fix: When nearest() gets the same DataFrame twice, two blocks share one tile that is searched both ways, and tiles are dealt evenly to tasks. A table within one block, which was broadcast already, has each task settle only the rows it reads. Block sizes and the broadcast limit are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 315 -> 225 s, shuffle 0.53 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 107 -> 106 MB; at 6 GB of input CPU 7111 -> 1585 s, shuffle 5.37 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.77 GB, longest task 149 -> 37 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 190 -> 151 s, shuffle 0.06 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 42 -> 38 MB.

@@ -8,7 +8,7 @@ each query's best few, and Spark merges those.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -24,6 +24,9 @@ BLOCK_NUMBERS = 1 << 22
 
 TILES_PER_SLOT = 4
 
+# How many broadcast entries are searched at a time: as many as Spark puts in a batch by default.
+_SLICE_ROWS = 10_000
+
 _TILE = ["tile_cell", "query_block", "entry_block"]
 
 
@@ -42,14 +45,15 @@ def nearest(queries: DataFrame, entries: DataFrame, ranking: Ranking, block_numb
     """Each query's exact best entries, as ``query_id``, ``hit_rank`` (from 1), ``entry_id`` and ``score``.
 
     Queries that fit one block are broadcast, and the entries are scanned where they lie. Otherwise both sides are cut
-    into blocks and shuffled to tiles.
+    into blocks and shuffled to tiles. For a self-join, pass the same DataFrame twice: that shuffles far less.
     """
     query_count, dimension = table_shape(queries)
     block_rows = max(1, block_numbers // dimension)
     if query_count <= block_rows:
         return merge_hits(_scan(queries, entries, ranking), ranking)
     # Blocks are as large as memory allows, unless that would leave task slots without a tile.
-    entry_count = max(entries.count(), 1)
+    mirrored = entries is queries
+    entry_count = query_count if mirrored else max(entries.count(), 1)
     tiles = TILES_PER_SLOT * task_slots(queries.sparkSession)
     side = max(1, min(block_rows, math.isqrt(query_count * entry_count // tiles)))
     layout = {
@@ -57,25 +61,43 @@ def nearest(queries: DataFrame, entries: DataFrame, ranking: Ranking, block_numb
         "query_blocks": F.lit(math.ceil(query_count / side)),
         "entry_blocks": F.lit(math.ceil(entry_count / side)),
     }
-    return merge_hits(search_tiles(queries.withColumns(layout), entries.withColumns(layout), ranking), ranking)
+    hits = search_tiles(queries.withColumns(layout), entries.withColumns(layout), ranking, mirrored)
+    return merge_hits(hits, ranking)
+
 
+def search_tiles(queries: DataFrame, entries: DataFrame, ranking: Ranking, mirrored: bool = False) -> DataFrame:
+    """Partial hits among the entries of each query's ``cell``, cut into ``query_blocks`` by ``entry_blocks`` tiles.
 
-def search_tiles(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
-    """Partial hits among the entries of each query's ``cell``, cut into ``query_blocks`` by ``entry_blocks`` tiles."""
+    ``mirrored`` says that both sides are one table, cut into the same two or more blocks. Any two blocks then share a
+    single tile, which is searched both ways. A block meets itself in the tile that it shares with the next block.
+    """
 
     def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
         blocks = {
             own: F.expr(f"pmod(xxhash64(id), {own}_blocks) AS {own}_block"),
             other: F.expr(f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block"),
         }
-        tiles = side.select(F.col("cell").alias("tile_cell"), blocks["query"], blocks["entry"], "id", "vector")
+        cell = F.col("cell").alias("tile_cell")
+        tiles = side.select(cell, blocks["query"], blocks["entry"], "id", "vector", "entry_blocks")
         # A tile's cost is its arithmetic and not its bytes, so the number of tasks is fixed against Spark's merging.
-        return tiles.repartition(shuffle_width(side.sparkSession), *_TILE).groupBy(*_TILE)
-
-    def search(tile_queries: pa.Table, tile_entries: pa.Table) -> pa.Table:
-        if not tile_queries.num_rows or not tile_entries.num_rows:
-            return pa.table({})
-        return ranking.search(Block.of(tile_queries), Block.of(tile_entries))
+        tasks = shuffle_width(side.sparkSession)
+        if not mirrored:
+            return tiles.drop("entry_blocks").repartition(tasks, *_TILE).groupBy(*_TILE)
+        pairs = tiles.where("query_block < entry_block").selectExpr(
+            "tile_cell",
+            "int(entry_block * (entry_block - 1) div 2 + query_block) AS pair",
+            "id",
+            "vector",
+            f"{other}_block = ({own}_block + 1) % entry_blocks AS meets_itself",
+        )
+        return pairs.repartitionById(tasks, "pair").groupBy("tile_cell", "pair")
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        ways = [(left, right)]
+        if mirrored:
+            ways += [(right, left), *((side, side) for side in (left, right) if _meets_itself(side))]
+        hits = [ranking.search(*map(Block.of, sides)) for sides in ways if all(side.num_rows for side in sides)]
+        return pa.concat_tables(hits) if hits else pa.table({})
 
     return tiled(queries, "query", "entry").cogroup(tiled(entries, "entry", "query")).applyInArrow(search, HIT_SCHEMA)
 
@@ -102,17 +124,29 @@ def pair_cosine(pairs: DataFrame, vectors: DataFrame, other_id: str) -> DataFram
     return joined.select("id", other_id, cosine("vector", "other_vector").alias("cosine"))
 
 
+def _meets_itself(block: pa.Table) -> bool:
+    return block.num_rows > 0 and block["meets_itself"][0].as_py()
+
+
 def _scan(queries: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    shared, mirrored = queries.sparkSession.sparkContext.broadcast(queries.toArrow()), entries is queries
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not shared.value.num_rows:
-            return
-        block, best = Block.of(shared.value), []
+    def best_among(block: Block, batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[pa.RecordBatch]:
+        best = []
         for batch in batches:
             best = [ranking.best(pa.concat_tables([*best, ranking.search(block, Block.of(batch))]))]
         for hits in best:
             yield from hits.to_batches()
 
-    # A task emits hits for every query, however few entries it reads. So it takes a block of floats, not a small file.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
+        if mirrored:
+            # The broadcast holds all entries too. So a task asks for the rows it reads, and emits hits only for those.
+            slices = [table.slice(start, _SLICE_ROWS) for start in range(0, table.num_rows, _SLICE_ROWS)]
+            for batch in batches:
+                yield from best_among(Block.of(batch), slices)
+        elif table.num_rows:
+            yield from best_among(Block.of(table), batches)
+
+    # A task may emit hits for every query, however few rows it reads. So it takes a block of floats, not a small file.
     return gather(spread(entries, "id"), 4 * BLOCK_NUMBERS).mapInArrow(search, HIT_SCHEMA)

@@ -141,6 +141,33 @@ def test_both_ways_of_joining_are_exact(spark, block_numbers, size):
     assert_same_rows(hits, list(brute_force(queries, entries, ranking)))
 
 
+@pytest.mark.parametrize(("size", "block_numbers"), [(0, 160), (1, 160), (3, 4), (150, 160), (150, 10**6)])
+@pytest.mark.parametrize("ranking", [Ranking(exclude_self=True), Ranking(2, SQUARED_DISTANCE)], ids=["others", "all"])
+def test_self_joins_are_exact(spark, monkeypatch, size, block_numbers, ranking):
+    monkeypatch.setattr("quayside.operators.neighbours._SLICE_ROWS", 40)
+    vectors = tied_vectors(size, 5)
+    table = as_table(spark, vectors)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(nearest(table, table, ranking, block_numbers), list(brute_force(vectors, vectors, ranking)))
+
+
+@pytest.mark.parametrize("block_numbers", [160, 10**6], ids=["tiles", "broadcast"])
+def test_a_self_join_treats_repeated_ids_as_any_other_join_does(spark, block_numbers):
+    points = np.random.default_rng(10).normal(size=(110, 4))
+    once, others = as_table(spark, dict(enumerate(points[:100]))), as_table(spark, dict(enumerate(points[100:])))
+    table, ranking = once.union(once.where("id >= 90")).union(others), Ranking(exclude_self=True)
+    hits = rows_of(nearest(table, table, ranking, block_numbers))
+    assert len(hits) == 100 * ranking.k
+    assert_same_rows(hits, nearest(table, table.select("*"), ranking, block_numbers), tolerance=0)
+
+
+@pytest.mark.parametrize(("block_numbers", "copies", "hit_lists"), [(400, 3, 3), (10**6, 0, 1)])
+def test_a_self_join_shuffles_a_vector_once_per_other_block(spark, monkeypatch, block_numbers, copies, hit_lists):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    table, ranking = materialize(as_table(spark, tied_vectors(400, 6)).repartition(4)), Ranking(exclude_self=True)
+    assert shuffled_rows(nearest(table, table, ranking, block_numbers)) == 400 * (copies + hit_lists * ranking.k)
+
+
 def test_partial_hits_do_not_multiply_with_small_files(spark, monkeypatch):
     queries, entries, ranking = tied_vectors(20, 3), tied_vectors(300, 4), Ranking(3, SQUARED_DISTANCE)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
