op6 quality rules: keep rare words out of the shuffle

Symptom: Judging 0.51 GB of documents shuffled 361 MB, written and read.
Evidence: 359 MB of it were 17.3 million partial sums, one per task, language and distinct word, of which 16 words per language are used.
Fix: One pass sums short words singly and long ones by hash bucket. No word outweighs its bucket, so only buckets that could reach a language's common words are counted again, word by word. Words of any length still count and the references are exactly the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 734 -> 705 s, shuffle 2.34 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.42 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 134 -> 67 MB; at 6 GB of input CPU 4160 -> 4009 s, shuffle 2.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 56 -> 66 s, peak JVM execution memory of a task 235 -> 35 MB; with hot keys, at 0.6 GB of input CPU 402 -> 422 s, shuffle 0.72 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.71 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 80 -> 67 MB.

@@ -35,6 +35,10 @@ _REPEAT_WORDS = 3
 _CHARACTER_UNITS = 1 << 12
 _WORD_UNITS = 1 << 24
 
+# Longer words than this are first summed by hash bucket. Both numbers affect only the cost, never the result.
+_SHORT_WORD_CHARS = 4
+_WORD_BUCKETS = 1 << 11
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -116,15 +120,6 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     characters = counted.withColumn("lang", F.explode(keys)).groupBy("lang")
     characters = characters.agg(F.count("*").alias("documents"), _normalized(medians).alias("character_shares"))
 
-    words = _with_words(texts.where(F.length("text") >= language_chars))
-    words = words.withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
-    by_word = words.groupBy("lang", "word")
-    share = F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS
-    words = by_word.agg(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), share).alias("share")).where("share > 0")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
-    common = words.withColumn("rank", rank).where(F.col("rank") <= rules.common_words).groupBy("lang")
-    common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))
-
     word_shares = _completed(F.transform("common.share", lambda share: share / F.col("documents")), F.lit(1.0))
     histograms = "character_shares", F.col("common.word").alias("common_words"), word_shares.alias("word_shares")
     with scratch(docs.sparkSession) as keep:
@@ -133,6 +128,8 @@ def language_references(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         corpus_shares = F.lit(corpus and corpus.character_shares).cast("array<double>").alias("corpus_shares")
         known = characters.where(F.col("lang").isNotNull() & (F.col("documents") >= rules.min_reference_documents))
         rows = characters.where("lang IS NULL") if known.isEmpty() else known
+        common = _common_words(texts.where(F.length("text") >= language_chars), rules.common_words).groupBy("lang")
+        common = common.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "share"))).alias("common"))
         return keep(rows.join(common, "lang", "left").select("lang", *histograms, corpus_shares))
 
 
@@ -146,6 +143,43 @@ def jensen_shannon(counts: Column | str, shares: Column | str) -> Column:
     return F.sqrt(F.abs(_total(terms)))
 
 
+def _common_words(texts: DataFrame, count: int) -> DataFrame:
+    """Each ``lang``'s first ``count`` words of letters by their summed ``share``, exactly and whatever their length.
+
+    Most distinct words are long and rare, so one pass sums short words singly and long ones by bucket. No word
+    outweighs its bucket. A second pass therefore counts only the buckets that reach the last of the leading short
+    words, and splits only the texts of their languages.
+    """
+
+    def summed(words: DataFrame) -> DataFrame:
+        share = F.sum(F.floor(_WORD_UNITS / F.col("n_words"))) / _WORD_UNITS
+        eligible = F.isnull("word") | F.col("word").rlike(r"^[\p{L}\p{M}]+\z")
+        return words.groupBy("lang", "bucket", "word").agg(F.when(eligible, share).alias("share"))
+
+    def leading(words: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
+        return words.where("share > 0").withColumn("rank", rank).where(F.col("rank") <= count)
+
+    short_word = F.when(F.isnull("bucket"), F.col("word"))
+    totals = materialize(summed(_bucketed_words(texts).withColumn("word", short_word)).where("share > 0"))
+    short = leading(totals.where("bucket IS NULL"))
+    last = short.where(F.col("rank") == count).select("lang", F.col("share").alias("needed"))
+    heavy = totals.where("bucket IS NOT NULL").join(last, "lang", "left").where("needed IS NULL OR share >= needed")
+    heavy = materialize(heavy.groupBy("lang").agg(F.collect_list("bucket").alias("heavy_buckets")))
+    if heavy.isEmpty():
+        return short
+    words = _bucketed_words(lookup_join(texts, heavy, ["lang"], salt_by="doc_id", how="inner"))
+    longer = summed(words.where(F.array_contains("heavy_buckets", F.col("bucket"))))
+    return leading(short.drop("rank").unionByName(longer))
+
+
+def _bucketed_words(texts: DataFrame) -> DataFrame:
+    """A row for every ``word``, with its text's ``n_words``, and with a ``bucket`` unless it is short."""
+    words = _with_words(texts).withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
+    bucket = F.pmod(F.hash("word"), F.lit(_WORD_BUCKETS))
+    return words.withColumn("bucket", F.when(F.length("word") > _SHORT_WORD_CHARS, bucket))
+
+
 def _normalized(counts: Column | str) -> Column:
     def shares(known: Column) -> Column:
         return let(_total(known), lambda total: F.transform(known, lambda count: F.try_divide(count, total)))

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quayside import runtime
 from quayside.llm.quality import fit_quality, isotonic, score_quality, text_statistics
-from quayside.llm.quality_rules import apply_quality_rules, jensen_shannon, language_references
+from quayside.llm.quality_rules import Rules, apply_quality_rules, jensen_shannon, language_references
 from tests.llm.support import documents, in_any_order, prose, words_of
+from tests.support import AS_IF_LARGE, shuffled_rows
 
 LABELS = "doc_id long, quality int"
 WITH_LANGUAGE = "doc_id long, text string, lang string"
@@ -112,6 +114,43 @@ def test_common_words_may_have_any_length(spark):
     assert {row.doc_id for row in apply_quality_rules(docs).collect() if row.kept} == set(range(20))
 
 
+@pytest.mark.parametrize("suffix", ["", "kaankin"], ids=["short", "long"])
+def test_rare_words_are_not_shuffled(spark, monkeypatch, suffix):
+    # A language that is made up for the test: 20 frequent words, some with the suffix, and 60,000 that occur once.
+    draw = random.Random(0)
+    frequent = [letter + suffix * (place < 4) for place, letter in enumerate("abcdefghijklmnopqrst")]
+    rare = (["".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(2000)] for _ in range(30))
+    rows = [(number, " ".join(words + frequent * 30), "xx") for number, words in enumerate(rare)]
+    copy_into, shuffled = runtime._copy_into, []
+
+    def counted(folder, df, session):
+        shuffled.append(shuffled_rows(df.select("*")))
+        return copy_into(folder, df, session)
+
+    monkeypatch.setattr(runtime, "_copy_into", counted)
+    [reference] = language_references(documents(spark, rows, WITH_LANGUAGE)).collect()
+    assert reference.common_words == frequent[:16]
+    assert 0 < sum(shuffled) < 10_000
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_common_words_with_ties_and_odd_rows(spark, settings):
+    # Made up for the test: a long word that ties with a short one, too few short words, none, and no letters at all.
+    texts = {"tie": "b b zz aaaaaa", "few": "a a longer", None: "longest longer longer", "digits": "1 22 333333"}
+    rows = [(1, text, lang) for lang, text in texts.items()] * 2 + [(None, None, "tie"), (2, "", None), (3, " ", "x")]
+    rules = Rules(common_words=2, min_reference_documents=1, min_reference_chars=1)
+    with runtime.session_settings(spark, settings):
+        references = language_references(documents(spark, rows, WITH_LANGUAGE), rules).collect()
+    thirds = pytest.approx([2 / 3, 1 / 3, 0], abs=1e-6)
+    assert {row.lang: (row.common_words, row.word_shares) for row in references} == {
+        "tie": (["b", "aaaaaa"], [0.5, 0.25, 0.25]),
+        "few": (["a", "longer"], thirds),
+        "": (["longer", "longest"], thirds),
+        "digits": (None, None),
+        "x": (None, None),
+    }
+
+
 def test_rare_and_unseen_languages_are_held_against_the_corpus(spark, no_broadcasts):
     clean = documents(spark, [(number, sentences(number), "en") for number in range(12)], WITH_LANGUAGE)
     rows = [(20, sentences(1, "de"), "de"), (21, junk(0), "de"), (22, junk(1), None), (23, sentences(2), None)]
